@@ -1,0 +1,85 @@
+"""Chains of records that share tokens, such as accounts that share browsers.
+
+A graph is given as rows of `(node, token)`: nodes are linked if they have a token in common. The
+members of a token are never paired up, so a token that a third of all nodes share costs no more
+than its rows. Each pass is written to shared storage, so a lost executor costs one pass at most.
+"""
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gangway.operators.joins import lookup
+from gangway.sources.folders import materialize
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node with an edge, the one among itself and its neighbours that hashes lowest."""
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lowest = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ends.columns])
+    return ends.groupBy("node").agg(F.min(lowest)["id"].alias("leader"))
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """Give each node that is linked to another a `component`, which is one of the component's nodes.
+
+    Every pass renames the nodes to leaders picked by a fresh hash, which merges a constant share of
+    them, so the number of passes is logarithmic even for long chains. This is randomised
+    contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    hubs = memberships.groupBy("token").agg(F.min("node").alias("hub"))
+    edges = lookup(memberships, hubs, "token", "inner").select("hub", "node")
+    renamings = []
+    for seed in count():
+        edges = edges.toDF("x", "y").where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+        edges, edge_count = materialize(edges.distinct(), "edges")
+        if not edge_count and renamings:
+            break
+        leaders = _leaders(edges, seed)
+        renamings.append(leaders)
+        edges = lookup(edges, leaders.toDF("a", "new_a"), "a")
+        edges = lookup(edges, leaders.toDF("b", "new_b"), "b").select("new_a", "new_b")
+
+    # Renamings shrink from pass to pass, so composing them from the last one touches the fewest rows.
+    components = renamings.pop().toDF("node", "component")
+    for leaders in reversed(renamings):
+        followed = lookup(leaders, components.toDF("leader", "component"), "leader")
+        components = followed.selectExpr("node", "coalesce(component, leader) AS component")
+    return components
+
+
+def linked_groups(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each distinct `node` with the `first` node and the `size` of its component, even if alone."""
+    components, _ = materialize(connected_components(memberships), "components")
+    groups = components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    return nodes.join(lookup(components, groups, "component"), "node", "left").selectExpr(
+        "node", "coalesce(first, node) AS first", "coalesce(size, 1) AS size"
+    )
+
+
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each node connected to a source `node`, the fewest `hops` and the smallest `source` that near.
+
+    This is a breadth-first search from all sources at once, one pass per hop.
+    """
+    shared = memberships.groupBy("token").agg((F.min("node") != F.max("node")).alias("shared")).where("shared")
+    links, _ = materialize(lookup(memberships, shared, "token", "left_semi").distinct(), "links")
+    frontier, reached = materialize(sources.selectExpr("node", "node AS source").distinct(), "frontier")
+    rings = [frontier]
+    while reached:
+        tokens = lookup(links, frontier, "node", "inner").groupBy("token").agg(F.min("source").alias("source"))
+        nearby = lookup(links, tokens, "token", "inner").select("node", "source")
+        # Links run both ways, so a neighbour that was reached before lies in the last two rings.
+        known = [ring.select("node", F.lit(None).alias("source")) for ring in rings[-2:]]
+        frontier, reached = materialize(
+            reduce(DataFrame.unionByName, known, nearby)
+            .groupBy("node")
+            .agg(F.min("source").alias("source"), F.bool_and(F.isnotnull("source")).alias("is_new"))
+            .where("is_new")
+            .drop("is_new"),
+            "frontier",
+        )
+        rings.append(frontier)
+    return reduce(DataFrame.unionByName, (ring.withColumn("hops", F.lit(n)) for n, ring in enumerate(rings)))

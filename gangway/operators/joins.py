@@ -1,0 +1,48 @@
+"""Joins that stay parallel when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gangway.operators.timeline import Timeline
+
+_KEY_HASH = "_key_hash"
+_SIDE = "_side"
+_TIE_BREAK = "_tie_break"
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join many rows per key to a table that has one row per key.
+
+    Adaptive execution splits a hot key's partition only if both sides come straight from a shuffle
+    and nothing downstream relies on the join's partitioning. An aggregation on the same key before
+    or after the join breaks both conditions. Joining on the key's hash as well restores them.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    key_hash = F.xxhash64(*keys)
+    rows, table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
+    return rows.join(table, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def as_of_join(
+    rows: DataFrame, events: DataFrame, key: str, tie_break: str, *, forwards: bool = False
+) -> DataFrame:
+    """Give each row the values of its key's latest event at or before its `ts`.
+
+    With `forwards` it is the earliest event at or after `ts`. Events at one instant are ordered by
+    `tie_break`. Every other column of `events` is looked up on its own and skips nulls, so values
+    that belong together go into a struct. Copies of a row count once, and a null key matches
+    nothing. Both sides are sorted into one sliced timeline; no pairs are formed.
+    """
+    values = {name: F.col(name) for name in events.columns if name not in (key, "ts", tie_break)}
+    events = events.where(F.isnotnull(key)).withColumnRenamed(tie_break, _TIE_BREAK)
+    row_side = -1 if forwards else 1
+    merged = (
+        rows.withColumn(_SIDE, F.lit(row_side))
+        .unionByName(events.withColumn(_SIDE, F.lit(0)), allowMissingColumns=True)
+        .distinct()
+    )
+    timeline = Timeline.by_time(key, "ts", _SIDE, _TIE_BREAK)
+    scanned = timeline.scan(merged, later=values) if forwards else timeline.scan(merged, earlier=values)
+    return scanned.where(F.col(_SIDE) == row_side).drop(_SIDE, _TIE_BREAK)

@@ -1,0 +1,62 @@
+"""Which date ranges of a group overlap, found without comparing them in pairs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gangway.operators.joins import lookup
+
+# A range enters a block of days in one of three roles, and meets the ranges of the opposite role.
+_COVERS, _STARTS_IN, _STARTS_WITH = 1, -1, 0
+
+
+def _block_entries(ranges: DataFrame) -> DataFrame:
+    """Enter each range into aligned blocks of 1, 2, 4, ... days.
+
+    The days after its first split exactly into at most two blocks per size, which it covers. Its
+    first day lies in one block per size. Two ranges overlap if and only if they start together or
+    one covers a block in which the other starts, and then they meet in exactly one block.
+    """
+    entries = {
+        ("low", _COVERS): "low < high AND pmod(low, 2) = 1",
+        ("high - 1", _COVERS): "low < high AND pmod(high, 2) = 1",
+        ("low - 1", _STARTS_IN): "true",
+        ("low - 1", _STARTS_WITH): "level = 0",
+    }
+    stacked = ", ".join(f"IF({applies}, {block}, NULL), {role}" for (block, role), applies in entries.items())
+    return (
+        ranges.withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin("longest")) - 1)))
+        .withColumn("low", F.expr("shiftright(unix_date(start_date), level) + 1"))
+        .withColumn("high", F.expr("shiftright(unix_date(end_date), level)"))
+        .selectExpr("group", "member", "level", f"stack({len(entries)}, {stacked}) AS (block, role)")
+        .where(F.isnotnull("block"))
+    )
+
+
+def overlapping_ranges(ranges: DataFrame) -> DataFrame:
+    """For each member whose range overlaps others of its group, their number and the smallest of them.
+
+    `ranges` has one row per `group` and `member`, with a `start_date` before its `end_date`; the end
+    is not part of the range. The result has `group`, `member`, `others` and `first_other`. The work
+    per range grows with the logarithm of the group's longest range and not with the group's size.
+    """
+    crowds = (
+        ranges.groupBy("group")
+        .agg(F.count("*").alias("members"), F.max(F.datediff("end_date", "start_date")).alias("longest"))
+        .where("members > 1")
+    )
+    entries = _block_entries(lookup(ranges, crowds, "group", "inner"))
+    opposite = entries.groupBy("group", "level", "block", (-F.col("role")).alias("role")).agg(
+        F.count("*").alias("met"), F.min("member").alias("first_met")
+    )
+    # Among ranges that start together each meets itself, and the smallest sees only itself as the
+    # first. Overlap is mutual, so every other member also reports back to the first one it met.
+    findings = lookup(entries, opposite, ["group", "level", "block", "role"], "inner").selectExpr(
+        "group",
+        f"stack(2, member, met - int(role = {_STARTS_WITH}), first_met, first_met, 0L, member)"
+        " AS (member, others, other)",
+    )
+    return (
+        findings.groupBy("group", "member")
+        .agg(F.sum("others").alias("others"), F.min(F.nullif("other", "member")).alias("first_other"))
+        .where("others > 0")
+    )

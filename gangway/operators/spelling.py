@@ -1,0 +1,65 @@
+"""Texts of a group that are at most two edits apart, found without comparing all pairs.
+
+A text is cut into pieces. Two edits touch at most two of them, so a near match agrees on all the
+others. Texts are joined on what is left when two pieces are taken out, and only those that meet
+are compared. No match is missed, however long the texts are.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gangway.operators.joins import lookup
+
+MAX_EDITS = 2
+
+_FEWEST_PIECES, _MOST_PIECES = 3, 16
+# How much longer the two edited pieces can be in a match that is at least as long.
+_GROWTHS = [
+    (first, second)
+    for first in range(-MAX_EDITS, MAX_EDITS + 1)
+    for second in range(-MAX_EDITS, MAX_EDITS + 1)
+    if abs(first) + abs(second) <= MAX_EDITS and first + second >= 0
+]
+
+
+def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Hash each text without pieces `i` and `j`, as if those had grown by each of the `growths`."""
+    first_growth, growth = F.col("first_growth"), F.col("growth")
+    length = F.length("text") - growth
+
+    def span(from_piece: Column, to_piece: Column, shift: Column) -> Column:
+        start, end = ((length * piece / F.col("pieces")).cast("int") for piece in (from_piece, to_piece))
+        return F.substr("text", start + shift + 1, end - start)
+
+    i, j, zero = F.col("i"), F.col("j"), F.lit(0)
+    kept = [span(zero, i, zero), span(i + 1, j, first_growth), span(j + 1, F.col("pieces"), growth)]
+    options = ", ".join(f"{first}, {first + second}" for first, second in growths)
+    return (
+        texts.selectExpr("*", f"stack({len(growths)}, {options}) AS (first_growth, growth)")
+        .selectExpr("*", "explode(sequence(0, pieces - 2)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, pieces - 1)) AS j")
+        .select("group", F.xxhash64(length, i, j, *kept).alias("signature"), "text")
+    )
+
+
+def near_matches(texts: DataFrame) -> DataFrame:
+    """The pairs `text_a < text_b` in each `group` of `text`s, with their `distance` of 1 or 2."""
+    texts = texts.select("group", "text").distinct()
+    # More pieces cost more signatures but leave less out, which keeps chance meetings rare in a crowd.
+    pieces = F.greatest(F.lit(_FEWEST_PIECES), F.least(F.lit(_MOST_PIECES), F.ceil(F.log(3.0, "count"))))
+    crowds = texts.groupBy("group").count().where("count > 1").select("group", pieces.alias("pieces"))
+    cut = lookup(texts, crowds, "group", "inner")
+    shorter = _signatures(cut, [(0, 0)]).withColumnRenamed("text", "shorter")
+    longer = _signatures(cut, _GROWTHS).withColumnRenamed("text", "longer")
+    return (
+        longer.join(shorter.hint("shuffle_merge"), ["group", "signature"])
+        .where("shorter != longer")
+        .select(
+            "group",
+            F.least("shorter", "longer").alias("text_a"),
+            F.greatest("shorter", "longer").alias("text_b"),
+            F.levenshtein("shorter", "longer", MAX_EDITS).alias("distance"),
+        )
+        .where("distance > 0")
+        .distinct()
+    )

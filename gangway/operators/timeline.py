@@ -1,0 +1,148 @@
+"""Order-dependent work per key that does not put a key's whole history into one task.
+
+`Window.partitionBy(key)` sends all of a key's rows to one task, and a single browser or account
+can own a third of a log. A `Timeline` cuts each history into slices and opens windows per slice.
+What a slice needs to know about the others travels as one or two summary rows per slice, so the
+only windows over a whole key are as long as the number of slices, however many rows there are.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from gangway.functions.clock import period_start
+
+TIME_SLICE = timedelta(minutes=15)
+
+_SLICE = "_slice"
+_IS_ROW = "_is_row"
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+
+Values = Mapping[str, Column]
+Break = Callable[[Column, Column], Column]
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Histories, one per value of `keys`, sorted by `order`. `slice` must never fall along `order`."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    slice: Column
+
+    @classmethod
+    def by_time(cls, key: str, ts: str, *tie_breaks: str) -> "Timeline":
+        """Histories in time order, in slices of `TIME_SLICE`."""
+        return cls([key], [ts, *tie_breaks], period_start(ts, TIME_SLICE))
+
+    @classmethod
+    def by_position(cls, key: str, position: str, log: DataFrame) -> "Timeline":
+        """Histories in the order of a log position, sliced at its quantiles.
+
+        Positions can be spaced in any way, so that one column of `log` is scanned to find cuts that
+        give about as many equal slices as there are shuffle partitions.
+        """
+        steps = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+        slices = 2**steps
+        cuts = log.approxQuantile(position, [n / slices for n in range(1, slices)], 0.25 / slices)
+        cuts = F.from_json(F.lit(str(cuts)), "array<double>")
+        binary_search = F.aggregate(
+            F.lit([2**step for step in reversed(range(steps))]),
+            F.lit(0),
+            lambda low, step: F.when(F.get(cuts, low + step - 1) <= F.col(position), low + step).otherwise(low),
+        )
+        return cls([key], [position], binary_search)
+
+    def scan(
+        self,
+        rows: DataFrame,
+        *,
+        earlier: Values | None = None,
+        later: Values | None = None,
+        totals: Values | None = None,
+    ) -> DataFrame:
+        """Add columns that look along each row's history.
+
+        Each argument maps the name of a new column to an expression over the rows. `earlier` gives
+        the nearest non-null value before the row, `later` the nearest one after it, and `totals`
+        the sum up to and including it.
+        """
+        earlier, later, totals = earlier or {}, later or {}, totals or {}
+        values = {**earlier, **later, **totals}
+        sliced = rows.withColumns({**values, _SLICE: self.slice, _IS_ROW: F.lit(True)})
+
+        def along(forwards: WindowSpec, backwards: WindowSpec, summed: tuple[int, int]) -> Values:
+            return {
+                **{name: F.last(name, True).over(forwards.rowsBetween(*_ALL_BEFORE)) for name in earlier},
+                **{name: F.last(name, True).over(backwards.rowsBetween(*_ALL_BEFORE)) for name in later},
+                **{name: F.sum(name).over(forwards.rowsBetween(*summed)) for name in totals},
+            }
+
+        position = F.struct(*self.order)
+        summaries = sliced.groupBy(*self.keys, _SLICE).agg(
+            *[F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in earlier],
+            *[F.min_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in later],
+            *[F.sum(name).alias(name) for name in totals],
+        )
+        of_key = Window.partitionBy(*self.keys)
+        carried = summaries.withColumns(
+            along(of_key.orderBy(_SLICE), of_key.orderBy(F.desc(_SLICE)), _ALL_BEFORE)
+        ).where(reduce(or_, map(F.isnotnull, values)))
+
+        # The carried row stands for all other slices, and sorts first in either direction.
+        of_slice = Window.partitionBy(*self.keys, _SLICE)
+        forwards = of_slice.orderBy(_IS_ROW, *self.order)
+        backwards = of_slice.orderBy(_IS_ROW, *map(F.desc, self.order))
+        return (
+            sliced.unionByName(carried.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True)
+            .withColumns(along(forwards, backwards, _UP_TO_HERE))
+            .where(_IS_ROW)
+            .drop(_SLICE, _IS_ROW)
+        )
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the rows of each history from 1."""
+        return self.scan(rows, totals={name: F.lit(1)})
+
+    def runs(self, rows: DataFrame, breaks: Break, resuming: DataFrame | None = None) -> DataFrame:
+        """Collapse each history into runs of consecutive rows.
+
+        `breaks(before, after)` gets two neighbouring rows as structs and says whether a new run
+        starts between them. The result has the keys, the structs `first` and `last`, and `length`.
+        `resuming` takes earlier results that precede all `rows` and may be extended by them.
+        """
+        payload = [name for name in rows.columns if name not in (*self.keys, *self.order)]
+        singles = (
+            rows.select(*self.keys, self.slice.alias(_SLICE), F.struct(*self.order, *payload).alias("first"))
+            .repartition(*self.keys, _SLICE)
+            .withColumns({"last": F.col("first"), "length": F.lit(1)})
+        )
+        # Only the outermost runs of a slice can go on in another one. They leave their slice and
+        # meet per key; the rest stay where they are.
+        pieces = self._join_neighbours(singles, breaks)
+        pieces = pieces.withColumn(_SLICE, F.when(~F.col("outermost"), F.col(_SLICE)))
+        if resuming is not None:
+            pieces = pieces.unionByName(resuming, allowMissingColumns=True)
+        return self._join_neighbours(pieces, breaks).select(*self.keys, "first", "last", "length")
+
+    def _join_neighbours(self, pieces: DataFrame, breaks: Break) -> DataFrame:
+        in_order = Window.partitionBy(*self.keys, _SLICE).orderBy("first")
+        before = F.lag("last").over(in_order)
+        return (
+            pieces.withColumns({"before": before, "is_final": F.lead("length").over(in_order).isNull()})
+            .withColumn("starts", F.isnull("before") | breaks(F.col("before"), F.col("first")))
+            .withColumn("run", F.count_if("starts").over(in_order.rowsBetween(*_UP_TO_HERE)))
+            .groupBy(*self.keys, _SLICE, "run")
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.sum("length").alias("length"),
+                F.bool_or(F.isnull("before") | F.col("is_final")).alias("outermost"),
+            )
+        )

@@ -1,0 +1,22 @@
+"""k-means whose outcome does not depend on the order or partitioning of its input."""
+
+from math import ceil
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import DataFrame
+
+_POINTS_PER_TASK = 200_000
+
+
+def fit_k_means(points: DataFrame, count: int, k: int, starts: int) -> KMeansModel:
+    """The best of `starts` fits to `count` rows of `features` with a `weight` and a unique `key`.
+
+    Spark seeds its initial centres per partition, so the points are first laid out by their keys.
+    """
+    laid_out = points.repartition(ceil(count / _POINTS_PER_TASK), "key").sortWithinPartitions("key")
+    laid_out = laid_out.select("features", "weight").persist()
+    try:
+        fits = [KMeans(k=k, weightCol="weight", seed=seed, tol=0.01).fit(laid_out) for seed in range(starts)]
+        return min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.6e}"))
+    finally:
+        laid_out.unpersist()

@@ -36,6 +36,12 @@ def match_form(text: Column | str) -> Column:
     return F.lower(F.nullif(F.trim(text), F.lit("")))
 
 
+def words_of(text: Column | str, min_letters: int = 1) -> Column:
+    """The lower-cased runs of letters in a text, in any script; none for null."""
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.regexp_extract_all(lowered, F.lit(rf"\p{{L}}{{{min_letters},}}+"), 0)
+
+
 def generated_key(namespace: str, record_id: Column | str) -> Column:
     """An opaque key that depends only on the record's id, so that reruns generate the same one."""
     return F.sha2(F.concat_ws(":", F.lit(namespace), record_id), 256)

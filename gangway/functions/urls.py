@@ -39,13 +39,13 @@ def is_page(url: Column | str, page: str) -> Column:
 
 def query_of(url: Column | str) -> Column:
     """The undecoded text between a url's first '?' and its fragment; empty if there is none."""
-    address = F.substring_index(url, "#", 1)
-    return F.substr(address, F.length(F.substring_index(address, "?", 1)) + 2)
+    return F.regexp_extract(url, r"\A[^?#]*+\?([^#]*+)", 1)
 
 
 def choice_of(url: Column | str, field: str) -> Column:
     """One field of a url's selection, undecoded; null if that choice was not made."""
-    token = F.split_part(query_of(url), F.lit("&"), F.lit(SELECTION_FIELDS.index(field) + 1))
+    tokens = F.split(query_of(url), "&", len(SELECTION_FIELDS) + 1)
+    token = F.get(tokens, SELECTION_FIELDS.index(field))
     return F.when(~token.isin(*_NO_CHOICE), token)
 
 

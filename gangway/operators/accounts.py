@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gangway.functions.clock import utc_day
 from gangway.functions.text import all_that_apply, ascii_lower, first_that_applies, generated_key, is_email
 from gangway.operators.history import booking_writes
-from gangway.operators.joins import lookup
+from gangway.primitives.joins import lookup
 from gangway.operators.profiles import as_writes
 
 # The fields of a flat starter record that later steps fill in.

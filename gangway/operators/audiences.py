@@ -7,6 +7,7 @@ from gangway.functions.clock import utc_day
 from gangway.functions.urls import SITE_PAGES, page_of
 from gangway.operators import menu
 from gangway.operators.selections import destination_requests
+from gangway.sources.folders import materialize
 
 RULE_MIN_BASKETS = 2
 RULE_MIN_SUPPORT = 0.002
@@ -51,7 +52,7 @@ def _itemset_counts(client_baskets: DataFrame, max_size: int) -> DataFrame:
 
 def destination_rules(views: DataFrame) -> DataFrame:
     """Rules that suggest a destination to those who viewed one or two given others."""
-    counts = _itemset_counts(baskets(views), max_size=3)
+    counts = materialize(_itemset_counts(baskets(views), max_size=3), "itemsets")
     total = counts.where(F.size("items") == 0).select("baskets").scalar()
     candidates = (
         counts.withColumn("total", total)

@@ -7,7 +7,7 @@ from gangway.functions.text import first_that_applies
 from gangway.functions.urls import decode_spaces, selection_of
 from gangway.functions.values import is_occupied, money_total, read_date, read_expiry, read_price
 from gangway.operators import menu
-from gangway.operators.joins import lookup
+from gangway.primitives.joins import lookup
 from gangway.operators.profiles import as_writes
 from gangway.operators.selections import has_choices
 from gangway.operators.validation import passenger_faults
@@ -50,10 +50,17 @@ def decide_bookings(forms: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def with_url(forms: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add to each form the `url` of the page that it was submitted from; null if that holds no selection."""
+    # Few requests lead to a form, so the rest are dropped before the copies among them are looked for.
+    urls = with_selection(requests).select("request_id", "url")
+    submitted = lookup(urls, forms.select("request_id").distinct(), "request_id", "left_semi")
+    return lookup(forms, submitted.distinct(), "request_id")
+
+
 def assemble_bookings(forms: DataFrame, requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each form once, with the selection of its request, its account's email and a `status`."""
-    urls = with_selection(requests).select("request_id", "url").distinct()
-    return decide_bookings(lookup(forms.distinct(), urls, "request_id"), accounts)
+    return decide_bookings(with_url(forms.distinct(), requests), accounts)
 
 
 def booking_patches(bookings: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from gangway.functions.clock import shifted
 from gangway.functions.text import first_that_applies
 from gangway.functions.urls import CONFIRMATION_PAGE, is_page, query_of
-from gangway.operators.joins import as_of_join, lookup
+from gangway.primitives.joins import as_of_join, lookup
 from gangway.operators.logins import with_login
 from gangway.operators.profiles import addressed, as_writes, fold_writes, patch_of, replay_writes
-from gangway.operators.timeline import Timeline
+from gangway.primitives.timeline import numbered
+from gangway.sources.folders import materialize
 
 HIGHEST_NUMBER = 10_000_000
 DEFAULT_SEED = 42
@@ -97,10 +98,8 @@ def reissue_confirmations(holders: DataFrame, highest: int = HIGHEST_NUMBER) ->
         .join(taken, F.col("free_number") == F.col("old_number"), "left_anti")
     )
     judged = lookup(holders, taken, "old_number").withColumn("reissued", F.col("seq") != F.col("first_seq"))
-    displaced = judged.where("reissued").select("uid", "old_number", F.xxhash64("uid").alias("lot"))
-    free = Timeline([], ["id"], F.shiftright("id", 14)).number(free, "turn")
-    displaced = Timeline([], ["lot", "uid"], F.shiftright("lot", 54)).number(displaced, "turn")
-    moved = displaced.join(free, "turn").selectExpr(
+    displaced = numbered(judged.where("reissued"), ["seq"], "turn")
+    moved = displaced.join(numbered(free, ["id"], "turn"), "turn").selectExpr(
         "uid", "old_number", "free_number AS new_number", "true AS reissued"
     )
     kept = judged.where("NOT reissued").selectExpr("uid", "old_number", "old_number AS new_number", "reissued")
@@ -118,15 +117,15 @@ def audit_confirmations(
 ) -> DataFrame:
     """Per issued confirmation, whose login asked for it and which accepted payment came just before."""
     rules = {"none": ~F.col("signed_in"), "own": F.col("login_uid") == F.col("uid")}
-    issued = with_login(loads.where(F.isnotnull("uid")), auth_events).select(
-        "request_id", "uid", "ts", first_that_applies(rules, otherwise="other").alias("login")
-    )
+    login = first_that_applies(rules, otherwise="other").alias("login")
+    issued = materialize(loads.where(F.isnotnull("uid")), "loads")
+    issued = materialize(with_login(issued, auth_events).select("request_id", "uid", "ts", login), "logins")
     payments = outcomes.where("status = 'accepted'").selectExpr(
         "uid", "ts", "payment_id", "struct(payment_id, ts) AS payment"
     )
     recent = shifted("payment.ts", paid_within) >= F.col("ts")
     return (
-        as_of_join(issued, payments, "uid", "payment_id")
+        as_of_join(issued, payments, "uid", "request_id", "payment_id")
         .select(*issued.columns, F.when(recent, F.col("payment.payment_id")).alias("payment_id"))
         .withColumn("paid", F.isnotnull("payment_id"))
     )

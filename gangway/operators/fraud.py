@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from gangway.functions.cards import card_digits, is_valid_number
-from gangway.operators.graph import linked_groups, nearest_sources
-from gangway.operators.joins import lookup
+from gangway.primitives.graph import linked_groups, nearest_sources
+from gangway.primitives.joins import lookup
 from gangway.operators.payments import card_uses
 
 

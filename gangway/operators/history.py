@@ -7,7 +7,7 @@ from gangway.functions.clock import utc_day
 from gangway.functions.text import first_that_applies
 from gangway.functions.values import money_total, read_price
 from gangway.operators.profiles import addressed, fold_writes
-from gangway.operators.timeline import Timeline
+from gangway.primitives.timeline import Timeline
 from gangway.schemas import SELECTION_FIELDS
 
 AUDITED_FIELDS = ("first_name", "last_name", "email", *SELECTION_FIELDS, "confirmation_number")
@@ -39,11 +39,9 @@ def booking_versions(writes: DataFrame, **extras: Column) -> DataFrame:
             *extras,
         )
         .where("closes OR pays OR confirms")
-        .distinct()
     )
     books, seq = F.isnotnull("room_type"), F.col("seq")
-    scanned = Timeline.by_position("uid", "seq", writes).scan(
-        steps,
+    scanned = Timeline(steps, ["uid"], ["seq"]).scan(
         earlier={"previous": F.when(books, F.struct("destination"))},
         later={
             "next_booking": F.when(books, F.struct("destination", "room_price")),
@@ -150,24 +148,38 @@ def stale_checkouts(writes: DataFrame) -> DataFrame:
     )
 
 
-def profile_change_feed(writes: DataFrame) -> DataFrame:
-    """One row per write and audited field whose stored value it changed, with both values."""
-    steps = (
-        addressed(writes)
+def _written(field: str) -> Column:
+    """What a write leaves in a field, or null if it leaves it alone. The array tells that from clearing it."""
+    return F.expr(f"IF(resets OR {field} IS NOT NULL, array({field}), NULL)")
+
+
+def confirmation_receipts(writes: DataFrame) -> DataFrame:
+    """Per confirmation ever written, the selection and the card that the profile held at that moment."""
+    fields = (*SELECTION_FIELDS, "card_info")
+    steps = addressed(writes).selectExpr(
+        "uid", "seq", "ts", "op = 'set' AS resets", "patch.confirmation_number", *[f"patch.{name}" for name in fields]
+    )
+    scanned = Timeline(steps, ["uid"], ["seq"]).scan(earlier={f"old_{name}": _written(name) for name in fields})
+    return (
+        scanned.where(F.isnotnull("confirmation_number"))
+        .withColumns({name: F.coalesce(_written(name), f"old_{name}")[0] for name in fields})
         .selectExpr(
-            "uid",
             "seq",
+            "uid",
             "ts",
-            "op = 'set' AS resets",
-            *[f"string(patch.{field}) AS {field}" for field in AUDITED_FIELDS],
+            "confirmation_number",
+            *SELECTION_FIELDS,
+            "card_info.brand AS card_brand",
+            "card_info.last4 AS card_last4",
         )
-        .distinct()
-    )
-    # Wrapping a value in an array tells a field that was cleared from one that was left alone.
-    written = {field: f"IF(resets OR {field} IS NOT NULL, array({field}), NULL)" for field in AUDITED_FIELDS}
-    scanned = Timeline.by_position("uid", "seq", writes).scan(
-        steps, earlier={f"old_{field}": F.expr(value) for field, value in written.items()}
     )
+
+
+def profile_change_feed(writes: DataFrame) -> DataFrame:
+    """One row per write and audited field whose stored value it changed, with both values."""
+    as_text = [f"string(patch.{field}) AS {field}" for field in AUDITED_FIELDS]
+    steps = addressed(writes).selectExpr("uid", "seq", "ts", "op = 'set' AS resets", *as_text)
+    scanned = Timeline(steps, ["uid"], ["seq"]).scan(earlier={f"old_{name}": _written(name) for name in AUDITED_FIELDS})
     fields = ", ".join(f"'{field}', old_{field}[0], {field}" for field in AUDITED_FIELDS)
     return (
         scanned.selectExpr("*", f"stack({len(AUDITED_FIELDS)}, {fields}) AS (field, old_value, new_value)")

@@ -7,27 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.clock import is_early, is_late, utc_day
+from gangway.schemas import RECORD_IDS
 
 _NO_UID = "coalesce(uid, '') = ''"
 
-# Per log, the column that names a record and the condition under which a row belongs to nobody.
+# Per log, the condition under which a row belongs to nobody.
 ACTIVITY_LOGS = {
-    "page_requests": ("request_id", "client_id IS NULL"),
-    "auth_events": ("auth_id", f"action = 'sign_in' AND {_NO_UID}"),
-    "passenger_forms": ("form_id", _NO_UID),
-    "payment_attempts": ("payment_id", _NO_UID),
-    "contact_messages": ("message_id", _NO_UID),
+    "page_requests": "client_id IS NULL",
+    "auth_events": f"action = 'sign_in' AND {_NO_UID}",
+    "passenger_forms": _NO_UID,
+    "payment_attempts": _NO_UID,
+    "contact_messages": _NO_UID,
 }
 
 
 def _daily_quality(name: str, log: DataFrame) -> DataFrame:
-    record_id, ownerless = ACTIVITY_LOGS[name]
     return log.groupBy(F.lit(name).alias("source"), utc_day("received_at").alias("day")).agg(
         F.count("*").alias("deliveries"),
-        F.count_distinct(record_id).alias("records"),
+        F.count_distinct(RECORD_IDS[name]).alias("records"),
         F.count_if(is_late()).alias("late"),
         F.count_if(is_early()).alias("early"),
-        F.count_if(F.expr(ownerless)).alias("ownerless"),
+        F.count_if(F.expr(ACTIVITY_LOGS[name])).alias("ownerless"),
     )
 
 

@@ -1,14 +1,17 @@
 """Login events: who was signed in where and when, and what that means for page requests."""
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gangway.functions.clock import HOUR, period_start
+from gangway.functions.clock import HOUR, SECOND, period_start
 from gangway.functions.urls import GATED_PAGES, page_of
-from gangway.operators.joins import as_of_join
+from gangway.primitives.joins import as_of_join
 from gangway.operators.profiles import as_writes
 from gangway.operators.selections import destination_requests
-from gangway.operators.timeline import TIME_SLICE, Timeline
+from gangway.primitives.timeline import Timeline
+from gangway.sources.folders import materialize
 
 MIN_FAILED_STREAK = 3
 
@@ -24,26 +27,36 @@ def with_login(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
     states = login_changes(auth_events).selectExpr("client_id", "ts", "auth_id", "struct(action, uid) AS state")
     signed_in = F.col("state.action").eqNullSafe("sign_in")
     return (
-        as_of_join(requests, states, "client_id", "auth_id")
+        as_of_join(requests, states, "client_id", "request_id", "auth_id")
         .withColumns({"signed_in": signed_in, "login_uid": F.when(signed_in, F.col("state.uid"))})
         .drop("state")
     )
 
 
-def gate_requests(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
-    """Per request, whether the login check 'allowed' it or 'redirected' it to the login page."""
-    pages = requests.select("request_id", "client_id", "ts", page_of("url").alias("page"))
+def page_loads(requests: DataFrame) -> DataFrame:
+    """The requests with their `page` in place of the url. Copies stay. Works on a stream."""
+    return requests.select("request_id", "client_id", "ts", page_of("url").alias("page"))
+
+
+def gate_loads(loads: DataFrame, auth_events: DataFrame) -> DataFrame:
+    """Per page load, whether the login check 'allowed' it or 'redirected' it to the login page."""
     turned_away = F.col("page").isin(*GATED_PAGES) & ~F.col("signed_in")
     return (
-        with_login(pages, auth_events)
+        with_login(loads, auth_events)
         .withColumnRenamed("login_uid", "uid")
         .withColumn("decision", F.when(turned_away, "redirected").otherwise("allowed"))
     )
 
 
+def gate_requests(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
+    """Each request once, with who was signed in and the login check's `decision`."""
+    return gate_loads(page_loads(requests), auth_events)
+
+
 def destination_picks(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
     """Each destination that a signed-in customer picked, with their `uid`."""
-    picks = with_login(destination_requests(requests), auth_events).where(F.isnotnull("login_uid"))
+    picks = materialize(destination_requests(requests), "picks")
+    picks = with_login(picks, auth_events).where(F.isnotnull("login_uid"))
     return picks.selectExpr("request_id", "login_uid AS uid", "ts", "destination")
 
 
@@ -68,81 +81,71 @@ def pick_summary(profiles: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
-def _runs_of(action: str, events: DataFrame) -> GroupedData:
-    """Group consecutive events of one action by the other event that follows them, as `ended_by`."""
-    is_member = F.col("action") == action
-    events = events.select("auth_id", "client_id", "ts", "action", "uid").distinct()
-    scanned = Timeline.by_time("client_id", "ts", "auth_id").scan(
-        events, later={"ended_by": F.when(~is_member, F.struct("auth_id", "ts", "action"))}
-    )
-    return scanned.where(is_member).groupBy("client_id", "ended_by")
+def _browser_histories(auth_events: DataFrame) -> Timeline:
+    return Timeline(auth_events.select("auth_id", "client_id", "ts", "action", "uid"), ["client_id"], ["ts", "auth_id"])
 
 
 def auth_sessions(auth_events: DataFrame) -> DataFrame:
     """Login intervals per browser. A sign-in while signed in changes nothing; an open end is null."""
+    signs_in = F.col("action") == "sign_in"
     return (
-        _runs_of("sign_in", login_changes(auth_events))
-        .agg(F.min(F.struct("ts", "auth_id", "uid")).alias("opening"))
-        .selectExpr(
-            "opening.auth_id", "client_id", "opening.uid", "opening.ts AS started_at", "ended_by.ts AS ended_at"
-        )
+        _browser_histories(login_changes(auth_events))
+        .scan(earlier={"was_signed_in": signs_in}, later={"ended_at": F.when(~signs_in, F.col("ts"))})
+        .where(signs_in & F.expr("was_signed_in IS NOT TRUE"))
+        .selectExpr("auth_id", "client_id", "uid", "ts AS started_at", "ended_at")
     )
 
 
 def failed_login_streaks(auth_events: DataFrame, min_failures: int = MIN_FAILED_STREAK) -> DataFrame:
     """Unbroken runs of failed sign-ins per browser, and whether a sign-in ended them."""
+    tried_account = F.when((F.col("action") == "sign_in_failed") & (F.col("uid") != ""), F.col("uid"))
     return (
-        _runs_of("sign_in_failed", auth_events)
-        .agg(
-            F.min(F.struct("ts", "auth_id")).alias("first"),
-            F.max("ts").alias("ended_at"),
-            F.count("*").alias("failures"),
-            F.count_distinct(F.nullif("uid", F.lit(""))).alias("accounts"),
-        )
-        .where(F.col("failures") >= min_failures)
+        _browser_histories(auth_events)
+        .runs(F.col("previous.action") != F.col("action"), F.count_distinct(tried_account).alias("accounts"))
+        .where((F.col("first_action") == "sign_in_failed") & (F.col("length") >= min_failures))
         .selectExpr(
-            "first.auth_id AS first_auth_id",
+            "first_auth_id",
             "client_id",
-            "first.ts AS started_at",
-            "ended_at",
-            "failures",
+            "first_ts AS started_at",
+            "last_ts AS ended_at",
+            "length AS failures",
             "accounts",
-            "ended_by.action <=> 'sign_in' AS got_in",
+            "next_action <=> 'sign_in' AS got_in",
         )
     )
 
 
+def _peak_since(first_period: WindowSpec) -> Column:
+    """A period's `peak`, counted from the level before the window's first period instead of its own."""
+    change = F.col("opened") - F.col("closed")
+    return F.sum(change).over(first_period.orderBy("start")) - change + F.col("peak")
+
+
+def _widened(periods: DataFrame, width: timedelta) -> DataFrame:
+    """Merge periods into those of `width`. A `peak` is counted from the level just before its period."""
+    # The level that a period inherits counts too, unless it changes at the period's very first instant.
+    inherited = F.when(F.min("start") > F.col("wide_start"), 0)
+    return (
+        periods.withColumn("wide_start", period_start("start", width))
+        .withColumn("peak", _peak_since(Window.partitionBy("wide_start")))
+        .groupBy("wide_start")
+        .agg(F.sum("opened"), F.sum("closed"), F.greatest(F.max("peak"), inherited))
+        .toDF("start", "opened", "closed", "peak")
+    )
+
+
 def concurrent_logins(sessions: DataFrame) -> DataFrame:
     """Per hour with a change, the sessions opened and closed and the most that were open at once.
 
-    The level is followed within each time slice from zero. Slices, of which there are four an hour
-    however busy the site is, are then lifted by the level at which they start.
+    Instants are merged into seconds and seconds into hours. However busy the site is, no window is
+    longer than the microseconds of a second, the seconds of an hour or the hours of the log.
     """
     instants = (
-        sessions.selectExpr("stack(2, started_at, 1, 0, ended_at, 0, 1) AS (ts, opened, closed)")
-        .where(F.isnotnull("ts"))
-        .groupBy("ts")
+        sessions.selectExpr("stack(2, started_at, 1, 0, ended_at, 0, 1) AS (start, opened, closed)")
+        .where(F.isnotnull("start"))
+        .groupBy("start")
         .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
-        .withColumn("slice", period_start("ts", TIME_SLICE))
-    )
-    change = F.col("opened") - F.col("closed")
-    slices = (
-        instants.withColumn("rise", F.sum(change).over(Window.partitionBy("slice").orderBy("ts")))
-        .groupBy("slice")
-        .agg(
-            F.sum("opened").alias("opened"),
-            F.sum("closed").alias("closed"),
-            # The starting level counts too, unless it changes at the slice's very first instant.
-            F.greatest(F.max("rise"), F.when(F.min("ts") > F.col("slice"), 0)).alias("rise"),
-        )
-    )
-    return (
-        slices.withColumn("level", F.sum(change).over(Window.orderBy("slice")) - change)
-        .withColumn("hour_start", period_start("slice", HOUR))
-        .groupBy("hour_start")
-        .agg(
-            F.sum("opened").alias("opened"),
-            F.sum("closed").alias("closed"),
-            F.expr("max(greatest(level + rise, IF(slice > hour_start, level, NULL))) AS peak"),
-        )
+        .withColumn("peak", F.col("opened") - F.col("closed"))
     )
+    hours = _widened(_widened(instants, SECOND), HOUR)
+    return hours.withColumn("peak", _peak_since(Window.partitionBy())).withColumnRenamed("start", "hour_start")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from gangway.functions.text import first_that_applies
 from gangway.functions.urls import PASSENGER_PAGE, decode_spaces, is_page, selection_of
 from gangway.functions.values import read_price
-from gangway.operators.joins import as_of_join
+from gangway.primitives.joins import as_of_join
 from gangway.operators.selections import has_choices
-from gangway.operators.timeline import Timeline
+from gangway.primitives.timeline import Timeline
+from gangway.sources.folders import materialize
 
 # Per kind of tile, the ids of the two elements that hold its values.
 TILE_ELEMENTS = {"room": ("roomType", "roomPrice"), "sailing": ("StartDate", "EndDate")}
@@ -55,13 +56,41 @@ def extract_offers(pages: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _unpadded(text: str) -> Column:
+    return F.btrim(text, F.lit(_ASCII_WHITE_SPACE))
+
+
+def audit_offer_pages(pages: DataFrame, menu_entries: DataFrame) -> DataFrame:
+    """Each distinct tile ever `shown`, next to what the menu has `listed`: a price or an end date.
+
+    `status` is 'not_on_menu', 'different' or 'ok'. Texts are compared as they are.
+    """
+    tiles = (
+        extract_offers(pages, "fetched_at")
+        .groupBy("kind", _unpadded("first_text").alias("choice"), _unpadded("second_text").alias("shown"))
+        .agg(
+            F.count("*").alias("sightings"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+    entries = menu_entries.selectExpr(
+        "kind", "choice", "IF(kind = 'room', room_price, end_date) AS listed", "true AS on_menu"
+    )
+    rules = {"not_on_menu": F.isnull("on_menu"), "different": ~F.equal_null("shown", "listed")}
+    status = first_that_applies(rules, otherwise="ok").alias("status")
+    return tiles.join(entries, ["kind", "choice"], "left").select(
+        "kind", "choice", "shown", "listed", status, "sightings", "first_seen", "last_seen"
+    )
+
+
 def price_observations(pages: DataFrame) -> DataFrame:
     """Every sighting of a named `room` with a readable `price` on a saved page."""
     return (
         extract_offers(pages, "fetched_at")
         .where("kind = 'room'")
         .select(
-            F.btrim("first_text", F.lit(_ASCII_WHITE_SPACE)).alias("room"),
+            _unpadded("first_text").alias("room"),
             "fetched_at",
             "page_id",
             "tile",
@@ -73,13 +102,16 @@ def price_observations(pages: DataFrame) -> DataFrame:
 
 def room_price_history(observations: DataFrame) -> DataFrame:
     """The periods in which each room kept one price, numbered per room."""
-    timeline = Timeline.by_time("room", "fetched_at", "page_id", "tile")
-    periods = timeline.runs(observations, lambda before, after: before["price"] != after["price"])
-    return timeline.scan(
-        periods.select("room", "first.*", "length"),
-        later={"valid_to": F.col("fetched_at")},
-        totals={"version": F.lit(1)},
-    ).selectExpr("room", "version", "price", "fetched_at AS valid_from", "valid_to", "length AS observations")
+    observations = materialize(observations, "prices")
+    sightings = Timeline(observations, ["room"], ["fetched_at", "page_id", "tile"], has_copies=False)
+    return sightings.runs(F.col("previous.price") != F.col("price")).selectExpr(
+        "room",
+        "run AS version",
+        "first_price AS price",
+        "first_fetched_at AS valid_from",
+        "next_fetched_at AS valid_to",
+        "length AS observations",
+    )
 
 
 def _offer_requests(requests: DataFrame) -> DataFrame:
@@ -92,9 +124,9 @@ def _offer_requests(requests: DataFrame) -> DataFrame:
 
 def price_tampering(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """Compare the price in each complete booking link with the one last seen on the site."""
+    opened, observations = materialize(_offer_requests(requests), "links"), materialize(observations, "prices")
     links = (
-        _offer_requests(requests)
-        .where(has_choices())
+        opened.where(has_choices())
         .withColumn("link_price", read_price("room_price"))
         .selectExpr("request_id", "client_id", "ts", "room_type AS room", "link_price")
     )
@@ -108,7 +140,7 @@ def price_tampering(requests: DataFrame, observations: DataFrame) -> DataFrame:
         "under": link_price < shown_price,
         "over": link_price > shown_price,
     }
-    return as_of_join(links, shown, "room", "place").withColumn("status", first_that_applies(rules, "ok"))
+    return as_of_join(links, shown, "room", "request_id", "place").withColumn("status", first_that_applies(rules, "ok"))
 
 
 def offer_demand(offers: DataFrame, requests: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from gangway.functions.text import match_form
 from gangway.functions.values import age_on, is_occupied, read_date
 from gangway.operators import menu
 from gangway.operators.bookings import passenger_of, type_bookings
-from gangway.operators.graph import linked_groups
-from gangway.operators.overlaps import overlapping_ranges
-from gangway.operators.spelling import near_matches
+from gangway.primitives.graph import linked_groups
+from gangway.primitives.overlaps import overlapping_ranges
+from gangway.primitives.spelling import near_matches
 from gangway.sources.folders import materialize
 
 TOP_CITIES = 5
@@ -93,7 +93,7 @@ def double_booked_passengers(seats: DataFrame) -> DataFrame:
     dated = seats.where("start_date < end_date").select(
         person.alias("group"), F.col("uid").alias("member"), "slot", "start_date", "end_date"
     )
-    dated, _ = materialize(dated.dropna(subset=["group.col1", "group.col2", "group.birth_date"]), "seats")
+    dated = materialize(dated.dropna(subset=["group.col1", "group.col2", "group.birth_date"]), "seats")
     return dated.join(overlapping_ranges(dated.drop("slot").distinct()), ["group", "member"]).selectExpr(
         "member AS uid",
         "slot",
@@ -114,7 +114,7 @@ def resolve_passengers(records: DataFrame) -> DataFrame:
         for rule in IDENTITY_RULES
     )
     keyed = records.distinct().selectExpr("struct(form_id, slot) AS node", f"array({tokens}) AS tokens")
-    keyed, _ = materialize(keyed, "records")
+    keyed = materialize(keyed, "records")
     memberships = keyed.select("node", F.explode("tokens").alias("token")).where(F.isnotnull("token"))
     return linked_groups(keyed.select("node"), memberships).selectExpr(
         "node.*", "first.form_id AS person_form_id", "first.slot AS person_slot", "size AS records"

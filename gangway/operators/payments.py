@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.cards import (
@@ -13,14 +13,15 @@ from gangway.functions.cards import (
     last_four,
     masked_display,
 )
-from gangway.functions.clock import HOUR, period_start, shifted
+from gangway.functions.clock import DAY, HOUR, shifted
 from gangway.functions.text import first_that_applies, utf16_length
-from gangway.operators.joins import as_of_join
+from gangway.primitives.joins import as_of_join
 from gangway.operators.profiles import as_writes
-from gangway.operators.timeline import Timeline
-from gangway.operators.validation import is_valid_form
+from gangway.primitives.timeline import Timeline
+from gangway.operators.validation import billing_faults, is_valid_form
 from gangway.schemas import CARD_FIELDS
 from gangway.session import card_secret
+from gangway.sources.folders import materialize
 
 MIN_OWNER_LENGTH = 5
 RETRY_GAP = timedelta(minutes=30)
@@ -28,6 +29,9 @@ TIME_TO_PAY = HOUR
 CARD_TESTING_WINDOW = timedelta(minutes=10)
 CARD_TESTING_MIN_CARDS = 5
 
+# At one instant, uses enter and leave the trailing window before it is counted.
+_ENTER, _LEAVE, _COUNT = range(3)
+
 
 def screen(attempts: DataFrame, *keep: str) -> DataFrame:
     """Mask each attempt and give it a `status`: its first fault, or 'accepted'. Copies stay.
@@ -105,18 +109,16 @@ def card_brand_profile(attempts: DataFrame) -> DataFrame:
 
 def payment_retries(outcomes: DataFrame, gap: timedelta = RETRY_GAP) -> DataFrame:
     """Runs of attempts by one customer. A run ends with a success, or with a pause of `gap`."""
-    runs = Timeline.by_time("uid", "ts", "payment_id").runs(
-        outcomes.distinct(),
-        lambda before, after: (before["status"] == "accepted") | (shifted(before["ts"], gap) <= after["ts"]),
-    )
+    breaks = (F.col("previous.status") == "accepted") | (shifted("previous.ts", gap) <= F.col("ts"))
+    runs = Timeline(outcomes, ["uid"], ["ts", "payment_id"]).runs(breaks)
     return runs.selectExpr(
-        "first.payment_id AS first_payment_id",
+        "first_payment_id",
         "uid",
-        "first.ts AS started_at",
-        "last.ts AS ended_at",
+        "first_ts AS started_at",
+        "last_ts AS ended_at",
         "length AS attempts",
-        "first.status AS first_status",
-        "last.status AS last_status",
+        "first_status",
+        "last_status",
     )
 
 
@@ -135,34 +137,28 @@ def card_testing_alerts(
     """The card uses whose customer tried at least `min_cards` different cards in the trailing `window`.
 
     Each use enters the window at its time and leaves it one `window` later, so running sums give
-    exact counts without comparing uses with each other. Time is cut into periods of that length.
-    A use enters again at the start of the next period, which makes the periods independent.
+    exact counts without comparing uses with each other. A card enters with a use if it was not in
+    the window yet, and leaves with one unless a later use keeps it there.
     """
-    period = period_start("ts", window)
-    next_period = shifted(period, window)
-    moves = [
-        (period, F.col("ts"), 1, F.col("payment_id")),
-        (next_period, next_period, 1, F.lit(None)),
-        (next_period, shifted("ts", window), -1, F.lit(None)),
-    ]
-    stacked = F.stack(F.lit(len(moves)), *[F.lit(value) for move in moves for value in move])
-    changes = uses.distinct().select("uid", "card", stacked.alias("period", "ts", "change", "payment_id"))
-
-    of_card = Window.partitionBy("uid", "period", "card").orderBy("ts", F.desc("change"))
-    held = F.sum("change").over(of_card.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    up_to_now = Window.partitionBy("uid", "period").orderBy("ts")
+    ts, leaves_at = F.col("ts"), shifted("ts", window)
+    uses = Timeline(uses, ["uid", "card"], ["ts", "payment_id"]).scan(
+        earlier={"held_until": leaves_at}, later={"used_again_at": ts}
+    )
+    uses = materialize(uses.drop("card"), "card-uses")
+    card_enters = F.when(F.col("held_until") > ts, 0).otherwise(1)
+    card_leaves = F.when(F.col("used_again_at") < leaves_at, 0).otherwise(1)
+
+    def move(phase: int, at: Column, attempts: int, cards: Column | int) -> Column:
+        fields = {"phase": phase, "ts": at, "attempts": attempts, "cards": cards}
+        return F.struct([F.lit(value).alias(name) for name, value in fields.items()])
+
+    moves = [move(_ENTER, ts, 1, card_enters), move(_LEAVE, leaves_at, -1, -card_leaves), move(_COUNT, ts, 0, 0)]
+    changes = uses.select("payment_id", "uid", F.inline(F.array(moves)))
     return (
-        changes.repartition("uid", "period")
-        .withColumn("held", held)
-        .withColumn("card_change", F.expr("int(held > 0) - int(held - change > 0)"))
-        .select(
-            "payment_id",
-            "uid",
-            "ts",
-            F.sum("change").over(up_to_now).alias("attempts"),
-            F.sum("card_change").over(up_to_now).alias("cards"),
-        )
-        .where(F.isnotnull("payment_id") & (F.col("cards") >= min_cards))
+        Timeline(changes, ["uid"], ["ts", "phase", "payment_id"], has_copies=False)
+        .scan(totals={"attempts": F.col("attempts"), "cards": F.col("cards")})
+        .where((F.col("phase") == _COUNT) & (F.col("cards") >= min_cards))
+        .drop("phase")
     )
 
 
@@ -183,9 +179,26 @@ def abandoned_carts(carts: DataFrame, outcomes: DataFrame, time_to_pay: timedelt
     due_at = shifted("ts", time_to_pay)
     paid = F.col("payment.ts") <= due_at
     outcome = first_that_applies({"paid": paid, "failed": F.col("tried_at") <= due_at}, otherwise="abandoned")
-    return as_of_join(carts, attempts, "uid", "payment_id", forwards=True).select(
+    return as_of_join(carts, attempts, "uid", "form_id", "payment_id", forwards=True).select(
         *carts.columns,
         outcome.alias("outcome"),
         F.when(paid, F.col("payment.payment_id")).alias("payment_id"),
         F.when(paid, F.col("payment.ts")).alias("paid_at"),
     )
+
+
+def match_billing(outcomes: DataFrame, addresses: DataFrame, look_back: timedelta = DAY) -> DataFrame:
+    """Per accepted payment, the payer's last billing address within `look_back`, and its `status`.
+
+    That is 'missing', 'invalid' with its `reasons`, or 'valid'.
+    """
+    accepted = outcomes.where("status = 'accepted'").select("payment_id", "uid", "ts")
+    address = F.struct("address_id", "ts", billing_faults().alias("reasons")).alias("address")
+    submitted = addresses.select("uid", "ts", "address_id", address)
+    rules = {"missing": F.isnull("address"), "invalid": F.col("address.reasons") != ""}
+    return (
+        as_of_join(materialize(accepted, "payments"), submitted, "uid", "payment_id", "address_id")
+        .withColumn("address", F.when(shifted("address.ts", look_back) >= F.col("ts"), F.col("address")))
+        .withColumn("status", first_that_applies(rules, otherwise="valid"))
+        .select(*accepted.columns, "address.address_id", "status", "address.reasons")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.text import is_filled
 from gangway.functions.urls import decode_spaces
-from gangway.operators.joins import lookup
+from gangway.primitives.joins import lookup
 from gangway.schemas import CARD_FIELDS, PASSENGER_FIELDS, PATCH, PROFILE_FIELDS, SELECTION_FIELDS
 
 _FLAT_COLUMNS = (

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions.text import first_that_applies
 from gangway.functions.urls import (
     DATES_PAGE,
     PASSENGER_PAGE,
@@ -34,15 +35,24 @@ def parse_selections(requests: DataFrame) -> DataFrame:
     )
 
 
-def build_links(requests: DataFrame) -> DataFrame:
-    """For each request on a selection page, the clean link that resumes it; null if none can."""
-    selections = parse_selections(requests.where(page_of("url").isin(*_NEXT_PAGE.values())))
+def selection_requests(requests: DataFrame) -> DataFrame:
+    """The requests for the pages whose links carry a selection."""
+    return requests.where(page_of("url").isin(*_NEXT_PAGE.values()))
+
+
+def with_resume_link(selections: DataFrame) -> DataFrame:
+    """Add each selection's `token_count` and the clean `link` to its next step; null if it has gaps."""
     token_count = sum(F.isnotnull(field).cast("int") for field in SELECTION_FIELDS)
-    next_page = F.coalesce(
-        *[F.when((token_count == count) & has_choices(count), page) for count, page in _NEXT_PAGE.items()]
+    next_page = first_that_applies(
+        {page: (token_count == count) & has_choices(count) for count, page in _NEXT_PAGE.items()}
     )
     link = F.concat(next_page, F.lit("?"), encode_spaces(F.concat_ws("&", *SELECTION_FIELDS)))
-    return selections.select("request_id", token_count.alias("token_count"), link.alias("link"))
+    return selections.withColumns({"token_count": token_count, "link": link})
+
+
+def build_links(requests: DataFrame) -> DataFrame:
+    """For each request on a selection page, the clean link that resumes it; null if none can."""
+    return with_resume_link(parse_selections(selection_requests(requests))).select("request_id", "token_count", "link")
 
 
 def destination_requests(requests: DataFrame) -> DataFrame:

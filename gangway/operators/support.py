@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gangway.functions.clock import DAY, shifted
 from gangway.functions.text import generated_key
 from gangway.operators.history import booking_writes
-from gangway.operators.joins import as_of_join, lookup
+from gangway.primitives.joins import as_of_join, lookup
 from gangway.operators.profiles import replay_writes
 from gangway.operators.validation import is_valid_form
+from gangway.sources.folders import materialize
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -38,17 +39,20 @@ def message_context(
     contacts: DataFrame, forms: DataFrame, outcomes: DataFrame, look_back: timedelta = DAY
 ) -> DataFrame:
     """Per appended message, the sender's last form and payment attempt within `look_back` before it."""
-    messages = contacts.where("status = 'appended'").select("message_id", "uid", "ts")
+    messages = materialize(contacts.where("status = 'appended'").select("message_id", "uid", "ts"), "messages")
     submitted = forms.withColumn("valid", is_valid_form()).selectExpr(
-        "uid", "ts", "form_id AS id", "struct(form_id AS id, ts, valid) AS form"
+        "uid", "ts", "array(0, form_id) AS id", "struct(form_id AS id, ts, valid) AS form"
+    )
+    tried = outcomes.selectExpr(
+        "uid", "ts", "array(1, payment_id) AS id", "struct(payment_id AS id, ts, status) AS payment"
     )
-    tried = outcomes.selectExpr("uid", "ts", "payment_id AS id", "struct(payment_id AS id, ts, status) AS payment")
 
     def if_recent(event: str, field: str) -> Column:
         recent = shifted(f"{event}.ts", look_back) >= F.col("ts")
         return F.when(recent, F.col(f"{event}.{field}")).alias(f"{event}_{field}")
 
-    return as_of_join(messages, submitted.unionByName(tried, allowMissingColumns=True), "uid", "id").select(
+    events = submitted.unionByName(tried, allowMissingColumns=True)
+    return as_of_join(messages, events, "uid", "message_id", "id").select(
         *messages.columns,
         if_recent("form", "id"),
         if_recent("form", "valid"),

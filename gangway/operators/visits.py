@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.functions.clock import period_start, seconds_between, shifted
+from gangway.functions.clock import seconds_between, shifted
 from gangway.functions.urls import BOOKING_STEPS, CONFIRMATION_PAGE, DATES_PAGE, SITE_PAGES, choice_of, page_of
-from gangway.operators.timeline import TIME_SLICE, Timeline
+from gangway.primitives.timeline import SLICE, Timeline
 
 DEBOUNCE_WAIT = timedelta(milliseconds=250)
 VISIT_GAP = timedelta(minutes=30)
@@ -21,85 +21,55 @@ _DWELL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 10_000
 
 
-def client_requests(requests: DataFrame, *columns: Column) -> DataFrame:
-    """Each request of a known browser once, narrowed to its ids, its time and `columns`."""
-    return requests.where(F.isnotnull("client_id")).select("client_id", "ts", "request_id", *columns).distinct()
+def _browser_histories(requests: DataFrame, *columns: Column) -> Timeline:
+    """The requests of each known browser in order, narrowed to their ids, their time and `columns`."""
+    known = requests.where(F.isnotnull("client_id")).select("client_id", "ts", "request_id", *columns)
+    return Timeline(known, ["client_id"], ["ts", "request_id"])
 
 
-def bursts(
-    events: DataFrame, key: str, event_id: str, wait: timedelta, resuming: DataFrame | None = None
-) -> DataFrame:
-    """Runs of a key's events in which each comes less than `wait` after the one before."""
-    return Timeline.by_time(key, "ts", event_id).runs(
-        events, lambda before, after: shifted(before["ts"], wait) <= after["ts"], resuming
-    )
+def _after_pause(pause: timedelta) -> Column:
+    return shifted("previous.ts", pause) <= F.col("ts")
 
 
 def debounce_events(
     events: DataFrame, key: str, event_id: str, wait: timedelta, immediate: bool = False
 ) -> DataFrame:
-    """Keep one event of each burst: its last, or its first if `immediate`."""
-    kept = bursts(events, key, event_id, wait).select(key, "first.*" if immediate else "last.*")
-    return kept.select(events.columns)
-
+    """Keep one event of each burst: its last, or its first if `immediate`.
 
-def describe_bursts(request_bursts: DataFrame) -> DataFrame:
-    """Flatten bursts of requests to the ids and times of their two ends."""
-    return request_bursts.selectExpr(
-        "first.request_id AS first_request_id",
-        "client_id",
-        "first.ts AS first_ts",
-        "last.request_id AS last_request_id",
-        "last.ts AS last_ts",
-        "length AS requests",
-    )
+    A burst goes on for as long as each of a key's events comes less than `wait` after the one before.
+    """
+    end = "first" if immediate else "last"
+    bursts = Timeline(events, [key], ["ts", event_id]).runs(_after_pause(wait))
+    return bursts.select([key if name == key else F.col(f"{end}_{name}").alias(name) for name in events.columns])
 
 
 def debounce_requests(requests: DataFrame, wait: timedelta = DEBOUNCE_WAIT) -> DataFrame:
     """One row per burst of rapid requests from a browser, with its first and its last request."""
-    return describe_bursts(bursts(client_requests(requests), "client_id", "request_id", wait))
+    bursts = _browser_histories(requests).runs(_after_pause(wait))
+    return bursts.selectExpr(
+        "first_request_id", "client_id", "first_ts", "last_request_id", "last_ts", "length AS requests"
+    )
 
 
 def visit_sessions(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """One row per visit: a browser's requests up to a pause of `gap`.
-
-    No such pause fits into a period of that length, so visits are found among a browser's active
-    periods rather than among its requests.
-    """
+    """One row per visit: a browser's requests up to a pause of `gap`."""
     page = page_of("url")
     destination = F.when(page == DATES_PAGE, choice_of("url", "destination"))
-    hits = client_requests(requests, page.alias("page"), destination.alias("destination"))
-    hits = hits.withColumn("period", period_start("ts", gap))
-
-    in_order = Window.partitionBy("client_id").orderBy("period")
-    periods = (
-        hits.groupBy("client_id", "period")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .withColumn("after_pause", shifted(F.lag("last_ts").over(in_order), gap) <= F.col("first_ts"))
-        .select("client_id", "period", F.count_if("after_pause").over(in_order).alias("visit"))
+    visits = _browser_histories(requests, page.alias("page"), destination.alias("destination")).runs(
+        _after_pause(gap),
+        F.count_distinct("destination").alias("destinations"),
+        F.bool_or(F.col("page").eqNullSafe(CONFIRMATION_PAGE)).alias("confirmed"),
     )
-    hit = F.struct("ts", "request_id", "page")
-    return (
-        hits.join(periods, ["client_id", "period"])
-        .groupBy("client_id", "visit")
-        .agg(
-            F.min(hit).alias("first"),
-            F.max(hit).alias("last"),
-            F.count("*").alias("requests"),
-            F.count_distinct("destination").alias("destinations"),
-            F.bool_or(F.col("page").eqNullSafe(CONFIRMATION_PAGE)).alias("confirmed"),
-        )
-        .selectExpr(
-            "first.request_id AS first_request_id",
-            "client_id",
-            "first.ts AS started_at",
-            "last.ts AS ended_at",
-            "requests",
-            "first.page AS entry_page",
-            "last.page AS exit_page",
-            "destinations",
-            "confirmed",
-        )
+    return visits.selectExpr(
+        "first_request_id",
+        "client_id",
+        "first_ts AS started_at",
+        "last_ts AS ended_at",
+        "length AS requests",
+        "first_page AS entry_page",
+        "last_page AS exit_page",
+        "destinations",
+        "confirmed",
     )
 
 
@@ -109,16 +79,13 @@ def page_moves(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     A visit's first request comes from `START` and has no dwell.
     """
     page = page_of("url")
-    hits = client_requests(requests, F.when(page.isin(*SITE_PAGES), page).otherwise(OTHER).alias("page"))
-    scanned = Timeline.by_time("client_id", "ts", "request_id").scan(
-        hits, earlier={"before": F.struct("ts", "page")}
-    )
-    same_visit = F.col("ts") < shifted("before.ts", gap)
-    return scanned.select(
+    histories = _browser_histories(requests, F.when(page.isin(*SITE_PAGES), page).otherwise(OTHER).alias("page"))
+    same_visit = ~_after_pause(gap)
+    return histories.scan(earlier={"previous": F.struct("ts", "page")}).select(
         "client_id",
-        F.when(same_visit, F.col("before.page")).otherwise(START).alias("from_page"),
+        F.when(same_visit, F.col("previous.page")).otherwise(START).alias("from_page"),
         F.col("page").alias("to_page"),
-        F.when(same_visit, seconds_between("before.ts", "ts")).alias("dwell"),
+        F.when(same_visit, seconds_between("previous.ts", "ts")).alias("dwell"),
     )
 
 
@@ -154,29 +121,32 @@ def dwell_quantiles(moves: DataFrame) -> DataFrame:
     )
 
 
-def funnel_progress(requests: DataFrame) -> DataFrame:
-    """Per browser, the number of booking steps that it has `done` in order.
+def _steps_done(hits: DataFrame) -> DataFrame:
+    """Follow each browser's sliced history of booking steps.
 
-    Each time slice is reduced to one number per step: how many steps a browser must have done
-    before the slice to have done that step by its end. The slices are then followed in order.
+    A slice is reduced to one number per step: how many steps the browser must have done before the
+    slice to have done that step by its end. The slices are then followed in order.
     """
     steps = range(1, len(BOOKING_STEPS) + 1)
-    step = F.array_position(F.lit(list(BOOKING_STEPS)), page_of("url")).cast("int")
-    hits = client_requests(requests.where(step > 0), step.alias("step"))
-    hits = hits.withColumn("slice", period_start("ts", TIME_SLICE))
-
-    so_far = Window.partitionBy("client_id", "slice").orderBy("ts", "request_id")
-    for n in steps:
-        chained = F.min(f"needs_{n - 1}").over(so_far) if n > 1 else F.lit(None)
-        hits = hits.withColumn(f"needs_{n}", F.when(F.col("step") == n, F.least(F.lit(n - 1), chained)))
-    slices = hits.groupBy("client_id", "slice").agg(F.array(*[F.min(f"needs_{n}") for n in steps]).alias("needs"))
+    in_order = Window.partitionBy(SLICE, "client_id").orderBy("ts", "request_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hits = hits.where("step > 0").withColumn("needs_1", F.when(F.col("step") == 1, 0))
+    for step in steps[1:]:
+        needs = F.least(F.lit(step - 1), F.min(f"needs_{step - 1}").over(so_far))
+        hits = hits.withColumn(f"needs_{step}", F.when(F.col("step") == step, needs))
+    slices = hits.groupBy(SLICE, "client_id").agg(F.array([F.min(f"needs_{step}") for step in steps]).alias("needs"))
 
     def advance(done: Column, summary: Column) -> Column:
-        return F.greatest(done, *[F.when(summary["needs"][n - 1] <= done, n) for n in steps])
+        return F.greatest(done, *[F.when(summary["needs"][step - 1] <= done, step) for step in steps])
+
+    summaries = F.sort_array(F.collect_list(F.struct(SLICE, "needs")))
+    return slices.groupBy("client_id").agg(F.aggregate(summaries, F.lit(0), advance).alias("done"))
 
-    # A browser's list has one short entry per time slice, however many requests it makes.
-    in_order = F.sort_array(F.collect_list(F.struct("slice", "needs")))
-    return slices.groupBy("client_id").agg(F.aggregate(in_order, F.lit(0), advance).alias("done"))
+
+def funnel_progress(requests: DataFrame) -> DataFrame:
+    """Per browser that loaded a booking page, the number of booking steps that it has `done` in order."""
+    step = F.array_position(F.lit(list(BOOKING_STEPS)), page_of("url")).cast("int")
+    return _browser_histories(requests, step.alias("step")).by_slice(_steps_done)
 
 
 def booking_funnel(requests: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ members of a token are never paired up, so a token that a third of all nodes sha
 than its rows. Each pass is written to shared storage, so a lost executor costs one pass at most.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.operators.joins import lookup
-from gangway.sources.folders import materialize
+from gangway.primitives.joins import lookup
+from gangway.sources.folders import materialize, materialize_counted, scratch_folder, write_counted
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -34,7 +35,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     renamings = []
     for seed in count():
         edges = edges.toDF("x", "y").where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-        edges, edge_count = materialize(edges.distinct(), "edges")
+        edges, edge_count = materialize_counted(edges.distinct(), "edges")
         if not edge_count and renamings:
             break
         leaders = _leaders(edges, seed)
@@ -52,34 +53,38 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 def linked_groups(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each distinct `node` with the `first` node and the `size` of its component, even if alone."""
-    components, _ = materialize(connected_components(memberships), "components")
+    components = materialize(connected_components(memberships), "components")
     groups = components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     return nodes.join(lookup(components, groups, "component"), "node", "left").selectExpr(
         "node", "coalesce(first, node) AS first", "coalesce(size, 1) AS size"
     )
 
 
+def _next_ring(links: DataFrame, rings: Sequence[DataFrame]) -> DataFrame:
+    """The nodes one link beyond the last ring, each with the smallest `source` that reaches it."""
+    tokens = lookup(links, rings[-1], "node", "inner").groupBy("token").agg(F.min("source").alias("source"))
+    nearby = lookup(links, tokens, "token", "inner").select("node", "source")
+    # Links run both ways, so a neighbour that was reached before lies in the last two rings.
+    known = [ring.select("node", F.lit(None).alias("source")) for ring in rings[-2:]]
+    return (
+        reduce(DataFrame.unionByName, known, nearby)
+        .groupBy("node")
+        .agg(F.min("source").alias("source"), F.bool_and(F.isnotnull("source")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each node connected to a source `node`, the fewest `hops` and the smallest `source` that near.
 
     This is a breadth-first search from all sources at once, one pass per hop.
     """
     shared = memberships.groupBy("token").agg((F.min("node") != F.max("node")).alias("shared")).where("shared")
-    links, _ = materialize(lookup(memberships, shared, "token", "left_semi").distinct(), "links")
-    frontier, reached = materialize(sources.selectExpr("node", "node AS source").distinct(), "frontier")
-    rings = [frontier]
-    while reached:
-        tokens = lookup(links, frontier, "node", "inner").groupBy("token").agg(F.min("source").alias("source"))
-        nearby = lookup(links, tokens, "token", "inner").select("node", "source")
-        # Links run both ways, so a neighbour that was reached before lies in the last two rings.
-        known = [ring.select("node", F.lit(None).alias("source")) for ring in rings[-2:]]
-        frontier, reached = materialize(
-            reduce(DataFrame.unionByName, known, nearby)
-            .groupBy("node")
-            .agg(F.min("source").alias("source"), F.bool_and(F.isnotnull("source")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new"),
-            "frontier",
-        )
-        rings.append(frontier)
-    return reduce(DataFrame.unionByName, (ring.withColumn("hops", F.lit(n)) for n, ring in enumerate(rings)))
+    links = materialize(lookup(memberships, shared, "token", "left_semi").distinct(), "links")
+    folder = scratch_folder(links.sparkSession, "rings")
+    ring, rings = sources.selectExpr("node", "node AS source").distinct(), []
+    while write_counted(ring, stored := folder / f"hops={len(rings)}"):
+        rings.append(stored.read(ring.schema))
+        ring = _next_ring(links, rings)
+    return folder.read(ring.withColumn("hops", F.lit(0)).schema)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.operators.timeline import Timeline
+from gangway.primitives.timeline import Timeline
 
 _KEY_HASH = "_key_hash"
 _SIDE = "_side"
-_TIE_BREAK = "_tie_break"
+_EVENT_ID = "_event_id"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -26,23 +26,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: str, tie_break: str, *, forwards: bool = False
+    rows: DataFrame, events: DataFrame, key: str, row_id: str, event_id: str, *, forwards: bool = False
 ) -> DataFrame:
     """Give each row the values of its key's latest event at or before its `ts`.
 
     With `forwards` it is the earliest event at or after `ts`. Events at one instant are ordered by
-    `tie_break`. Every other column of `events` is looked up on its own and skips nulls, so values
-    that belong together go into a struct. Copies of a row count once, and a null key matches
-    nothing. Both sides are sorted into one sliced timeline; no pairs are formed.
+    `event_id`. Every other column of `events` is looked up on its own and skips nulls, so values
+    that belong together go into a struct. Copies count once, and a null key matches nothing. Both
+    sides are sorted into one timeline; no pairs are formed.
     """
-    values = {name: F.col(name) for name in events.columns if name not in (key, "ts", tie_break)}
-    events = events.where(F.isnotnull(key)).withColumnRenamed(tie_break, _TIE_BREAK)
+    values = {name: F.col(name) for name in events.columns if name not in (key, "ts", event_id)}
+    # At one instant, a row sorts on the side of the events from which it looks at them.
     row_side = -1 if forwards else 1
-    merged = (
-        rows.withColumn(_SIDE, F.lit(row_side))
-        .unionByName(events.withColumn(_SIDE, F.lit(0)), allowMissingColumns=True)
-        .distinct()
-    )
-    timeline = Timeline.by_time(key, "ts", _SIDE, _TIE_BREAK)
-    scanned = timeline.scan(merged, later=values) if forwards else timeline.scan(merged, earlier=values)
-    return scanned.where(F.col(_SIDE) == row_side).drop(_SIDE, _TIE_BREAK)
+    events = events.where(F.isnotnull(key)).withColumnRenamed(event_id, _EVENT_ID).withColumn(_SIDE, F.lit(0))
+    merged = rows.withColumn(_SIDE, F.lit(row_side)).unionByName(events, allowMissingColumns=True)
+    timeline = Timeline(merged, [key], ["ts", _SIDE, _EVENT_ID, row_id])
+    scanned = timeline.scan(later=values) if forwards else timeline.scan(earlier=values)
+    return scanned.where(F.col(_SIDE) == row_side).drop(_SIDE, _EVENT_ID)

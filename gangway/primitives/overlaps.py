@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.operators.joins import lookup
+from gangway.primitives.joins import lookup
 
 # A range enters a block of days in one of three roles, and meets the ranges of the opposite role.
 _COVERS, _STARTS_IN, _STARTS_WITH = 1, -1, 0

@@ -8,7 +8,7 @@ are compared. No match is missed, however long the texts are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.operators.joins import lookup
+from gangway.primitives.joins import lookup
 
 MAX_EDITS = 2
 

@@ -67,3 +67,6 @@ TABLES = {
     ),
     "offer_pages": _record(page_id=_ID, fetched_at=_TIME, url=_TEXT, html=_TEXT),
 }
+
+# Per table, the column that names a record.
+RECORD_IDS = {table: schema.names[0] for table, schema in TABLES.items()}

@@ -1,11 +1,16 @@
 """The Spark session that the jobs run in, and the settings they read from it."""
 
 import secrets
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CARD_SECRET_SETTING = "spark.gangway.cardSecret"
+SLICE_ROWS_SETTING = "spark.gangway.sliceRows"
+
+_DEFAULT_SLICE_ROWS = 50_000
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +22,19 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# State grows with the customers and the traffic, so on a cluster it is kept off the heap.
+_CLUSTER_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk, Spark's default way to rename a checkpoint file starts several shell processes.
+_LOCAL_STREAM_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+
+_overriding = threading.RLock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session set up for the jobs. Without `master`, spark-submit decides where it runs."""
@@ -24,6 +42,44 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if the session runs all its tasks in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block, one thread at a time. A stream started in the block keeps them."""
+    with _overriding:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that streams start with, as far as the session has none of its own."""
+    defaults = _LOCAL_STREAM_SETTINGS if is_local(spark) else _CLUSTER_STREAM_SETTINGS
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """The number of rows below which a key's history is not worth splitting over several tasks."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+
+
 def card_secret(spark: SparkSession) -> str:
     """Return the secret that keys card fingerprints and seals card fields waiting in an inbox.
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gangway.session import is_local
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -22,9 +24,21 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _locate(self):
+        """The Hadoop file system and path. PySpark has no API of its own for listing and renaming."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def exists(self) -> bool:
+        """True if the folder is there."""
+        file_system, location = self._locate()
+        return file_system.exists(location)
+
+    def create(self) -> "Folder":
+        """Make the folder and its parents unless they exist, and return it."""
+        file_system, location = self._locate()
+        file_system.mkdirs(location)
+        return self
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         file_system, location = self._locate()
@@ -32,7 +46,7 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
-    def read(self, schema: StructType) -> DataFrame:
+    def read(self, schema: StructType | str) -> DataFrame:
         """Read the Parquet files in the folder."""
         return self.spark.read.schema(schema).parquet(self.path)
 
@@ -52,10 +66,9 @@ class Folder:
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gangway-"))
     return context.getCheckpointDir()
@@ -71,8 +84,22 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Cut lineage with a written table, which outlives executors. Returns it and its row count."""
-    folder, written = scratch_folder(rows.sparkSession, purpose), Observation()
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once and cut their lineage with a written table, which outlives any executor."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder.path)
+    return folder.read(rows.schema)
+
+
+def write_counted(rows: DataFrame, folder: Folder) -> int:
+    """Write `rows` to a new folder, and count them on their way out."""
+    written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
-    return folder.read(rows.schema), written.get["rows"]
+    return written.get["rows"]
+
+
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, but also return the number of rows."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    count = write_counted(rows, folder)
+    return folder.read(rows.schema), count

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from gangway.functions.cards import card_brand, card_digits, last_four
 from gangway.functions.text import first_that_applies
-from gangway.operators.joins import lookup
+from gangway.primitives.joins import lookup
 from gangway.schemas import PATCH, PROFILE_FIELDS
 
 _ROOT = "Users"

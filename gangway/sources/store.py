@@ -1,7 +1,8 @@
 """Parquet tables that jobs can write again after a failure without harm.
 
-A table is a folder of `version=<n>` folders. Each is published whole and never changed, and a
-version that exists is not written again. One job at a time may write to a table.
+A table is a folder of `version=<n>` folders, which any Parquet reader sees as partitions. Each is
+published whole and never changed, and a version that exists is not written again. One job at a
+time may write to a table.
 """
 
 from collections.abc import Sequence
@@ -32,7 +33,9 @@ def next_version(folder: Folder) -> int:
     return max(versions_in(folder), default=-1) + 1
 
 
-class _Table:
+class Table:
+    """Versions of rows with a declared schema. Subclasses say how the versions make up the table."""
+
     def __init__(self, folder: Folder, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -42,29 +45,31 @@ class _Table:
         """The published versions, oldest first; with `before`, only those below it."""
         return versions_in(self.folder, before)
 
-    def _write(self, rows: DataFrame, version: int | None) -> None:
-        if version is None:
-            version = next_version(self.folder)
-        elif version in self.versions():
-            return
-        with self.folder.publishing(version_name(version)) as draft:
-            rows.select(self.schema.names).write.partitionBy(*self.partition_by).parquet(draft.path)
-
-    def _read_version(self, version: int) -> DataFrame:
-        return (self.folder / version_name(version)).read(self.schema).select(self.schema.names)
+    def has(self, version: int) -> bool:
+        """True if the version is published."""
+        return (self.folder / version_name(version)).exists()
 
     def empty(self) -> DataFrame:
         """No rows, in the table's schema. The limit lets the optimizer see that."""
         return self.folder.spark.createDataFrame([], self.schema).limit(0)
 
+    def _write(self, rows: DataFrame, version: int | None) -> DataFrame:
+        version = next_version(self.folder) if version is None else version
+        if not self.has(version):
+            with self.folder.publishing(version_name(version)) as draft:
+                rows.select(self.schema.names).write.partitionBy(*self.partition_by).parquet(draft.path)
+        return self._read_version(version)
 
-class SnapshotTable(_Table):
+    def _read_version(self, version: int) -> DataFrame:
+        return (self.folder / version_name(version)).read(self.schema).select(self.schema.names)
+
+
+class SnapshotTable(Table):
     """A table whose every version holds all rows. Older versions stay readable."""
 
     def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Replace the table's content by `rows`, and return the stored rows."""
-        self._write(rows, version)
-        return self.read()
+        """Replace the table's content by `rows`, as the given or the next version, and return it."""
+        return self._write(rows, version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below `before`; no rows if there is none."""
@@ -72,25 +77,20 @@ class SnapshotTable(_Table):
         return self._read_version(versions[-1]) if versions else self.empty()
 
 
-class AppendTable(_Table):
+class AppendTable(Table):
     """A table whose every version adds rows."""
 
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add `rows` as the given version unless it is already there, and return what it holds."""
-        self._write(rows, version)
-        return self._read_version(version)
-
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key is not stored yet."""
-        if not self.versions():
-            return rows
-        # Narrowing the stored keys first spares a large table the shuffle when few rows arrive.
-        stored = self.read().select(key).join(rows.select(key), key, "left_semi")
-        return rows.join(stored, key, "left_anti")
+    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Add `rows` as the given or the next version, and return what that version holds."""
+        return self._write(rows, version)
 
     def append_unseen(self, rows: DataFrame, key: str, version: int | None = None) -> DataFrame:
         """Add the rows whose key is not stored yet, and return the whole table."""
-        self._write(self.unseen(rows, key), version)
+        if self.versions():
+            # Narrowing the stored keys first spares a large table the shuffle when few rows arrive.
+            stored = self.read().select(key).join(rows.select(key), key, "left_semi")
+            rows = rows.join(stored, key, "left_anti")
+        self._write(rows, version)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -98,43 +98,42 @@ class AppendTable(_Table):
         return self.folder.read(self.schema).select(self.schema.names) if self.versions() else self.empty()
 
 
-class UpsertTable(_Table):
-    """A table with one row per key, whose versions hold only the rows that changed.
+class UpsertTable(Table):
+    """A table with one row per key, whose versions under `changes` hold only the rows that changed.
 
-    Every `FULL_EVERY`th version holds all rows, which bounds the number of versions a read merges.
+    After every `compact_after` versions, all rows are saved under `snapshots`. That bounds the
+    number of versions that a read has to merge.
     """
 
-    FULL_EVERY = 32
-
-    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str]):
-        super().__init__(folder, schema)
+    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], compact_after: int = 32):
+        super().__init__(folder / "changes", schema)
         self.keys = list(keys)
+        self.compact_after = compact_after
+        self.snapshots = SnapshotTable(folder / "snapshots", self.schema)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert or replace `rows`, one per key, as the given version, and return what it holds."""
-        if version % self.FULL_EVERY == 0 and self.versions(before=version):
-            changed = rows.select(*self.schema.names, F.lit(version).alias(_VERSION))
-            rows = self._newest(self._history(before=version).unionByName(changed))
-        self._write(rows, version)
-        return self._read_version(version)
+        stored = self._write(rows, version)
+        if len(self._since_snapshot(before=version + 1)) >= self.compact_after:
+            self.snapshots.publish(self.read(before=version + 1), version)
+        return stored
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The newest row of each key, optionally as of before a version or for some keys only."""
-        if not self.versions(before):
-            return self.empty()
-        rows = self._history(before)
+        rows = self.snapshots.read(before)
+        if paths := [(self.folder / version_name(version)).path for version in self._since_snapshot(before)]:
+            changes = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
+            rows = changes.unionByName(rows.withColumn(_VERSION, F.lit(-1)))
         if matching is not None:
             rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
-        return self._newest(rows)
-
-    def _history(self, before: int | None) -> DataFrame:
-        versions = self.versions(before)
-        last_full = max((v for v in versions if v % self.FULL_EVERY == 0), default=versions[0])
-        return self.folder.read(self.schema).where(F.col(_VERSION).between(last_full, versions[-1]))
-
-    def _newest(self, history: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.schema.names), _VERSION)
-        return history.groupBy(self.keys).agg(newest.alias("row")).select("row.*")
+        if not paths:
+            return rows.select(self.schema.names)
+        newest = F.max_by(F.struct(self.schema.names), _VERSION)
+        return rows.groupBy(self.keys).agg(newest.alias("row")).select("row.*")
+
+    def _since_snapshot(self, before: int | None) -> list[int]:
+        saved = max(self.snapshots.versions(before), default=-1)
+        return [version for version in self.versions(before) if version > saved]
 
 
 def publish_snapshot(folder: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ def run_sql(sql: str, input_dir: str) -> pa.Table:
         for name in TABLES:
             path = Path(input_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def defined(name: str, input_dir: str) -> pa.Table:

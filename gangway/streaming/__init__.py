@@ -1 +1,4 @@
-"""Structured Streaming jobs. Each stores what the batch operator of the same rule would return."""
+"""Structured Streaming jobs. Each takes its logs as streaming DataFrames and keeps tables in a folder.
+
+`inbox` reads logs that arrive as files, and `backfill` replays stored logs through a job.
+"""

@@ -1,41 +1,64 @@
 """Run a streaming job over stored logs, as if they were arriving now.
 
-Each function cuts its logs into deliveries by time of arrival, starts its job anew for every
-delivery, and returns the table that the job has stored at the end. With the same `output_dir`, an
-interrupted backfill goes on where it stopped.
+This is how a job catches up on the past before it goes live, and how its tables are rebuilt after
+a rule has changed. Each function returns the table that its job has stored at the end. With the
+same `output_dir`, an interrupted backfill goes on where it stopped.
 """
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.session import shuffle_partitions
 from gangway.sources.folders import output_folder
 from gangway.sources.tables import read_table
 from gangway.streaming.checkout import AbandonedCartStream, BookingStream, CardTestingStream, PaymentOutcomeStream
-from gangway.streaming.inbox import END_OF_INPUT
+from gangway.streaming.inbox import END_OF_INPUT, Inbox
 from gangway.streaming.job import StreamJob
 from gangway.streaming.profiles import CartTotalStream, ProfileStream
 from gangway.streaming.support import MessageStream
 from gangway.streaming.traffic import DebounceStream, DestinationTrafficStream, GateStream
 
-DELIVERIES = 3
-
-
-def backfill(job: StreamJob, input_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a job its logs from `input_dir` in deliveries that span equal times, and return its result."""
-    logs = {log: read_table(job.folder.spark, input_dir, log) for log in job.logs}
-    # The write log records no arrival, so its writers' clocks stand in.
-    arrival = F.col("received_at" if all("received_at" in rows.columns for rows in logs.values()) else "ts")
-    instants = reduce(DataFrame.union, (rows.select(F.unix_micros(arrival).alias("at")) for rows in logs.values()))
-    first, last = (instant or 0 for instant in instants.agg(F.min("at"), F.max("at")).first())
-    cuts = [first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)]
-
-    for number, (start, end) in enumerate(pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)):
-        delivery = {log: rows.where((arrival >= start) & (arrival < end)) for log, rows in logs.items()}
-        job.inbox.deliver(number, delivery, complete_until=END_OF_INPUT if number == deliveries - 1 else None)
-        job.run()
+MIN_DELIVERIES = 3
+
+# A whole delivery can be in state at once, so its size follows the number of state partitions.
+_ROWS_PER_STATE_PARTITION = 1_000_000
+# With more deliveries to come, a batch that only moves the watermark on would be wasted.
+_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+def _delivery_times(arrivals: Sequence[DataFrame]) -> list[Column]:
+    """The instants at which to cut the logs' times of arrival into deliveries of about equal size."""
+    times = reduce(DataFrame.union, arrivals).toDF("at").select(F.unix_micros("at").alias("at"))
+    capacity = _ROWS_PER_STATE_PARTITION * shuffle_partitions(times.sparkSession)
+    deliveries = max(MIN_DELIVERIES, ceil(times.count() / capacity))
+    cuts = times.approxQuantile("at", [n / deliveries for n in range(1, deliveries)], 0.05 / deliveries)
+    return [F.timestamp_micros(F.lit(int(cut))) for cut in sorted(set(cuts))]
+
+
+def backfill(job: StreamJob, input_dir: str, close: bool = True) -> DataFrame:
+    """Feed a job its logs from `input_dir` through the `inbox` in its folder, and return its result.
+
+    The job must have no interval. `close` declares the input complete, which releases all that the
+    job holds back. Without it, the job can go on with live deliveries to the same inbox.
+    """
+    spark = job.folder.spark
+    inboxes = [Inbox(job.folder / "inbox", log) for log in job.logs]
+    pending = {inbox: inbox.undelivered(read_table(spark, input_dir, log)) for inbox, log in zip(inboxes, job.logs)}
+    streams = [inbox.stream() for inbox in inboxes]
+
+    rest = pending
+    for cut in _delivery_times([rows.select(inbox.arrival) for inbox, rows in pending.items()]):
+        for inbox, rows in rest.items():
+            inbox.deliver(rows.where(F.col(inbox.arrival) <= cut))
+        job.run(*streams, settings=_ONLY_BATCHES_WITH_DATA)
+        rest = {inbox: rows.where(F.col(inbox.arrival) > cut) for inbox, rows in pending.items()}
+    for inbox, rows in rest.items():
+        inbox.deliver(rows, complete_until=END_OF_INPUT if close else None)
+    job.run(*streams)
     return job.result()
 
 

@@ -1,6 +1,7 @@
-"""Streaming jobs on passenger forms and payments."""
+"""Streaming jobs on passenger forms and payments. Cards are masked before they reach any state."""
 
 from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gangway.functions.clock import shifted
 from gangway.operators import bookings, payments
-from gangway.operators.joins import lookup
+from gangway.primitives.joins import lookup
 from gangway.schemas import SELECTION_FIELDS
+from gangway.session import CARD_SECRET_SETTING, card_secret
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable, UpsertTable, with_verdict
-from gangway.streaming.job import StreamJob, timely_events
-from gangway.streaming.settling import Progress, SettlingJob
+from gangway.streaming.arrivals import timely, with_watermark
+from gangway.streaming.job import StreamJob
+from gangway.streaming.settling import Settled, SettlingJob, hold
 
 TIME_TO_FILL_IN = timedelta(hours=2)
 
-_BOOKING = "form_id long, uid string, ts timestamp, status string, email string, " + ", ".join(
-    f"{field} string" for field in SELECTION_FIELDS
-)
+_SELECTION = ", ".join(f"{field} string" for field in SELECTION_FIELDS)
+_BOOKING = f"form_id long, uid string, ts timestamp, status string, email string, {_SELECTION}"
 _REMINDER = "form_id long, uid string, due_at timestamp, outcome string"
 _ALERT = "payment_id long, uid string, ts timestamp, attempts long, cards long"
 _OUTCOME = "hour_start timestamp, status string, brand string, attempts long"
@@ -38,17 +40,22 @@ class BookingStream(SettlingJob):
         super().__init__(folder, interval)
         self.accounts = accounts
 
-    def settle(self, progress: Progress) -> None:
-        loads = bookings.with_selection(progress.known("page_requests"))
-        loads = loads.selectExpr("request_id", "ts AS loaded_at", "url").distinct()
+    def start(self, forms: DataFrame, requests: DataFrame) -> list[StreamingQuery]:
+        loads = bookings.with_selection(timely(requests)).select("request_id", "ts", "url")
+        return [
+            self._start_settling(hold("form", timely(forms), forms), hold("load", loads, requests)),
+            self._set_aside("forms", forms),
+        ]
+
+    def settle(self, settled: Settled) -> None:
+        loads = settled.recent("load").withColumnRenamed("ts", "loaded_at")
         in_time = F.col("ts").between(F.col("loaded_at"), shifted("loaded_at", TIME_TO_FILL_IN))
-        forms = lookup(progress.settled("passenger_forms").distinct(), loads, "request_id")
-        decided = bookings.decide_bookings(forms.withColumn("url", F.when(in_time, F.col("url"))), self.accounts)
+        forms = lookup(settled.new("form"), loads, "request_id").withColumn("url", F.when(in_time, F.col("url")))
+        judged = with_verdict(bookings.decide_bookings(forms, self.accounts), F.col("status") == "booked")
 
-        judged = with_verdict(decided, F.col("status") == "booked")
-        stored = AppendTable(self.folder / "bookings", judged.schema, ["verdict"]).append(judged, progress.batch_id)
+        stored = AppendTable(self.folder / "bookings", judged.schema, ["verdict"]).append(judged, settled.batch_id)
         patches = bookings.booking_patches(stored)
-        AppendTable(self.folder / "booking_writes", patches.schema).append(patches, progress.batch_id)
+        AppendTable(self.folder / "booking_writes", patches.schema).append(patches, settled.batch_id)
 
     def result(self) -> DataFrame:
         return AppendTable(self.folder / "bookings", _BOOKING).read()
@@ -64,23 +71,20 @@ class AbandonedCartStream(SettlingJob):
         super().__init__(folder, interval)
         self.reminders = AppendTable(folder / "reminders", _REMINDER)
 
-    def narrow(self, log: str, rows: DataFrame) -> DataFrame:
-        if log == "passenger_forms":
-            return payments.submitted_carts(rows, "received_at")
-        return payments.payment_outcomes(rows, "received_at")
+    def start(self, forms: DataFrame, attempts: DataFrame) -> list[StreamingQuery]:
+        carts = hold("cart", payments.submitted_carts(timely(forms)), forms, extra=payments.TIME_TO_PAY)
+        return [self._start_settling(carts, hold("outcome", payments.payment_outcomes(timely(attempts)), attempts))]
 
-    def settle(self, progress: Progress) -> None:
-        due_at = shifted("ts", payments.TIME_TO_PAY)
-        due = progress.known("passenger_forms").where(progress.settles(due_at)).select("form_id", "uid", "ts")
-        unpaid = payments.abandoned_carts(due, progress.known("payment_attempts")).where("outcome != 'paid'")
-        self.reminders.append(unpaid.withColumn("due_at", due_at), progress.batch_id)
+    def settle(self, settled: Settled) -> None:
+        unpaid = payments.abandoned_carts(settled.new("cart"), settled.recent("outcome")).where("outcome != 'paid'")
+        self.reminders.append(unpaid.withColumn("due_at", shifted("ts", payments.TIME_TO_PAY)), settled.batch_id)
 
     def result(self) -> DataFrame:
         return self.reminders.read()
 
 
 class CardTestingStream(SettlingJob):
-    """Appends to `alerts`. Cards are reduced to fingerprints before anything is stored."""
+    """Appends to `alerts`. It tells cards apart by fingerprint, so it must keep the same card secret."""
 
     logs = ("payment_attempts",)
     memory = payments.CARD_TESTING_WINDOW
@@ -89,12 +93,20 @@ class CardTestingStream(SettlingJob):
         super().__init__(folder, interval)
         self.alerts = AppendTable(folder / "alerts", _ALERT)
 
-    def narrow(self, log: str, rows: DataFrame) -> DataFrame:
-        return payments.card_uses(rows, "received_at")
+    def start(self, attempts: DataFrame) -> list[StreamingQuery]:
+        self._require_same_secret()
+        return [self._start_settling(hold("use", payments.card_uses(timely(attempts)), attempts))]
+
+    def _require_same_secret(self) -> None:
+        marks = self.folder / "secret_marks"
+        mark = sha256(f"mark:{card_secret(self.folder.spark)}".encode()).hexdigest()
+        if set(marks.names()) - {mark}:
+            raise ValueError(f"set {CARD_SECRET_SETTING} to the value that this job was first started with")
+        (marks / mark).create()
 
-    def settle(self, progress: Progress) -> None:
-        alerts = payments.card_testing_alerts(progress.known("payment_attempts"))
-        self.alerts.append(alerts.where(progress.settles(F.col("ts"))), progress.batch_id)
+    def settle(self, settled: Settled) -> None:
+        alerts = payments.card_testing_alerts(settled.recent("use"))
+        self.alerts.append(alerts.join(settled.new("use"), "payment_id", "left_semi"), settled.batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -109,16 +121,15 @@ class PaymentOutcomeStream(StreamJob):
         super().__init__(folder, interval)
         self.outcomes = UpsertTable(folder / "outcomes", _OUTCOME, ["hour_start", "status", "brand"])
 
-    def start(self) -> list[StreamingQuery]:
+    def start(self, attempts: DataFrame) -> list[StreamingQuery]:
         counts = (
-            payments.screen(timely_events(self.inbox.stream(), "payment_attempts"))
-            .select("payment_id", "ts", "status", "brand")
+            with_watermark(payments.screen(timely(attempts)).select("payment_id", "ts", "status", "brand"))
             .dropDuplicates(["payment_id", "ts"])
             .groupBy(F.window("ts", "1 hour"), "status", "brand")
             .agg(F.count("*").alias("attempts"))
             .withColumn("hour_start", F.col("window.start"))
         )
-        return [self._start_upserts("outcomes", counts, self.outcomes)]
+        return [self._upsert_into("outcomes", counts, self.outcomes)]
 
     def result(self) -> DataFrame:
         return self.outcomes.read()

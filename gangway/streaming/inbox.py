@@ -1,74 +1,57 @@
-"""The folder that a streaming job reads its logs from.
+"""Logs that arrive as files. Each log has a folder, and each delivery appears in it whole."""
 
-All logs of a job share one file stream, with a `log` column to tell them apart. A delivery is
-published whole, so no log can run ahead of another. The column `received_at` doubles as the
-stream's clock, and a heartbeat moves that clock on when no rows arrive.
-"""
-
-from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gangway.schemas import TABLES
 from gangway.session import card_secret
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable
 
-HEARTBEAT = "heartbeat"
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
 
-# These fields are encrypted for as long as they wait in the inbox.
+# These fields lie in the inbox only in encrypted form.
 _SEALED_FIELDS = ("card_number", "cvv")
 
 
-def heartbeat(spark: SparkSession, clock: Column) -> DataFrame:
-    """The promise that everything received before `clock` has been delivered."""
-    return spark.range(0, 1, 1, 1).select(F.lit(HEARTBEAT).alias("log"), clock.alias("received_at"))
-
-
-def rows_of(arrivals: DataFrame, log: str) -> DataFrame:
-    """The rows of one log among an inbox's arrivals, in that log's schema."""
-    return arrivals.where(F.col("log") == log).select(TABLES[log].names)
-
-
-def interleave(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several logs in one table, with each row's `log` and the columns of all."""
-    tagged = [rows.withColumn("log", F.lit(log)) for log, rows in logs.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-
-
 class Inbox:
-    """Numbered deliveries of some of the site's logs."""
+    """Deliveries of one of the site's logs."""
 
-    def __init__(self, folder: Folder, logs: Sequence[str]):
-        schemas = [StructType.fromDDL("log string, received_at timestamp"), *[TABLES[log] for log in logs]]
-        fields = {field.name: field for schema in schemas for field in schema}
-        self._deliveries = AppendTable(folder, StructType(list(fields.values())))
-        self._sealed = [name for name in _SEALED_FIELDS if name in fields]
+    def __init__(self, folder: Folder, log: str):
         self._spark = folder.spark
+        self._deliveries = AppendTable(folder / log, TABLES[log])
+        self._sealed = [name for name in _SEALED_FIELDS if name in TABLES[log].names]
+        # The write log records no arrival, so its writers' clocks stand in.
+        self.arrival = "received_at" if "received_at" in TABLES[log].names else "ts"
 
     def _key(self) -> Column:
         return F.unhex(F.sha2(F.lit(card_secret(self._spark)), 256))
 
-    def deliver(self, number: int, logs: Mapping[str, DataFrame], complete_until: datetime | None = None) -> None:
-        """Publish rows of the named logs, unless a delivery of that number exists.
+    def deliver(self, rows: DataFrame | None = None, complete_until: datetime | None = None) -> None:
+        """Publish rows that arrived after all earlier deliveries.
 
-        `complete_until` adds a heartbeat. With `END_OF_INPUT` it releases all that jobs hold back.
+        `complete_until` adds a heartbeat, so that jobs can release results although the log is
+        quiet; with `END_OF_INPUT` they release everything. The write log needs no heartbeats.
         """
-        rows = self._deliveries.empty()
-        if logs:
-            rows = rows.unionByName(interleave(logs), allowMissingColumns=True)
-        if complete_until is not None:
-            rows = rows.unionByName(heartbeat(self._spark, F.lit(complete_until)), allowMissingColumns=True)
+        rows = self._deliveries.empty() if rows is None else rows
+        if complete_until is not None and self.arrival == "received_at":
+            times = dict.fromkeys(("ts", "received_at"), F.lit(complete_until))
+            heartbeat = self._spark.range(1, numPartitions=1).withColumns(times).drop("id")
+            rows = rows.unionByName(heartbeat, allowMissingColumns=True)
         sealed = {name: F.base64(F.aes_encrypt(F.col(name), self._key())) for name in self._sealed}
-        self._deliveries.append(rows.withColumns(sealed), number)
+        self._deliveries.append(rows.withColumns(sealed))
+
+    def undelivered(self, rows: DataFrame) -> DataFrame:
+        """Those of the log's `rows` that arrived after everything in the inbox."""
+        if not self._deliveries.versions():
+            return rows
+        latest = self._deliveries.read().agg(F.max(self.arrival)).scalar()
+        return rows.where(latest.isNull() | (F.col(self.arrival) > latest))
 
     def stream(self) -> DataFrame:
-        """The arrivals as a stream."""
+        """The log as a stream, in its declared schema."""
         reader = self._spark.readStream.schema(self._deliveries.schema).option("recursiveFileLookup", True)
         opened = {name: F.aes_decrypt(F.unbase64(name), self._key()).cast("string") for name in self._sealed}
-        return reader.parquet(self._deliveries.folder.path).withColumns(opened)
+        return reader.parquet(self._deliveries.folder.create().path).withColumns(opened)

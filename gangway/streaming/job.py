@@ -1,36 +1,27 @@
-"""What all streaming jobs share: their folder, their checkpoints and the rule for timely rows."""
+"""What all streaming jobs share: a folder for their checkpoints and tables, and the sinks."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gangway.functions.clock import TIMELY_WITHIN, is_early, is_late
-from gangway.functions.text import first_that_applies
+from gangway.session import overriding, stream_settings
 from gangway.sources.folders import Folder
-from gangway.sources.store import UpsertTable
-from gangway.streaming.inbox import Inbox, rows_of
+from gangway.sources.store import Table, UpsertTable
+from gangway.streaming.arrivals import untimely
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def untimely_reason() -> Column:
-    """'late' or 'early' for a row whose arrival is too far from its own time, else null."""
-    return first_that_applies({"late": is_late(), "early": is_early()})
-
-
-def timely_events(arrivals: DataFrame, log: str) -> DataFrame:
-    """The timely rows of a streamed log, under a watermark on `ts` that none of them falls behind.
-
-    One row's time may be ahead of its arrival by the whole tolerance, and the next one's behind.
-    """
-    delay = int(2 * TIMELY_WITHIN.total_seconds()) + 1
-    return rows_of(arrivals, log).where(untimely_reason().isNull()).withWatermark("ts", f"{delay} seconds")
+def drain_if_stored(batch: DataFrame, batch_id: int, table: Table) -> None:
+    """Read a repeated batch that `table` already holds. Spark saves a batch's state only if it is read."""
+    if table.has(batch_id):
+        batch.write.format("noop").mode("append").save()
 
 
 class StreamJob(ABC):
-    """A job that keeps its inbox, checkpoints and tables in one folder.
+    """One or more streaming queries over the `logs` that it names.
 
     Tables are written under the id of the micro-batch, so a batch that Spark repeats after a
     failure stores nothing twice. With an `interval` such as '1 minute' the job keeps running;
@@ -41,47 +32,53 @@ class StreamJob(ABC):
 
     def __init__(self, folder: Folder, interval: str | None = None):
         self.folder = folder
-        self.inbox = Inbox(folder / "inbox", self.logs)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @abstractmethod
-    def start(self) -> list[StreamingQuery]:
-        """Start reading the inbox."""
+    def start(self, *logs: DataFrame) -> list[StreamingQuery]:
+        """Start the job's queries on one stream per log."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def run(self) -> None:
-        """Start the job and wait for it to stop."""
-        queries = self.start()
+    def run(self, *logs: DataFrame, settings: Mapping[str, str] | None = None) -> None:
+        """Start the job with any extra Spark `settings` and wait for it. If one query fails, all stop."""
+        with overriding(self.folder.spark, settings or {}):
+            queries = self.start(*logs)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
 
-    def _start(self, name: str, stream: DataFrame, store: BatchHandler, mode: str = "append") -> StreamingQuery:
-        return (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(store)
-            .option("checkpointLocation", (self.folder / "checkpoints" / name).path)
-            .trigger(**self._trigger)
-            .start()
-        )
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        checkpoint = self.folder / "checkpoints" / name
+        with overriding(self.folder.spark, stream_settings(self.folder.spark)):
+            return writer.option("checkpointLocation", checkpoint.path).trigger(**self._trigger).start()
+
+    def _append_to(self, name: str, rows: DataFrame) -> StreamingQuery:
+        """Append a stream to the Parquet folder `name`."""
+        return self._start(name, rows.writeStream.format("parquet").option("path", (self.folder / name).path))
+
+    def _set_aside(self, name: str, log: DataFrame) -> StreamingQuery:
+        """Keep a log's untimely rows in the folder `untimely_<name>`."""
+        return self._append_to(f"untimely_{name}", untimely(log))
+
+    def _for_each_batch(self, name: str, rows: DataFrame, store: BatchHandler, mode: str = "append") -> StreamingQuery:
+        return self._start(name, rows.writeStream.outputMode(mode).foreachBatch(store))
 
-    def _start_upserts(
+    def _upsert_into(
         self, name: str, aggregate: DataFrame, table: UpsertTable, then: BatchHandler | None = None
     ) -> StreamingQuery:
         """Upsert the changed rows of a streaming aggregate, `then` hand on what the batch stored."""
 
         def store(changed: DataFrame, batch_id: int) -> None:
-            if batch_id in table.versions():
-                # Spark saves a repeated batch's state only if the batch is read.
-                changed.write.format("noop").mode("append").save()
+            drain_if_stored(changed, batch_id, table)
             stored = table.upsert(changed, batch_id)
             if then:
                 then(stored, batch_id)
 
-        return self._start(name, aggregate, store, mode="update")
+        return self._for_each_batch(name, aggregate, store, mode="update")

@@ -10,7 +10,6 @@ from gangway.operators import bookings, profiles
 from gangway.schemas import PATCH, PROFILE
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable, SnapshotTable, UpsertTable
-from gangway.streaming.inbox import rows_of
 from gangway.streaming.job import StreamJob
 
 _PROFILE = StructType([PROFILE["uid"], StructField("last_seq", LongType()), *PATCH.fields])
@@ -27,11 +26,10 @@ class ProfileStream(StreamJob):
         super().__init__(folder, interval)
         self.profiles = UpsertTable(folder / "profiles", _PROFILE, ["uid"])
 
-    def start(self) -> list[StreamingQuery]:
-        writes = rows_of(self.inbox.stream(), "profile_writes")
+    def start(self, writes: DataFrame) -> list[StreamingQuery]:
         return [
-            self._start_upserts("profiles", profiles.fold_writes(writes), self.profiles),
-            self._start("quarantine", writes.where(profiles.is_unaddressed()), self._quarantine),
+            self._upsert_into("profiles", profiles.fold_writes(writes), self.profiles),
+            self._for_each_batch("quarantine", writes.where(profiles.is_unaddressed()), self._quarantine),
         ]
 
     def _quarantine(self, writes: DataFrame, batch_id: int) -> None:
@@ -56,8 +54,8 @@ class CartTotalStream(StreamJob):
         self.carts = UpsertTable(folder / "carts", f"uid string, {_TOTAL}", ["uid"])
         self.totals = SnapshotTable(folder / "totals", _TOTAL)
 
-    def start(self) -> list[StreamingQuery]:
-        changed = profiles.fold_writes(rows_of(self.inbox.stream(), "profile_writes"), fields=_CART_FIELDS)
+    def start(self, writes: DataFrame) -> list[StreamingQuery]:
+        changed = profiles.fold_writes(writes, fields=_CART_FIELDS)
         cart = F.struct(
             "destination",
             read_date("start_date").alias("start_date"),
@@ -66,7 +64,7 @@ class CartTotalStream(StreamJob):
             read_price("room_price").cast("decimal(20,2)").alias("total_price"),
         )
         carts = changed.select("uid", F.when(F.isnotnull("room_type"), cart).alias("cart")).select("uid", "cart.*")
-        return [self._start_upserts("carts", carts, self.carts, then=self._update_totals)]
+        return [self._upsert_into("carts", carts, self.carts, then=self._update_totals)]
 
     def _update_totals(self, new: DataFrame, batch_id: int) -> None:
         old = self.carts.read(before=batch_id, matching=new)

@@ -1,91 +1,74 @@
 """Streaming jobs whose answers depend on the order of events, and are written once and for good.
 
-Rows arrive in `received_at` order, and a timely row's `ts` is at most ten minutes before that. So
-once the stream's clock is ten minutes past an instant, every timely row before it is known: it
-has settled. Each micro-batch runs an ordinary batch operator over what has just settled, and
-parks the other rows in a table until the next one.
+Spark's state holds each event back until the watermark has passed it. By then every earlier event
+has arrived too: it has settled. Each micro-batch then runs an ordinary batch operator over what
+has just settled.
 
-Keyed state would send all of a busy browser's or account's rows through one task. The batch
-operators split such keys, and using them also keeps each rule defined in one place.
+That state is keyed by event. State keyed by browser or account, or a stream-stream join on one,
+would send all of a busy key's rows through one task. The batch operators split such keys, and
+using them also keeps each rule defined in one place.
 """
 
 from abc import abstractmethod
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gangway.functions.clock import TIMELY_WITHIN, shifted
-from gangway.sources.store import AppendTable, SnapshotTable
-from gangway.streaming.inbox import HEARTBEAT, heartbeat, interleave, rows_of
-from gangway.streaming.job import StreamJob, untimely_reason
+from gangway.functions.clock import shifted
+from gangway.sources.store import SnapshotTable
+from gangway.streaming.arrivals import with_heartbeats
+from gangway.streaming.job import StreamJob, drain_if_stored
 
-# The clock of a stream that has seen nothing: the start of year 1, in microseconds since the epoch.
-_NO_CLOCK = -62_135_596_800_000_000
+
+def hold(kind: str, events: DataFrame, log: DataFrame, extra: timedelta = timedelta(0)) -> DataFrame:
+    """Mark timely `events` from `log` as of one `kind`, to settle `extra` after their own time."""
+    held = events.select(shifted("ts", extra).alias("ts"), F.struct(events.columns).alias(kind))
+    return with_heartbeats(held, log, lead=extra)
 
 
 @dataclass(frozen=True)
-class Progress:
-    """One micro-batch, in which the time from `since` up to but excluding `until` settles."""
+class Settled:
+    """The events that a micro-batch works on. None is repeated."""
 
     batch_id: int
     rows: DataFrame
-    columns: Mapping[str, list[str]]
-    since: Column
-    until: Column
-
-    def settles(self, ts: Column) -> Column:
-        """True for instants that settle in this batch. Each does in exactly one."""
-        return (self.since <= ts) & (ts < self.until)
 
-    def known(self, log: str) -> DataFrame:
-        """A log's timely rows so far, back to the job's `memory` before `since`."""
-        return self.rows.where(F.col("log") == log).select(self.columns[log])
+    def new(self, kind: str) -> DataFrame:
+        """The events that settled in this batch. Each does in exactly one."""
+        return self.rows.where(F.isnotnull(kind) & F.col("is_new")).select(f"{kind}.*")
 
-    def settled(self, log: str) -> DataFrame:
-        """A log's rows that settle in this batch."""
-        return self.known(log).where(self.settles(F.col("ts")))
+    def recent(self, kind: str) -> DataFrame:
+        """The new events, and at least those that settled within the job's `memory` before them."""
+        return self.rows.where(F.isnotnull(kind)).select(f"{kind}.*")
 
 
 class SettlingJob(StreamJob):
-    """Stores `pending` rows, and as `set_aside` those that are untimely or came after their turn."""
+    """A job that answers in `settle`. What each batch worked on is kept in the table `settled`."""
 
     memory = timedelta(0)
 
     @abstractmethod
-    def settle(self, progress: Progress) -> None:
+    def settle(self, settled: Settled) -> None:
         """Store the answers that have become final."""
 
-    def narrow(self, log: str, rows: DataFrame) -> DataFrame:
-        """Reduce a log's arriving rows to what the job needs and may store. Both times must stay."""
-        return rows
-
-    def start(self) -> list[StreamingQuery]:
-        return [self._start("settle", self.inbox.stream(), self._advance)]
-
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        logs = {log: self.narrow(log, rows_of(batch, log)) for log in self.logs}
-        arrived = interleave(logs)
-        pending = SnapshotTable(self.folder / "pending", arrived.schema)
-        parked = pending.read(before=batch_id)
-        arrival = "unix_micros(received_at)"
-        clocks = parked.selectExpr(f"{arrival} AS old", f"{arrival} AS new").union(batch.selectExpr("NULL", arrival))
-        old_clock, new_clock = (
-            F.timestamp_micros(F.lit(_NO_CLOCK if clock is None else clock))
-            for clock in clocks.agg(F.max("old"), F.max("new")).first()
-        )
-        since, until = shifted(old_clock, -TIMELY_WITHIN), shifted(new_clock, -TIMELY_WITHIN)
-
-        reason = F.coalesce(untimely_reason(), F.when(F.col("ts") < since, "out_of_order"))
-        judged = arrived.withColumn("reason", reason)
-        AppendTable(self.folder / "set_aside", judged.schema).append(judged.where(F.isnotnull("reason")), batch_id)
-
-        rows = parked.where(F.col("log") != HEARTBEAT).unionByName(judged.where(F.isnull("reason")).drop("reason"))
-        self.settle(Progress(batch_id, rows, {log: logs[log].columns for log in logs}, since, until))
-
-        needed = rows.where(F.col("ts") >= shifted(until, -self.memory))
-        clock = heartbeat(self.folder.spark, new_clock)
-        pending.publish(needed.unionByName(clock, allowMissingColumns=True), batch_id)
+    def _start_settling(self, *held: DataFrame) -> StreamingQuery:
+        """Start on results of `hold`. Spark's watermark waits for the slowest of their logs."""
+        events = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), held)
+        # In append mode, a group comes out once the watermark passes its time. Copies share a group.
+        released = events.groupBy(events.columns).agg(F.bool_or(F.lit(True)).alias("is_new"))
+        return self._for_each_batch("settled", released, self._advance)
+
+    def _advance(self, released: DataFrame, batch_id: int) -> None:
+        table = SnapshotTable(self.folder / "settled", released.schema)
+        drain_if_stored(released, batch_id, table)
+        if self.memory:
+            earlier = table.read(before=batch_id)
+            remembered = earlier.where(shifted("ts", self.memory) >= earlier.agg(F.max("ts")).scalar())
+            released = released.unionByName(remembered.withColumn("is_new", F.lit(False)))
+        rows = table.publish(released, batch_id)
+        if not rows.where("is_new").isEmpty():
+            self.settle(Settled(batch_id, rows))

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gangway.operators import support
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable, append_with_quarantine
-from gangway.streaming.inbox import rows_of
-from gangway.streaming.job import StreamJob, untimely_reason
+from gangway.streaming.arrivals import timely
+from gangway.streaming.job import StreamJob
 
 _CONTACT = (
     "message_id string, uid string, ts timestamp, email string, message string, contact_key string, verdict string"
@@ -16,7 +16,7 @@ _CONTACT = (
 
 
 class MessageStream(StreamJob):
-    """Appends to `contacts` (with quarantine), and untimely deliveries to `set_aside`.
+    """Appends to `contacts`, with a quarantine for unknown senders.
 
     Repeats are recognized from the stored table and not from state that a watermark would expire,
     so a message id is appended once however long after it is sent again.
@@ -28,16 +28,12 @@ class MessageStream(StreamJob):
         super().__init__(folder, interval)
         self.accounts = accounts
 
-    def start(self) -> list[StreamingQuery]:
-        deliveries = rows_of(self.inbox.stream(), "contact_messages").withColumn("reason", untimely_reason())
-        return [self._start("contacts", deliveries, self._append)]
+    def start(self, messages: DataFrame) -> list[StreamingQuery]:
+        return [self._for_each_batch("contacts", timely(messages), self._append), self._set_aside("messages", messages)]
 
-    def _append(self, deliveries: DataFrame, batch_id: int) -> None:
-        untimely = deliveries.where(F.isnotnull("reason"))
-        AppendTable(self.folder / "set_aside", untimely.schema).append(untimely, batch_id)
-        stamped = support.append_messages(deliveries.where(F.isnull("reason")), self.accounts)
-        appended = F.col("status") == "appended"
-        append_with_quarantine(self.folder / "contacts", stamped, "message_id", appended, batch_id)
+    def _append(self, messages: DataFrame, batch_id: int) -> None:
+        stamped = support.append_messages(messages, self.accounts)
+        append_with_quarantine(self.folder / "contacts", stamped, "message_id", F.col("status") == "appended", batch_id)
 
     def result(self) -> DataFrame:
         return AppendTable(self.folder / "contacts", _CONTACT).read().where("verdict = 'accepted'").drop("verdict")

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gangway.functions.clock import shifted
+from gangway.functions.clock import micros
 from gangway.operators import audiences, logins, visits
+from gangway.session import overriding
 from gangway.sources.folders import Folder
-from gangway.sources.store import AppendTable, SnapshotTable, UpsertTable
-from gangway.streaming.job import StreamJob, timely_events
-from gangway.streaming.settling import Progress, SettlingJob
+from gangway.sources.store import AppendTable, UpsertTable
+from gangway.streaming.arrivals import timely, with_heartbeats, with_watermark
+from gangway.streaming.job import StreamJob
+from gangway.streaming.settling import Settled, SettlingJob, hold
 
 _DECISION = "request_id long, client_id long, ts timestamp, page string, signed_in boolean, uid string, decision string"
 _LOGIN = "auth_id long, client_id long, ts timestamp, action string, uid string"
-_REQUEST = "struct<ts: timestamp, request_id: long>"
-_BURST = f"client_id long, first {_REQUEST}, last {_REQUEST}, length long, state string"
+_BURST = (
+    "first_request_id long, client_id long, first_ts timestamp, last_request_id long, last_ts timestamp, requests long"
+)
 _TRAFFIC = "window_start timestamp, destination string, views long, viewers long"
 
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 class GateStream(SettlingJob):
     """Appends to `decisions`, and keeps each browser's last login event in `logins`."""
@@ -30,39 +35,63 @@ class GateStream(SettlingJob):
         self.decisions = AppendTable(folder / "decisions", _DECISION)
         self.logins = UpsertTable(folder / "logins", _LOGIN, ["client_id"])
 
-    def settle(self, progress: Progress) -> None:
-        requests = progress.settled("page_requests")
-        changes = logins.login_changes(progress.settled("auth_events"))
-        standing = self.logins.read(before=progress.batch_id, matching=requests)
-        self.decisions.append(logins.gate_requests(requests, standing.unionByName(changes)), progress.batch_id)
+    def start(self, requests: DataFrame, auth_events: DataFrame) -> list[StreamingQuery]:
+        return [
+            self._start_settling(
+                hold("load", logins.page_loads(timely(requests)), requests),
+                hold("change", logins.login_changes(timely(auth_events)), auth_events),
+            ),
+            self._set_aside("requests", requests),
+            self._set_aside("auth_events", auth_events),
+        ]
+
+    def settle(self, settled: Settled) -> None:
+        loads, changes = settled.new("load"), settled.new("change")
+        standing = self.logins.read(before=settled.batch_id, matching=loads)
+        self.decisions.append(logins.gate_loads(loads, standing.unionByName(changes)), settled.batch_id)
 
-        latest = F.max_by(F.struct(*changes.columns), F.struct("ts", "auth_id")).alias("latest")
-        self.logins.upsert(changes.groupBy("client_id").agg(latest).select("latest.*"), progress.batch_id)
+        latest = F.max_by(F.struct(changes.columns), F.struct("ts", "auth_id")).alias("latest")
+        self.logins.upsert(changes.groupBy("client_id").agg(latest).select("latest.*"), settled.batch_id)
 
     def result(self) -> DataFrame:
         return self.decisions.read()
 
 
-class DebounceStream(SettlingJob):
-    """Appends to `bursts`. Those under `state=finished` are final; the next batch resumes the others."""
+class DebounceStream(StreamJob):
+    """Appends each burst of requests to `bursts` once no timely request can extend it any more."""
 
     logs = ("page_requests",)
 
     def __init__(self, folder: Folder, interval: str | None = None, wait: timedelta = visits.DEBOUNCE_WAIT):
         super().__init__(folder, interval)
         self.wait = wait
-        self.bursts = AppendTable(folder / "bursts", _BURST, partition_by=["state"])
 
-    def settle(self, progress: Progress) -> None:
-        last_batch = SnapshotTable(self.bursts.folder, _BURST).read(before=progress.batch_id)
-        unfinished = last_batch.where("state = 'open'").drop("state")
-        requests = visits.client_requests(progress.settled("page_requests"))
-        bursts = visits.bursts(requests, "client_id", "request_id", self.wait, resuming=unfinished)
-        state = F.when(shifted("last.ts", self.wait) <= progress.until, "finished").otherwise("open")
-        self.bursts.append(bursts.withColumn("state", state), progress.batch_id)
+    def start(self, requests: DataFrame) -> list[StreamingQuery]:
+        hits = timely(requests).where(F.isnotnull("client_id")).select("client_id", "ts", "request_id")
+        hit = F.struct("ts", "request_id")
+        # Spark joins sessions that merely touch, but a pause of exactly the wait ends a burst.
+        gap = f"{micros(self.wait) - 1} microseconds"
+        bursts = (
+            with_heartbeats(hits, requests)
+            .distinct()
+            .groupBy("client_id", F.session_window("ts", gap))
+            .agg(F.min(hit).alias("first"), F.max(hit).alias("last"), F.count("request_id").alias("requests"))
+            .where("requests > 0")
+            .selectExpr(
+                "first.request_id AS first_request_id",
+                "client_id",
+                "first.ts AS first_ts",
+                "last.request_id AS last_request_id",
+                "last.ts AS last_ts",
+                "requests",
+            )
+        )
+        # A task then sends at most one row per browser and wait, however many requests that browser makes.
+        with overriding(self.folder.spark, _MERGE_BEFORE_SHUFFLE):
+            return [self._append_to("bursts", bursts)]
 
     def result(self) -> DataFrame:
-        return visits.describe_bursts(self.bursts.read().where("state = 'finished'"))
+        return (self.folder / "bursts").create().read(_BURST)
 
 
 class DestinationTrafficStream(StreamJob):
@@ -75,8 +104,8 @@ class DestinationTrafficStream(StreamJob):
         self.menu_entries = menu_entries
         self.traffic = UpsertTable(folder / "traffic", _TRAFFIC, ["window_start", "destination"])
 
-    def start(self) -> list[StreamingQuery]:
-        views = audiences.destination_views(timely_events(self.inbox.stream(), "page_requests"), self.menu_entries)
+    def start(self, requests: DataFrame) -> list[StreamingQuery]:
+        views = with_watermark(audiences.destination_views(timely(requests), self.menu_entries))
         # A stream cannot count distinct values, but it can drop repeats and count what is left.
         # That state is keyed by request and by browser, so a popular destination is spread out.
         counts = (
@@ -88,7 +117,7 @@ class DestinationTrafficStream(StreamJob):
             .agg(F.count_if("is_view").alias("views"), F.count_if(~F.col("is_view")).alias("viewers"))
             .withColumn("window_start", F.col("window.start"))
         )
-        return [self._start_upserts("traffic", counts, self.traffic)]
+        return [self._upsert_into("traffic", counts, self.traffic)]
 
     def result(self) -> DataFrame:
         return self.traffic.read()

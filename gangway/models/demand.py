@@ -45,7 +45,7 @@ def forecast_demand(
     one total per calendar day leaves the cluster for the fit.
     """
     daily = views.groupBy("destination", utc_day("ts").alias("day")).agg(F.count_distinct("request_id").alias("actual"))
-    daily, _ = materialize(daily, "daily-views")
+    daily = materialize(daily, "daily-views")
     past = daily.where(F.col("day") < first_day)
     totals = dict(past.groupBy("day").agg(F.sum("actual")).collect())
 

@@ -2,8 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,29 +11,38 @@ from gangway.functions.clock import DAY, shifted
 from gangway.functions.urls import choice_of, decode_spaces
 from gangway.functions.values import is_occupied
 from gangway.operators import menu
-from gangway.operators.bookings import passenger_of, with_selection
-from gangway.operators.joins import lookup
+from gangway.operators.bookings import passenger_of, with_url
 from gangway.operators.payments import TIME_TO_PAY, abandoned_carts, submitted_carts
-from gangway.operators.timeline import Timeline
+from gangway.primitives.timeline import Timeline
 from gangway.sources.folders import materialize
 
 _PARTS_OF_DAY = 4
 _REGULARIZATION = 0.003
 # Sums over partitions differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_DIGITS = 6
-_HISTORY = ("earlier_carts", "earlier_accepted", "earlier_refused")
+# The kinds of event that make up a customer's record.
+_RECORD = ("cart", "accepted", "refused")
 
 
-def _with_history(carts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Count each customer's carts and payment attempts from strictly before each cart."""
-    events = carts.selectExpr("uid", "ts", "'cart' AS event").unionByName(
-        outcomes.distinct().selectExpr("uid", "ts", "IF(status = 'accepted', 'accepted', 'refused') AS event")
+def _described_carts(forms: DataFrame, requests: DataFrame, menu_entries: DataFrame) -> DataFrame:
+    """Each submitted cart once, with whether it is for two and the `list_price` of its room."""
+    forms = forms.withColumn("companion", passenger_of(2)).withColumn("as_pair", is_occupied("companion"))
+    return (
+        with_url(submitted_carts(forms, "request_id", "as_pair").distinct(), requests)
+        .withColumn("room", decode_spaces(choice_of("url", "room_type")))
+        .join(menu.room_prices(menu_entries), "room", "left")
+        .select("form_id", "uid", "ts", "as_pair", "list_price")
     )
-    # The carts themselves have a null event, which sorts before all events of the same instant.
-    merged = carts.unionByName(events, allowMissingColumns=True)
-    counts = [F.col("event").eqNullSafe(event).cast("int") for event in ("cart", "accepted", "refused")]
-    scanned = Timeline.by_time("uid", "ts", "event").scan(merged, totals=dict(zip(_HISTORY, counts)))
-    return scanned.where(F.isnull("event")).drop("event")
+
+
+def _with_record(carts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Count, as `earlier_<kind>`, each customer's events from strictly before each cart."""
+    submitted = carts.selectExpr("uid", "ts", "form_id AS event_id", "'cart' AS kind")
+    tried = outcomes.selectExpr("uid", "ts", "payment_id", "IF(status = 'accepted', 'accepted', 'refused')")
+    # The carts themselves have a null kind, which sorts before all events of the same instant.
+    merged = carts.unionByName(submitted.union(tried), allowMissingColumns=True)
+    counts = {f"earlier_{kind}": F.col("kind").eqNullSafe(kind).cast("int") for kind in _RECORD}
+    return Timeline(merged, ["uid"], ["ts", "kind", "event_id", "form_id"]).scan(totals=counts).where("kind IS NULL")
 
 
 def payment_examples(
@@ -44,35 +53,34 @@ def payment_examples(
     The features are the room's list price, a second passenger, the time of day, and the customer's
     record so far.
     """
-    rooms = with_selection(requests).select("request_id", decode_spaces(choice_of("url", "room_type")).alias("room"))
-    prices = rooms.join(menu.room_prices(menu_entries), "room").select("request_id", "list_price").distinct()
-    forms = forms.withColumn("companion", passenger_of(2)).withColumn("as_pair", is_occupied("companion"))
-    carts = abandoned_carts(submitted_carts(forms, "request_id", "as_pair"), outcomes)
-    carts, _ = materialize(lookup(carts, prices, "request_id"), "carts")
-
+    carts = materialize(_described_carts(forms, requests, menu_entries), "carts")
+    carts = materialize(abandoned_carts(carts, outcomes), "cart-outcomes")
     part_of_day = F.pmod(F.floor(F.unix_seconds("ts") / (DAY / _PARTS_OF_DAY).total_seconds()), F.lit(_PARTS_OF_DAY))
     features = [
         F.coalesce("list_price", F.lit(0)) / 1000,
         F.isnull("list_price"),
         F.col("as_pair"),
-        *[part_of_day == part for part in range(_PARTS_OF_DAY)],
-        *map(F.log1p, _HISTORY),
+        *[part_of_day == part for part in range(1, _PARTS_OF_DAY)],
+        *[F.log1p(f"earlier_{kind}") for kind in _RECORD],
     ]
-    return _with_history(carts, outcomes).select(
+    return _with_record(carts, outcomes).select(
         "form_id",
         "ts",
         (F.col("outcome") == "paid").alias("paid"),
-        F.array(*[feature.cast("double") for feature in features]).alias("features"),
+        F.array([feature.cast("double") for feature in features]).alias("features"),
     )
 
 
 def _fit(training: DataFrame) -> Column:
-    """Fit a logistic regression, and return its prediction as an expression over `features`."""
+    """Fit a logistic regression, and return its prediction as an expression over `features`.
+
+    With so few features, reweighted least squares gets there in a handful of passes over the data.
+    """
     total, paid = training.agg(F.count("*"), F.count_if("paid")).first()
     if paid in (0, total):
         return F.lit((paid + 1) / (total + 2))
     labelled = training.select(F.col("paid").cast("double").alias("label"), array_to_vector("features").alias("x"))
-    model = LogisticRegression(featuresCol="x", regParam=_REGULARIZATION).fit(labelled)
+    model = GeneralizedLinearRegression(family="binomial", featuresCol="x", regParam=_REGULARIZATION).fit(labelled)
     intercept, *weights = (round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
     log_odds = sum((weight * F.col("features")[n] for n, weight in enumerate(weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-log_odds))
@@ -80,6 +88,6 @@ def _fit(training: DataFrame) -> Column:
 
 def predict_payment(examples: DataFrame, cutoff: datetime) -> DataFrame:
     """Score the examples from `cutoff` on with a model of those whose outcome was known by then."""
-    examples, _ = materialize(examples, "examples")
+    examples = materialize(examples, "examples")
     score = _fit(examples.where(shifted("ts", TIME_TO_PAY) < cutoff))
     return examples.where(F.col("ts") >= cutoff).select("form_id", "paid", score.alias("score"))

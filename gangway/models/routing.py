@@ -1,119 +1,46 @@
-"""What contact messages are about: the staff's topics, and themes that nobody has named yet."""
+"""Which of the staff's topics a contact message belongs to, learned from the messages they labelled."""
 
 from datetime import datetime
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.clock import utc_day
-from gangway.models.clustering import fit_k_means
-from gangway.sources.folders import materialize
+from gangway.functions.text import words_of
+from gangway.sources.folders import materialize_counted
 
-THEMES = 24
-WORDS_PER_THEME = 6
-
-_VOCABULARY_SIZE = 100_000
-_SENTENCE_END = r"[.!?;]+(?:\s|\z)|[\r\n\t]+"
-
-
-def _words(text: str, min_letters: int = 1) -> Column:
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)
+VOCABULARY_SIZE = 20_000
 
 
 def _with_terms(messages: DataFrame) -> DataFrame:
     """Add each message's distinct words and word pairs. The empty term keeps a vocabulary non-empty."""
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> concat_ws(' ', word, next))"
     terms = F.expr(f"array_distinct(concat(array(''), words, {pairs}))")
-    return messages.withColumn("words", _words("message")).withColumn("terms", terms)
+    return messages.withColumn("words", words_of("message")).withColumn("terms", terms)
+
+
+def _vocabulary(training: DataFrame) -> list[str]:
+    """The most common terms. Ties go by spelling, so the model does not depend on the order of rows."""
+    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
 
 
 def route_messages(messages: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict the topic of each message from `cutoff` on, with naive Bayes on the labelled ones before."""
     labelled = messages.where((F.col("ts") < cutoff) & F.isnotnull("topic"))
-    training, count = materialize(_with_terms(labelled).select("topic", "terms"), "labelled-messages")
+    training, count = materialize_counted(_with_terms(labelled).select("topic", "terms"), "labelled-messages")
     incoming = messages.where(F.col("ts") >= cutoff)
     if not count:
         return incoming.selectExpr("message_id", "topic", "string(NULL) AS predicted_topic")
 
     stages = [
         StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE),
+        CountVectorizerModel.from_vocabulary(_vocabulary(training), inputCol="terms", outputCol="features"),
         NaiveBayes(),
     ]
     topics, vectorizer, classifier = Pipeline(stages=stages).fit(training).stages
     predicted = F.lit(topics.labels)[F.col("prediction").cast("int")]
     scored = classifier.transform(vectorizer.transform(_with_terms(incoming)))
     return scored.select("message_id", "topic", predicted.alias("predicted_topic"))
-
-
-def _statements(messages: DataFrame) -> DataFrame:
-    """Each sentence with at least two telling words, as the sorted list `key` of those words."""
-    sentences = messages.select(
-        "message_id",
-        "topic",
-        F.trunc(utc_day("ts"), "week").alias("week"),
-        F.explode(F.split("message", _SENTENCE_END)).alias("sentence"),
-    )
-    remover = StopWordsRemover(inputCol="words", outputCol="key", caseSensitive=True, locale="en_US")
-    return (
-        remover.transform(sentences.withColumn("words", F.sort_array(F.array_distinct(_words("sentence", 3)))))
-        .where(F.size("key") > 1)
-        .select("message_id", "topic", "week", "key")
-    )
-
-
-def _themes_of(statements: DataFrame, themes: int) -> DataFrame:
-    """Cluster the distinct statements, and give each `key` its `theme` and that theme's `typical_words`."""
-    wordings = statements.groupBy("key").agg(F.count_distinct("message_id").alias("weight"))
-    wordings, count = materialize(wordings, "wordings")
-    if not count:
-        return wordings.selectExpr("key", "0 AS theme", "'' AS typical_words")
-
-    stages = [
-        CountVectorizer(inputCol="key", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="rarities"),
-        Normalizer(inputCol="rarities", outputCol="features"),
-    ]
-    embedding = Pipeline(stages=stages).fit(wordings)
-    points, vocabulary = embedding.transform(wordings), np.array(embedding.stages[0].vocabulary)
-    model = fit_k_means(points, count, themes, starts=1)
-
-    def typical_words(centre: np.ndarray) -> str:
-        strongest = np.lexsort((vocabulary, -centre.round(9)))[:WORDS_PER_THEME]
-        return ", ".join(vocabulary[n] for n in strongest if centre[n] > 0)
-
-    names = F.lit([typical_words(centre) for centre in model.clusterCenters()])
-    theme = F.col("prediction")
-    return model.transform(points).select("key", theme.alias("theme"), names[theme].alias("typical_words"))
-
-
-def message_themes(messages: DataFrame, themes: int = THEMES) -> DataFrame:
-    """Per discovered theme and week, its typical words and the number of messages that raise it.
-
-    People raise several matters in one message, so sentences are clustered, not messages. Next to
-    each theme stand the staff topic most often given to its messages and that topic's share of
-    them: a low share marks a theme that the staff's topics do not capture.
-    """
-    statements, _ = materialize(_statements(messages), "statements")
-    counts = (
-        statements.join(_themes_of(statements, themes), "key")
-        .groupBy("theme", "typical_words", "week", "topic")
-        .agg(F.count_distinct("message_id").alias("messages"))
-    )
-    closest_topics = (
-        counts.where(F.isnotnull("topic"))
-        .groupBy("theme", "topic")
-        .agg(F.sum("messages").alias("messages"))
-        .groupBy("theme")
-        .agg(
-            F.min_by("topic", F.struct(-F.col("messages"), "topic")).alias("closest_topic"),
-            (F.max("messages") / F.sum("messages")).alias("topic_share"),
-        )
-    )
-    weekly = counts.groupBy("theme", "typical_words", "week").agg(F.sum("messages").alias("messages"))
-    return weekly.join(closest_topics, "theme", "left")

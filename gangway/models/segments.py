@@ -1,19 +1,22 @@
 """Customer segments by booking habits."""
 
+from math import ceil
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.urls import decode_spaces
 from gangway.functions.values import is_occupied
-from gangway.models.clustering import fit_k_means
 from gangway.operators import menu
 from gangway.operators.history import booking_versions
-from gangway.sources.folders import materialize
+from gangway.sources.folders import materialize, materialize_counted
 
 SEGMENTS = 5
 
 _STARTS = 3
+_POINTS_PER_TASK = 200_000
 _AXES = ("ln(bookings)", "paid_share", "pair_share", "mean_price")
 
 
@@ -33,19 +36,34 @@ def booking_habits(writes: DataFrame, menu_entries: DataFrame) -> DataFrame:
     )
 
 
+def _fit_k_means(points: DataFrame, count: int, k: int) -> KMeansModel:
+    """The best of several fits to `count` rows of `features` with a `weight` and a unique `key`.
+
+    Spark seeds its initial centres per partition, so the points are first laid out by their keys.
+    That makes the outcome independent of the order and partitioning of the input.
+    """
+    laid_out = points.repartition(ceil(count / _POINTS_PER_TASK), "key").sortWithinPartitions("key")
+    laid_out = laid_out.select("features", "weight").persist()
+    try:
+        fits = [KMeans(k=k, weightCol="weight", seed=seed, tol=0.01).fit(laid_out) for seed in range(_STARTS)]
+        return min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.6e}"))
+    finally:
+        laid_out.unpersist()
+
+
 def segment_customers(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add to each customer's habits the `segment` that k-means finds on the standardised values."""
-    habits, _ = materialize(habits, "habits")
+    habits = materialize(habits, "habits")
     scales = habits.selectExpr(*[f"array(round(avg({x}), 9), round(stddev_pop({x}), 9))" for x in _AXES]).first()
     point = [(F.expr(x) - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(_AXES, scales)]
     located = habits.withColumn("key", F.array(*point))
 
     # Most customers have one or two bookings, so there are far fewer points than customers.
-    points, count = materialize(located.groupBy("key").agg(F.count("*").alias("weight")), "points")
+    points, count = materialize_counted(located.groupBy("key").agg(F.count("*").alias("weight")), "points")
     if not count:
         return habits.withColumn("segment", F.lit(0))
     features = array_to_vector("key")
-    model = fit_k_means(points.withColumn("features", features), count, segments, _STARTS)
+    model = _fit_k_means(points.withColumn("features", features), count, segments)
     return model.transform(located.withColumn("features", features)).selectExpr(
         *habits.columns, "prediction AS segment"
     )

@@ -46,6 +46,11 @@ def stale_checkouts(spark: SparkSession, input_dir: str) -> DataFrame:
     return history.stale_checkouts(read_table(spark, input_dir, "profile_writes"))
 
 
+def confirmation_receipts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell which trip and card each confirmation number was issued for, whatever was booked since."""
+    return history.confirmation_receipts(read_table(spark, input_dir, "profile_writes"))
+
+
 def account_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure, month by month, how many of the accounts opened in the same month book."""
     return accounts.account_cohorts(*read_tables(spark, input_dir, "accounts", "profile_writes"))

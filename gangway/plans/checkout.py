@@ -9,9 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.functions.clock import period_start
 from gangway.operators import accounts, bookings, confirmations, logins, payments, profiles, validation
-from gangway.operators.timeline import TIME_SLICE, Timeline
+from gangway.primitives.timeline import numbered
 from gangway.schemas import PROFILE
 from gangway.sources.folders import Folder, output_folder
 from gangway.sources.store import (
@@ -152,9 +151,9 @@ def assign_confirmations(
 def _continue_log(log: DataFrame, stages: list[DataFrame]) -> DataFrame:
     """Give new writes the positions after those of `log`: by time, then by stage, then by id."""
     writes = reduce(DataFrame.unionByName, (rows.withColumn("stage", F.lit(n)) for n, rows in enumerate(stages)))
-    timeline = Timeline([], ["ts", "stage", "source_id"], period_start("ts", TIME_SLICE))
+    writes = numbered(writes, ["ts", "stage", "source_id"], "seq")
     log_end = log.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    return timeline.number(writes, "seq").withColumn("seq", F.col("seq") + log_end).select(log.columns)
+    return writes.withColumn("seq", F.col("seq") + log_end).select(log.columns)
 
 
 def _rejects(stage: str, decided: DataFrame, record_id: str, accepted: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gangway.operators import bookings, menu, offers, selections
+from gangway.operators import bookings, dropouts, menu, offers, selections
 from gangway.sources.tables import read_table, read_tables
 
 
@@ -16,6 +16,11 @@ def extract_offers(spark: SparkSession, input_dir: str) -> DataFrame:
     return offers.extract_offers(read_table(spark, input_dir, "offer_pages"))
 
 
+def audit_offer_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hold what the saved pages showed against the menu; their offers are written into the markup."""
+    return offers.audit_offer_pages(*read_tables(spark, input_dir, "offer_pages", "menu_entries"))
+
+
 def room_price_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace each room's advertised price over time."""
     return offers.room_price_history(offers.price_observations(read_table(spark, input_dir, "offer_pages")))
@@ -37,6 +42,12 @@ def build_links(spark: SparkSession, input_dir: str) -> DataFrame:
     return selections.build_links(read_table(spark, input_dir, "page_requests"))
 
 
+def unfinished_selections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the customers who chose a trip and never sent the form, with an email and a link to go on."""
+    tables = read_tables(spark, input_dir, "page_requests", "auth_events", "passenger_forms", "accounts")
+    return dropouts.unfinished_selections(*tables)
+
+
 def offer_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count how often each offer was opened and booked."""
     menu_entries, requests, forms, accounts = read_tables(

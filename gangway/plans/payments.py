@@ -35,6 +35,12 @@ def abandoned_carts(spark: SparkSession, input_dir: str) -> DataFrame:
     return payments.abandoned_carts(carts, payments.payment_outcomes(_attempts(spark, input_dir)))
 
 
+def match_billing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the accepted payments that cannot be invoiced, because no valid billing address came with them."""
+    outcomes = payments.payment_outcomes(_attempts(spark, input_dir))
+    return payments.match_billing(outcomes, read_table(spark, input_dir, "billing_addresses"))
+
+
 def expiring_cards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the stored cards that run out before their trip starts."""
     return bookings.expiring_cards(current_profiles(spark, input_dir))
@@ -70,7 +76,7 @@ def reissue_confirmations(spark: SparkSession, input_dir: str, output_dir: str |
     """
     output = output_folder(spark, output_dir)
     holders = confirmations.confirmation_holders(read_table(spark, input_dir, "profile_writes"))
-    holders, _ = materialize(holders, "holders")
+    holders = materialize(holders, "holders")
     reissued = publish_snapshot(output / "reissued_numbers", confirmations.reissue_confirmations(holders))
     publish_snapshot(output / "reissue_writes", confirmations.reissue_patches(reissued))
     return reissued

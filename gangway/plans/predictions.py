@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.models import bots, conversion, demand, payment_odds, recommendations, segments, topics
-from gangway.operators import audiences, payments, support
+from gangway.models import bots, conversion, demand, payment_odds, recommendations, routing, segments, themes
+from gangway.operators import audiences, payments, support, visits
 from gangway.plans.traffic import page_transitions
+from gangway.sources.folders import materialize
 from gangway.sources.tables import read_table, read_tables
 
 CUTOFF = datetime(2024, 5, 13, tzinfo=UTC)
@@ -49,14 +50,20 @@ def segment_customers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def route_messages(spark: SparkSession, input_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Propose a staff topic for each new contact message."""
-    return topics.route_messages(support.first_deliveries(read_table(spark, input_dir, "contact_messages")), cutoff)
+    return routing.route_messages(support.first_deliveries(read_table(spark, input_dir, "contact_messages")), cutoff)
 
 
 def message_themes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find what customers keep writing about, and count it week by week."""
-    return topics.message_themes(support.first_deliveries(read_table(spark, input_dir, "contact_messages")))
+    return themes.message_themes(support.first_deliveries(read_table(spark, input_dir, "contact_messages")))
 
 
 def detect_bots(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell crawlers from people, with the evidence for each browser."""
     return bots.detect_bots(*read_tables(spark, input_dir, "page_requests", "auth_events"))
+
+
+def human_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show the booking funnel without the crawlers, which stumble through every step sooner or later."""
+    scores = materialize(detect_bots(spark, input_dir).select("client_id", "is_bot"), "bot-scores")
+    return visits.booking_funnel(bots.without_bots(read_table(spark, input_dir, "page_requests"), scores))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gangway.operators import audiences, intake, logins, visits
+from gangway.operators import audiences, dropouts, intake, logins, visits
 from gangway.sources.folders import output_folder
 from gangway.sources.store import SnapshotTable
 from gangway.sources.tables import read_table, read_tables
@@ -21,6 +21,11 @@ def gate_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return logins.gate_requests(*read_tables(spark, input_dir, "page_requests", "auth_events"))
 
 
+def redirect_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show, per page, how many of the visitors whom the login check turns away go on to sign in."""
+    return dropouts.redirect_recovery(*read_tables(spark, input_dir, "page_requests", "auth_events"))
+
+
 def auth_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     """List from when to when each browser was signed in."""
     return logins.auth_sessions(read_table(spark, input_dir, "auth_events"))

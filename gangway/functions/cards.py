@@ -1,8 +1,5 @@
 """Payment card rules. Every function but `card_digits` takes the result of `card_digits`."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,10 +13,6 @@ _BRANDS = {
 }
 _OTHER_BRAND = "other"
 
-# What each two-digit group from 00 to 99 adds to the Luhn sum, modulo 10.
-_LUHN_PAIRS = "".join(str((sum(divmod(2 * (pair // 10), 10)) + pair) % 10) for pair in range(100))
-_LUHN_WIDTH = 20
-
 
 def card_digits(card_number: Column | str) -> Column:
     """The number as typed, without the spaces and hyphens that people group it with."""
@@ -35,19 +28,16 @@ def card_brand(number: Column) -> Column:
     return first_that_applies({brand: _starts_like(number, brand) for brand in _BRANDS}, _OTHER_BRAND)
 
 
-def _passes_luhn(number: Column) -> Column:
-    # Padding to an even width fixes which digits are doubled, so the sum needs no loop.
-    padded, table = F.lpad(number, _LUHN_WIDTH, "0"), F.lit(_LUHN_PAIRS)
-    pairs = (F.substring(padded, start, 2).try_cast("int") for start in range(1, _LUHN_WIDTH, 2))
-    return reduce(add, (F.substring(table, pair + 1, 1).try_cast("int") for pair in pairs)) % 10 == 0
+def _well_formed_number() -> str:
+    """A pattern for digits that have their brand's length, or 12 to 19 of them if they have no brand."""
+    branded = [f"(?={start})[0-9]{{{length}}}" for start, lengths in _BRANDS.values() for length in lengths]
+    any_start = "|".join(start for start, _ in _BRANDS.values())
+    return r"\A(?:{})\z".format("|".join([*branded, f"(?!{any_start})[0-9]{{12,19}}"]))
 
 
 def is_valid_number(number: Column) -> Column:
-    """True for 12 to 19 digits that have their brand's length and pass the Luhn check. Never null."""
-    verdict = F.when(number.isNull() | ~number.rlike(r"\A[0-9]{12,19}\z"), False)
-    for brand, (_, lengths) in _BRANDS.items():
-        verdict = verdict.when(~F.length(number).isin(*lengths) & _starts_like(number, brand), False)
-    return verdict.otherwise(_passes_luhn(number))
+    """True for a number of the right length that passes the Luhn check. Never null."""
+    return F.when(number.rlike(_well_formed_number()), F.call_function("luhn_check", number)).otherwise(False)
 
 
 def last_four(number: Column) -> Column:

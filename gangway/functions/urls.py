@@ -42,16 +42,20 @@ def query_of(url: Column | str) -> Column:
     return F.regexp_extract(url, r"\A[^?#]*+\?([^#]*+)", 1)
 
 
-def choice_of(url: Column | str, field: str) -> Column:
-    """One field of a url's selection, undecoded; null if that choice was not made."""
-    tokens = F.split(query_of(url), "&", len(SELECTION_FIELDS) + 1)
+def tokens_of(url: Column | str) -> Column:
+    """The positional tokens of a url's query, undecoded. Any beyond a selection stay in one piece."""
+    return F.split(query_of(url), "&", len(SELECTION_FIELDS) + 1)
+
+
+def choice_among(tokens: Column | str, field: str) -> Column:
+    """One field of the selection in a url's tokens; null if that choice was not made."""
     token = F.get(tokens, SELECTION_FIELDS.index(field))
     return F.when(~token.isin(*_NO_CHOICE), token)
 
 
-def selection_of(url: Column | str) -> list[Column]:
-    """The five named fields of a url's selection."""
-    return [choice_of(url, field).alias(field) for field in SELECTION_FIELDS]
+def choice_of(url: Column | str, field: str) -> Column:
+    """One field of a url's selection; null if that choice was not made."""
+    return choice_among(tokens_of(url), field)
 
 
 def decode_spaces(text: Column | str, limit: int | None = None) -> Column:

@@ -71,6 +71,6 @@ def detect_bots(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
     )
 
 
-def without_bots(requests: DataFrame, scores: DataFrame) -> DataFrame:
-    """The requests that no browser marked `is_bot` made, for reports about people."""
-    return lookup(requests, scores.where("is_bot").select("client_id"), "client_id", "left_anti")
+def without_bots(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """The rows whose `client_id` is not marked `is_bot`, for reports about people."""
+    return lookup(rows, scores.where("is_bot").select("client_id"), "client_id", "left_anti")

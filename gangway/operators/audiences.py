@@ -86,6 +86,7 @@ def audience_overlap(views: DataFrame) -> DataFrame:
         .groupBy("destination")
         .agg(F.theta_sketch_agg("client_id", _SKETCH_LOG_SIZE).alias("audience"))
     )
+    audiences = materialize(audiences, "audiences")
     either = F.theta_sketch_estimate(F.theta_union("audience", "other.audience", _SKETCH_LOG_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("audience", "other.audience"))
     return (

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.text import first_that_applies
-from gangway.functions.urls import decode_spaces, selection_of
+from gangway.functions.urls import decode_spaces
 from gangway.functions.values import is_occupied, money_total, read_date, read_expiry, read_price
 from gangway.operators import menu
 from gangway.primitives.joins import lookup
 from gangway.operators.profiles import as_writes
-from gangway.operators.selections import has_choices
+from gangway.operators.selections import has_choices, with_selection
 from gangway.operators.validation import passenger_faults
 from gangway.schemas import FORM_FIELDS, PASSENGER_FIELDS, SELECTION_FIELDS
 
@@ -21,7 +21,7 @@ def passenger_of(slot: int) -> Column:
     return F.expr("struct({})".format(", ".join(f"p{slot}_{field} AS {field}" for field in PASSENGER_FIELDS)))
 
 
-def with_selection(requests: DataFrame) -> DataFrame:
+def requests_with_query(requests: DataFrame) -> DataFrame:
     """The requests whose url can hold a selection; no other can contribute to a booking."""
     return requests.where(F.col("url").contains("?"))
 
@@ -32,7 +32,7 @@ def decide_bookings(forms: DataFrame, accounts: DataFrame) -> DataFrame:
     `reasons` lists the form's failed rules. The offer and its price are taken on trust.
     """
     known = lookup(forms, accounts.select("uid", "email"), "uid")
-    checked = known.select("*", *selection_of("url"), passenger_faults().alias("reasons"))
+    checked = with_selection(known).withColumn("reasons", passenger_faults())
     rules = {
         "invalid_form": F.col("reasons") != "",
         "incomplete_selection": ~has_choices(),
@@ -52,10 +52,9 @@ def decide_bookings(forms: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_url(forms: DataFrame, requests: DataFrame) -> DataFrame:
     """Add to each form the `url` of the page that it was submitted from; null if that holds no selection."""
-    # Few requests lead to a form, so the rest are dropped before the copies among them are looked for.
-    urls = with_selection(requests).select("request_id", "url")
-    submitted = lookup(urls, forms.select("request_id").distinct(), "request_id", "left_semi")
-    return lookup(forms, submitted.distinct(), "request_id")
+    # Few requests lead to a form. The shuffle that drops the copies serves to drop the others too.
+    urls = requests_with_query(requests).select("request_id", "url").dropDuplicates(["request_id"])
+    return lookup(forms, urls.join(forms.select("request_id").distinct(), "request_id"), "request_id")
 
 
 def assemble_bookings(forms: DataFrame, requests: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.clock import shifted
-from gangway.functions.urls import selection_of
 from gangway.operators.logins import gate_requests, with_login
-from gangway.operators.selections import selection_requests, with_resume_link
+from gangway.operators.selections import selection_requests, with_resume_link, with_selection
 from gangway.primitives.joins import as_of_join
 from gangway.sources.folders import materialize
 
@@ -19,8 +18,8 @@ def unfinished_selections(
     requests: DataFrame, auth_events: DataFrame, forms: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """The accounts that sent no passenger form since their last selection, with the `link` that resumes it."""
-    selections = selection_requests(requests).select("request_id", "client_id", "ts", *selection_of("url"))
-    links = materialize(with_resume_link(selections).select("request_id", "client_id", "ts", "link"), "links")
+    selections = with_resume_link(with_selection(selection_requests(requests)))
+    links = materialize(selections.select("request_id", "client_id", "ts", "link"), "links")
     last_selections = (
         with_login(links.where(F.isnotnull("link")), auth_events)
         .groupBy(F.col("login_uid").alias("uid"))

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.text import first_that_applies
-from gangway.functions.urls import PASSENGER_PAGE, decode_spaces, is_page, selection_of
+from gangway.functions.urls import PASSENGER_PAGE, decode_spaces, is_page
 from gangway.functions.values import read_price
 from gangway.primitives.joins import as_of_join
-from gangway.operators.selections import has_choices
+from gangway.operators.selections import has_choices, with_selection
 from gangway.primitives.timeline import Timeline
+from gangway.schemas import SELECTION_FIELDS
 from gangway.sources.folders import materialize
 
 # Per kind of tile, the ids of the two elements that hold its values.
@@ -116,8 +117,8 @@ def room_price_history(observations: DataFrame) -> DataFrame:
 
 def _offer_requests(requests: DataFrame) -> DataFrame:
     return (
-        requests.where(is_page("url", PASSENGER_PAGE))
-        .select("request_id", "client_id", "ts", *selection_of("url"))
+        with_selection(requests.where(is_page("url", PASSENGER_PAGE)))
+        .select("request_id", "client_id", "ts", *SELECTION_FIELDS)
         .withColumn("room_type", decode_spaces("room_type"))
     )
 

@@ -8,11 +8,12 @@ from gangway.functions.urls import (
     DATES_PAGE,
     PASSENGER_PAGE,
     ROOM_PAGE,
+    choice_among,
     choice_of,
     encode_spaces,
     is_page,
     page_of,
-    selection_of,
+    tokens_of,
 )
 from gangway.schemas import SELECTION_FIELDS
 
@@ -25,13 +26,16 @@ def has_choices(count: int = len(SELECTION_FIELDS)) -> Column:
     return F.expr(" AND ".join(f"{field} IS NOT NULL" for field in SELECTION_FIELDS[:count]))
 
 
+def with_selection(rows: DataFrame) -> DataFrame:
+    """Add the five fields of the selection in each row's `url`, which is split only once."""
+    choices = {field: choice_among("tokens", field) for field in SELECTION_FIELDS}
+    return rows.withColumn("tokens", tokens_of("url")).withColumns(choices).drop("tokens")
+
+
 def parse_selections(requests: DataFrame) -> DataFrame:
     """Each request once, with its page, its selection and whether that is `complete`."""
-    return (
-        requests.select("request_id", "url")
-        .distinct()
-        .select("request_id", page_of("url").alias("page"), *selection_of("url"))
-        .withColumn("complete", has_choices())
+    return with_selection(requests.select("request_id", "url").distinct()).select(
+        "request_id", page_of("url").alias("page"), *SELECTION_FIELDS, has_choices().alias("complete")
     )
 
 

@@ -149,8 +149,8 @@ def funnel_progress(requests: DataFrame) -> DataFrame:
     return _browser_histories(requests, step.alias("step")).by_slice(_steps_done)
 
 
-def booking_funnel(requests: DataFrame) -> DataFrame:
-    """Per booking step, the browsers that reach it in order and their share of the step before."""
+def booking_funnel(progress: DataFrame) -> DataFrame:
+    """Per booking step, the browsers whose `funnel_progress` reaches it, and their share of the step before."""
     reached = [F.count_if(F.col("done") > n) for n in range(len(BOOKING_STEPS))]
     steps = [
         F.struct(
@@ -161,7 +161,7 @@ def booking_funnel(requests: DataFrame) -> DataFrame:
         )
         for n, page in enumerate(BOOKING_STEPS)
     ]
-    return funnel_progress(requests).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return progress.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def heavy_clients(requests: DataFrame, min_share: float = HEAVY_SHARE) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gangway.models import bots, conversion, demand, payment_odds, recommendations, routing, segments, themes
 from gangway.operators import audiences, payments, support, visits
 from gangway.plans.traffic import page_transitions
-from gangway.sources.folders import materialize
 from gangway.sources.tables import read_table, read_tables
 
 CUTOFF = datetime(2024, 5, 13, tzinfo=UTC)
@@ -65,5 +64,5 @@ def detect_bots(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def human_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the booking funnel without the crawlers, which stumble through every step sooner or later."""
-    scores = materialize(detect_bots(spark, input_dir).select("client_id", "is_bot"), "bot-scores")
-    return visits.booking_funnel(bots.without_bots(read_table(spark, input_dir, "page_requests"), scores))
+    progress = visits.funnel_progress(read_table(spark, input_dir, "page_requests"))
+    return visits.booking_funnel(bots.without_bots(progress, detect_bots(spark, input_dir)))

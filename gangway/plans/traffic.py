@@ -43,7 +43,7 @@ def failed_login_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def booking_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show at which step on the way to a confirmation browsers drop out."""
-    return visits.booking_funnel(_requests(spark, input_dir))
+    return visits.booking_funnel(visits.funnel_progress(_requests(spark, input_dir)))
 
 
 def debounce_requests(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,58 +1,73 @@
 """Texts of a group that are at most two edits apart, found without comparing all pairs.
 
-A text is cut into pieces. Two edits touch at most two of them, so a near match agrees on all the
-others. Texts are joined on what is left when two pieces are taken out, and only those that meet
-are compared. No match is missed, however long the texts are.
+Two edits leave at least one third of a text untouched, so near matches meet in a bucket named
+after that third (Li, Deng, Wang and Feng, "Pass-Join", 2011). What remains of both texts without
+it is still at most two edits apart. A crowded bucket is therefore split again in the same way,
+until each text has only a few others to be compared with. No match is missed.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.primitives.joins import lookup
+from gangway.sources.folders import materialize
 
 MAX_EDITS = 2
+CROWDED_ABOVE = 16
 
-_FEWEST_PIECES, _MOST_PIECES = 3, 16
-# How much longer the two edited pieces can be in a match that is at least as long.
-_GROWTHS = [
-    (first, second)
-    for first in range(-MAX_EDITS, MAX_EDITS + 1)
-    for second in range(-MAX_EDITS, MAX_EDITS + 1)
-    if abs(first) + abs(second) <= MAX_EDITS and first + second >= 0
-]
-
-
-def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """Hash each text without pieces `i` and `j`, as if those had grown by each of the `growths`."""
-    first_growth, growth = F.col("first_growth"), F.col("growth")
-    length = F.length("text") - growth
+_THIRDS = MAX_EDITS + 1
 
-    def span(from_piece: Column, to_piece: Column, shift: Column) -> Column:
-        start, end = ((length * piece / F.col("pieces")).cast("int") for piece in (from_piece, to_piece))
-        return F.substr("text", start + shift + 1, end - start)
 
-    i, j, zero = F.col("i"), F.col("j"), F.lit(0)
-    kept = [span(zero, i, zero), span(i + 1, j, first_growth), span(j + 1, F.col("pieces"), growth)]
-    options = ", ".join(f"{first}, {first + second}" for first, second in growths)
+def _by_length(texts: DataFrame) -> DataFrame:
+    """Enter each text as the shorter one of a match, and as the longer one by each possible `growth`."""
+    roles = ", ".join(["true, 0", *[f"false, {growth}" for growth in range(MAX_EDITS + 1)]])
     return (
-        texts.selectExpr("*", f"stack({len(growths)}, {options}) AS (first_growth, growth)")
-        .selectExpr("*", "explode(sequence(0, pieces - 2)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, pieces - 1)) AS j")
-        .select("group", F.xxhash64(length, i, j, *kept).alias("signature"), "text")
+        texts.selectExpr("group", "text", "text AS rest", f"stack({MAX_EDITS + 2}, {roles}) AS (is_shorter, growth)")
+        .where("length(text) >= growth")
+        .withColumn("bucket", F.expr("xxhash64(group, length(text) - growth)"))
     )
 
 
-def near_matches(texts: DataFrame) -> DataFrame:
+def _by_thirds(entries: DataFrame) -> DataFrame:
+    """Move each entry into one bucket per third that a match may share, and take that out of its `rest`.
+
+    In the longer text the first third is in place and the last is shifted by the whole growth. The
+    middle matters only if both ends have an edit, so it is shifted by one at most.
+    """
+    places = "stack(5, 0, 0, 1, -1, 1, 0, 1, 1, 2, growth) AS (third, shift)"
+    possible = "IF(is_shorter, shift = 0, third != 1 OR abs(growth - shift) <= 1)"
+    length, third = F.length("rest") - F.col("growth"), F.col("third")
+    start, end = ((length * n / _THIRDS).cast("int") + F.col("shift") for n in (third, third + 1))
+    narrowed = {
+        "bucket": F.xxhash64("bucket", third, F.substr("rest", start + 1, end - start)),
+        "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1)),
+    }
+    return entries.selectExpr("*", places).where(possible).withColumns(narrowed).drop("third", "shift")
+
+
+def _with_crowding(entries: DataFrame, crowded_above: int) -> DataFrame:
+    """Drop the entries that meet no shorter text, and mark those whose bucket is to be split again."""
+    # With a rest of under three characters there is nothing to split, and the alphabet bounds the crowd.
+    crowded = (F.count("*") > crowded_above) & (F.min(F.length("rest")) >= _THIRDS)
+    buckets = entries.where("is_shorter").groupBy("bucket").agg(crowded.alias("crowded"))
+    return lookup(entries, buckets, "bucket", "inner")
+
+
+def near_matches(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """The pairs `text_a < text_b` in each `group` of `text`s, with their `distance` of 1 or 2."""
-    texts = texts.select("group", "text").distinct()
-    # More pieces cost more signatures but leave less out, which keeps chance meetings rare in a crowd.
-    pieces = F.greatest(F.lit(_FEWEST_PIECES), F.least(F.lit(_MOST_PIECES), F.ceil(F.log(3.0, "count"))))
-    crowds = texts.groupBy("group").count().where("count > 1").select("group", pieces.alias("pieces"))
-    cut = lookup(texts, crowds, "group", "inner")
-    shorter = _signatures(cut, [(0, 0)]).withColumnRenamed("text", "shorter")
-    longer = _signatures(cut, _GROWTHS).withColumnRenamed("text", "longer")
+    crowds, settled = _by_length(texts.select("group", "text").distinct()), []
+    while not settled or not crowds.isEmpty():
+        entries = materialize(_with_crowding(_by_thirds(crowds), crowded_above), "buckets")
+        settled.append(entries.where("NOT crowded"))
+        crowds = entries.where("crowded").drop("crowded")
+
+    entries = reduce(DataFrame.unionByName, settled)
+    shorter = entries.where("is_shorter").selectExpr("bucket", "group", "text AS shorter")
+    longer = entries.where("NOT is_shorter").selectExpr("bucket", "group", "text AS longer")
     return (
-        longer.join(shorter.hint("shuffle_merge"), ["group", "signature"])
+        longer.join(shorter, ["bucket", "group"])
         .where("shorter != longer")
         .select(
             "group",

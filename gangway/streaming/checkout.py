@@ -41,7 +41,7 @@ class BookingStream(SettlingJob):
         self.accounts = accounts
 
     def start(self, forms: DataFrame, requests: DataFrame) -> list[StreamingQuery]:
-        loads = bookings.with_selection(timely(requests)).select("request_id", "ts", "url")
+        loads = bookings.requests_with_query(timely(requests)).select("request_id", "ts", "url")
         return [
             self._start_settling(hold("form", timely(forms), forms), hold("load", loads, requests)),
             self._set_aside("forms", forms),

@@ -1,10 +1,11 @@
-"""Run SQL over a folder of tables with DuckDB, and compare results whatever their row order."""
+"""Read results into plain Python, run SQL with DuckDB, and compare whatever the order of rows."""
 
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from gangway import definitions
@@ -25,6 +26,36 @@ def defined(name: str, input_dir: str) -> pa.Table:
     return run_sql(definitions.sql_for(name), input_dir)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
+def records(result: DataFrame | pa.Table) -> list[dict]:
+    return _as_arrow(result).to_pylist()
+
+
+def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples. Nulls sort first."""
+    rows = (tuple(row.values()) for row in records(result.select(list(columns)) if columns else result))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def mapping(result: DataFrame | pa.Table, key: str, value: str) -> dict:
+    """One column by another, which must be unique."""
+    pairs = [tuple(row.values()) for row in records(result.select([key, value]))]
+    assert len(dict(pairs)) == len(pairs), f"{key} is not unique"
+    return dict(pairs)
+
+
+def stored_text(folder: str) -> str:
+    """Everything in a folder's files as text, with Parquet files decoded."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return "".join(
+        str(pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes())
+        for path in files
+    )
+
+
 def _comparable(value):
     if isinstance(value, float):
         return f"{value:.10g}"
@@ -34,7 +65,7 @@ def _comparable(value):
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"
     for got, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{got} != {wanted}"

@@ -48,10 +48,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("input_dir", help="folder that holds <table>.parquet for each input table")
         command.add_argument("--output-dir", help="folder for the result and the job's tables; else print a preview")
-        for option in _OPTIONS.keys() & inspect.signature(job).parameters.keys():
+        for option in sorted(_OPTIONS.keys() & inspect.signature(job).parameters.keys()):
             command.add_argument(f"--{option}", default=argparse.SUPPRESS, **_OPTIONS[option])
     return parser
 

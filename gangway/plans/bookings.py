@@ -3,54 +3,86 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gangway.operators import accounts, bookings, history
-from gangway.plans.profiles import current_profiles
+from gangway.plans.inputs import current_profiles
 from gangway.sources.folders import output_folder
 from gangway.sources.store import publish_snapshot
 from gangway.sources.tables import read_table, read_tables
 
 
 def type_bookings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the current bookings with real dates, prices and counts as `typed_bookings`."""
+    """Store the current bookings with real dates, prices and counts as `typed_bookings`.
+
+    One row per profile with a room. The site stores only text; whatever cannot be read becomes null.
+    """
     typed = bookings.type_bookings(current_profiles(spark, input_dir))
     return publish_snapshot(output_folder(spark, output_dir) / "typed_bookings", typed)
 
 
 def audit_bookings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Hold each current booking against the menu; the site stores whatever the link said."""
+    """Hold each current booking against the menu; the site stores whatever the link said.
+
+    One row per booking: 'unknown_offer', 'price_mismatch' or 'ok', with the offer's label, port and
+    price.
+    """
     typed = bookings.type_bookings(current_profiles(spark, input_dir))
     return bookings.audit_bookings(typed, read_table(spark, input_dir, "menu_entries"))
 
 
 def cart_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Roll the current bookings up by destination, sailing and room."""
+    """Roll the current bookings up by destination, sailing and room.
+
+    One row per group at each `level`, from 3 for all three down to 0 for the grand total. A price
+    counts once per booking, however many travel.
+    """
     return bookings.cart_totals(bookings.type_bookings(current_profiles(spark, input_dir)))
 
 
 def booking_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List all bookings that each customer ever made; the profile keeps only the last."""
+    """List all bookings that each customer ever made; the profile keeps only the last.
+
+    One row per customer and `version`. A booking lasts until the next one or a 'set', and is paid or
+    confirmed only by a card or number written while it lasted.
+    """
     return history.booking_history(read_table(spark, input_dir, "profile_writes"))
 
 
 def booking_pace(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Follow how each sailing filled up, in bookings and in money."""
+    """Follow how each sailing filled up, in bookings and in money.
+
+    One row per destination, start date and day on which a booking was made or replaced, with what was
+    held at the end of that day.
+    """
     return history.booking_pace(booking_history(spark, input_dir))
 
 
 def rebooking_flows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show where customers move when they rebook, and whether they trade up or down."""
+    """Show where customers move when they rebook, and whether they trade up or down.
+
+    One row per old and new destination, which may be the same.
+    """
     return history.rebooking_flows(history.booking_versions(read_table(spark, input_dir, "profile_writes")))
 
 
 def stale_checkouts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell for each cart whether its card and number are left over from an earlier booking."""
+    """Tell for each cart whether its card and number are left over from an earlier booking.
+
+    Rebooking keeps both, so an unpaid trip can look paid. One row per cart, with each of the two marked
+    'none', 'stale' or 'current'.
+    """
     return history.stale_checkouts(read_table(spark, input_dir, "profile_writes"))
 
 
 def confirmation_receipts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell which trip and card each confirmation number was issued for, whatever was booked since."""
+    """Tell which trip and card each confirmation number was issued for, whatever was booked since.
+
+    One row per write of a number. Trip or card are null if the profile held none at the time.
+    """
     return history.confirmation_receipts(read_table(spark, input_dir, "profile_writes"))
 
 
 def account_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure, month by month, how many of the accounts opened in the same month book."""
+    """Measure, month by month, how many of the accounts opened in the same month book.
+
+    One row per cohort and month with a booking, counted from the month of signup.
+    """
     return accounts.account_cohorts(*read_tables(spark, input_dir, "accounts", "profile_writes"))

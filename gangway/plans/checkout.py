@@ -69,6 +69,9 @@ def _decide_confirmations(input_dir: str, output: Folder, seed: int) -> DataFram
 def register_accounts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create an account and a first profile write per signup, unless its email is malformed or taken.
 
+    One row per signup. Emails are compared without regard to ASCII case, and the lowest id gets one
+    first.
+
     Stores `signups` (with quarantine), `new_accounts` and `signup_writes`.
     """
     output = output_folder(spark, output_dir)
@@ -79,7 +82,10 @@ def register_accounts(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def seed_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Start a flat record for every signup in the second profile store, `flat_profiles`."""
+    """Start a flat record for every signup in the second profile store, `flat_profiles`.
+
+    One row per signup, unchecked, under a generated id that reruns reproduce. The trip is left empty.
+    """
     records = accounts.seed_profiles(read_table(spark, input_dir, "signups"))
     return append_unseen(output_folder(spark, output_dir) / "flat_profiles", records, "signup_id")
 
@@ -87,6 +93,9 @@ def seed_profiles(spark: SparkSession, input_dir: str, output_dir: str | None =
 def update_destinations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set each existing profile's destination to the last one that its customer picked.
 
+    One row per uid with a profile or a pick: 'updated', 'untouched' or 'unknown_profile'. A pick is a
+    load of the dates page while signed in.
+
     Stores `picks`, `quarantined_picks` for customers without a profile, and new `profiles`.
     """
     output = output_folder(spark, output_dir)
@@ -100,13 +109,19 @@ def update_destinations(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def validate_passengers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the rules that each passenger form fails."""
+    """List the rules that each passenger form fails.
+
+    One row per form. All fields of the first passenger are required, and any email must be well formed.
+    """
     return validation.validate_passengers(read_table(spark, input_dir, "passenger_forms"))
 
 
 def take_bookings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Book each valid form with the selection in its link, and put the latest into the profile.
 
+    One row per form: 'invalid_form', 'incomplete_selection', 'unknown_account' or else 'booked'. A
+    booking leaves the profile's names, card and confirmation number as they are.
+
     Stores `bookings` (with quarantine), `booking_writes` and new `profiles`.
     """
     output = output_folder(spark, output_dir)
@@ -117,7 +132,10 @@ def take_bookings(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def validate_billing(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the rules that each billing address fails, and store `billing_addresses` with quarantine."""
+    """List the rules that each billing address fails, and store `billing_addresses` with quarantine.
+
+    One row per address. All four fields are required, and their lengths are counted as a browser does.
+    """
     checked = validation.validate_billing(read_table(spark, input_dir, "billing_addresses"))
     folder = output_folder(spark, output_dir) / "billing_addresses"
     stored = append_with_quarantine(folder, checked, "address_id", F.col("valid"))
@@ -127,6 +145,9 @@ def validate_billing(spark: SparkSession, input_dir: str, output_dir: str | None
 def screen_payments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept or refuse each payment attempt, and put the latest accepted card into the profile.
 
+    One row per attempt, with the first message that the page would show: 'Wrong name', 'Wrong card
+    number', 'Wrong CVV', or else 'accepted'. Of the number only brand and last four digits remain.
+
     Stores `payments` (masked, with quarantine) and new `profiles`.
     """
     output = output_folder(spark, output_dir)
@@ -140,6 +161,9 @@ def assign_confirmations(
 ) -> DataFrame:
     """Issue a number for each load of the confirmation page, and put the latest into the profile.
 
+    One row per load: 'issued', or 'missing_uid' if its link names nobody. Like the site, this checks
+    neither login nor payment nor uniqueness; `audit_confirmations` and `reissue_confirmations` do.
+
     Stores `confirmations` (with quarantine) and new `profiles`.
     """
     output = output_folder(spark, output_dir)
@@ -167,8 +191,11 @@ def run_checkout(
 ) -> DataFrame:
     """Take all raw activity through signup, booking, payment and confirmation into new profiles.
 
-    Stores each stage's decisions, then `accounts`, `rejects`, `checkout_writes` (a continuation of
-    the write log) and last `profiles`. A restart keeps the decisions that were already stored.
+    One row per profile afterwards, with the number of `new_writes` it got. They apply in time order,
+    and at one instant in the order of the stages. Accounts created here can book at once.
+
+    Stores each stage's decisions, then `accounts`, `rejects`, `checkout_writes` (a continuation of the
+    write log) and last `profiles`. A restart keeps the decisions that were already stored.
     """
     output = output_folder(spark, output_dir)
     old_log, old_accounts = read_tables(spark, input_dir, "profile_writes", "accounts")

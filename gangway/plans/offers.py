@@ -7,49 +7,79 @@ from gangway.sources.tables import read_table, read_tables
 
 
 def offer_grid(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Expand the menu into all offers that can be booked."""
+    """Expand the menu into all offers that can be booked.
+
+    One row per destination, sailing and room. The price depends on the room alone.
+    """
     return menu.offer_grid(read_table(spark, input_dir, "menu_entries"))
 
 
 def extract_offers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read the rooms and sailings that each saved page showed."""
+    """Read the rooms and sailings that each saved page showed.
+
+    One row per page and tile, with its two texts as they stand in the markup: a room and its price, or
+    a start and an end date. Tiles in comments do not count.
+    """
     return offers.extract_offers(read_table(spark, input_dir, "offer_pages"))
 
 
 def audit_offer_pages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Hold what the saved pages showed against the menu; their offers are written into the markup."""
+    """Hold what the saved pages showed against the menu; their offers are written into the markup.
+
+    One row per distinct tile, with how often and when it was seen: 'not_on_menu', 'different' or 'ok'.
+    """
     return offers.audit_offer_pages(*read_tables(spark, input_dir, "offer_pages", "menu_entries"))
 
 
 def room_price_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Trace each room's advertised price over time."""
+    """Trace each room's advertised price over time.
+
+    One row per room and stretch of time at one price. `valid_to` is null for the price shown last.
+    """
     return offers.room_price_history(offers.price_observations(read_table(spark, input_dir, "offer_pages")))
 
 
 def price_tampering(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Spot booking links whose price is not the one advertised; the site itself trusts the link."""
+    """Spot booking links whose price is not the one advertised; the site itself trusts the link.
+
+    One row per complete link to the passenger page: 'unreadable', 'no_shown_price', 'under', 'over' or
+    'ok'. It is held against the price shown at that time, so a discount is no tampering.
+    """
     requests, pages = read_tables(spark, input_dir, "page_requests", "offer_pages")
     return offers.price_tampering(requests, offers.price_observations(pages))
 
 
 def parse_selections(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read the page and the choices so far out of each logged url."""
+    """Read the page and the choices so far out of each logged url.
+
+    One row per request. Choices go by position, and one that is missing, empty or 'undefined' is null.
+    """
     return selections.parse_selections(read_table(spark, input_dir, "page_requests"))
 
 
 def build_links(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Make the link with which a customer can go on from each logged selection."""
+    """Make the link with which a customer can go on from each logged selection.
+
+    One row per load of the dates, room or passenger page. `link` is null if the choices have gaps.
+    """
     return selections.build_links(read_table(spark, input_dir, "page_requests"))
 
 
 def unfinished_selections(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the customers who chose a trip and never sent the form, with an email and a link to go on."""
+    """List the customers who chose a trip and never sent the form, with an email and a link to go on.
+
+    One row per account whose last resumable selection, made while signed in, no passenger form has
+    followed.
+    """
     tables = read_tables(spark, input_dir, "page_requests", "auth_events", "passenger_forms", "accounts")
     return dropouts.unfinished_selections(*tables)
 
 
 def offer_demand(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count how often each offer was opened and booked."""
+    """Count how often each offer was opened and booked.
+
+    One row per offer of the grid, with zeros for those that nobody wanted.
+    """
     menu_entries, requests, forms, accounts = read_tables(
         spark, input_dir, "menu_entries", "page_requests", "passenger_forms", "accounts"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gangway.operators import passengers
-from gangway.plans.profiles import current_profiles
+from gangway.plans.inputs import current_profiles
 from gangway.sources.folders import output_folder
 from gangway.sources.store import publish_snapshot
 from gangway.sources.tables import read_table
@@ -18,7 +18,10 @@ def _records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def passenger_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the passenger lists as `manifest`, with one folder per day of departure."""
+    """Store the passenger lists as `manifest`, with one folder per day of departure.
+
+    One row per current booking and filled passenger slot, with the age on the day of departure.
+    """
     manifest = passengers.passenger_manifest(_seats(spark, input_dir), read_table(spark, input_dir, "menu_entries"))
     # Rebalancing gathers a quiet day into one file and splits a crowded one over several tasks.
     balanced = manifest.hint("rebalance", "start_date")
@@ -26,20 +29,35 @@ def passenger_manifest(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def top_home_cities(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank where each destination's passengers come from."""
+    """Rank where each destination's passengers come from.
+
+    Up to five rows per destination. Padding and case of city and state are ignored, and ties go by
+    name.
+    """
     return passengers.top_home_cities(_seats(spark, input_dir))
 
 
 def double_booked_passengers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find people whom different accounts have put on two ships at once."""
+    """Find people whom different accounts have put on two ships at once.
+
+    One row per seat in conflict. A person is a name and a birth date, and a trip may start on the day
+    on which another ends.
+    """
     return passengers.double_booked_passengers(_seats(spark, input_dir))
 
 
 def resolve_passengers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Work out which passengers on different forms are one person."""
+    """Work out which passengers on different forms are one person.
+
+    One row per passenger on a form, with the first record of that person. Records match on name and
+    birth date, first name and email, or birth date and phone, and matches chain.
+    """
     return passengers.resolve_passengers(_records(spark, input_dir))
 
 
 def similar_passengers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find passenger names that are probably typos of each other."""
+    """Find passenger names that are probably typos of each other.
+
+    One row per two names that share a birth date and are one or two edits apart.
+    """
     return passengers.similar_passengers(_records(spark, input_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gangway.operators import bookings, confirmations, fraud, payments
-from gangway.plans.profiles import current_profiles
+from gangway.plans.inputs import current_profiles, payment_outcomes
 from gangway.sources.folders import materialize, output_folder
 from gangway.sources.store import publish_snapshot
 from gangway.sources.tables import read_table, read_tables
@@ -14,64 +14,102 @@ def _attempts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def standardize_cards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the payment attempts without card number and CVV as `shareable_payments`."""
+    """Store the payment attempts without card number and CVV as `shareable_payments`.
+
+    One row per attempt, accepted or not, with a `display` form such as '**** **** **** 1111'.
+    """
     cleaned = payments.standardize_cards(_attempts(spark, input_dir))
     return publish_snapshot(output_folder(spark, output_dir) / "shareable_payments", cleaned)
 
 
 def card_brand_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show which card brands customers try, and how often the number is wrong."""
+    """Show which card brands customers try, and how often the number is wrong.
+
+    One row per brand and validity. A mistyped number still has the brand of its leading digits.
+    """
     return payments.card_brand_profile(_attempts(spark, input_dir))
 
 
 def payment_retries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how each series of tries to pay began and ended."""
-    return payments.payment_retries(payments.payment_outcomes(_attempts(spark, input_dir)))
+    """Show how each series of tries to pay began and ended.
+
+    One row per series. It ends with an accepted attempt, or when the customer pauses for half an hour.
+    """
+    return payments.payment_retries(payment_outcomes(spark, input_dir))
 
 
 def abandoned_carts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell what became of each valid passenger form in the hour after it was sent."""
+    """Tell what became of each valid passenger form in the hour after it was sent.
+
+    One row per form of a customer: 'paid' with the first accepted payment, 'failed' if every attempt
+    was refused, or 'abandoned' if there was none.
+    """
     carts = payments.submitted_carts(read_table(spark, input_dir, "passenger_forms"))
-    return payments.abandoned_carts(carts, payments.payment_outcomes(_attempts(spark, input_dir)))
+    return payments.abandoned_carts(carts, payment_outcomes(spark, input_dir))
 
 
 def match_billing(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the accepted payments that cannot be invoiced, because no valid billing address came with them."""
-    outcomes = payments.payment_outcomes(_attempts(spark, input_dir))
+    """Find the accepted payments that cannot be invoiced, because no valid billing address came with them.
+
+    One row per accepted payment, with the payer's last address of the day before: 'missing', 'invalid'
+    or 'valid'.
+    """
+    outcomes = payment_outcomes(spark, input_dir)
     return payments.match_billing(outcomes, read_table(spark, input_dir, "billing_addresses"))
 
 
 def expiring_cards(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the stored cards that run out before their trip starts."""
+    """Find the stored cards that run out before their trip starts.
+
+    The payment page never looks at the expiry. One row per dated booking with a card: 'unreadable',
+    'expired' or 'ok'.
+    """
     return bookings.expiring_cards(current_profiles(spark, input_dir))
 
 
 def card_testing_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Flag attempts by accounts that go through five or more cards in ten minutes."""
+    """Flag attempts by accounts that go through five or more cards in ten minutes.
+
+    That is how stolen numbers are tried out. One row per flagged attempt, with the attempts and
+    different cards of the ten minutes up to it.
+    """
     return payments.card_testing_alerts(payments.card_uses(_attempts(spark, input_dir)))
 
 
 def linked_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the accounts that chains of shared browsers and cards connect."""
+    """Group the accounts that chains of shared browsers and cards connect.
+
+    One row per account, with its group's smallest uid and size. Small groups tend to be households;
+    large ones are agencies or fraud rings.
+    """
     accounts, auth_events = read_tables(spark, input_dir, "accounts", "auth_events")
     return fraud.linked_accounts(accounts, fraud.account_tokens(accounts, auth_events, _attempts(spark, input_dir)))
 
 
 def risk_distance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how closely shared browsers and cards tie each account to a card tester."""
+    """Measure how closely shared browsers and cards tie each account to a card tester.
+
+    One row per account that is connected to one at all, with the `hops` to the nearest.
+    """
     accounts, auth_events = read_tables(spark, input_dir, "accounts", "auth_events")
     tokens = fraud.account_tokens(accounts, auth_events, _attempts(spark, input_dir))
     return fraud.risk_distance(accounts, tokens, card_testing_alerts(spark, input_dir))
 
 
 def confirmation_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the confirmation numbers that several customers were given; the site never checks."""
+    """List the confirmation numbers that several customers were given; the site never checks.
+
+    One row per such number, with who got it first and how many profiles still hold it.
+    """
     return confirmations.confirmation_collisions(read_table(spark, input_dir, "profile_writes"))
 
 
 def reissue_confirmations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give a new confirmation number to everyone who shares theirs with an earlier holder.
 
+    One row per holder, with the old and the new number. Fails before storing anything if the numbers
+    run out.
+
     Stores `reissued_numbers`, and the updates that apply them as `reissue_writes`.
     """
     output = output_folder(spark, output_dir)
@@ -83,7 +121,11 @@ def reissue_confirmations(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def audit_confirmations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check each confirmation for the login and the payment that the site does not ask for."""
+    """Check each confirmation for the login and the payment that the site does not ask for.
+
+    One row per issued number. `login` is 'none', 'own' or 'other', and `paid` tells whether a payment
+    of that customer was accepted in the half hour before.
+    """
     requests, auth_events = read_tables(spark, input_dir, "page_requests", "auth_events")
-    outcomes = payments.payment_outcomes(_attempts(spark, input_dir))
+    outcomes = payment_outcomes(spark, input_dir)
     return confirmations.audit_confirmations(confirmations.confirmation_loads(requests), auth_events, outcomes)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.models import bots, conversion, demand, payment_odds, recommendations, routing, segments, themes
-from gangway.operators import audiences, payments, support, visits
+from gangway.operators import support, visits
+from gangway.plans.inputs import destination_views, payment_outcomes
 from gangway.plans.traffic import page_transitions
 from gangway.sources.tables import read_table, read_tables
 
@@ -14,55 +15,82 @@ CUTOFF = datetime(2024, 5, 13, tzinfo=UTC)
 
 
 def conversion_odds(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give, for each page, the odds that a visitor there goes on to a confirmation."""
+    """Give, for each page, the odds that a visitor there goes on to a confirmation.
+
+    One row per page, with the mean number of moves until confirming or leaving. Each move is taken to
+    depend only on the current page.
+    """
     return conversion.conversion_odds(page_transitions(spark, input_dir))
 
 
 def predict_payment(spark: SparkSession, input_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Score each submitted cart by its chance of being paid, next to whether it was."""
-    forms, attempts, requests, menu_entries = read_tables(
-        spark, input_dir, "passenger_forms", "payment_attempts", "page_requests", "menu_entries"
-    )
-    examples = payment_odds.payment_examples(forms, payments.payment_outcomes(attempts), requests, menu_entries)
+    """Score each submitted cart by its chance of being paid, next to whether it was.
+
+    One row per cart from the cutoff on. A score uses nothing that happened after the form was sent.
+    """
+    forms, requests, menu_entries = read_tables(spark, input_dir, "passenger_forms", "page_requests", "menu_entries")
+    examples = payment_odds.payment_examples(forms, payment_outcomes(spark, input_dir), requests, menu_entries)
     return payment_odds.predict_payment(examples, cutoff)
 
 
 def recommend_destinations(spark: SparkSession, input_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Suggest three new destinations to every browser that has viewed one."""
-    requests, menu_entries = read_tables(spark, input_dir, "page_requests", "menu_entries")
-    views = audiences.destination_views(requests.where(F.col("ts") < cutoff), menu_entries)
-    return recommendations.recommend_destinations(views, menu_entries)
+    """Suggest three new destinations to every browser that has viewed one.
+
+    One row per browser and `place`, best first, learned from what other browsers viewed together.
+    """
+    views = destination_views(spark, input_dir).where(F.col("ts") < cutoff)
+    return recommendations.recommend_destinations(views, read_table(spark, input_dir, "menu_entries"))
 
 
 def forecast_demand(spark: SparkSession, input_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Predict each destination's daily views for two weeks, next to the views it got."""
-    requests, menu_entries = read_tables(spark, input_dir, "page_requests", "menu_entries")
-    views = audiences.destination_views(requests, menu_entries)
+    """Predict each destination's daily views for two weeks, next to the views it got.
+
+    One row per destination on the menu and day from the cutoff on.
+    """
+    views, menu_entries = destination_views(spark, input_dir), read_table(spark, input_dir, "menu_entries")
     return demand.forecast_demand(views, menu_entries, cutoff.astimezone(UTC).date())
 
 
 def segment_customers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sort customers into five groups with similar booking habits."""
+    """Sort customers into five groups with similar booking habits.
+
+    One row per customer who booked a priced room, with how often, how dearly, how often for two and how
+    often paid.
+    """
     writes, menu_entries = read_tables(spark, input_dir, "profile_writes", "menu_entries")
     return segments.segment_customers(segments.booking_habits(writes, menu_entries))
 
 
 def route_messages(spark: SparkSession, input_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Propose a staff topic for each new contact message."""
+    """Propose a staff topic for each new contact message.
+
+    One row per message from the cutoff on, next to the label that staff gave it, if any.
+    """
     return routing.route_messages(support.first_deliveries(read_table(spark, input_dir, "contact_messages")), cutoff)
 
 
 def message_themes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find what customers keep writing about, and count it week by week."""
+    """Find what customers keep writing about, and count it week by week.
+
+    One row per theme and week, with its typical words and the closest staff topic. A low `topic_share`
+    marks a theme that cuts across those topics.
+    """
     return themes.message_themes(support.first_deliveries(read_table(spark, input_dir, "contact_messages")))
 
 
 def detect_bots(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell crawlers from people, with the evidence for each browser."""
+    """Tell crawlers from people, with the evidence for each browser.
+
+    One row per browser, with a `score` from 0 to 1 for its pace, its paths and the confirmation links
+    of others that it opened.
+    """
     return bots.detect_bots(*read_tables(spark, input_dir, "page_requests", "auth_events"))
 
 
 def human_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the booking funnel without the crawlers, which stumble through every step sooner or later."""
+    """Show the booking funnel without the crawlers, which stumble through every step sooner or later.
+
+    One row per step, as in `booking_funnel`, for the browsers that `detect_bots` lets pass.
+    """
     progress = visits.funnel_progress(read_table(spark, input_dir, "page_requests"))
     return visits.booking_funnel(bots.without_bots(progress, detect_bots(spark, input_dir)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.operators import accounts, history, profiles
+from gangway.plans.inputs import current_profiles
 from gangway.schemas import PROFILE, SELECTION_FIELDS
 from gangway.sources import profile_tree
 from gangway.sources.folders import output_folder
@@ -24,33 +25,42 @@ RESTORE_POINTS = (datetime(2024, 2, 1, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=
 MERGE_BATCHES = 3
 
 
-def current_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The nested profiles that the write log in `input_dir` leads to."""
-    return profiles.replay_writes(read_table(spark, input_dir, "profile_writes"))
-
-
 def _imported_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     shards = read_table(spark, input_dir, "profile_exports")
     return profile_tree.newest_profiles(profile_tree.parse_profile_tree(shards))
 
 
 def cart_view(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show every customer's cart as the payment page would show it now."""
+    """Show every customer's cart as the payment page would show it now.
+
+    One row per profile with a room. Nothing is checked: the price is the text that the link carried,
+    and, as on the page, only the first two encoded spaces of the room's name are decoded.
+    """
     return profiles.cart_view(current_profiles(spark, input_dir))
 
 
 def replay_writes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fold the write log into the current profiles."""
+    """Fold the write log into the current profiles.
+
+    One row per uid, with passengers and card spread over `p1_`, `p2_` and `card_` columns. The log
+    position decides which write wins, never the writer's clock.
+    """
     return profiles.flatten(current_profiles(spark, input_dir))
 
 
 def profiles_as_of(spark: SparkSession, input_dir: str, instants: Sequence[datetime] = RESTORE_POINTS) -> DataFrame:
-    """Fold the write log into the profiles of earlier instants."""
+    """Fold the write log into the profiles of earlier instants.
+
+    One row per instant and uid that had a write by then, for audits and for undoing a bad release.
+    """
     return profiles.flatten(profiles.profiles_as_of(read_table(spark, input_dir, "profile_writes"), instants))
 
 
 def lookup_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Put the payer's profile, if there is one, next to each payment attempt."""
+    """Put the payer's profile, if there is one, next to each payment attempt.
+
+    One row per attempt. `found` is false where someone pays without having a profile.
+    """
     attempts = read_table(spark, input_dir, "payment_attempts").select("payment_id", "uid").distinct()
     return profiles.flatten(profiles.lookup_profiles(attempts, current_profiles(spark, input_dir))).select(
         "payment_id",
@@ -67,12 +77,19 @@ def lookup_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def profile_change_feed(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List every change to a profile field, with the value before and after."""
+    """List every change to a profile field, with the value before and after.
+
+    One row per write and changed field. Names, email, selection and confirmation number are followed.
+    Writing the same value again is no change; losing one to a 'set' is.
+    """
     return history.profile_change_feed(read_table(spark, input_dir, "profile_writes"))
 
 
 def compact_write_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store as `compacted_writes` only the writes that the current profiles still depend on."""
+    """Store as `compacted_writes` only the writes that the current profiles still depend on.
+
+    One row per kept write, with the `live_fields` that it still supplies. The input log is not touched.
+    """
     writes = read_table(spark, input_dir, "profile_writes")
     folder = output_folder(spark, output_dir) / "compacted_writes"
     stored = publish_snapshot(folder, profiles.compact_write_log(writes).select(writes.columns))
@@ -82,6 +99,9 @@ def compact_write_log(spark: SparkSession, input_dir: str, output_dir: str | Non
 def import_profile_tree(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a JSON dump of the profile store, and report what became of each line and document.
 
+    One row per child of each line, or one for a line that cannot be read. Where several shards have a
+    document for a uid, the highest is 'loaded' and the others are 'superseded'.
+
     Stores `documents` (masked, with quarantine) and `imported_profiles`.
     """
     output = output_folder(spark, output_dir)
@@ -94,6 +114,9 @@ def import_profile_tree(spark: SparkSession, input_dir: str, output_dir: str | N
 def export_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the current profiles as Parquet and as JSON lines, and return what both read back as.
 
+    One row per `file_format` and uid, so an export can be held against `replay_writes` before it is
+    used.
+
     The two formats are published together as one new version of `exports`.
     """
     exports = output_folder(spark, output_dir) / "exports"
@@ -113,8 +136,11 @@ def merge_patches(
 ) -> DataFrame:
     """Catch an imported dump up with the write log, one batch of writes at a time.
 
-    Each version of `merged_profiles` is numbered by the last log position it holds, so a later run
-    goes on from there. Writes without a uid go to `quarantined_writes`.
+    One row per uid, whose `origin` says whether it is known from the dump ('base'), the 'log' or
+    'both'.
+
+    Each version of `merged_profiles` is numbered by the last log position it holds, so a later run goes
+    on from there. Writes without a uid go to `quarantined_writes`.
     """
     output, writes = output_folder(spark, output_dir), read_table(spark, input_dir, "profile_writes")
     append_unseen(output / "quarantined_writes", profiles.unaddressed(writes), "seq")
@@ -138,7 +164,11 @@ def merge_patches(
 
 
 def reconcile_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare the login service's accounts with the profiles of the dump and the write log."""
+    """Compare the login service's accounts with the profiles of the dump and the write log.
+
+    Signup writes to two systems, and either write can fail. One row per uid in either, marked
+    'no_profile', 'no_account', 'same', or 'different' with the fields that are.
+    """
     known_accounts, writes = read_tables(spark, input_dir, "accounts", "profile_writes")
     merged = profiles.merge_patches(_imported_profiles(spark, input_dir), writes)
     return accounts.reconcile_accounts(known_accounts, merged)

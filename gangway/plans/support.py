@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.operators import payments, support
+from gangway.operators import support
+from gangway.plans.inputs import payment_outcomes
 from gangway.sources.folders import output_folder
 from gangway.sources.store import append_with_quarantine
 from gangway.sources.tables import read_table, read_tables
@@ -13,26 +14,31 @@ def _contacts(spark: SparkSession, input_dir: str) -> DataFrame:
     return support.append_messages(*read_tables(spark, input_dir, "contact_messages", "accounts"))
 
 
-def _payment_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    return payments.payment_outcomes(read_table(spark, input_dir, "payment_attempts"))
-
-
 def append_messages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add each contact message to `contacts` with its sender's email; quarantine unknown senders."""
+    """Add each contact message to `contacts` with its sender's email; quarantine unknown senders.
+
+    One row per message id, as it first arrived. Any text is accepted, even none.
+    """
     folder = output_folder(spark, output_dir) / "contacts"
     return append_with_quarantine(folder, _contacts(spark, input_dir), "message_id", F.col("status") == "appended")
 
 
 def message_context(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show what each sender last tried to book and pay in the day before writing."""
+    """Show what each sender last tried to book and pay in the day before writing.
+
+    One row per message of a known sender, with whether that form was valid and how that payment ended.
+    """
     forms = read_table(spark, input_dir, "passenger_forms")
-    return support.message_context(_contacts(spark, input_dir), forms, _payment_outcomes(spark, input_dir))
+    return support.message_context(_contacts(spark, input_dir), forms, payment_outcomes(spark, input_dir))
 
 
 def customer_overview(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sum up everything known about each account in one row."""
+    """Sum up everything known about each account in one row.
+
+    It has the current trip and counts of bookings, logins, forms, payments and messages.
+    """
     accounts, writes, auth_events, forms, messages = read_tables(
         spark, input_dir, "accounts", "profile_writes", "auth_events", "passenger_forms", "contact_messages"
     )
-    outcomes = _payment_outcomes(spark, input_dir)
+    outcomes = payment_outcomes(spark, input_dir)
     return support.customer_overview(accounts, writes, auth_events, forms, outcomes, messages)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gangway.operators import audiences, dropouts, intake, logins, visits
+from gangway.plans.inputs import destination_views
 from gangway.sources.folders import output_folder
 from gangway.sources.store import SnapshotTable
 from gangway.sources.tables import read_table, read_tables
@@ -12,70 +13,107 @@ def _requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "page_requests")
 
 
-def _views(spark: SparkSession, input_dir: str) -> DataFrame:
-    return audiences.destination_views(*read_tables(spark, input_dir, "page_requests", "menu_entries"))
-
-
 def gate_requests(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Replay the login check for each page request."""
+    """Replay the login check for each page request.
+
+    One row per request, with who was signed in on its browser. The home page and the booking steps up
+    to the payment are 'redirected' without a login. Logins do not expire.
+    """
     return logins.gate_requests(*read_tables(spark, input_dir, "page_requests", "auth_events"))
 
 
 def redirect_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show, per page, how many of the visitors whom the login check turns away go on to sign in."""
+    """Show, per page, how many of the visitors whom the login check turns away go on to sign in.
+
+    One row per gated page. A redirect is recovered if its browser signs in within half an hour.
+    """
     return dropouts.redirect_recovery(*read_tables(spark, input_dir, "page_requests", "auth_events"))
 
 
 def auth_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List from when to when each browser was signed in."""
+    """List from when to when each browser was signed in.
+
+    One row per sign-in that found the browser signed out. `ended_at` is null until a sign-out follows.
+    """
     return logins.auth_sessions(read_table(spark, input_dir, "auth_events"))
 
 
 def concurrent_logins(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show, hour by hour, the most logins that were open at once."""
+    """Show, hour by hour, the most logins that were open at once.
+
+    One row per hour in which a session starts or ends, for sizing the login service.
+    """
     return logins.concurrent_logins(auth_sessions(spark, input_dir))
 
 
 def failed_login_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the times when a browser failed to sign in three or more times in a row."""
+    """List the times when a browser failed to sign in three or more times in a row.
+
+    One row per streak, with the number of accounts tried and whether a sign-in ended it. Many accounts
+    and then a success suggest guessed passwords.
+    """
     return logins.failed_login_streaks(read_table(spark, input_dir, "auth_events"))
 
 
 def booking_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show at which step on the way to a confirmation browsers drop out."""
+    """Show at which step on the way to a confirmation browsers drop out.
+
+    One row per step. A browser reaches it by loading all steps up to it in order, however long that
+    takes.
+    """
     return visits.booking_funnel(visits.funnel_progress(_requests(spark, input_dir)))
 
 
 def debounce_requests(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Merge double clicks and other rapid requests into bursts."""
+    """Merge double clicks and other rapid requests into bursts.
+
+    One row per burst, with its first and last request. A quarter of a second of quiet ends a burst.
+    """
     return visits.debounce_requests(_requests(spark, input_dir))
 
 
 def visit_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Summarize each visit to the site; half an hour of silence ends one."""
+    """Summarize each visit to the site; half an hour of silence ends one.
+
+    One row per visit, with where it began and ended, the destinations viewed and whether it confirmed.
+    """
     return visits.visit_sessions(_requests(spark, input_dir))
 
 
 def page_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show where visitors go next from each page."""
+    """Show where visitors go next from each page.
+
+    One row per two pages that follow each other in a visit. 'start' and 'exit' stand for its two ends,
+    and 'other' for anything that is no page of the site.
+    """
     return visits.page_transitions(visits.page_moves(_requests(spark, input_dir)))
 
 
 def dwell_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how long visitors stay on each page."""
+    """Estimate how long visitors stay on each page.
+
+    One row per page, with the median and the 90th and 99th percentile in seconds. A visit's last page
+    has no known stay.
+    """
     return visits.dwell_quantiles(visits.page_moves(_requests(spark, input_dir)))
 
 
 def heavy_clients(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the browsers that each make at least one in two hundred requests."""
+    """List the browsers that each make at least one in two hundred requests.
+
+    One row per such browser, with exact counts. They are agencies and crawlers, and distort any
+    average.
+    """
     return visits.heavy_clients(_requests(spark, input_dir))
 
 
 def approx_reach(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each page's distinct visitors per day and trailing week.
 
-    The requests are merged into the stored `visitor_sketches`, and all figures come from those. A
-    later run therefore needs only the new requests, and repeating old ones does no harm.
+    One row per page and day, off by about one percent.
+
+    The requests are merged into the stored `visitor_sketches`, and all figures come from those. A later
+    run therefore needs only the new requests, and repeating old ones does no harm.
     """
     sketches = audiences.visitor_sketches(_requests(spark, input_dir))
     table = SnapshotTable(output_folder(spark, output_dir) / "visitor_sketches", sketches.schema)
@@ -83,15 +121,26 @@ def approx_reach(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def audience_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how much of their audience each two destinations share."""
-    return audiences.audience_overlap(_views(spark, input_dir))
+    """Estimate how much of their audience each two destinations share.
+
+    One row per pair of viewed destinations, with the browsers that saw both and those that saw either.
+    """
+    return audiences.audience_overlap(destination_views(spark, input_dir))
 
 
 def destination_rules(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Mine 'those who viewed this also viewed that' rules for destinations."""
-    return audiences.destination_rules(_views(spark, input_dir))
+    """Mine 'those who viewed this also viewed that' rules for destinations.
+
+    One row per rule from one or two given destinations to another. It must hold for two browsers, for
+    one in five hundred, and for a quarter of those that viewed the given ones.
+    """
+    return audiences.destination_rules(destination_views(spark, input_dir))
 
 
 def intake_quality(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report each activity log's daily repeats, clock trouble and rows without an owner."""
+    """Report each activity log's daily repeats, clock trouble and rows without an owner.
+
+    One row per log and day of arrival. The rows counted as late or early are those that the streams
+    skip.
+    """
     return intake.intake_quality({name: read_table(spark, input_dir, name) for name in intake.ACTIVITY_LOGS})

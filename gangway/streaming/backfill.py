@@ -63,53 +63,83 @@ def backfill(job: StreamJob, input_dir: str, close: bool = True) -> DataFrame:
 
 
 def stream_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Maintain the profile table from a stream of writes in any order."""
+    """Maintain the profile table from a stream of writes in any order.
+
+    It ends up as in `replay_writes`, with each profile's `last_seq`. No write is too late.
+    """
     return backfill(ProfileStream(output_folder(spark, output_dir) / "stream_profiles"), input_dir)
 
 
 def stream_cart_totals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Maintain the bookings, passengers and value of each sailing from a stream of writes."""
+    """Maintain the bookings, passengers and value of each sailing from a stream of writes.
+
+    One row per destination and start date with a booking. A rebooking moves its customer between rows.
+    """
     return backfill(CartTotalStream(output_folder(spark, output_dir) / "stream_cart_totals"), input_dir)
 
 
 def stream_gate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the login check to streamed requests, waiting for login events that lag behind."""
+    """Apply the login check to streamed requests, waiting for login events that lag behind.
+
+    One final decision per timely request, as in `gate_requests`.
+    """
     return backfill(GateStream(output_folder(spark, output_dir) / "stream_gate"), input_dir)
 
 
 def stream_debounce(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report each burst of streamed requests as soon as nothing can extend it any more."""
+    """Report each burst of streamed requests as soon as nothing can extend it any more.
+
+    One row per burst of timely requests, as in `debounce_requests`.
+    """
     return backfill(DebounceStream(output_folder(spark, output_dir) / "stream_debounce"), input_dir)
 
 
 def stream_destination_traffic(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count each destination's views and viewers in the hour from every quarter hour."""
+    """Count each destination's views and viewers in the hour from every quarter hour.
+
+    One row per window and destination with a timely view. Both counts are exact.
+    """
     folder = output_folder(spark, output_dir) / "stream_destination_traffic"
     return backfill(DestinationTrafficStream(folder, read_table(spark, input_dir, "menu_entries")), input_dir)
 
 
 def stream_bookings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pair streamed forms with the page loads that hold their selections, and book them."""
+    """Pair streamed forms with the page loads that hold their selections, and book them.
+
+    One row per timely form, decided as in `take_bookings`. Its page load may be up to two hours older.
+    """
     folder = output_folder(spark, output_dir) / "stream_bookings"
     return backfill(BookingStream(folder, read_table(spark, input_dir, "accounts")), input_dir)
 
 
 def stream_abandoned_carts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remind customers whose streamed form goes unpaid for an hour."""
+    """Remind customers whose streamed form goes unpaid for an hour.
+
+    One row per such timely form, written only once no timely payment can turn up any more.
+    """
     return backfill(AbandonedCartStream(output_folder(spark, output_dir) / "stream_abandoned_carts"), input_dir)
 
 
 def stream_card_testing(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Alert on streamed attempts by accounts that go through many cards quickly."""
+    """Alert on streamed attempts by accounts that go through many cards quickly.
+
+    One row per flagged timely attempt, as in `card_testing_alerts`, written once its counts are final.
+    """
     return backfill(CardTestingStream(output_folder(spark, output_dir) / "stream_card_testing"), input_dir)
 
 
 def stream_payment_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count streamed payment attempts per hour, status and card brand."""
+    """Count streamed payment attempts per hour, status and card brand.
+
+    The current hour is kept up to date, so a rise in refusals shows while it happens.
+    """
     return backfill(PaymentOutcomeStream(output_folder(spark, output_dir) / "stream_payment_outcomes"), input_dir)
 
 
 def stream_messages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add each streamed contact message to the contact table, once."""
+    """Add each streamed contact message to the contact table, once.
+
+    One row per message id of a known sender, from its first timely delivery.
+    """
     folder = output_folder(spark, output_dir) / "stream_messages"
     return backfill(MessageStream(folder, read_table(spark, input_dir, "accounts")), input_dir)

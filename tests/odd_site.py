@@ -24,7 +24,7 @@ _DELAYS = [*[timedelta(0)] * 5, _TOLERANCE, -_TOLERANCE, _TOLERANCE + _MICROSECO
 
 _DESTINATIONS = ["Isle", "Isle", "Reef", "Fjord", "Ås", "isle", "Nowhere"]
 _DATES = ["6/01/2024", "6/01/2024", "6/1/2024", "6/05/2024", "6/08/2024", "6/08/2024", "7/01/2024", "2/30/2024", "soon"]
-_BIRTH_DATES = ["2/03/1980", "2/3/1980", "2/29/2000", "6/01/2024", "1/1/0001", "10/10/1582", "1/1/0000", "٢/٣/١٩٨٠"]
+_BIRTH_DATES = ["2/03/1980", "2/3/1980", "2/29/2000", "6/01/2024", "1/1/0001", "10/10/1582", "1/1/0000", "２/3/1980"]
 _ROOMS = ["Sea%20View%201", "Sea%20View%201", "Sea View 1", "Top%20Deck%20Sky%20Loft", "Hammock", "Galley", "%20"]
 _PRICES = ["$400.00", "$400.00", "$400", "$999.5", "$0.01", "$99999999.99", "$100000000", "$1.234", "400", "$4\n"]
 _NAMES = ["Ada", "ada ", " ADA", "Adam", "Eva", "Éva", "Tide", "Tyde", "リユ", "🌊", " ", 'O"Ne\\il\n']

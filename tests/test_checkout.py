@@ -34,7 +34,6 @@ from tests.comparison import assert_same_rows, defined, mapping, records, run_sq
 from tests.failures import Interrupted, interrupted_at
 
 SHOWN = ("uid", "first_name", "email", "destination", "p1_city", "card_brand")
-UNTOUCHED = ("u1", "Ada", None, "Reef", "Porton", "visa")
 
 
 @pytest.fixture
@@ -44,7 +43,7 @@ def site(tmp_path):
         tmp_path / "input",
         accounts=[account("u1"), account("u2")],
         profile_writes=[booking(1, first_name="Ada", destination="Reef"), write(2, card_info=card())],
-        signups=[signup(2, "new@example.com"), signup(3, "NEW@example.com"), signup(4, "U1@example.com"), signup(5, "")],
+        signups=map(signup, [2, 3, 4, 5], ["new@example.com", "NEW@example.com", "U1@example.com", ""]),
         auth_events=[auth(1, "sign_in"), auth(2, "sign_in", client_id=2, uid="u2")],
         page_requests=[
             request(1, BOOKING_LINK),
@@ -108,7 +107,10 @@ def test_the_latest_booked_form_replaces_the_booking_and_nothing_else(site, fold
 
 def test_the_latest_accepted_card_replaces_the_stored_one(site, folder):
     run_twice(checkout.screen_payments, site, folder)
-    assert tuples(stored_profiles(folder), *SHOWN) == [(*UNTOUCHED[:-1], "amex"), ("u2", None, None, None, None, "visa")]
+    assert tuples(stored_profiles(folder), *SHOWN) == [
+        ("u1", "Ada", None, "Reef", "Porton", "amex"),
+        ("u2", None, None, None, None, "visa"),
+    ]
     assert quarantined(folder, "payments", "payment_id") == {3: "Wrong CVV"}
 
 
@@ -211,6 +213,7 @@ def test_reissuing_moves_only_the_later_holders(spark, request, tables, folder):
 def test_reissuing_uses_up_the_last_free_number_and_then_fails(spark):
     holders = spark.range(10).select(F.col("id").cast("string"), (F.col("id") % 3 + 1).cast("int"), "id")
     holders = holders.toDF("uid", "old_number", "seq")
-    assert tuples(confirmations.reissue_confirmations(holders, highest=10), "new_number") == [(n + 1,) for n in range(10)]
+    reissued = confirmations.reissue_confirmations(holders, highest=10)
+    assert tuples(reissued, "new_number") == [(n + 1,) for n in range(10)]
     with pytest.raises(confirmations.NumbersExhausted):
         confirmations.reissue_confirmations(holders, highest=9)

@@ -54,7 +54,7 @@ def test_choices_keep_their_places(spark):
 
 def test_dates_are_month_first_and_real(spark):
     good = {"6/01/2024": date(2024, 6, 1), "2/29/2000": date(2000, 2, 29), "10/10/1582": date(1582, 10, 10)}
-    bad = ["2/29/1900", "13/1/2024", "0/1/2024", "1/1/0000", "1/1/24", " 1/1/2024", "1/1/2024\n", "١/١/٢٠٢٤", "", None]
+    bad = ["2/29/1900", "13/1/2024", "0/1/2024", "1/1/0000", "1/1/24", " 1/1/2024", "1/1/2024\n", "１/1/2024", "", None]
     assert_maps(spark, values.read_date, good | dict.fromkeys(bad))
 
 
@@ -72,8 +72,8 @@ def test_a_card_is_good_until_the_end_of_its_month(spark):
 
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
     born = date(2000, 2, 29)
-    ages = {(date(2023, 2, 28), born): 22, (date(2023, 3, 1), born): 23, (born, born): 0, (date(2000, 1, 1), born): None}
-    assert_maps(spark, values.age_on, ages, "day date, born date")
+    ages = {date(2023, 2, 28): 22, date(2023, 3, 1): 23, born: 0, date(2000, 1, 1): None}
+    assert_maps(spark, lambda day: values.age_on(day, F.lit(born)), ages, "day date")
 
 
 def test_brand_follows_the_leading_digits(spark):

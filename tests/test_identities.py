@@ -72,6 +72,7 @@ def test_resolve_passengers(spark, site):
 
 def test_similar_passengers(spark, site):
     people = tuples(defined("passenger_records", site), "birth_date", "first_name", "last_name")
-    expected = brute_force.near_pairs((born, f"{first} {last}") for born, first, last in people if born and first and last)
+    names = [(born, f"{first} {last}") for born, first, last in people if born and first and last]
+    expected = brute_force.near_pairs(names)
     assert expected
     assert tuples(passengers.similar_passengers(spark, site)) == expected

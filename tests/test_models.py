@@ -39,8 +39,8 @@ def test_conversion_odds_match_following_the_walks_step_by_step(spark, request,
 
 def test_a_page_that_never_leads_to_a_confirmation_has_no_chance_at_all(spark, tmp_path):
     requests = [request(1), request(2, CONFIRMATION_PAGE), request(3, "contact.html"), request(4, "contact.html")]
-    chances = mapping(predictions.conversion_odds(spark, write_site(tmp_path, page_requests=requests)), "page", "chance")
-    assert chances == {"start": 1, "index.html": 1, CONFIRMATION_PAGE: 1, "contact.html": 0}
+    odds = predictions.conversion_odds(spark, write_site(tmp_path, page_requests=requests))
+    assert mapping(odds, "page", "chance") == {"start": 1, "index.html": 1, CONFIRMATION_PAGE: 1, "contact.html": 0}
 
 
 def test_payment_scores_rank_and_are_calibrated(spark, large_site):

@@ -57,8 +57,8 @@ def test_only_profiles_with_a_room_have_a_cart(spark):
 
 
 def test_applying_a_batch_twice_changes_nothing(spark, rebooked):
-    base = profiles.replay_writes(table(spark, "profile_writes", [write(0, email="gone"), write(-1, "u2", email="kept")]))
-    once = profiles.merge_patches(base, rebooked)
+    earlier = table(spark, "profile_writes", [write(0, email="gone"), write(-1, "u2", email="kept")])
+    once = profiles.merge_patches(profiles.replay_writes(earlier), rebooked)
     assert mapping(once, "uid", "email") == {"u1": None, "u2": "kept"}
     assert_same_rows(profiles.merge_patches(once, rebooked), once)
 
@@ -111,8 +111,8 @@ def test_a_dump_in_text_files_is_masked_and_later_files_win(spark, tmp_path):
 
 def test_an_import_stores_no_card_number(spark, sample_site, folder):
     jobs.import_profile_tree(spark, sample_site, folder.path)
-    pattern = '"cardNumber": ?"([^"]{12,})"'
-    numbers = tuples(run_sql(f"SELECT unnest(regexp_extract_all(line, '{pattern}', 1)) FROM profile_exports", sample_site))
+    raw_numbers = """SELECT unnest(regexp_extract_all(line, '"cardNumber": ?"([^"]{12,})"', 1)) FROM profile_exports"""
+    numbers = tuples(run_sql(raw_numbers, sample_site))
     stored = stored_text(folder.path)
     assert numbers and not [number for (number,) in numbers if number in stored]
 
@@ -125,8 +125,8 @@ def test_a_merge_resumes_after_its_last_finished_batch(spark, odd_site, folder):
 
     assert_same_rows(jobs.merge_patches(spark, odd_site, folder.path, batches=4), defined("merge_patches", odd_site))
     assert len(finished) == 2 and merged.versions()[:2] == finished and len(merged.versions()) == 6
-    quarantined = spark.read.parquet(f"{folder.path}/quarantined_writes")
-    assert tuples(quarantined, "seq") == tuples(run_sql("SELECT DISTINCT seq FROM profile_writes WHERE uid = ''", odd_site))
+    unaddressed = run_sql("SELECT DISTINCT seq FROM profile_writes WHERE uid = ''", odd_site)
+    assert tuples(spark.read.parquet(f"{folder.path}/quarantined_writes"), "seq") == tuples(unaddressed)
 
 
 def test_the_manifest_has_a_folder_per_day_of_departure(spark, odd_site, folder):

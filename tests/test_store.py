@@ -47,7 +47,8 @@ def test_a_record_keeps_its_first_verdict(spark, folder):
     append_with_quarantine(folder, rows(spark, "first", 1, 2), "key", accepted=F.col("key") == 1)
     stored = append_with_quarantine(folder, rows(spark, "second", 2, 3), "key", accepted=F.lit(True))
     assert tuples(stored) == [(1, "first"), (2, "first"), (3, "second")]
-    assert mapping(spark.read.parquet(folder.path), "key", "verdict") == {1: "accepted", 2: "quarantined", 3: "accepted"}
+    verdicts = mapping(spark.read.parquet(folder.path), "key", "verdict")
+    assert verdicts == {1: "accepted", 2: "quarantined", 3: "accepted"}
 
 
 def test_upserts_survive_compaction_and_skipped_versions(spark, folder):

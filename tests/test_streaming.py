@@ -50,7 +50,8 @@ def test_late_writes_neither_overwrite_nor_revive(folder):
     job, shown = ProfileStream(folder), ("last_seq", "first_name", "email", "destination")
     first = [write(1, email="old"), write(5, destination="Reef"), write(9, uid="")]
     assert tuples(feed(job, profile_writes=first), *shown) == [(5, None, "old", "Reef")]
-    assert tuples(feed(job, profile_writes=[write(3, op="set", first_name="Ada")]), *shown) == [(5, "Ada", None, "Reef")]
+    late_reset = [write(3, op="set", first_name="Ada")]
+    assert tuples(feed(job, profile_writes=late_reset), *shown) == [(5, "Ada", None, "Reef")]
     last = [write(2, email="late"), write(4, destination="Isle"), *first]
     assert tuples(feed(job, profile_writes=last), *shown) == [(5, "Ada", None, "Reef")]
     assert tuples(stored(job, "quarantined_writes"), "seq", "reason") == [(9, "empty_uid")]
@@ -58,9 +59,10 @@ def test_late_writes_neither_overwrite_nor_revive(folder):
 
 def test_totals_follow_rebookings_and_resets(folder):
     job = CartTotalStream(folder)
+    rebookings = [write(3, "a", destination="Reef"), booking(2, "b"), booking(4, "c", destination=None)]
     for writes, totals in [
         ([booking(1, "a"), booking(2, "b")], {"Isle": 2}),
-        ([write(3, "a", destination="Reef"), booking(2, "b"), booking(4, "c", destination=None)], {"Isle": 1, "Reef": 1, None: 1}),
+        (rebookings, {"Isle": 1, "Reef": 1, None: 1}),
         ([write(5, "b", op="set"), write(6, "c", op="set")], {"Reef": 1}),
     ]:
         assert mapping(feed(job, profile_writes=writes), "destination", "bookings") == totals
@@ -81,13 +83,15 @@ def test_the_slowest_timely_request_still_joins_two_bursts(folder):
     job, bridge, tolerance = DebounceStream(folder), at(milliseconds=200), timedelta(minutes=10)
     fastest_clock = request(9, ts=bridge + 2 * tolerance, client_id=2, received_at=bridge + tolerance)
     assert feed(job, page_requests=[request(1), request(3, ts=at(milliseconds=400)), fastest_clock]).isEmpty()
-    bursts = feed(job, at(hours=1), page_requests=[request(2, ts=bridge, received_at=bridge + tolerance), fastest_clock])
+    slowest_clock = request(2, ts=bridge, received_at=bridge + tolerance)
+    bursts = feed(job, at(hours=1), page_requests=[slowest_clock, fastest_clock])
     assert tuples(bursts, "first_request_id", "last_request_id", "requests") == [(1, 3, 3), (9, 9, 1)]
 
 
 def test_a_selection_is_remembered_for_two_hours(spark, folder):
     job = BookingStream(folder, table(spark, "accounts", [account("u1")]))
-    feed(job, at(minutes=30), page_requests=[request(1, BOOKING_LINK)], passenger_forms=[form(1, received_at=at(minutes=11))])
+    late_form = form(1, received_at=at(minutes=11))
+    feed(job, at(minutes=30), page_requests=[request(1, BOOKING_LINK)], passenger_forms=[late_form])
     feed(job, at(minutes=110), page_requests=[request(2, BOOKING_LINK, at(minutes=80))])
     forms = [form(2, at(hours=2)), form(3, at(hours=2, microseconds=1))]
     statuses = mapping(feed(job, END_OF_INPUT, passenger_forms=forms), "form_id", "status")
@@ -122,7 +126,8 @@ def test_card_testing_refuses_to_go_on_with_another_secret(spark, folder):
 
 def test_a_message_is_appended_once_however_late_it_comes_again(spark, folder):
     job = MessageStream(folder, table(spark, "accounts", [account("u1")]))
-    feed(job, contact_messages=[message("a", "first"), message("b", uid="stranger"), message("c", received_at=at(days=1))])
+    late_message = message("c", received_at=at(days=1))
+    feed(job, contact_messages=[message("a", "first"), message("b", uid="stranger"), late_message])
     contacts = feed(job, contact_messages=[message("a", "again", at(days=30)), message("c", "timely", at(days=30))])
     assert mapping(contacts, "message_id", "message") == {"a": "first", "c": "timely"}
     assert tuples(stored(job, "contacts").where("verdict = 'quarantined'"), "message_id") == [("b",)]

@@ -37,7 +37,8 @@ def timeline(spark, histories, any_slices):
     rows = [(key, *row) for key, history in histories.items() for row in history]
     with_copies = rows + rows[::7] + [rows[3]] * 80
     Random(6).shuffle(with_copies)
-    return Timeline(spark.createDataFrame(with_copies, "key string, tick int, id int, value int"), ["key"], ["tick", "id"])
+    log = spark.createDataFrame(with_copies, "key string, tick int, id int, value int")
+    return Timeline(log, ["key"], ["tick", "id"])
 
 
 def test_scan_looks_across_slices(timeline, histories):
@@ -74,14 +75,16 @@ def test_numbering_has_no_gaps(spark):
 
 @pytest.mark.usefixtures("any_slices")
 @pytest.mark.parametrize(
-    ("forwards", "expected"), [(False, [None, "high id", "high id", "last"]), (True, ["low id", "low id", "last", None])]
+    ("forwards", "expected"),
+    [(False, [None, "high id", "high id", "last"]), (True, ["low id", "low id", "last", None])],
 )
 def test_as_of_join_includes_the_same_instant(spark, forwards, expected):
     rows = [("a", at(minutes=minute), n) for n, minute in enumerate([0, 1, 2, 9])] + [(None, at(minutes=1), 4)]
     events = [("a", at(minutes=1), 8, "high id"), ("a", at(minutes=1), 7, "low id"), ("a", at(minutes=5), 1, "last")]
+    events.append((None, at(minutes=1), 9, "nobody"))
     joined = as_of_join(
         spark.createDataFrame(rows * 2, "key string, ts timestamp, id int"),
-        spark.createDataFrame([*events, (None, at(minutes=1), 9, "nobody")], "key string, ts timestamp, n int, v string"),
+        spark.createDataFrame(events, "key string, ts timestamp, n int, v string"),
         "key",
         "id",
         "n",

@@ -29,7 +29,7 @@ def test_every_event_extends_its_burst(spark, immediate, kept):
 
 def test_only_gated_pages_redirect(spark):
     requests = [request(1, "payment.html"), request(2, "confirmation.html"), request(3, "payment.html", at(days=9))]
-    events = [auth(1, "sign_out", at(seconds=1)), auth(2, "sign_in", at(seconds=1)), auth(3, "sign_in_failed", at(days=1))]
+    events = [auth(1, "sign_out", at(days=1)), auth(2, "sign_in", at(days=1)), auth(3, "sign_in_failed", at(days=2))]
     gated = logins.gate_requests(table(spark, "page_requests", requests), table(spark, "auth_events", events))
     assert tuples(gated, "request_id", "uid", "decision") == [
         (1, None, "redirected"),
@@ -41,7 +41,8 @@ def test_only_gated_pages_redirect(spark):
 def test_a_session_that_ends_on_the_hour_is_not_open_in_it(spark):
     times = [(at(), at(hours=1)), (at(minutes=5), None), (at(hours=1), at(hours=1)), (at(minutes=9), at(hours=3.5))]
     sessions = spark.createDataFrame(times, "started_at timestamp, ended_at timestamp")
-    assert tuples(logins.concurrent_logins(sessions)) == [(at(), 3, 0, 3), (at(hours=1), 1, 2, 2), (at(hours=3), 0, 1, 2)]
+    hours = tuples(logins.concurrent_logins(sessions))
+    assert hours == [(at(), 3, 0, 3), (at(hours=1), 1, 2, 2), (at(hours=3), 0, 1, 2)]
 
 
 def test_funnel_steps_count_only_in_order(spark):

@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps outgrow the default of 100 compiled classes, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"

@@ -45,3 +45,12 @@ def with_heartbeats(events: DataFrame, log: DataFrame, lead: timedelta = timedel
     """
     heartbeats = log.where(_is_heartbeat(log)).select(shifted("ts", lead).alias("ts"))
     return with_watermark(events.unionByName(heartbeats, allowMissingColumns=True), lead)
+
+
+def once_settled(events: DataFrame) -> DataFrame:
+    """Hold watermarked events back until all earlier ones have arrived, then release each once.
+
+    In append mode, a group comes out when the watermark passes its time. Unlike `dropDuplicates`,
+    grouping merges copies before the shuffle, so a flood of them does not land on one task.
+    """
+    return events.groupBy(events.columns).count().drop("count")

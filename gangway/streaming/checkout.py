@@ -122,8 +122,12 @@ class PaymentOutcomeStream(StreamJob):
         self.outcomes = UpsertTable(folder / "outcomes", _OUTCOME, ["hour_start", "status", "brand"])
 
     def start(self, attempts: DataFrame) -> list[StreamingQuery]:
+        screened = payments.screen(timely(attempts)).select("payment_id", "ts", "status", "brand")
+        # Copies are first dropped per task that read them, so a flood of them does not land on one task.
         counts = (
-            with_watermark(payments.screen(timely(attempts)).select("payment_id", "ts", "status", "brand"))
+            with_watermark(screened)
+            .withColumn("salt", F.spark_partition_id())
+            .dropDuplicates(["payment_id", "ts", "salt"])
             .dropDuplicates(["payment_id", "ts"])
             .groupBy(F.window("ts", "1 hour"), "status", "brand")
             .agg(F.count("*").alias("attempts"))

@@ -63,6 +63,10 @@ class StreamJob(ABC):
         """Append a stream to the Parquet folder `name`."""
         return self._start(name, rows.writeStream.format("parquet").option("path", (self.folder / name).path))
 
+    def _appended(self, name: str, schema: str) -> DataFrame:
+        """What `_append_to` has committed so far."""
+        return (self.folder / name).create().read(schema)
+
     def _set_aside(self, name: str, log: DataFrame) -> StreamingQuery:
         """Keep a log's untimely rows in the folder `untimely_<name>`."""
         return self._append_to(f"untimely_{name}", untimely(log))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gangway.functions.clock import shifted
 from gangway.sources.store import SnapshotTable
-from gangway.streaming.arrivals import with_heartbeats
+from gangway.streaming.arrivals import once_settled, with_heartbeats
 from gangway.streaming.job import StreamJob, drain_if_stored
 
 
@@ -58,9 +58,7 @@ class SettlingJob(StreamJob):
     def _start_settling(self, *held: DataFrame) -> StreamingQuery:
         """Start on results of `hold`. Spark's watermark waits for the slowest of their logs."""
         events = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), held)
-        # In append mode, a group comes out once the watermark passes its time. Copies share a group.
-        released = events.groupBy(events.columns).agg(F.bool_or(F.lit(True)).alias("is_new"))
-        return self._for_each_batch("settled", released, self._advance)
+        return self._for_each_batch("settled", once_settled(events).withColumn("is_new", F.lit(True)), self._advance)
 
     def _advance(self, released: DataFrame, batch_id: int) -> None:
         table = SnapshotTable(self.folder / "settled", released.schema)

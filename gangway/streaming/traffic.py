@@ -11,7 +11,7 @@ from gangway.operators import audiences, logins, visits
 from gangway.session import overriding
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable, UpsertTable
-from gangway.streaming.arrivals import timely, with_heartbeats, with_watermark
+from gangway.streaming.arrivals import once_settled, timely, with_heartbeats
 from gangway.streaming.job import StreamJob
 from gangway.streaming.settling import Settled, SettlingJob, hold
 
@@ -72,8 +72,7 @@ class DebounceStream(StreamJob):
         # Spark joins sessions that merely touch, but a pause of exactly the wait ends a burst.
         gap = f"{micros(self.wait) - 1} microseconds"
         bursts = (
-            with_heartbeats(hits, requests)
-            .distinct()
+            once_settled(with_heartbeats(hits, requests))
             .groupBy("client_id", F.session_window("ts", gap))
             .agg(F.min(hit).alias("first"), F.max(hit).alias("last"), F.count("request_id").alias("requests"))
             .where("requests > 0")
@@ -91,33 +90,32 @@ class DebounceStream(StreamJob):
             return [self._append_to("bursts", bursts)]
 
     def result(self) -> DataFrame:
-        return (self.folder / "bursts").create().read(_BURST)
+        return self._appended("bursts", _BURST)
 
 
 class DestinationTrafficStream(StreamJob):
-    """Keeps exact views and viewers per destination and sliding hour up to date in `traffic`."""
+    """Appends each destination's exact views and viewers to `traffic` as each sliding hour closes."""
 
     logs = ("page_requests",)
 
     def __init__(self, folder: Folder, menu_entries: DataFrame, interval: str | None = None):
         super().__init__(folder, interval)
         self.menu_entries = menu_entries
-        self.traffic = UpsertTable(folder / "traffic", _TRAFFIC, ["window_start", "destination"])
 
     def start(self, requests: DataFrame) -> list[StreamingQuery]:
-        views = with_watermark(audiences.destination_views(timely(requests), self.menu_entries))
-        # A stream cannot count distinct values, but it can drop repeats and count what is left.
-        # That state is keyed by request and by browser, so a popular destination is spread out.
+        views = audiences.destination_views(timely(requests), self.menu_entries)
+        # A stream cannot count distinct values, so it counts per browser first. That also spreads
+        # the state of a popular destination over all tasks.
         counts = (
-            views.withColumn("window", F.window("ts", "1 hour", "15 minutes"))
-            .selectExpr("window", "destination", "stack(2, true, request_id, false, client_id) AS (is_view, id)")
-            .where(F.isnotnull("id"))
-            .distinct()
+            once_settled(with_heartbeats(views, requests))
+            .groupBy(F.window("ts", "1 hour", "15 minutes"), "destination", "client_id")
+            .agg(F.count("request_id").alias("views"))
             .groupBy("window", "destination")
-            .agg(F.count_if("is_view").alias("views"), F.count_if(~F.col("is_view")).alias("viewers"))
-            .withColumn("window_start", F.col("window.start"))
+            .agg(F.sum("views").alias("views"), F.count("client_id").alias("viewers"))
+            .where("views > 0")
+            .selectExpr("window.start AS window_start", "destination", "views", "viewers")
         )
-        return [self._upsert_into("traffic", counts, self.traffic)]
+        return [self._append_to("traffic", counts)]
 
     def result(self) -> DataFrame:
-        return self.traffic.read()
+        return self._appended("traffic", _TRAFFIC)

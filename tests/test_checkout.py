@@ -1,7 +1,6 @@
 """The steps of a purchase: their rules, what they store, and what reruns and restarts do to that."""
 
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from tests.builders import (
     write,
     write_site,
 )
-from tests.comparison import assert_same_rows, defined, mapping, records, run_sql, stored_text, tuples
+from tests.comparison import assert_same_rows, defined, mapping, records, stored_text, tuples
 from tests.failures import Interrupted, interrupted_at
 
 SHOWN = ("uid", "first_name", "email", "destination", "p1_city", "card_brand")

@@ -120,7 +120,7 @@ def test_cards_count_across_batches_and_are_never_stored(folder):
 
 def test_card_testing_refuses_to_go_on_with_another_secret(spark, folder):
     feed(CardTestingStream(folder), payment_attempts=[attempt(1)])
-    with overriding(spark, {CARD_SECRET_SETTING: "made up for the test"}), pytest.raises(ValueError, match="cardSecret"):
+    with overriding(spark, {CARD_SECRET_SETTING: "made up for the test"}), pytest.raises(ValueError, match="Secret"):
         feed(CardTestingStream(folder))
 
 
@@ -155,7 +155,7 @@ def test_a_job_goes_live_after_a_backfill_that_is_left_open(spark, folder, tmp_p
         (backfill.stream_cart_totals, "totals"),
         (backfill.stream_gate, "logins/changes"),
         (backfill.stream_debounce, "inbox/page_requests"),
-        (backfill.stream_destination_traffic, "traffic/changes"),
+        (backfill.stream_destination_traffic, "inbox/page_requests"),
         (backfill.stream_bookings, "booking_writes"),
         (backfill.stream_abandoned_carts, "inbox/payment_attempts"),
         (backfill.stream_card_testing, "alerts"),

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -64,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and store its result under `results` or show the top of it."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("gangway").setLevel(logging.INFO)
     job, spark = jobs()[arguments.job], get_session()
     accepted = inspect.signature(job).parameters
     result = job(spark, **{name: value for name, value in vars(arguments).items() if name in accepted})

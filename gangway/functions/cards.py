@@ -53,9 +53,9 @@ def masked_display(number: Column) -> Column:
     return F.rtrim(F.when(_starts_like(number, "amex"), amex_groups).otherwise(groups_of_four))
 
 
-def card_fingerprint(number: Column, secret: str) -> Column:
+def card_fingerprint(number: Column, key: str) -> Column:
     """A stand-in that tells cards apart without revealing them; null for a null or empty number.
 
-    Card numbers are few enough to try them all, so the hash is keyed with a secret.
+    Card numbers are few enough to try them all, so the hash needs a secret `key`.
     """
-    return F.when(number != "", F.unhex(F.sha2(F.concat(F.lit(secret), number), 256)))
+    return F.when(number != "", F.unhex(F.sha2(F.concat(F.lit(key), number), 256)))

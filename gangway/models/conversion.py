@@ -2,31 +2,39 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gangway.functions.urls import CONFIRMATION_PAGE, SITE_PAGES
 from gangway.operators.visits import EXIT, OTHER, START
+from gangway.sources.folders import materialize
 
 _STATES = (START, *SITE_PAGES, OTHER, EXIT)
 
 
+def _solve(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per state of a chain with these transition shares, the chance of confirming and the moves to come."""
+    goal, identity = _STATES.index(CONFIRMATION_PAGE), np.eye(len(_STATES))
+    until_stopped = shares * (1 - identity[:, [goal]])
+    expected_visits = np.linalg.inv(identity - until_stopped)
+    expected_visits[goal] = identity[goal]
+    # The inverse is not exact, so impossibility is read from the paths instead.
+    leads_to_goal = np.linalg.matrix_power(identity + until_stopped > 0, len(_STATES))[:, goal]
+    chance = np.where(leads_to_goal, expected_visits[:, goal].clip(0, 1), 0)
+    return chance, expected_visits @ until_stopped.any(axis=1)
+
+
 def conversion_odds(transitions: DataFrame) -> DataFrame:
     """Per page, the `chance` of confirming before leaving and the `expected_moves` until either.
 
     The log has already been reduced to a matrix over the site's thirteen states, so the absorbing
     chain is solved directly, which accounts for walks of every length.
     """
+    transitions = materialize(transitions, "transitions")
     shares = np.zeros((len(_STATES), len(_STATES)))
     for move in transitions.collect():
         shares[_STATES.index(move.from_page), _STATES.index(move.to_page)] = move.share
-    observed = shares.any(axis=1)
-
-    goal, identity = _STATES.index(CONFIRMATION_PAGE), np.eye(len(_STATES))
-    shares[goal] = 0
-    expected_visits = np.linalg.inv(identity - shares)
-    leads_to_goal = np.linalg.matrix_power(identity + shares > 0, len(_STATES))[:, goal]
-    chance = np.where(leads_to_goal, expected_visits[:, goal].clip(0, 1), 0)
-    expected_moves = expected_visits @ shares.any(axis=1)
-    chance[goal], expected_moves[goal] = 1, 0
 
-    odds = [(page, float(chance[n]), float(expected_moves[n])) for n, page in enumerate(_STATES) if observed[n]]
-    return transitions.sparkSession.createDataFrame(odds, "page string, chance double, expected_moves double")
+    state = F.array_position(F.lit(list(_STATES)), F.col("page")).cast("int")
+    chance, expected_moves = (F.element_at(F.lit(values.tolist()), state) for values in _solve(shares))
+    pages = transitions.selectExpr("from_page AS page").distinct()
+    return pages.withColumns({"chance": chance, "expected_moves": expected_moves})

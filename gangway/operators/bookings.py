@@ -52,9 +52,11 @@ def decide_bookings(forms: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_url(forms: DataFrame, requests: DataFrame) -> DataFrame:
     """Add to each form the `url` of the page that it was submitted from; null if that holds no selection."""
-    # Few requests lead to a form. The shuffle that drops the copies serves to drop the others too.
+    # Few requests lead to a form. The shuffle that drops the copies serves to drop the others too,
+    # and if the forms are few enough to broadcast, Spark drops those before it.
     urls = requests_with_query(requests).select("request_id", "url").dropDuplicates(["request_id"])
-    return lookup(forms, urls.join(forms.select("request_id").distinct(), "request_id"), "request_id")
+    submitted_from = urls.join(forms.select("request_id").distinct(), "request_id", "left_semi")
+    return lookup(forms, submitted_from, "request_id")
 
 
 def assemble_bookings(forms: DataFrame, requests: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from gangway.operators.validation import billing_faults, is_valid_form
 from gangway.primitives.joins import as_of_join
 from gangway.primitives.timeline import Timeline
 from gangway.schemas import CARD_FIELDS
-from gangway.session import card_secret
+from gangway.session import card_key
 from gangway.sources.folders import materialize
 
 MIN_OWNER_LENGTH = 5
@@ -125,7 +125,7 @@ def payment_retries(outcomes: DataFrame, gap: timedelta = RETRY_GAP) -> DataFram
 def card_uses(attempts: DataFrame, *keep: str) -> DataFrame:
     """The attempts that have a customer and a number, with a fingerprint as `card`. Copies stay."""
     number = card_digits("card_number")
-    card = card_fingerprint(number, card_secret(attempts.sparkSession))
+    card = card_fingerprint(number, card_key(attempts.sparkSession))
     return attempts.where((F.col("uid") != "") & (number != "")).select(
         "payment_id", "uid", "ts", card.alias("card"), *keep
     )

@@ -4,6 +4,7 @@ The cuts follow the data, so slices come out even whether a key's rows are sprea
 share one instant. They decide only how work is shared out: any cuts lead to the same results.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,33 +14,42 @@ from pyspark.sql.types import ArrayType
 
 from gangway.session import shuffle_partitions, slice_rows
 
-MAX_CUTS = 32_768
+MAX_CUTS = 16_383
 
 # Slices are hashed to tasks, so each task needs several for the load to even out.
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 _POSITION = "_position"
-_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """`count` sorted `points` along the histories of busy keys, to hold each row's `position` against.
-
-    Two cuts `coincide` where the copies of one row would fill more than a slice.
-    """
+    """Ascending `points` along the histories of busy keys, as JSON, to hold each row's `position` against."""
 
     is_busy: Column
     position: Column
-    points: Column
-    count: int
-    coincide: bool
+    points: Sequence[str]
+
+    @property
+    def coincide(self) -> bool:
+        """True if the copies of some row would fill more than a slice."""
+        return len(set(self.points)) < len(self.points)
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of cuts at or before each row. The binary search is unrolled so that it compiles."""
+        """Add the number of cuts at or before each row.
+
+        This is a binary search. It is unrolled so that Spark can compile it, and each step carries
+        only the cuts that it can land on, so that the plan holds each cut once.
+        """
         rows, passed = rows.withColumns({_POSITION: self.position, name: F.lit(0)}), F.col(name)
-        for step in (2**power for power in reversed(range(self.count.bit_length()))):
-            reached = F.get(self.points, passed + (step - 1)) <= F.col(_POSITION)
+        positions = ArrayType(rows.schema[_POSITION].dataType)
+        for power in reversed(range(len(self.points).bit_length())):
+            step = 2**power
+            candidates = F.from_json(F.lit(f"[{','.join(self.points[step - 1 :: 2 * step])}]"), positions)
+            reached = F.get(candidates, F.shiftright(passed, power + 1)) <= F.col(_POSITION)
             rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
         return rows.drop(_POSITION)
 
@@ -52,25 +62,19 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     if total <= rows_per_slice:
         return None
 
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    position = F.struct(key_hash.alias("key_hash"), *order)
+    key_hash = f"xxhash64({', '.join(keys) or 0})"
+    position = F.struct(F.expr(key_hash).alias("key_hash"), *order)
     samples_per_slice = min(_SAMPLES_PER_SLICE, rows_per_slice)
-    sample = rows.select(position.alias("position")).sample(samples_per_slice / rows_per_slice, seed=0)
     found = (
-        sample.withColumn("place", F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position")))
+        rows.select(position.alias("position"))
+        .sample(samples_per_slice / rows_per_slice, seed=0)
+        .withColumn("place", F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position")))
         .where(F.col("place") % samples_per_slice == 0)
-        .select("position.key_hash", F.to_json("position", _TO_THE_MICROSECOND))
+        .select("position.key_hash", "place", F.to_json("position", _TO_THE_MICROSECOND).alias("point"))
         .take(MAX_CUTS)
     )
     if not found:
         return None
-
-    busy_keys, positions = zip(*found)
-    points = F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(sample.schema["position"].dataType))
-    return Cuts(
-        is_busy=key_hash.isin(sorted(set(busy_keys))),
-        position=position,
-        points=F.sort_array(points),
-        count=len(positions),
-        coincide=len(set(positions)) < len(positions),
-    )
+    busy_keys = sorted({f"{cut.key_hash}L" for cut in found})
+    _log.info("cutting %d busy histories by %s at %d points", len(busy_keys), keys, len(found))
+    return Cuts(F.expr(f"{key_hash} IN ({', '.join(busy_keys)})"), position, [cut.point for cut in sorted(found)])

@@ -4,6 +4,7 @@ import secrets
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Unlike Spark's default, this type has statistics, so a filter on time can skip stored files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps the card key out of the plans that Spark prints and logs.
+    "spark.sql.redaction.string.regex": "[0-9A-Fa-f]{64,}",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs of many steps outgrow the default of 100 compiled classes, and would compile them again and again.
@@ -82,12 +87,12 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
-def card_secret(spark: SparkSession) -> str:
-    """Return the secret that keys card fingerprints and seals card fields waiting in an inbox.
+def card_key(spark: SparkSession) -> str:
+    """The 64 hex digits that key card fingerprints and seal card fields waiting in an inbox.
 
-    Without the setting, one is drawn for the life of the session. That is enough for batch jobs;
-    a payment stream that is to resume in another session needs the setting.
+    They derive from the card secret. Without that setting, one is drawn for the life of the session.
+    That is enough for batch jobs; a payment stream that is to resume in another session needs it set.
     """
     if spark.conf.get(CARD_SECRET_SETTING, None) is None:
-        spark.conf.set(CARD_SECRET_SETTING, secrets.token_hex(32))
-    return spark.conf.get(CARD_SECRET_SETTING)
+        spark.conf.set(CARD_SECRET_SETTING, secrets.token_hex())
+    return sha256(spark.conf.get(CARD_SECRET_SETTING).encode()).hexdigest()

@@ -1,5 +1,6 @@
 """Folders on the file system that the cluster shares. Nothing here ever deletes a file."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from gangway.session import is_local
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -62,6 +65,7 @@ class Folder:
         _, target = (self / name)._locate()
         if file_system.exists(target) or not file_system.rename(source, target):
             raise OSError(f"cannot publish {(self / name).path}; is another job writing there?")
+        _log.info("published %s", (self / name).path)
 
 
 def _shared_root(spark: SparkSession) -> str:

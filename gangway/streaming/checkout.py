@@ -11,7 +11,7 @@ from gangway.functions.clock import shifted
 from gangway.operators import bookings, payments
 from gangway.primitives.joins import lookup
 from gangway.schemas import SELECTION_FIELDS
-from gangway.session import CARD_SECRET_SETTING, card_secret
+from gangway.session import CARD_SECRET_SETTING, card_key
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable, UpsertTable, with_verdict
 from gangway.streaming.arrivals import timely, with_watermark
@@ -99,7 +99,7 @@ class CardTestingStream(SettlingJob):
 
     def _require_same_secret(self) -> None:
         marks = self.folder / "secret_marks"
-        mark = sha256(f"mark:{card_secret(self.folder.spark)}".encode()).hexdigest()
+        mark = sha256(f"mark:{card_key(self.folder.spark)}".encode()).hexdigest()
         if set(marks.names()) - {mark}:
             raise ValueError(f"set {CARD_SECRET_SETTING} to the value that this job was first started with")
         (marks / mark).create()

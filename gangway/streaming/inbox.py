@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.schemas import TABLES
-from gangway.session import card_secret
+from gangway.session import card_key
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable
 
@@ -27,7 +27,7 @@ class Inbox:
         self.arrival = "received_at" if "received_at" in TABLES[log].names else "ts"
 
     def _key(self) -> Column:
-        return F.unhex(F.sha2(F.lit(card_secret(self._spark)), 256))
+        return F.unhex(F.lit(card_key(self._spark)))
 
     def deliver(self, rows: DataFrame | None = None, complete_until: datetime | None = None) -> None:
         """Publish rows that arrived after all earlier deliveries.

@@ -113,7 +113,7 @@ def test_display_shows_only_the_last_four_digits(spark):
     assert_maps(spark, lambda typed: cards.masked_display(cards.card_digits(typed)), shown)
 
 
-def test_fingerprints_depend_on_the_secret(spark):
+def test_fingerprints_depend_on_the_key(spark):
     def agree(number):
         return cards.card_fingerprint(number, "one") == cards.card_fingerprint(number, "another")
 

@@ -9,9 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from gangway.operators import menu
+from gangway.operators.payments import card_uses
 from gangway.plans import bookings, offers, payments, profiles, traffic
+from gangway.primitives.cuts import MAX_CUTS, Cuts
 from gangway.primitives.joins import lookup
-from gangway.session import overriding
+from gangway.session import card_key, overriding
+from gangway.streaming.inbox import Inbox
 
 
 def plan_of(result) -> str:
@@ -51,6 +54,11 @@ def test_a_page_filter_reaches_the_scan(spark, sample_site):
     assert "StringContains(url,passenger.html)" in plan_of(offers.offer_demand(spark, sample_site))
 
 
+def test_plans_do_not_show_the_card_key(spark, folder):
+    plan = plan_of(card_uses(Inbox(folder, "payment_attempts").stream()))
+    assert "redacted" in plan and card_key(spark) not in plan.lower()
+
+
 def test_a_lookup_splits_a_hot_key_even_between_two_aggregations(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -69,3 +77,10 @@ def test_a_menu_too_large_to_send_to_every_task_is_refused(spark):
     entries = spark.range(menu.MAX_LISTED + 1)
     with pytest.raises(Py4JJavaError, match="the menu has more than"):
         spark.range(1).select(menu.as_list(entries)).collect()
+
+
+def test_a_plan_holds_each_cut_only_once(spark):
+    points = [f'{{"id": {1_000_000 + 2 * n}}}' for n in range(MAX_CUTS)]
+    sliced = Cuts(F.lit(True), F.struct("id"), points).with_slice(spark.range(999_999, 1_040_000), "slice")
+    assert plan_of(sliced).count("[1000002]") == 1
+    assert sliced.where(f"slice != least((id - 999998) DIV 2, {MAX_CUTS})").isEmpty()

@@ -1,6 +1,9 @@
 """The people who travel: manifests, home cities, double bookings and identities."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.text import match_form
@@ -105,15 +108,16 @@ def double_booked_passengers(seats: DataFrame) -> DataFrame:
     )
 
 
+def _identity_token(rule: int) -> Column:
+    """What a record has in common with those that it matches by one rule; null if it lacks a field."""
+    values = F.array(F.lit(str(rule)), *[F.col(field).cast("string") for field in IDENTITY_RULES[rule]])
+    return F.when(reduce(and_, map(F.isnotnull, IDENTITY_RULES[rule])), F.to_json(values))
+
+
 def resolve_passengers(records: DataFrame) -> DataFrame:
     """Name the person behind each record by their first record, following matches of any length."""
-    tokens = ", ".join(
-        "IF({}, to_json(struct({})), NULL)".format(
-            " AND ".join(f"{field} IS NOT NULL" for field in rule), ", ".join(rule)
-        )
-        for rule in IDENTITY_RULES
-    )
-    keyed = records.distinct().selectExpr("struct(form_id, slot) AS node", f"array({tokens}) AS tokens")
+    tokens = F.array([_identity_token(rule) for rule in range(len(IDENTITY_RULES))])
+    keyed = records.distinct().select(F.struct("form_id", "slot").alias("node"), tokens.alias("tokens"))
     keyed = materialize(keyed, "records")
     memberships = keyed.select("node", F.explode("tokens").alias("token")).where(F.isnotnull("token"))
     return linked_groups(keyed.select("node"), memberships).selectExpr(

@@ -70,21 +70,21 @@ def fold_writes(
     Next to each field, `<field>_seq` is the write that supplied it; `reset_seq` is the last 'set'
     and `last_seq` the last write. Only maxima are taken, so the result is the same for any arrival
     order and any number of copies, a busy uid is reduced before the shuffle, and `writes` may be a
-    stream.
+    stream. Each column has its own aggregate, so Spark reads and folds only those that are used.
     """
-    supplied_at = {field: f"IF(patch.{field} IS NULL, NULL, seq)" for field in fields}
-    latest = addressed(writes).groupBy(*keys).agg(
-        F.expr("max(seq) AS last_seq"),
-        F.expr("max(IF(op = 'set', seq, NULL)) AS reset_seq"),
-        *[F.expr(f"max_by(patch.{field}, {seq}) AS {field}") for field, seq in supplied_at.items()],
-        *[F.expr(f"max({seq}) AS {field}_seq") for field, seq in supplied_at.items()],
-    )
-    unless_reset = [
-        f"IF({field}_seq < reset_seq, NULL, {column}) AS {column}"
-        for field in fields
-        for column in (field, f"{field}_seq")
-    ]
-    return latest.selectExpr(*keys, "last_seq", "reset_seq", *unless_reset)
+    latest, unless_reset = [], []
+    for field in fields:
+        latest += [
+            f"max(IF(patch.{field} IS NULL, NULL, struct(seq, patch.{field} AS value))) AS {field}",
+            f"max(IF(patch.{field} IS NULL, NULL, seq)) AS {field}_seq",
+        ]
+        unless_reset += [
+            f"IF({field}.seq < reset_seq, NULL, {field}.value) AS {field}",
+            f"IF({field}_seq < reset_seq, NULL, {field}_seq) AS {field}_seq",
+        ]
+    positions = ["max(seq) AS last_seq", "max(IF(op = 'set', seq, NULL)) AS reset_seq"]
+    folded = addressed(writes).groupBy(*keys).agg(*map(F.expr, positions + latest))
+    return folded.selectExpr(*keys, "last_seq", "reset_seq", *unless_reset)
 
 
 def replay_writes(writes: DataFrame) -> DataFrame:

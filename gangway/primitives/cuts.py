@@ -51,7 +51,8 @@ class Cuts:
             candidates = F.from_json(F.lit(f"[{','.join(self.points[step - 1 :: 2 * step])}]"), positions)
             reached = F.get(candidates, F.shiftright(passed, power + 1)) <= F.col(_POSITION)
             rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
-        return rows.drop(_POSITION)
+        # A filter pushed through these steps would double in size at each. It cannot pass an explode.
+        return rows.withColumn(name, F.explode(F.array(passed))).drop(_POSITION)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:

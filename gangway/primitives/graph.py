@@ -5,15 +5,16 @@ members of a token are never paired up, so a token that a third of all nodes sha
 than its rows. Each pass is written to shared storage, so a lost executor costs one pass at most.
 """
 
-from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.primitives.joins import lookup
-from gangway.sources.folders import materialize, materialize_counted, scratch_folder, write_counted
+from gangway.sources.folders import materialize, materialize_counted
+
+# Around a ring, steps would go on doubling for ever.
+_LONGEST_STEP = 2**24
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -60,31 +61,58 @@ def linked_groups(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
-def _next_ring(links: DataFrame, rings: Sequence[DataFrame]) -> DataFrame:
-    """The nodes one link beyond the last ring, each with the smallest `source` that reaches it."""
-    tokens = lookup(links, rings[-1], "node", "inner").groupBy("token").agg(F.min("source").alias("source"))
-    nearby = lookup(links, tokens, "token", "inner").select("node", "source")
-    # Links run both ways, so a neighbour that was reached before lies in the last two rings.
-    known = [ring.select("node", F.lit(None).alias("source")) for ring in rings[-2:]]
-    return (
-        reduce(DataFrame.unionByName, known, nearby)
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Rows of two nodes and a length, as distinct steps from a `node` to a `neighbour`."""
+    steps = pairs.toDF("a", "b", "length").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "length")
+    return steps.where("node != neighbour").distinct()
+
+
+def _doubled(steps: DataFrame) -> DataFrame:
+    """Steps that jump across each node with exactly two steps. There are never more than before."""
+    step = F.struct("neighbour", "length")
+    return _both_ways(
+        steps.where(F.col("length") < _LONGEST_STEP)
         .groupBy("node")
-        .agg(F.min("source").alias("source"), F.bool_and(F.isnotnull("source")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        .agg(F.count("*").alias("steps"), F.min(step).alias("one"), F.max(step).alias("other"))
+        .where("steps = 2")
+        .selectExpr("one.neighbour", "other.neighbour", "one.length + other.length")
     )
 
 
+def _advanced(reached: DataFrame, steps: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Offer the paths that `is_new` marks to their neighbours, and keep each node's best `path`."""
+
+    def longer(by: str) -> str:
+        return f"struct(path.hops + {by} AS hops, path.source AS source) AS path"
+
+    frontier = reached.where("is_new")
+    by_step = lookup(steps, frontier, "node", "inner").selectExpr("neighbour AS node", longer("length"))
+    tokens = lookup(crowds, frontier, "node", "inner").groupBy("token").agg(F.min("path").alias("path"))
+    by_token = lookup(crowds, tokens, "token", "inner").selectExpr("node", longer("1"))
+    offers = by_step.unionByName(by_token).withColumn("is_new", F.lit(True))
+    # False sorts first, so an offer that only equals the known path is not new.
+    best = F.min(F.struct("path", "is_new")).alias("best")
+    return offers.union(reached.withColumn("is_new", F.lit(False))).groupBy("node").agg(best).select("node", "best.*")
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each node connected to a source `node`, the fewest `hops` and the smallest `source` that near.
 
-    This is a breadth-first search from all sources at once, one pass per hop.
+    Paths spread from all sources at once, by at least one hop per pass. Along chains in which each
+    token joins just two nodes, the step doubles with every pass, so a thousand links take ten.
     """
-    shared = memberships.groupBy("token").agg((F.min("node") != F.max("node")).alias("shared")).where("shared")
-    links = materialize(lookup(memberships, shared, "token", "left_semi").distinct(), "links")
-    folder = scratch_folder(links.sparkSession, "rings")
-    ring, rings = sources.selectExpr("node", "node AS source").distinct(), []
-    while write_counted(ring, stored := folder / f"hops={len(rings)}"):
-        rings.append(stored.read(ring.schema))
-        ring = _next_ring(links, rings)
-    return folder.read(ring.withColumn("hops", F.lit(0)).schema)
+    memberships = materialize(memberships.distinct(), "memberships")
+    tokens = memberships.groupBy("token").agg(F.min("node"), F.max("node"), F.count("*").alias("members"))
+    crowds = materialize(lookup(memberships, tokens.where("members > 2"), "token", "left_semi"), "crowds")
+    pairs = tokens.where("members = 2").drop("token", "members").withColumn("length", F.lit(1))
+    steps, step_count = materialize_counted(_both_ways(pairs), "steps")
+
+    longest = steps
+    reached = sources.distinct().selectExpr("node", "struct(0L AS hops, node AS source) AS path", "true AS is_new")
+    reached, new_count = materialize_counted(reached, "paths")
+    while new_count:
+        reached, new_count = materialize_counted(_advanced(reached, steps, crowds), "paths", where=F.col("is_new"))
+        if new_count and step_count:
+            longest, step_count = materialize_counted(_doubled(longest), "steps")
+            steps = steps.unionByName(longest)
+    return reached.selectExpr("node", "int(path.hops) AS hops", "path.source")

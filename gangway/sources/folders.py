@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,15 +95,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return folder.read(rows.schema)
 
 
-def write_counted(rows: DataFrame, folder: Folder) -> int:
-    """Write `rows` to a new folder, and count them on their way out."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
-    return written.get["rows"]
-
-
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Like `materialize`, but also return the number of rows."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    count = write_counted(rows, folder)
-    return folder.read(rows.schema), count
+def materialize_counted(rows: DataFrame, purpose: str, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows on their way out: all, or those `where` a condition holds."""
+    written, count = Observation(), F.count("*") if where is None else F.count_if(where)
+    stored = materialize(rows.observe(written, count.alias("rows")), purpose)
+    return stored, written.get["rows"]

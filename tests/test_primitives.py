@@ -3,9 +3,11 @@
 from datetime import date, timedelta
 from itertools import product
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
+from gangway.primitives import graph
 from gangway.primitives.graph import linked_groups, nearest_sources
 from gangway.primitives.overlaps import overlapping_ranges
 from gangway.primitives.spelling import near_matches
@@ -15,8 +17,8 @@ from tests.comparison import tuples
 
 def graph_of(spark, tokens: dict[int, set[str]]):
     memberships = [(node, token) for node, held in tokens.items() for token in held]
-    graph = brute_force.neighbours(tokens, lambda a, b: tokens[a] & tokens[b])
-    return spark.createDataFrame(memberships * 2, "node long, token string"), graph
+    links = brute_force.neighbours(tokens, lambda a, b: tokens[a] & tokens[b])
+    return spark.createDataFrame(memberships * 2, "node long, token string"), links
 
 
 def test_groups_follow_long_chains_and_crowded_tokens(spark):
@@ -24,16 +26,32 @@ def test_groups_follow_long_chains_and_crowded_tokens(spark):
     chain = {node: {f"link{n}", f"link{n + 1}"} for n, node in enumerate(nodes[:300])}
     crowd = {node: {"shared"} for node in nodes[300:500]}
     pairs = {node: {f"pair{n // 2}"} for n, node in enumerate(nodes[500:581])}
-    memberships, graph = graph_of(spark, dict.fromkeys(nodes, frozenset()) | chain | crowd | pairs)
-    assert tuples(linked_groups(spark.range(600).toDF("node"), memberships)) == brute_force.groups(graph)
+    memberships, links = graph_of(spark, dict.fromkeys(nodes, frozenset()) | chain | crowd | pairs)
+    assert tuples(linked_groups(spark.range(600).toDF("node"), memberships)) == brute_force.groups(links)
 
 
 def test_nearest_source_is_the_smallest_among_equally_near_ones(spark):
     dice, sources = Random(2), [3, 40, 41, 77, 120]
     tokens = {node: {f"t{dice.randrange(100)}" for _ in range(2)} for node in range(120)}
-    memberships, graph = graph_of(spark, tokens | {120: set()})
+    memberships, links = graph_of(spark, tokens | {120: set()})
     found = nearest_sources(memberships, spark.createDataFrame([(node,) for node in sources], "node long"))
-    assert tuples(found, "node", "hops", "source") == brute_force.nearest(graph, sources)
+    assert tuples(found, "node", "hops", "source") == brute_force.nearest(links, sources)
+
+
+def test_long_chains_and_rings_take_few_passes_and_shortcuts_are_corrected(spark, monkeypatch):
+    chain = {node: {f"link{node}", f"link{node + 1}"} for node in range(700)}
+    ring = {700 + node: {f"ring{node}", f"ring{(node + 1) % 99}"} for node in range(99)}
+    # A detour through crowded tokens takes more passes to reach node 30 than the chain does, but fewer hops.
+    detour = {800 + node: {f"crowd{node // 2}", f"crowd{node // 2 + 1}"} for node in range(14)}
+    chain[0].add("crowd0")
+    chain[30].add("crowd7")
+    memberships, links = graph_of(spark, chain | ring | detour)
+
+    passes = Mock(wraps=graph._advanced)
+    monkeypatch.setattr(graph, "_advanced", passes)
+    found = nearest_sources(memberships, spark.createDataFrame([(0,), (750,)], "node long"))
+    assert tuples(found) == brute_force.nearest(links, [0, 750])
+    assert passes.call_count < 20
 
 
 @pytest.mark.parametrize("crowded_above", [2, 1000])

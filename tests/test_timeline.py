@@ -116,5 +116,5 @@ def test_ordinary_keys_are_not_cut(spark):
 def test_the_number_of_cuts_follows_the_cluster_and_not_the_data(spark):
     cuts = find_cuts(spark.range(500_000), [], ["id"])
     slices = Counter(mapping(cuts.with_slice(spark.range(0, 500_000, 100), "slice"), "id", "slice").values())
-    assert 50 < cuts.count < 80
+    assert 50 < len(cuts.points) < 80
     assert sorted(slices) == list(range(len(slices)))

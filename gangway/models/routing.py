@@ -12,6 +12,7 @@ from gangway.functions.text import words_of
 from gangway.sources.folders import materialize_counted
 
 VOCABULARY_SIZE = 20_000
+MIN_TERM_SHARE = 0.00001
 
 
 def _with_terms(messages: DataFrame) -> DataFrame:
@@ -21,10 +22,12 @@ def _with_terms(messages: DataFrame) -> DataFrame:
     return messages.withColumn("words", words_of("message")).withColumn("terms", terms)
 
 
-def _vocabulary(training: DataFrame) -> list[str]:
+def _vocabulary(training: DataFrame, messages: int) -> list[str]:
     """The most common terms. Ties go by spelling, so the model does not depend on the order of rows."""
     counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+    # Without the floor, every task would send a whole vocabulary of rare terms as its candidates.
+    common = counts.where(F.col("count") >= MIN_TERM_SHARE * messages)
+    return [row.term for row in common.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
 
 
 def route_messages(messages: DataFrame, cutoff: datetime) -> DataFrame:
@@ -37,7 +40,7 @@ def route_messages(messages: DataFrame, cutoff: datetime) -> DataFrame:
 
     stages = [
         StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizerModel.from_vocabulary(_vocabulary(training), inputCol="terms", outputCol="features"),
+        CountVectorizerModel.from_vocabulary(_vocabulary(training, count), inputCol="terms", outputCol="features"),
         NaiveBayes(),
     ]
     topics, vectorizer, classifier = Pipeline(stages=stages).fit(training).stages

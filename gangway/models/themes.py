@@ -29,14 +29,14 @@ def _phrase_uses(messages: DataFrame) -> DataFrame:
     sentences = messages.withColumn("sentence", F.explode(F.split("message", _SENTENCE_END)))
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True, locale="en_US")
     triples = "arrays_zip(words, slice(words, 2, size(words)), slice(words, 3, size(words)))"
-    first, second, third = (F.col("triple")[field] for field in ("words", "1", "2"))
     return (
         remover.transform(sentences.withColumn("all_words", words_of("sentence", _MIN_WORD_LETTERS)))
-        .selectExpr("message_id", "topic", "week", f"posexplode({triples}) AS (place, triple)")
-        .where(second.isNotNull())
-        .withColumn("phrase", F.concat(first, F.lit(" "), second))
-        .withColumn("next_phrase", F.concat(second, F.lit(" "), third))
-        .drop("triple")
+        .selectExpr("message_id", "topic", "week", f"posexplode({triples}) AS (place, words)")
+        .withColumn("words", F.col("words").cast("struct<first: string, second: string, third: string>"))
+        .where(F.isnotnull("words.second"))
+        .withColumn("phrase", F.concat("words.first", F.lit(" "), "words.second"))
+        .withColumn("next_phrase", F.concat("words.second", F.lit(" "), "words.third"))
+        .drop("words")
     )
 
 

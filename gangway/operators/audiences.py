@@ -15,6 +15,7 @@ RULE_MIN_CONFIDENCE = 0.25
 
 # Sketches of 2**14 entries have a standard error below 1%.
 _SKETCH_LOG_SIZE = 14
+_SKETCH_MERGERS = 256
 _WEEK_DAYS = 7
 
 
@@ -76,17 +77,25 @@ def destination_rules(views: DataFrame) -> DataFrame:
     )
 
 
+def _audience_sketches(views: DataFrame) -> DataFrame:
+    """One set sketch per destination. Every input task makes its own, so they are merged in two steps."""
+    merger = F.spark_partition_id() % _SKETCH_MERGERS
+    return (
+        views.where(F.isnotnull("client_id"))
+        .select("destination", "client_id", merger.alias("merger"))
+        .groupBy("destination", "merger")
+        .agg(F.theta_sketch_agg("client_id", _SKETCH_LOG_SIZE).alias("audience"))
+        .groupBy("destination")
+        .agg(F.theta_union_agg("audience", _SKETCH_LOG_SIZE).alias("audience"))
+    )
+
+
 def audience_overlap(views: DataFrame) -> DataFrame:
     """Per pair of viewed destinations, estimates of the browsers that saw both and either.
 
     The log is reduced to one set sketch per destination, and only the sketches meet in pairs.
     """
-    audiences = (
-        views.where(F.isnotnull("client_id"))
-        .groupBy("destination")
-        .agg(F.theta_sketch_agg("client_id", _SKETCH_LOG_SIZE).alias("audience"))
-    )
-    audiences = materialize(audiences, "audiences")
+    audiences = materialize(_audience_sketches(views), "audiences")
     either = F.theta_sketch_estimate(F.theta_union("audience", "other.audience", _SKETCH_LOG_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("audience", "other.audience"))
     return (

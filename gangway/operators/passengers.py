@@ -92,11 +92,14 @@ def top_home_cities(seats: DataFrame, places: int = TOP_CITIES) -> DataFrame:
 
 def double_booked_passengers(seats: DataFrame) -> DataFrame:
     """The seats whose person is also booked, under another account, on an overlapping sailing."""
-    person = F.struct(match_form("passenger.first_name"), match_form("passenger.last_name"), "birth_date")
-    dated = seats.where("start_date < end_date").select(
-        person.alias("group"), F.col("uid").alias("member"), "slot", "start_date", "end_date"
+    names = [match_form(f"passenger.{part}").alias(part) for part in ("first_name", "last_name")]
+    person = F.struct(*names, "birth_date")
+    dated = (
+        seats.where("start_date < end_date")
+        .select(person.alias("group"), F.col("uid").alias("member"), "slot", "start_date", "end_date")
+        .dropna(subset=["group.first_name", "group.last_name", "group.birth_date"])
     )
-    dated = materialize(dated.dropna(subset=["group.col1", "group.col2", "group.birth_date"]), "seats")
+    dated = materialize(dated, "seats")
     return dated.join(overlapping_ranges(dated.drop("slot").distinct()), ["group", "member"]).selectExpr(
         "member AS uid",
         "slot",

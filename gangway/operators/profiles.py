@@ -37,7 +37,7 @@ def patch_of(**fields: Column) -> Column:
 
 def as_writes(records: DataFrame, record_id: str, op: str, **fields: Column) -> DataFrame:
     """One write per record. It has no log position yet, so it keeps the record's id as `source_id`."""
-    return records.where(F.col("uid") != "").select(
+    return records.select(
         F.col(record_id).alias("source_id"), "uid", "ts", F.lit(op).alias("op"), patch_of(**fields).alias("patch")
     )
 

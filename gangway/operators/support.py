@@ -1,7 +1,6 @@
 """What support staff work with: contact messages, their context, and an overview of each customer."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,7 @@ def message_context(
 ) -> DataFrame:
     """Per appended message, the sender's last form and payment attempt within `look_back` before it."""
     messages = materialize(contacts.where("status = 'appended'").select("message_id", "uid", "ts"), "messages")
+    # Both logs share one timeline, so their ids are kept apart.
     submitted = forms.withColumn("valid", is_valid_form()).selectExpr(
         "uid", "ts", "array(0, form_id) AS id", "struct(form_id AS id, ts, valid) AS form"
     )
@@ -61,6 +61,10 @@ def message_context(
     )
 
 
+def _per_account(log: DataFrame, **aggregates: Column) -> DataFrame:
+    return log.groupBy("uid").agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+
+
 def customer_overview(
     accounts: DataFrame,
     writes: DataFrame,
@@ -71,22 +75,22 @@ def customer_overview(
 ) -> DataFrame:
     """One row per account with its cart and activity. Each log is reduced per uid before the joins."""
     accepted = F.col("status") == "accepted"
-    per_uid = [
-        replay_writes(writes).select("uid", "destination", "confirmation_number"),
-        booking_writes(writes).groupBy("uid").agg(F.count_distinct("seq").alias("bookings")),
-        auth_events.where("action = 'sign_in'")
-        .groupBy("uid")
-        .agg(
-            F.count_distinct("auth_id").alias("sign_ins"),
-            F.count_distinct("client_id").alias("browsers"),
-            F.max("ts").alias("last_sign_in"),
-        ),
-        forms.groupBy("uid").agg(F.count_distinct("form_id").alias("forms")),
-        outcomes.distinct()
-        .groupBy("uid")
-        .agg(F.count_if(accepted).alias("accepted_payments"), F.count_if(~accepted).alias("failed_payments")),
-        first_deliveries(messages).groupBy("uid").agg(F.count("*").alias("messages")),
-    ]
-    overview = reduce(lambda left, right: left.join(right, "uid", "left"), per_uid, accounts.select("uid", "email"))
+    carts = replay_writes(writes).select("uid", "destination", "confirmation_number")
+    bookings = _per_account(booking_writes(writes), bookings=F.count_distinct("seq"))
+    logins = _per_account(
+        auth_events.where("action = 'sign_in'"),
+        sign_ins=F.count_distinct("auth_id"),
+        browsers=F.count_distinct("client_id"),
+        last_sign_in=F.max("ts"),
+    )
+    submitted = _per_account(forms, forms=F.count_distinct("form_id"))
+    tried = _per_account(
+        outcomes.distinct(), accepted_payments=F.count_if(accepted), failed_payments=F.count_if(~accepted)
+    )
+    written = _per_account(first_deliveries(messages), messages=F.count("*"))
+
+    overview = accounts.select("uid", "email")
+    for activity in (carts, bookings, logins, submitted, tried, written):
+        overview = overview.join(activity, "uid", "left")
     counts = ["bookings", "sign_ins", "browsers", "forms", "accepted_payments", "failed_payments", "messages"]
     return overview.fillna(0, counts)

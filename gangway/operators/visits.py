@@ -18,7 +18,7 @@ START, OTHER, EXIT = "start", "other", "exit"
 
 _DWELL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of a quantile is off by at most the inverse of this, as a share of all values.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
 
 def _browser_histories(requests: DataFrame, *columns: Column) -> Timeline:

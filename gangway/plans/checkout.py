@@ -13,13 +13,7 @@ from gangway.operators import accounts, bookings, confirmations, logins, payment
 from gangway.primitives.timeline import numbered
 from gangway.schemas import PROFILE
 from gangway.sources.folders import Folder, output_folder
-from gangway.sources.store import (
-    AppendTable,
-    SnapshotTable,
-    append_unseen,
-    append_with_quarantine,
-    publish_snapshot,
-)
+from gangway.sources.store import AppendTable, SnapshotTable, append_unseen, append_with_quarantine, publish_snapshot
 from gangway.sources.tables import read_table, read_tables
 
 
@@ -42,11 +36,10 @@ def _upsert_profiles(input_dir: str, output: Folder, writes: DataFrame) -> None:
 
 def _decide_signups(input_dir: str, output: Folder) -> DataFrame:
     signups, existing = read_tables(output.spark, input_dir, "signups", "accounts")
-    folder = output / "signups"
-    earlier = AppendTable(folder, signups.withColumn("status", F.lit("")).schema).read()
-    taken = existing.select("email").unionByName(accounts.created_accounts(earlier).select("email"))
-    registered = accounts.register_accounts(signups, taken)
-    return append_with_quarantine(folder, registered, "signup_id", F.col("status") == "created")
+    # Accounts that earlier runs created may not have reached the input yet.
+    created = AppendTable(output / "signups", "email string, status string").read().where("status = 'created'")
+    registered = accounts.register_accounts(signups, existing.select("email").union(created.select("email")))
+    return append_with_quarantine(output / "signups", registered, "signup_id", F.col("status") == "created")
 
 
 def _decide_bookings(input_dir: str, output: Folder, known_accounts: DataFrame) -> DataFrame:
@@ -94,7 +87,7 @@ def update_destinations(spark: SparkSession, input_dir: str, output_dir: str | N
     """Set each existing profile's destination to the last one that its customer picked.
 
     One row per uid with a profile or a pick: 'updated', 'untouched' or 'unknown_profile'. A pick is a
-    load of the dates page while signed in.
+    load of the dates page while signed in, and `old_destination` is what was stored before this run.
 
     Stores `picks`, `quarantined_picks` for customers without a profile, and new `profiles`.
     """
@@ -175,7 +168,7 @@ def assign_confirmations(
 def _continue_log(log: DataFrame, stages: list[DataFrame]) -> DataFrame:
     """Give new writes the positions after those of `log`: by time, then by stage, then by id."""
     writes = reduce(DataFrame.unionByName, (rows.withColumn("stage", F.lit(n)) for n, rows in enumerate(stages)))
-    writes = numbered(writes, ["ts", "stage", "source_id"], "seq")
+    writes = numbered(profiles.addressed(writes), ["ts", "stage", "source_id"], "seq")
     log_end = log.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
     return writes.withColumn("seq", F.col("seq") + log_end).select(log.columns)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,20 @@ def export_profiles(spark: SparkSession, input_dir: str, output_dir: str | None
     return profiles.flatten(from_parquet.unionByName(from_json))
 
 
+def _batch_bounds(writes: DataFrame, batches: int) -> list[int]:
+    """The position just before a log's first write, then the last position of each of its batches."""
+    quantiles = F.percentile_approx("seq", [n / batches for n in range(1, batches + 1)], accuracy=100 * batches)
+    first, cuts, last = writes.agg(F.min("seq"), quantiles, F.max("seq")).first()
+    return [-1] if first is None else sorted({first - 1, *[cut for cut in cuts if first <= cut < last], last})
+
+
+def _origins(base: DataFrame, writes: DataFrame) -> DataFrame:
+    in_base = base.selectExpr("uid", "'base' AS origin")
+    in_log = profiles.addressed(writes).selectExpr("uid", "'log' AS origin")
+    origin = F.expr("IF(min(origin) = max(origin), min(origin), 'both') AS origin")
+    return in_base.unionByName(in_log).groupBy("uid").agg(origin)
+
+
 def merge_patches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = MERGE_BATCHES
 ) -> DataFrame:
@@ -146,21 +161,16 @@ def merge_patches(
     append_unseen(output / "quarantined_writes", profiles.unaddressed(writes), "seq")
 
     table = SnapshotTable(output / "merged_profiles", PROFILE)
-    pending = writes.where(F.col("seq") > table.versions()[-1]) if table.versions() else writes
-    quantiles = F.percentile_approx("seq", [n / batches for n in range(1, batches + 1)])
-    first, cuts, last = pending.agg(F.min("seq"), quantiles, F.max("seq")).first()
-    if not table.versions():
-        table.publish(_imported_profiles(spark, input_dir), version=(first or 0) - 1)
-    for cut in sorted({min(cut, last) for cut in cuts} | {last}) if cuts else []:
-        batch = writes.where(F.col("seq").between(table.versions()[-1] + 1, cut))
-        table.publish(profiles.merge_patches(table.read(), batch), version=cut)
-
-    base = table.read(before=table.versions()[0] + 1).selectExpr("uid", "'base' AS origin")
-    logged = profiles.addressed(writes).selectExpr("uid", "'log' AS origin")
-    origins = base.unionByName(logged).groupBy("uid").agg(
-        F.expr("IF(min(origin) = max(origin), min(origin), 'both') AS origin")
-    )
-    return profiles.flatten(origins.join(table.read(), "uid"))
+    finished = table.versions()
+    start, *ends = _batch_bounds(writes.where(F.col("seq") > finished[-1]) if finished else writes, batches)
+    if not finished:
+        table.publish(_imported_profiles(spark, input_dir), version=start)
+    for done, end in pairwise([start, *ends]):
+        batch = writes.where(F.col("seq").between(done + 1, end))
+        table.publish(profiles.merge_patches(table.read(), batch), version=end)
+
+    base = table.read(before=table.versions()[0] + 1)
+    return profiles.flatten(_origins(base, writes).join(table.read(), "uid"))
 
 
 def reconcile_accounts(spark: SparkSession, input_dir: str) -> DataFrame:

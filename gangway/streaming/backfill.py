@@ -7,6 +7,7 @@ same `output_dir`, an interrupted backfill goes on where it stopped.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,11 @@ def _delivery_times(arrivals: Sequence[DataFrame]) -> list[Column]:
     return [F.timestamp_micros(F.lit(int(cut))) for cut in sorted(set(cuts))]
 
 
+def _within(instant: Column, after: Column | None, until: Column | None) -> Column:
+    """True from just `after` one cut `until` the next; a missing cut leaves that side open."""
+    return F.lit(after is None or instant > after) & F.lit(until is None or instant <= until)
+
+
 def backfill(job: StreamJob, input_dir: str, close: bool = True) -> DataFrame:
     """Feed a job its logs from `input_dir` through the `inbox` in its folder, and return its result.
 
@@ -47,18 +53,15 @@ def backfill(job: StreamJob, input_dir: str, close: bool = True) -> DataFrame:
     """
     spark = job.folder.spark
     inboxes = [Inbox(job.folder / "inbox", log) for log in job.logs]
-    pending = {inbox: inbox.undelivered(read_table(spark, input_dir, log)) for inbox, log in zip(inboxes, job.logs)}
-    streams = [inbox.stream() for inbox in inboxes]
-
-    rest = pending
-    for cut in _delivery_times([rows.select(inbox.arrival) for inbox, rows in pending.items()]):
-        for inbox, rows in rest.items():
-            inbox.deliver(rows.where(F.col(inbox.arrival) <= cut))
-        job.run(*streams, settings=_ONLY_BATCHES_WITH_DATA)
-        rest = {inbox: rows.where(F.col(inbox.arrival) > cut) for inbox, rows in pending.items()}
-    for inbox, rows in rest.items():
-        inbox.deliver(rows, complete_until=END_OF_INPUT if close else None)
-    job.run(*streams)
+    pending = {inbox: inbox.undelivered(read_table(spark, input_dir, inbox.log)) for inbox in inboxes}
+    cuts = _delivery_times([rows.select(inbox.arrival) for inbox, rows in pending.items()])
+
+    for after, until in pairwise([None, *cuts, None]):
+        is_last = until is None
+        for inbox, rows in pending.items():
+            delivery = rows.where(_within(F.col(inbox.arrival), after, until))
+            inbox.deliver(delivery, complete_until=END_OF_INPUT if is_last and close else None)
+        job.run(*[inbox.stream() for inbox in inboxes], settings={} if is_last else _ONLY_BATCHES_WITH_DATA)
     return job.result()
 
 

@@ -20,6 +20,7 @@ class Inbox:
     """Deliveries of one of the site's logs."""
 
     def __init__(self, folder: Folder, log: str):
+        self.log = log
         self._spark = folder.spark
         self._deliveries = AppendTable(folder / log, TABLES[log])
         self._sealed = [name for name in _SEALED_FIELDS if name in TABLES[log].names]

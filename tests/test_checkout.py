@@ -43,7 +43,7 @@ def site(tmp_path):
         accounts=[account("u1"), account("u2")],
         profile_writes=[booking(1, first_name="Ada", destination="Reef"), write(2, card_info=card())],
         signups=map(signup, [2, 3, 4, 5], ["new@example.com", "NEW@example.com", "U1@example.com", ""]),
-        auth_events=[auth(1, "sign_in"), auth(2, "sign_in", client_id=2, uid="u2")],
+        auth_events=[auth(n, "sign_in", client_id=n, uid=uid) for n, uid in enumerate(["", "u1", "u2"])],
         page_requests=[
             request(1, BOOKING_LINK),
             request(2, "dates.html?Fjord", at(minutes=2)),
@@ -52,6 +52,7 @@ def site(tmp_path):
             request(5, "confirmation.html?u2", at(minutes=1)),
             request(6, "confirmation.html?u2"),
             request(7, "confirmation.html"),
+            request(8, "dates.html?Isle", client_id=0),
         ],
         passenger_forms=[form(1, at(minutes=1), p1_city="Last"), form(2), form(3, uid="u2"), form(4, p1_city="")],
         payment_attempts=[attempt(1), attempt(2, card_number=AMEX), attempt(3, cvv=""), attempt(4, uid="u2")],
@@ -123,7 +124,7 @@ def test_the_latest_confirmation_is_stored(site, folder):
 def test_a_pick_never_creates_a_profile(site, folder):
     run_twice(checkout.update_destinations, site, folder)
     assert tuples(stored_profiles(folder), *SHOWN) == [("u1", "Ada", None, "Fjord", "Porton", "visa")]
-    assert tuples(stored(folder, "quarantined_picks"), "source_id", "reason") == [(4, "unknown_profile")]
+    assert mapping(stored(folder, "quarantined_picks"), "uid", "reason") == dict.fromkeys(["", "u2"], "unknown_profile")
 
 
 def test_equal_messages_stay_separate_and_are_appended_once(site, folder):

@@ -15,7 +15,8 @@ from gangway.sources.folders import materialize, materialize_counted
 
 SEGMENTS = 5
 
-_STARTS = 3
+# Spark's seeding ignores weights, so single fits often waste a centre on a rare habit.
+_STARTS = 6
 _POINTS_PER_TASK = 200_000
 _AXES = ("ln(bookings)", "paid_share", "pair_share", "mean_price")
 
@@ -60,7 +61,7 @@ def segment_customers(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     # Most customers have one or two bookings, so there are far fewer points than customers.
     points, count = materialize_counted(located.groupBy("key").agg(F.count("*").alias("weight")), "points")
-    if not count:
+    if count < 2:
         return habits.withColumn("segment", F.lit(0))
     features = array_to_vector("key")
     model = _fit_k_means(points.withColumn("features", features), count, segments)

@@ -33,10 +33,10 @@ CARD_TESTING_MIN_CARDS = 5
 _ENTER, _LEAVE, _COUNT = range(3)
 
 
-def screen(attempts: DataFrame, *keep: str) -> DataFrame:
-    """Mask each attempt and give it a `status`: its first fault, or 'accepted'. Copies stay.
+def screen(attempts: DataFrame) -> DataFrame:
+    """Mask each attempt and give it a `status`: its first fault, or 'accepted'.
 
-    The expiry is not checked. Works on a stream, and passes the columns in `keep` through.
+    The expiry is not checked. Copies stay. Works on a stream.
     """
     number = F.col("number")
     # The messages that the payment page shows, in the order in which it checks.
@@ -55,7 +55,6 @@ def screen(attempts: DataFrame, *keep: str) -> DataFrame:
         last_four(number).alias("last4"),
         "expiration_month",
         "expiration_year",
-        *keep,
     )
 
 
@@ -64,9 +63,9 @@ def screen_payments(attempts: DataFrame) -> DataFrame:
     return screen(attempts).distinct()
 
 
-def payment_outcomes(attempts: DataFrame, *keep: str) -> DataFrame:
-    """Id, time and `status` of the attempts that belong to a customer. Copies stay."""
-    return screen(attempts.where("uid != ''"), *keep).select("payment_id", "uid", "ts", "status", *keep)
+def payment_outcomes(attempts: DataFrame) -> DataFrame:
+    """Id, uid, time and `status` of each attempt, without anything about the card. Copies stay."""
+    return screen(attempts).select("payment_id", "uid", "ts", "status")
 
 
 def card_patches(screened: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def card_brand_profile(attempts: DataFrame) -> DataFrame:
 def payment_retries(outcomes: DataFrame, gap: timedelta = RETRY_GAP) -> DataFrame:
     """Runs of attempts by one customer. A run ends with a success, or with a pause of `gap`."""
     breaks = (F.col("previous.status") == "accepted") | (shifted("previous.ts", gap) <= F.col("ts"))
-    runs = Timeline(outcomes, ["uid"], ["ts", "payment_id"]).runs(breaks)
+    runs = Timeline(outcomes.where("uid != ''"), ["uid"], ["ts", "payment_id"]).runs(breaks)
     return runs.selectExpr(
         "first_payment_id",
         "uid",
@@ -122,13 +121,11 @@ def payment_retries(outcomes: DataFrame, gap: timedelta = RETRY_GAP) -> DataFram
     )
 
 
-def card_uses(attempts: DataFrame, *keep: str) -> DataFrame:
-    """The attempts that have a customer and a number, with a fingerprint as `card`. Copies stay."""
+def card_uses(attempts: DataFrame) -> DataFrame:
+    """The attempts that have a number, valid or not, with its fingerprint as `card`. Copies stay."""
     number = card_digits("card_number")
     card = card_fingerprint(number, card_key(attempts.sparkSession))
-    return attempts.where((F.col("uid") != "") & (number != "")).select(
-        "payment_id", "uid", "ts", card.alias("card"), *keep
-    )
+    return attempts.where(number != "").select("payment_id", "uid", "ts", card.alias("card"))
 
 
 def card_testing_alerts(
@@ -141,7 +138,7 @@ def card_testing_alerts(
     the window yet, and leaves with one unless a later use keeps it there.
     """
     ts, leaves_at = F.col("ts"), shifted("ts", window)
-    uses = Timeline(uses, ["uid", "card"], ["ts", "payment_id"]).scan(
+    uses = Timeline(uses.where("uid != ''"), ["uid", "card"], ["ts", "payment_id"]).scan(
         earlier={"held_until": leaves_at}, later={"used_again_at": ts}
     )
     uses = materialize(uses.drop("card"), "card-uses")
@@ -192,7 +189,7 @@ def match_billing(outcomes: DataFrame, addresses: DataFrame, look_back: timedelt
 
     That is 'missing', 'invalid' with its `reasons`, or 'valid'.
     """
-    accepted = outcomes.where("status = 'accepted'").select("payment_id", "uid", "ts")
+    accepted = outcomes.where("status = 'accepted' AND uid != ''").select("payment_id", "uid", "ts")
     address = F.struct("address_id", "ts", billing_faults().alias("reasons")).alias("address")
     submitted = addresses.select("uid", "ts", "address_id", address)
     rules = {"missing": F.isnull("address"), "invalid": F.col("address.reasons") != ""}

@@ -12,7 +12,7 @@ def current_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def payment_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The status of each customer's payment attempts, without anything about the card."""
+    """The status of each payment attempt, without anything about the card."""
     return payments.payment_outcomes(read_table(spark, input_dir, "payment_attempts"))
 
 

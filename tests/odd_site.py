@@ -14,8 +14,8 @@ from gangway.schemas import PASSENGER_FIELDS
 from tests import builders
 from tests.builders import AMEX, MASTERCARD, MENU, visa, with_check_digit
 
-_ACCOUNTS = ["agency", "U1", "ü2", *[f"u{n}" for n in range(1, 25)]]
-_UIDS = [*_ACCOUNTS, *["agency"] * 14, "stranger", "new3", ""]
+_ACCOUNTS = ["agency", "", "U1", "ü2", *[f"u{n}" for n in range(1, 25)]]
+_UIDS = [*_ACCOUNTS, *["agency"] * 14, "stranger", "new3"]
 _CLIENTS = [*range(-2, 22), *[7] * 12]
 
 _MICROSECOND, _TOLERANCE = timedelta(microseconds=1), timedelta(minutes=10)
@@ -24,6 +24,7 @@ _DELAYS = [*[timedelta(0)] * 5, _TOLERANCE, -_TOLERANCE, _TOLERANCE + _MICROSECO
 
 _DESTINATIONS = ["Isle", "Isle", "Reef", "Fjord", "Ås", "isle", "Nowhere"]
 _DATES = ["6/01/2024", "6/01/2024", "6/1/2024", "6/05/2024", "6/08/2024", "6/08/2024", "7/01/2024", "2/30/2024", "soon"]
+_DATES += ["1/1/0001", "12/31/9999"]
 _BIRTH_DATES = ["2/03/1980", "2/3/1980", "2/29/2000", "6/01/2024", "1/1/0001", "10/10/1582", "1/1/0000", "２/3/1980"]
 _ROOMS = ["Sea%20View%201", "Sea%20View%201", "Sea View 1", "Top%20Deck%20Sky%20Loft", "Hammock", "Galley", "%20"]
 _PRICES = ["$400.00", "$400.00", "$400", "$999.5", "$0.01", "$99999999.99", "$100000000", "$1.234", "400", "$4\n"]

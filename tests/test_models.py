@@ -15,9 +15,19 @@ from gangway.plans import predictions
 from gangway.plans.predictions import CUTOFF
 from gangway.session import overriding
 from gangway.sources.tables import read_tables
-from tests.builders import at, auth, message, request, table, write_site
+from tests.builders import MENU, at, attempt, auth, booking, form, message, request, table, write_site
 from tests.comparison import assert_same_rows, defined, mapping, records, tuples
 
+MODEL_JOBS = [
+    predictions.predict_payment,
+    predictions.recommend_destinations,
+    predictions.forecast_demand,
+    predictions.segment_customers,
+    predictions.route_messages,
+    predictions.message_themes,
+    predictions.detect_bots,
+]
+
 
 @pytest.mark.parametrize("site", ["sample_site", "odd_site"])
 def test_conversion_odds_match_following_the_walks_step_by_step(spark, request, site):
@@ -179,20 +189,26 @@ def test_crawlers_are_told_from_a_busy_agency_and_a_double_click(spark, tmp_path
     assert tuples(predictions.human_funnel(spark, site), "reached") == [(1,)] * 6
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        predictions.predict_payment,
-        predictions.recommend_destinations,
-        predictions.forecast_demand,
-        predictions.segment_customers,
-        predictions.route_messages,
-        predictions.message_themes,
-        predictions.detect_bots,
-    ],
-)
+@pytest.mark.parametrize("job", MODEL_JOBS)
 def test_partitioning_does_not_change_a_model(spark, odd_site, job):
     usual = job(spark, odd_site).toArrow()
     scattered = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overriding(spark, scattered):
         assert usual.num_rows and tuples(job(spark, odd_site)) == tuples(usual)
+
+
+@pytest.mark.parametrize("job", MODEL_JOBS)
+def test_a_model_copes_with_next_to_nothing_to_learn_from(spark, tmp_path, job):
+    # These messages are made up for the test.
+    texts = [message(str(n), "My card was refused", topic="") for n in range(3)]
+    site = write_site(
+        tmp_path,
+        menu_entries=MENU,
+        profile_writes=[booking(1)],
+        page_requests=[request(1, "dates.html?Isle")],
+        passenger_forms=[form(1), form(2, uid="u2"), form(3, CUTOFF)],
+        payment_attempts=[attempt(1)],
+        contact_messages=[*texts, message("new", None, CUTOFF)],
+    )
+    values = [value for row in tuples(job(spark, site)) for value in row]
+    assert values and np.isfinite([value for value in values if isinstance(value, float)]).all()

@@ -1,7 +1,9 @@
 """Customer segments by booking habits."""
 
+from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -45,9 +47,14 @@ def _fit_k_means(points: DataFrame, count: int, k: int) -> KMeansModel:
     """
     laid_out = points.repartition(ceil(count / _POINTS_PER_TASK), "key").sortWithinPartitions("key")
     laid_out = laid_out.select("features", "weight").persist()
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, weightCol="weight", seed=seed, tol=0.01).fit(laid_out)
+
     try:
-        fits = [KMeans(k=k, weightCol="weight", seed=seed, tol=0.01).fit(laid_out) for seed in range(_STARTS)]
-        return min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.6e}"))
+        with ThreadPoolExecutor(_STARTS) as pool:
+            return min(pool.map(fit, range(_STARTS)), key=lambda model: float(f"{model.summary.trainingCost:.6e}"))
     finally:
         laid_out.unpersist()
 

@@ -51,7 +51,7 @@ def message_context(
         recent = shifted(f"{event}.ts", look_back) >= F.col("ts")
         return F.when(recent, F.col(f"{event}.{field}")).alias(f"{event}_{field}")
 
-    events = submitted.unionByName(tried, allowMissingColumns=True)
+    events = materialize(submitted.unionByName(tried, allowMissingColumns=True), "events")
     return as_of_join(messages, events, "uid", "message_id", "id").select(
         *messages.columns,
         if_recent("form", "id"),

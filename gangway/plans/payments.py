@@ -44,7 +44,7 @@ def abandoned_carts(spark: SparkSession, input_dir: str) -> DataFrame:
     One row per form of a customer: 'paid' with the first accepted payment, 'failed' if every attempt
     was refused, or 'abandoned' if there was none.
     """
-    carts = payments.submitted_carts(read_table(spark, input_dir, "passenger_forms"))
+    carts = materialize(payments.submitted_carts(read_table(spark, input_dir, "passenger_forms")), "carts")
     return payments.abandoned_carts(carts, payment_outcomes(spark, input_dir))
 
 

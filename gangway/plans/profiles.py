@@ -136,7 +136,7 @@ def _batch_bounds(writes: DataFrame, batches: int) -> list[int]:
     """The position just before a log's first write, then the last position of each of its batches."""
     quantiles = F.percentile_approx("seq", [n / batches for n in range(1, batches + 1)], accuracy=100 * batches)
     first, cuts, last = writes.agg(F.min("seq"), quantiles, F.max("seq")).first()
-    return [-1] if first is None else sorted({first - 1, *[cut for cut in cuts if first <= cut < last], last})
+    return [] if first is None else sorted({first - 1, *[cut for cut in cuts if first <= cut < last], last})
 
 
 def _origins(base: DataFrame, writes: DataFrame) -> DataFrame:
@@ -154,23 +154,22 @@ def merge_patches(
     One row per uid, whose `origin` says whether it is known from the dump ('base'), the 'log' or
     'both'.
 
-    Each version of `merged_profiles` is numbered by the last log position it holds, so a later run goes
-    on from there. Writes without a uid go to `quarantined_writes`.
+    The dump is stored once, as `base_profiles`. Each version of `merged_profiles` is numbered by the last
+    log position it holds, so a later run goes on from there. Writes without a uid go to
+    `quarantined_writes`.
     """
     output, writes = output_folder(spark, output_dir), read_table(spark, input_dir, "profile_writes")
     append_unseen(output / "quarantined_writes", profiles.unaddressed(writes), "seq")
 
+    base = SnapshotTable(output / "base_profiles", PROFILE).publish(_imported_profiles(spark, input_dir), version=0)
     table = SnapshotTable(output / "merged_profiles", PROFILE)
-    finished = table.versions()
-    start, *ends = _batch_bounds(writes.where(F.col("seq") > finished[-1]) if finished else writes, batches)
-    if not finished:
-        table.publish(_imported_profiles(spark, input_dir), version=start)
-    for done, end in pairwise([start, *ends]):
+    merged, pending = base, writes
+    if finished := table.versions():
+        merged, pending = table.read(), writes.where(F.col("seq") > finished[-1])
+    for done, end in pairwise(_batch_bounds(pending, batches)):
         batch = writes.where(F.col("seq").between(done + 1, end))
-        table.publish(profiles.merge_patches(table.read(), batch), version=end)
-
-    base = table.read(before=table.versions()[0] + 1)
-    return profiles.flatten(_origins(base, writes).join(table.read(), "uid"))
+        merged = table.publish(profiles.merge_patches(merged, batch), version=end)
+    return profiles.flatten(_origins(base, writes).join(merged, "uid"))
 
 
 def reconcile_accounts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session that the jobs run in, and the settings they read from it."""
 
+import logging
 import secrets
 import threading
 from collections.abc import Iterator, Mapping
@@ -25,8 +26,6 @@ _SETTINGS = {
     "spark.sql.redaction.string.regex": "[0-9A-Fa-f]{64,}",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs of many steps outgrow the default of 100 compiled classes, and would compile them again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -40,6 +39,7 @@ _LOCAL_STREAM_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
+_log = logging.getLogger(__name__)
 _overriding = threading.RLock()
 
 
@@ -94,5 +94,6 @@ def card_key(spark: SparkSession) -> str:
     That is enough for batch jobs; a payment stream that is to resume in another session needs it set.
     """
     if spark.conf.get(CARD_SECRET_SETTING, None) is None:
+        _log.warning("%s is not set, so payment streams cannot resume in another session", CARD_SECRET_SETTING)
         spark.conf.set(CARD_SECRET_SETTING, secrets.token_hex())
     return sha256(spark.conf.get(CARD_SECRET_SETTING).encode()).hexdigest()

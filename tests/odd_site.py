@@ -65,7 +65,7 @@ class _Dice(Random):
         usual = {"dates.html": 1, "room.html": 3, "passenger.html": 5}.get(page, 0)
         query = "&".join(tokens[: self.choice([usual] * 5 + [2, 6])])
         if page == "confirmation.html":
-            query = self.choice(_UIDS)
+            query = self.choice(_UIDS) if self.random() < 0.8 else ""
         site, fragment = self.choice(["", "https://sea.example/a/"]), self.choice([""] * 4 + ["#top", "#a/b?c&d"])
         return self.pick([f"{site}{page}{'?' if query else ''}{query}{fragment}"], odd=0.04)
 

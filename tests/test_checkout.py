@@ -149,6 +149,9 @@ def test_checkout_gives_the_same_tables_after_a_failure_at_every_stage(spark, od
     rejects = SnapshotTable(folder / "rejects", "stage string, source_id long").read()
     assert len(set(tuples(rejects))) == rejects.count()
     assert {stage for stage, _ in tuples(rejects)} == {"signup", "booking", "payment", "confirmation"}
+    loads = mapping(defined("assign_confirmations", odd_site), "request_id", "status")
+    unnamed = sorted(("confirmation", load) for load, status in loads.items() if status == "missing_uid")
+    assert tuples(rejects.where("stage = 'confirmation'")) == unnamed
 
 
 @pytest.mark.parametrize("job", [checkout.run_checkout, checkout.screen_payments, payment_jobs.standardize_cards])

@@ -131,5 +131,5 @@ def test_a_merge_resumes_after_its_last_finished_batch(spark, odd_site, folder):
 
 def test_the_manifest_has_a_folder_per_day_of_departure(spark, odd_site, folder):
     days = {str(row["start_date"]) for row in records(passenger_jobs.passenger_manifest(spark, odd_site, folder.path))}
-    names = {path.name for path in Path(folder.path, "manifest", "version=0").glob("start_date=2*")}
+    names = {path.name for path in Path(folder.path, "manifest", "version=0").glob("start_date=[0-9]*")}
     assert names == {f"start_date={day}" for day in days - {"None"}}

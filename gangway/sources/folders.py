@@ -1,5 +1,6 @@
-"""Folders on the file system that the cluster shares. Nothing here ever deletes a file."""
+"""Folders on the file system that the cluster shares."""
 
+import itertools
 import logging
 import tempfile
 import uuid
@@ -11,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gangway.session import is_local
+from gangway.session import is_local, overriding
+
+# Otherwise a finished query's shuffle files stay until its plan happens to be collected as garbage.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _log = logging.getLogger(__name__)
 
@@ -53,6 +57,16 @@ class Folder:
         """Read the Parquet files in the folder."""
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Put a small file into the folder, and return its full address."""
+        file_system, location = (self / name)._locate()
+        stream = file_system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file_system.makeQualified(location).toString()
+
     @contextmanager
     def publishing(self, name: str) -> Iterator["Folder"]:
         """Yield a hidden folder to fill, and rename it to `name` if the block succeeds.
@@ -88,15 +102,53 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once and cut their lineage with a written table, which outlives any executor."""
-    folder = scratch_folder(rows.sparkSession, purpose)
+def _write(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
     return folder.read(rows.schema)
 
 
-def materialize_counted(rows: DataFrame, purpose: str, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows on their way out: all, or those `where` a condition holds."""
+def _write_counted(rows: DataFrame, folder: Folder, where: Column | None) -> tuple[DataFrame, int]:
     written, count = Observation(), F.count("*") if where is None else F.count_if(where)
-    stored = materialize(rows.observe(written, count.alias("rows")), purpose)
+    stored = _write(rows.observe(written, count.alias("rows")), folder)
     return stored, written.get["rows"]
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once and cut their lineage with a written table, which outlives any executor."""
+    return _write(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_counted(rows: DataFrame, purpose: str, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows on their way out: all, or those `where` a condition holds."""
+    return _write_counted(rows, scratch_folder(rows.sparkSession, purpose), where)
+
+
+class Workspace:
+    """The intermediate tables of one computation. See `workspace`."""
+
+    def __init__(self, folder: Folder):
+        self._folder, self._numbers = folder, itertools.count()
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like `materialize`, for as long as the workspace lasts."""
+        return _write(rows, self._folder / f"{next(self._numbers)}-{purpose}")
+
+    def store_counted(self, rows: DataFrame, purpose: str, where: Column | None = None) -> tuple[DataFrame, int]:
+        """Like `materialize_counted`, for as long as the workspace lasts."""
+        return _write_counted(rows, self._folder / f"{next(self._numbers)}-{purpose}", where)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """Make a new scratch folder for a computation in several steps, and remove it when the block ends.
+
+    Each step's shuffle files are freed as soon as the step is stored. A result that is to outlive the
+    block must be saved with `materialize`.
+    """
+    folder = scratch_folder(spark, purpose).create()
+    try:
+        with overriding(spark, _FREE_SHUFFLES_AT_ONCE):
+            yield Workspace(folder)
+    finally:
+        file_system, location = folder._locate()
+        file_system.delete(location, True)

@@ -15,12 +15,17 @@ from gangway.sources.folders import materialize, materialize_counted
 
 # Around a ring, steps would go on doubling for ever.
 _LONGEST_STEP = 2**24
+_PASSES_BY_ORDER = 2
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node with an edge, the one among itself and its neighbours that hashes lowest."""
+    """For each node with an edge, the one among itself and its neighbours that hashes lowest.
+
+    The first passes take the smallest node instead, which gathers all members of a token at once.
+    """
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    lowest = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ends.columns])
+    draws = [F.lit(0) if seed < _PASSES_BY_ORDER else F.xxhash64(end, F.lit(seed)) for end in ends.columns]
+    lowest = F.least(*[F.struct(draw, F.col(end).alias("id")) for draw, end in zip(draws, ends.columns)])
     return ends.groupBy("node").agg(F.min(lowest)["id"].alias("leader"))
 
 

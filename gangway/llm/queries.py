@@ -1,13 +1,15 @@
 """Reports on the corpus tables in a folder. Each applies one operator, with its production settings."""
 
 import os
+from fractions import Fraction
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gangway.llm import chat, encoding, mixing, sharding
+from gangway.llm import chat, encoding, exact_search, jaccard, mixing, neighbours, sharding, substrings, toxicity
 from gangway.llm.byte_bpe import Vocabulary
+from gangway.llm.classifier import Classifier
 from gangway.llm.token_counts import count_tokens
 from gangway.sources.folders import materialize
 
@@ -39,6 +41,23 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_classifier(docs: DataFrame, input_dir: str) -> Classifier:
+    """Train on the stored labels, without those of the quarter of the documents that is held out for testing."""
+    return toxicity.fit_toxicity(docs, read_table(docs.sparkSession, input_dir, "labels").where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for toxicity, and tell whether its label was held out from training."""
+    docs = read_table(spark, input_dir, "documents")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    scored = toxicity.score_toxicity(docs, toxicity_classifier(docs, input_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's bytes and tokens, and flag those that do not fit into one context."""
     counted = count_tokens(read_table(spark, input_dir, "documents"), read_vocabulary(tokenizer_dir))
@@ -104,3 +123,38 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell how many words of each document the production mix takes."""
     mix = mix_by_rank(read_table(spark, input_dir, "documents"))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """Each row as often as the production mix takes it. One that is cut short counts if half of it is taken."""
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("*").alias("content")).alias("doc_id"), F.struct("*").alias("row"))
+    taken = mix_by_rank(keyed.select("doc_id", "row.source", "row.text")).documents.where("taken > 0")
+    times = taken.groupBy("doc_id").agg(F.sum(F.expr("(2 * taken + size) DIV (2 * size)")).alias("times"))
+    chosen = keyed.dropDuplicates(["doc_id"]).join(times.where("times > 0"), "doc_id")
+    return chosen.select("row", F.expr("explode(sequence(1, times))")).select("row.*")
+
+
+def repeat_removal(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Remove all passages of 35 words or more that repeat, and fingerprint the words that each document keeps."""
+    cleaned = substrings.remove_repeats(read_table(spark, input_dir, "documents").select("doc_id", "text"), window=35)
+    # Single spaces are right as they are, and matching them all would take most of the time.
+    single_spaced = F.trim(F.regexp_replace(_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles agree to 90% or more, directly or through others."""
+    settings = jaccard.JoinSettings(words=3, threshold=Fraction(90, 100))
+    return jaccard.near_duplicate_classes(read_table(spark, input_dir, "documents"), settings)
+
+
+def exact_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner product in steps of 1/1024."""
+    rows = exact_search.quantize(read_table(spark, input_dir, "embeddings"), scale=1024)
+    return exact_search.top_k(rows, rows.where("vec_id % 100 = 0"), k=10)
+
+
+def approximate_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the highest inner product that the index finds."""
+    vectors = read_table(spark, input_dir, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)

@@ -61,16 +61,15 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def column_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
-) -> Callable[[Column], Column]:
-    """Make a Spark function of one that takes an Arrow array of strings or lists, of bounded size."""
+def column_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """Make a Spark function of one on Arrow arrays. The first, of strings or lists, is of bounded size."""
     prepare_workers(spark)
 
-    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for rows in _slices(values):
-                yield compute(values[rows])
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arguments = batch if isinstance(batch, tuple) else (batch,)
+            for rows in _slices(arguments[0]):
+                yield compute(*[argument[rows] for argument in arguments])
 
     # The results never vary. The mark only keeps the optimizer from repeating the call for each use of it.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()
@@ -81,6 +80,16 @@ def valid_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def text_bytes(column: str) -> Column:
+    """A text column as its bytes, whether they are UTF-8 or not."""
+    return F.col(column).cast("string").cast("binary")
+
+
+def row_key() -> Column:
+    """A key for joining results back to rows of `doc_id` and `text`, even if ids are null or repeated."""
+    return F.struct("doc_id", F.xxhash64(text_bytes("text")).alias("text_hash"))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by an integer `key` into batches of about `size` bytes that split no key."""
     waiting, waiting_bytes, last_key = [], 0, None

@@ -1,10 +1,12 @@
 """Destinations to suggest to a browser, from what others viewed along with its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.operators import menu
 from gangway.operators.audiences import baskets
+from gangway.primitives.joins import lookup
+from gangway.sources.folders import materialize
 
 SUGGESTIONS = 3
 
@@ -12,46 +14,54 @@ SUGGESTIONS = 3
 _PRIOR_WEIGHT = 5.0
 
 
-def _affinities(client_baskets: DataFrame, menu_entries: DataFrame) -> DataFrame:
-    """Per menu `destination`, its `popularity` and a map of how strongly each other one points to it.
+def _votes(basket_counts: DataFrame) -> DataFrame:
+    """The `votes` of those who have `seen` one destination for each `destination` that they viewed too.
 
     A browser has one vote per destination it viewed, split over its basket, so crawlers that view
-    everything carry little weight. Equal baskets are counted together first.
+    everything carry little weight.
     """
-    votes = (
-        client_baskets.groupBy("basket")
-        .count()
-        .selectExpr("basket", "CAST(count / size(basket) AS DECIMAL(28,6)) AS votes", "explode(basket) AS seen")
+    return (
+        basket_counts.selectExpr(
+            "basket", "CAST(count / size(basket) AS DECIMAL(28,6)) AS votes", "explode(basket) AS seen"
+        )
         .selectExpr("seen", "votes", "explode(basket) AS destination")
         .groupBy("seen", "destination")
         .agg(F.sum("votes").alias("votes"))
     )
-    shares = votes.selectExpr("*", "sum(votes) OVER (PARTITION BY seen) AS viewers").groupBy("destination").agg(
-        F.sum("votes").alias("popularity"),
-        F.expr(f"map_from_entries(collect_list(struct(seen, double(votes) / (viewers + {_PRIOR_WEIGHT})))) AS pulls"),
-    )
-    return menu.destinations(menu_entries).select("destination").join(shares, "destination", "left")
 
 
 def recommend_destinations(views: DataFrame, menu_entries: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
     """Per browser with a view, the unseen destinations that its own point to most, best first.
 
-    Ties go to the more popular destination and then to the first by name. The model has one entry
-    per menu destination, so every browser is scored where it is, without a further shuffle.
+    Ties go to the more popular destination and then to the first by name. Browsers with equal baskets
+    are scored once. A basket's candidates are what it points to, and as many of the most popular
+    destinations as it could need to fill its places.
     """
-    client_baskets = baskets(views)
-    ranked = """
-        sort_array(transform(
-            filter(model, entry -> NOT array_contains(basket, entry.destination)),
-            entry -> struct(
-                aggregate(basket, 0D, (sum, seen) -> sum - coalesce(entry.pulls[seen], 0D)) AS rank,
-                -coalesce(entry.popularity, 0) AS tie_break,
-                entry.destination AS destination
-            )
-        ))
-    """
-    return (
-        client_baskets.withColumn("model", menu.as_list(_affinities(client_baskets, menu_entries)))
-        .select("client_id", F.posexplode(F.slice(F.expr(ranked), 1, suggestions)))
-        .selectExpr("client_id", "pos + 1 AS place", "col.destination")
+    client_baskets = materialize(baskets(views), "baskets")
+    basket_counts = client_baskets.groupBy("basket").count()
+    votes = materialize(_votes(basket_counts), "votes")
+
+    share = F.col("votes").cast("double") / (F.sum("votes").over(Window.partitionBy("seen")) + _PRIOR_WEIGHT)
+    pulls = votes.select("seen", "destination", share.cast("decimal(18,15)").alias("pull"))
+    popularity = votes.groupBy("destination").agg(F.sum("votes").alias("popularity"))
+    ranked = menu.destinations(menu_entries).join(popularity, "destination", "left")
+    ranked = ranked.select(
+        "destination", F.row_number().over(Window.orderBy(F.desc("popularity"), "destination")).alias("rank")
+    )
+
+    pointed_to = basket_counts.select(
+        "basket", F.explode("basket").alias("seen")
+    ).join(pulls.join(ranked, "destination"), "seen")
+    popular = basket_counts.selectExpr(
+        "basket", f"explode(sequence(1, size(basket) + {suggestions})) AS rank", "0 AS pull"
+    )
+    best = (
+        pointed_to.drop("seen")
+        .unionByName(popular.join(ranked, "rank"))
+        .where("NOT array_contains(basket, destination)")
+        .groupBy("basket", "destination", "rank")
+        .agg(F.sum("pull").alias("pull"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("basket").orderBy(F.desc("pull"), "rank")))
+        .where(F.col("place") <= suggestions)
     )
+    return lookup(client_baskets, best, "basket", "inner").select("client_id", "place", "destination")

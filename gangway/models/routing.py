@@ -1,49 +1,58 @@
-"""Which of the staff's topics a contact message belongs to, learned from the messages they labelled."""
+"""Which of the staff's topics a contact message belongs to, learned from the messages they labelled.
+
+This is naive Bayes with the counts of all terms kept in a table, so no term is too rare to decide.
+"""
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.text import words_of
-from gangway.sources.folders import materialize_counted
+from gangway.primitives.joins import lookup
+from gangway.sources.folders import materialize, materialize_counted
 
-VOCABULARY_SIZE = 20_000
-MIN_TERM_SHARE = 0.00001
+# Every message has this term, so its counts are those of the topics, and every topic is a candidate.
+_ALWAYS = ""
 
 
-def _with_terms(messages: DataFrame) -> DataFrame:
-    """Add each message's distinct words and word pairs. The empty term keeps a vocabulary non-empty."""
+def _terms(messages: DataFrame, *keep: str) -> DataFrame:
+    """One row per message and distinct word or word pair."""
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> concat_ws(' ', word, next))"
-    terms = F.expr(f"array_distinct(concat(array(''), words, {pairs}))")
-    return messages.withColumn("words", words_of("message")).withColumn("terms", terms)
+    terms = F.expr(f"array_distinct(concat(array('{_ALWAYS}'), words, {pairs}))")
+    return messages.select(*keep, words_of("message").alias("words")).select(*keep, F.explode(terms).alias("term"))
+
+
+def _fixed_log(value: Column) -> Column:
+    """A logarithm whose sums do not depend on the order of adding."""
+    return F.log(value).cast("decimal(12,9)")
 
 
-def _vocabulary(training: DataFrame, messages: int) -> list[str]:
-    """The most common terms. Ties go by spelling, so the model does not depend on the order of rows."""
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    # Without the floor, every task would send a whole vocabulary of rare terms as its candidates.
-    common = counts.where(F.col("count") >= MIN_TERM_SHARE * messages)
-    return [row.term for row in common.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+def _evidence(counts: DataFrame) -> DataFrame:
+    """Per term, the `topics` that it was seen with, each with the `weight` that it has over an unseen one."""
+    weight = _fixed_log(F.col("count") + (F.col("term") != _ALWAYS).cast("int")).alias("weight")
+    return counts.groupBy("term").agg(
+        F.collect_list(F.struct(F.col("topic").alias("candidate"), weight)).alias("topics")
+    )
 
 
 def route_messages(messages: DataFrame, cutoff: datetime) -> DataFrame:
-    """Predict the topic of each message from `cutoff` on, with naive Bayes on the labelled ones before."""
+    """Predict the topic of each message from `cutoff` on, from the labelled ones before. Ties go by spelling."""
     labelled = messages.where((F.col("ts") < cutoff) & F.isnotnull("topic"))
-    training, count = materialize_counted(_with_terms(labelled).select("topic", "terms"), "labelled-messages")
+    counts = materialize(_terms(labelled, "topic").groupBy("term", "topic").count(), "term-counts")
+    evidence, term_count = materialize_counted(_evidence(counts), "evidence")
+    per_term = _fixed_log(F.sum("count") + term_count).alias("cost_per_term")
+    costs = counts.groupBy(F.col("topic").alias("candidate")).agg(per_term)
+
     incoming = messages.where(F.col("ts") >= cutoff)
-    if not count:
+    if not term_count:
         return incoming.selectExpr("message_id", "topic", "string(NULL) AS predicted_topic")
-
-    stages = [
-        StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizerModel.from_vocabulary(_vocabulary(training, count), inputCol="terms", outputCol="features"),
-        NaiveBayes(),
-    ]
-    topics, vectorizer, classifier = Pipeline(stages=stages).fit(training).stages
-    predicted = F.lit(topics.labels)[F.col("prediction").cast("int")]
-    scored = classifier.transform(vectorizer.transform(_with_terms(incoming)))
-    return scored.select("message_id", "topic", predicted.alias("predicted_topic"))
+    known = lookup(_terms(incoming, "message_id", "topic"), evidence, "term", "inner")
+    scores = (
+        known.selectExpr("*", "count(*) OVER (PARTITION BY message_id) AS known_terms")
+        .select("message_id", "topic", "known_terms", F.inline("topics"))
+        .groupBy("message_id", "topic", "known_terms", "candidate")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    best = F.min_by("candidate", F.expr("struct(known_terms * cost_per_term - weight, candidate)"))
+    return lookup(scores, costs, "candidate").groupBy("message_id", "topic").agg(best.alias("predicted_topic"))

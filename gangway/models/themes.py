@@ -1,8 +1,12 @@
 """Themes that customers keep writing about, found without labels and without fixing their number.
 
-A phrase is two telling words that follow each other in a sentence. Phrases that many messages use
-are kept, and two that overlap are tied together if they mostly come together, as 'card keeps' and
-'keeps refused' do. A theme is a chain of such ties, and a message can raise several.
+A word is tied to a more frequent word that stands near it in at least half of its messages, as
+'refused' is to 'card'. A theme is a tree of such ties, so sentences in quite different words meet
+in the word that their subject cannot do without. Each sentence raises the theme that its words
+weigh most for, and a message can raise several.
+
+Greetings and filler are told by being common and yet hardly ever in a message's main sentence, which
+is the one with the rarest words.
 """
 
 from pyspark.ml.feature import StopWordsRemover
@@ -13,66 +17,117 @@ from gangway.functions.clock import utc_day
 from gangway.functions.text import words_of
 from gangway.primitives.graph import linked_groups
 from gangway.primitives.joins import lookup
-from gangway.sources.folders import materialize, materialize_counted
+from gangway.sources.folders import Workspace, materialize, workspace
 
 MIN_MESSAGES = 3
-MIN_MESSAGE_SHARE = 0.02
 WORDS_PER_THEME = 6
+# The theme of the messages that raise no other. No word has brackets.
+NO_THEME = "(other)"
 
-_MIN_TIE_STRENGTH = 0.5
 _MIN_WORD_LETTERS = 3
-_SENTENCE_END = r"[.!?;,]++(?:\s|\z)|[\r\n\t]++"
+_SENTENCE_END = r"[.!?;:,]++(?:\s|\z)|[\r\n\t]++"
+# Anything shorter is taken for a greeting or a name, unless the message has nothing else.
+_MIN_SENTENCE_WORDS = 3
+_NEAR_WORDS = 4
+_MIN_TIE_STRENGTH = 0.5
+# A word is filler if this share of all messages has it, and under this share of those in their main sentence.
+_COMMON_SHARE, _MIN_MAIN_SHARE = 0.05, 0.2
+
+_MESSAGE = ["message_id", "topic", "week"]
 
 
-def _phrase_uses(messages: DataFrame) -> DataFrame:
-    """Each use of a `phrase`, with its `place` in the sentence and the `next_phrase` that overlaps it."""
-    sentences = messages.withColumn("sentence", F.explode(F.split("message", _SENTENCE_END)))
+def _word_uses(messages: DataFrame) -> DataFrame:
+    """Each use of a telling `word`, with its `sentence`, whether that `is_full`, and the words `near` after it."""
+    sentences = messages.select(*_MESSAGE, F.posexplode(F.split("message", _SENTENCE_END)).alias("sentence", "text"))
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True, locale="en_US")
-    triples = "arrays_zip(words, slice(words, 2, size(words)), slice(words, 3, size(words)))"
+    near = f"slice(words, place + 2, {_NEAR_WORDS})"
+    uses = f"inline(transform(words, (word, place) -> struct(word AS word, place AS place, {near} AS near)))"
     return (
-        remover.transform(sentences.withColumn("all_words", words_of("sentence", _MIN_WORD_LETTERS)))
-        .selectExpr("message_id", "topic", "week", f"posexplode({triples}) AS (place, words)")
-        .withColumn("words", F.col("words").cast("struct<first: string, second: string, third: string>"))
-        .where(F.isnotnull("words.second"))
-        .withColumn("phrase", F.concat("words.first", F.lit(" "), "words.second"))
-        .withColumn("next_phrase", F.concat("words.second", F.lit(" "), "words.third"))
-        .drop("words")
+        remover.transform(sentences.withColumn("all_words", words_of("text", _MIN_WORD_LETTERS)))
+        .withColumn("is_full", F.size(words_of("text")) >= _MIN_SENTENCE_WORDS)
+        .selectExpr(*_MESSAGE, "sentence", "is_full", uses)
     )
 
 
-def _themed_phrases(uses: DataFrame, min_messages: float) -> DataFrame:
-    """Each common phrase with its `messages`, its mean `place` and its `theme`."""
-    messages = F.count_distinct("message_id").alias("messages")
-    common = uses.groupBy("phrase").agg(messages, F.avg("place").alias("place"))
-    common = materialize(common.where(F.col("messages") >= min_messages), "phrases")
-    ties = (
-        uses.groupBy("phrase", "next_phrase")
-        .agg(messages)
-        .where(F.col("messages") >= _MIN_TIE_STRENGTH * min_messages)
-        .join(common.selectExpr("phrase", "messages AS with_first"), "phrase")
-        .join(common.selectExpr("phrase AS next_phrase", "messages AS with_next"), "next_phrase")
-        .where(F.col("messages") > _MIN_TIE_STRENGTH * F.greatest("with_first", "with_next"))
-        .selectExpr("explode(array(phrase, next_phrase)) AS node", "struct(phrase, next_phrase) AS token")
+def _in_real_sentences(uses: DataFrame) -> DataFrame:
+    """The uses in full or main sentences, with `is_main`. A single rare word, such as a name, makes no main one."""
+    counted = lookup(uses, uses.groupBy("word").agg(F.count_distinct("message_id").alias("messages")), "word")
+    in_sentence = Window.partitionBy("message_id", "sentence").orderBy("messages")
+    second_rarest = F.nth_value("messages", 2).over(
+        in_sentence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    by_rarity = Window.partitionBy("message_id").orderBy(F.desc("is_full"), F.asc_nulls_last("second_rarest"))
+    return (
+        counted.repartition("message_id")
+        .withColumn("second_rarest", second_rarest)
+        .withColumn("is_main", F.rank().over(by_rarity) == 1)
+        .where("is_full OR is_main")
+        .select(*_MESSAGE, "sentence", "is_main", "word", "place", "near")
     )
-    chains = linked_groups(common.selectExpr("phrase AS node"), materialize(ties, "ties"))
-    return common.join(chains.selectExpr("node AS phrase", "first AS theme"), "phrase")
 
 
-def _typical_words(phrases: DataFrame) -> DataFrame:
-    """Per theme, its most used words in the order in which people write them."""
-    ranking = Window.partitionBy("theme").orderBy(F.desc("messages"), "word")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return (
-        phrases.select("*", F.posexplode(F.split("phrase", " ")).alias("offset", "word"))
-        .groupBy("theme", "word")
-        .agg(F.max("messages").alias("messages"), F.min(F.col("place") + F.col("offset")).alias("place"))
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= WORDS_PER_THEME)
-        .groupBy("theme")
-        .agg(F.array_join(in_order, ", ").alias("typical_words"))
+def _recurring_words(uses: DataFrame, message_count: int, min_messages: int) -> DataFrame:
+    """The words of at least `min_messages` messages, with that number, mean `place` and whether each `is_filler`."""
+    per_message = uses.groupBy("word", "message_id").agg(
+        F.expr("max(is_main) AS is_main"), F.min("place").alias("place")
+    )
+    words = per_message.groupBy("word").agg(
+        F.count("*").alias("messages"), F.avg("place").alias("place"), F.expr("avg(int(is_main)) AS main")
+    )
+    is_filler = (F.col("messages") >= _COMMON_SHARE * message_count) & (F.col("main") < _MIN_MAIN_SHARE)
+    return words.where(F.col("messages") >= min_messages).select(
+        "word", "messages", "place", is_filler.alias("is_filler")
     )
 
 
+def _with_themes(space: Workspace, words: DataFrame, uses: DataFrame) -> DataFrame:
+    """Give each word that is no filler the `tree` of ties that it belongs to."""
+    telling = words.where("NOT is_filler").select("word", "messages")
+    pairs = (
+        uses.select("message_id", "word", F.explode("near").alias("other"))
+        .selectExpr("message_id", "stack(2, word, other, other, word) AS (word, head)")
+        .groupBy("word", "head")
+        .agg(F.count_distinct("message_id").alias("together"))
+        .where("together > 1")
+    )
+    ties = (
+        lookup(lookup(pairs, telling, "word", "inner"), telling.toDF("head", "head_messages"), "head", "inner")
+        .where(F.col("together") >= _MIN_TIE_STRENGTH * F.col("messages"))
+        .where("head_messages > messages OR (head_messages = messages AND head < word)")
+        .groupBy("word")
+        .agg(F.expr("min_by(head, struct(-together, -head_messages, head)) AS head"))
+    )
+    memberships = space.store(ties, "ties").selectExpr("explode(array(word, head)) AS node", "head AS token")
+    trees = linked_groups(telling.selectExpr("word AS node"), memberships).selectExpr("node AS word", "first AS tree")
+    return words.join(trees, "word", "left")
+
+
+def _raised(uses: DataFrame, words: DataFrame, message_count: int) -> DataFrame:
+    """Each message with each `tree` that one of its sentences raises. An aside that is half filler raises none."""
+    weight = F.log1p(message_count / F.col("messages")).cast("decimal(12,9)")
+    trees = (
+        lookup(uses, words, "word", "inner")
+        .repartition("message_id")
+        .groupBy("message_id", "sentence", "is_main", "tree")
+    )
+    sentences = trees.agg(
+        F.sum(weight).alias("weight"), F.count("*").alias("words")
+    ).groupBy("message_id", "sentence", "is_main")
+    judged = sentences.agg(
+        F.expr("min_by(tree, IF(tree IS NULL, NULL, struct(-weight, tree))) AS tree"),
+        F.expr("sum(IF(tree IS NULL, -words, words)) > 0 AS is_telling"),
+    )
+    return judged.where("tree IS NOT NULL AND (is_main OR is_telling)").select("message_id", "tree").distinct()
+
+
+def _descriptions(words: DataFrame) -> DataFrame:
+    """Per tree, its most frequent word as the `theme`, and the first few as its `typical_words`."""
+    rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("messages"), "place", "word"))
+    top = words.where("tree IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= WORDS_PER_THEME)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return top.groupBy("tree").agg(in_order[0].alias("theme"), F.array_join(in_order, ", ").alias("typical_words"))
+
+
 def _closest_topics(counts: DataFrame) -> DataFrame:
     """Per theme, the staff topic most often given to its messages, and its share of the labelled ones."""
     return (
@@ -87,21 +142,30 @@ def _closest_topics(counts: DataFrame) -> DataFrame:
     )
 
 
-def message_themes(messages: DataFrame, min_share: float = MIN_MESSAGE_SHARE) -> DataFrame:
-    """Per theme of at least `min_share` of the messages and per week, how many `messages` raise it.
+def message_themes(messages: DataFrame, min_messages: int = MIN_MESSAGES) -> DataFrame:
+    """Per `theme` of at least `min_messages` messages and per `week`, how many `messages` raise it.
 
     Each theme comes with its `typical_words`, the staff's `closest_topic` and that `topic_share`.
-    A low share marks a theme that the staff's topics do not capture.
+    A low share marks a theme that the staff's topics do not capture. Every message is counted: one
+    that raises no theme under `NO_THEME`.
     """
     week = F.trunc(utc_day("ts"), "week").alias("week")
-    messages, count = materialize_counted(messages.select("message_id", "topic", week, "message"), "messages")
-    uses = materialize(_phrase_uses(messages), "phrase-uses")
-    phrases = materialize(_themed_phrases(uses, max(MIN_MESSAGES, min_share * count)), "themes")
-    counts = (
-        lookup(uses, phrases.select("phrase", "theme"), "phrase", "inner")
-        .groupBy("theme", "week", "topic")
-        .agg(F.count_distinct("message_id").alias("messages"))
-    )
-    counts = materialize(counts, "theme-counts")
-    weekly = counts.groupBy("theme", "week").agg(F.sum("messages").alias("messages"))
-    return _typical_words(phrases).join(weekly, "theme").join(_closest_topics(counts), "theme", "left")
+    with workspace(messages.sparkSession, "themes") as space:
+        messages, message_count = space.store_counted(
+            messages.select("message_id", "topic", week, "message"), "messages"
+        )
+        uses = space.store(_in_real_sentences(space.store(_word_uses(messages), "all-uses")), "uses")
+        words = space.store(_recurring_words(uses, message_count, min_messages), "words")
+        words = space.store(_with_themes(space, words, uses), "themed-words")
+
+        raised = space.store(_raised(uses, words, message_count), "raised")
+        recurring = (
+            raised.groupBy("tree").count().where(F.col("count") >= min_messages).join(_descriptions(words), "tree")
+        )
+        themed = messages.join(lookup(raised, recurring, "tree", "inner"), "message_id", "left")
+        counts = themed.fillna({"theme": NO_THEME, "typical_words": ""}).groupBy(
+            "theme", "typical_words", "week", "topic"
+        )
+        counts = materialize(counts.agg(F.count("*").alias("messages")), "theme-counts")
+    weekly = counts.groupBy("theme", "typical_words", "week").agg(F.sum("messages").alias("messages"))
+    return weekly.join(_closest_topics(counts), "theme", "left")

@@ -96,18 +96,11 @@ def audience_overlap(views: DataFrame) -> DataFrame:
     The log is reduced to one set sketch per destination, and only the sketches meet in pairs.
     """
     audiences = materialize(_audience_sketches(views), "audiences")
-    either = F.theta_sketch_estimate(F.theta_union("audience", "other.audience", _SKETCH_LOG_SIZE))
-    both = F.theta_sketch_estimate(F.theta_intersection("audience", "other.audience"))
-    return (
-        audiences.withColumn("others", menu.as_list(audiences))
-        .select("destination", "audience", F.explode("others").alias("other"))
-        .where("destination < other.destination")
-        .select(
-            F.col("destination").alias("destination_a"),
-            F.col("other.destination").alias("destination_b"),
-            F.least(both, either).alias("saw_both"),
-            either.alias("saw_either"),
-        )
+    either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", _SKETCH_LOG_SIZE))
+    both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
+    ones, others = (audiences.toDF(f"destination_{side}", f"audience_{side}") for side in "ab")
+    return ones.join(others, F.col("destination_a") < F.col("destination_b")).select(
+        "destination_a", "destination_b", F.least(both, either).alias("saw_both"), either.alias("saw_either")
     )
 
 

@@ -1,13 +1,10 @@
 """The menu: the destinations, sailings and rooms that can be chosen."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.values import read_price
 
-# The most entries of one kind that a job may hold in a single list.
-MAX_LISTED = 10_000
-
 
 def destinations(menu_entries: DataFrame) -> DataFrame:
     """The `destination` keys, with `label` and `port`."""
@@ -31,23 +28,7 @@ def room_prices(menu_entries: DataFrame) -> DataFrame:
     )
 
 
-def as_list(entries: DataFrame) -> Column:
-    """A subquery that gives rows, at most one per menu entry, as an array of structs.
-
-    Every task gets a copy, so the query fails if there are more than `MAX_LISTED`.
-    """
-    listed = F.collect_list(F.struct(*entries.columns))
-    too_many = F.raise_error(f"the menu has more than {MAX_LISTED} entries of one kind")
-    checked = F.when(F.count("*") > MAX_LISTED, too_many).otherwise(listed)
-    return entries.limit(MAX_LISTED + 1).agg(checked).scalar()
-
-
 def offer_grid(menu_entries: DataFrame) -> DataFrame:
-    """Every bookable offer: each destination on each sailing in each room."""
-    return (
-        destinations(menu_entries)
-        .withColumns({"sailings": as_list(sailings(menu_entries)), "rooms": as_list(rooms(menu_entries))})
-        .select("*", F.inline("sailings"))
-        .select("*", F.inline("rooms"))
-        .select("destination", "start_date", "room_type", "label", "port", "end_date", "room_price")
-    )
+    """Every bookable offer: the product of the destinations, the sailings and the rooms."""
+    grid = destinations(menu_entries).crossJoin(sailings(menu_entries)).crossJoin(rooms(menu_entries))
+    return grid.select("destination", "start_date", "room_type", "label", "port", "end_date", "room_price")

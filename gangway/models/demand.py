@@ -14,26 +14,36 @@ from gangway.sources.folders import materialize
 HORIZON_DAYS = 14
 
 _HALF_LIFE_DAYS = 90
+_FITTING_STEPS = 20
+_LARGEST_LOG = 50
 # Penalties on the level, on each weekday's effect and on weekly growth, in units of observed views.
 _PENALTIES = np.array([0, *[10] * 7, 5000])
 
 
 def _site_forecast(totals: Mapping[date, int], days: Sequence[date]) -> list[float]:
-    """Extend the site's daily totals to `days` with a log-linear fit of weekday and growth."""
+    """Extend the site's daily totals to `days` by Poisson regression on weekday and growth.
+
+    From the first view on, a day without a total had no views.
+    """
     if not totals:
         return [0.0] * len(days)
-    past = sorted(totals)
-    views = np.array([totals[day] for day in past], dtype=float)
-    offsets = np.array([(day - past[-1]).days for day in past])
+    first_seen = min(totals)
+    past = [first_seen + timedelta(days=n) for n in range((days[0] - first_seen).days)]
+    views = np.array([totals.get(day, 0) for day in past], dtype=float)
 
-    def design(dates: Sequence[date], days_ahead: np.ndarray) -> np.ndarray:
+    def design(dates: Sequence[date]) -> np.ndarray:
         weekdays = np.eye(7)[[day.weekday() for day in dates]]
-        return np.column_stack([np.ones(len(dates)), weekdays, days_ahead / 7])
+        return np.column_stack([np.ones(len(dates)), weekdays, [(day - days[0]).days / 7 for day in dates]])
 
-    # The logarithm of a count is the more certain the larger the count, and old days matter less.
-    weights, known = views * 0.5 ** (-offsets / _HALF_LIFE_DAYS), design(past, offsets)
-    effects = np.linalg.solve((known.T * weights) @ known + np.diag(_PENALTIES), (known.T * weights) @ np.log(views))
-    return np.exp(design(days, np.arange(1, len(days) + 1)) @ effects).tolist()
+    known, recency = design(past), 0.5 ** (np.arange(len(past))[::-1] / _HALF_LIFE_DAYS)
+    fitted = (views + views.mean()) / 2
+    for _ in range(_FITTING_STEPS):
+        weighted = known.T * (recency * fitted)
+        effects = np.linalg.solve(
+            weighted @ known + np.diag(_PENALTIES), weighted @ (np.log(fitted) + views / fitted - 1)
+        )
+        fitted = np.exp(np.clip(known @ effects, -_LARGEST_LOG, _LARGEST_LOG))
+    return np.exp(np.minimum(design(days) @ effects, _LARGEST_LOG)).tolist()
 
 
 def forecast_demand(

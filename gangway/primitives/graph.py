@@ -5,13 +5,14 @@ members of a token are never paired up, so a token that a third of all nodes sha
 than its rows. Each pass is written to shared storage, so a lost executor costs one pass at most.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.primitives.joins import lookup
-from gangway.sources.folders import materialize, materialize_counted
+from gangway.sources.folders import Workspace, materialize, materialize_counted, workspace
 
 # Around a ring, steps would go on doubling for ever.
 _LONGEST_STEP = 2**24
@@ -100,24 +101,62 @@ def _advanced(reached: DataFrame, steps: DataFrame, crowds: DataFrame) -> DataFr
     return offers.union(reached.withColumn("is_new", F.lit(False))).groupBy("node").agg(best).select("node", "best.*")
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each node connected to a source `node`, the fewest `hops` and the smallest `source` that near.
-
-    Paths spread from all sources at once, by at least one hop per pass. Along chains in which each
-    token joins just two nodes, the step doubles with every pass, so a thousand links take ten.
-    """
-    memberships = materialize(memberships.distinct(), "memberships")
+def _spread(space: Workspace, memberships: DataFrame, sources: DataFrame, node_count: int) -> DataFrame:
+    """The best `path` of each node that the sources reach."""
     tokens = memberships.groupBy("token").agg(F.min("node"), F.max("node"), F.count("*").alias("members"))
-    crowds = materialize(lookup(memberships, tokens.where("members > 2"), "token", "left_semi"), "crowds")
+    crowds = space.store(lookup(memberships, tokens.where("members > 2"), "token", "left_semi"), "crowds")
     pairs = tokens.where("members = 2").drop("token", "members").withColumn("length", F.lit(1))
-    steps, step_count = materialize_counted(_both_ways(pairs), "steps")
+    steps, step_count = space.store_counted(_both_ways(pairs), "steps")
 
-    longest = steps
-    reached = sources.distinct().selectExpr("node", "struct(0L AS hops, node AS source) AS path", "true AS is_new")
-    reached, new_count = materialize_counted(reached, "paths")
+    longest, finished, passes = steps, [], 0
+    reached, new_count = space.store_counted(
+        sources.selectExpr("node", "(0L AS hops, node AS source) AS path", "true AS is_new"), "paths"
+    )
     while new_count:
-        reached, new_count = materialize_counted(_advanced(reached, steps, crowds), "paths", where=F.col("is_new"))
+        passes += 1
+        reached, new_count = space.store_counted(_advanced(reached, steps, crowds), "paths", where=F.col("is_new"))
         if new_count and step_count:
-            longest, step_count = materialize_counted(_doubled(longest), "steps")
+            longest, step_count = space.store_counted(_doubled(longest), "steps")
             steps = steps.unionByName(longest)
-    return reached.selectExpr("node", "int(path.hops) AS hops", "path.source")
+
+        # A path of fewer hops than there were passes is final, and its neighbours have heard of it.
+        is_done = F.col("path.hops") < passes
+        if new_count and 2 * (done_count := reached.where(is_done).count()) >= node_count:
+            done, reached, node_count = reached.where(is_done), reached.where(~is_done), node_count - done_count
+            steps, longest = (space.store(_avoiding(some, done), "steps") for some in (steps, longest))
+            spent = lookup(crowds, done, "node", "left_semi").select("token").distinct()
+            crowds = space.store(lookup(crowds, spent, "token", "left_anti"), "crowds")
+            finished.append(done)
+    return reduce(DataFrame.union, finished, reached).drop("is_new")
+
+
+def _avoiding(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    from_others = lookup(steps, nodes.select("node"), "node", "left_anti")
+    return lookup(from_others, nodes.selectExpr("node AS neighbour"), "neighbour", "left_anti")
+
+
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each node connected to a source `node`, the fewest `hops` and the smallest `source` that near.
+
+    Paths spread from all sources at once, by at least one hop per pass. No path leads through a node
+    that shares just one token, so these leaves are set aside until the end. Along chains in which each
+    token then joins two nodes, the step doubles with every pass, and a thousand links take ten. Each
+    time that half of the remaining nodes are done, they leave the search together with their links.
+    """
+    with workspace(memberships.sparkSession, "distances") as space:
+        memberships = space.store(memberships.distinct(), "memberships")
+        sources = space.store(sources.distinct(), "sources")
+        shared = memberships.groupBy("token").count().where("count > 1")
+        memberships = space.store(lookup(memberships, shared, "token", "left_semi"), "shared")
+        inner = memberships.groupBy("node").count().where("count > 1").select("node").union(sources).distinct()
+        inner, inner_count = space.store_counted(inner, "inner")
+        core = space.store(lookup(memberships, inner, "node", "left_semi"), "core")
+
+        paths = _spread(space, core, sources, inner_count)
+        token_paths = lookup(core, paths, "node", "inner").groupBy("token").agg(F.min("path").alias("path"))
+        leaves = lookup(lookup(memberships, inner, "node", "left_anti"), token_paths, "token", "inner")
+        hops = [
+            rows.selectExpr("node", f"int(path.hops + {more}) AS hops", "path.source")
+            for more, rows in enumerate((paths, leaves))
+        ]
+        return materialize(DataFrame.union(*hops), "distances")

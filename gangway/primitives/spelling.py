@@ -3,21 +3,26 @@
 Two edits leave at least one third of a text untouched, so near matches meet in a bucket named
 after that third (Li, Deng, Wang and Feng, "Pass-Join", 2011). What remains of both texts without
 it is still at most two edits apart. A crowded bucket is therefore split again in the same way,
-until each text has only a few others to be compared with. No match is missed.
+until each text has only a few others to be compared with.
+
+Repetitive texts share many thirds, and splitting only multiplies them. So each *root*, the texts of
+one group and about one length, is compared directly as soon as that is cheaper. No match is missed.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.primitives.joins import lookup
-from gangway.sources.folders import materialize
+from gangway.sources.folders import materialize, workspace
 
 MAX_EDITS = 2
 CROWDED_ABOVE = 16
 
 _THIRDS = MAX_EDITS + 1
+# What it costs to take an entry through a pass, in comparisons.
+_ENTRY_COST = 4
 
 
 def _by_length(texts: DataFrame) -> DataFrame:
@@ -26,7 +31,7 @@ def _by_length(texts: DataFrame) -> DataFrame:
     return (
         texts.selectExpr("group", "text", "text AS rest", f"stack({MAX_EDITS + 2}, {roles}) AS (is_shorter, growth)")
         .where("length(text) >= growth")
-        .withColumn("bucket", F.expr("xxhash64(group, length(text) - growth)"))
+        .withColumns(dict.fromkeys(("root", "bucket"), F.expr("xxhash64(group, length(text) - growth)")))
     )
 
 
@@ -48,22 +53,40 @@ def _by_thirds(entries: DataFrame) -> DataFrame:
 
 
 def _with_crowding(entries: DataFrame, crowded_above: int) -> DataFrame:
-    """Drop the entries that meet no shorter text, and mark those whose bucket is to be split again."""
+    """Drop the entries that meet no shorter text, count these `rivals`, and mark the buckets to split again."""
     # With a rest of under three characters there is nothing to split, and the alphabet bounds the crowd.
     crowded = (F.count("*") > crowded_above) & (F.min(F.length("rest")) >= _THIRDS)
-    buckets = entries.where("is_shorter").groupBy("bucket").agg(crowded.alias("crowded"))
+    buckets = entries.where("is_shorter").groupBy("bucket").agg(F.count("*").alias("rivals"), crowded.alias("crowded"))
     return lookup(entries, buckets, "bucket", "inner")
 
 
-def near_matches(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
-    """The pairs `text_a < text_b` in each `group` of `text`s, with their `distance` of 1 or 2."""
-    crowds, settled = _by_length(texts.select("group", "text").distinct()), []
-    while not settled or not crowds.isEmpty():
-        entries = materialize(_with_crowding(_by_thirds(crowds), crowded_above), "buckets")
-        settled.append(entries.where("NOT crowded"))
-        crowds = entries.where("crowded").drop("crowded")
+def _common_start(texts: Column) -> Column:
+    """Aggregate: the length of the prefix that all texts share, which is that of the least and the greatest."""
+    agree = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), lambda one, other: one.eqNullSafe(other))
+    return F.least(F.array_position(F.array_append(agree, False), False) - 1, F.min(F.length(texts)))
 
-    entries = reduce(DataFrame.unionByName, settled)
+
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Take out of each `rest` how all in its bucket begin and end. That changes no distance between them."""
+    head = _common_start(F.col("rest"))
+    tail = F.least(_common_start(F.reverse("rest")), F.min(F.length("rest")) - head)
+    ends = entries.groupBy("bucket").agg(head.cast("int").alias("head"), tail.cast("int").alias("tail"))
+    trimmed = lookup(entries, ends, "bucket").withColumn(
+        "rest", F.expr("substr(rest, head + 1, length(rest) - head - tail)")
+    )
+    return trimmed.drop("head", "tail")
+
+
+def _futile_roots(entries: DataFrame, unsplit: DataFrame) -> DataFrame:
+    """The roots whose entries of one pass cost more to go on with than all their pairs cost to compare."""
+    cost = F.when(F.col("crowded") | F.col("is_shorter"), _ENTRY_COST).otherwise(F.col("rivals"))
+    pairs = unsplit.groupBy("root").agg((F.count_if("is_shorter") * F.count_if(~F.col("is_shorter"))).alias("pairs"))
+    return (
+        entries.groupBy("root").agg(F.sum(cost).alias("cost")).join(pairs, "root").where("cost > pairs").select("root")
+    )
+
+
+def _compared(entries: DataFrame) -> DataFrame:
     shorter = entries.where("is_shorter").selectExpr("bucket", "group", "text AS shorter")
     longer = entries.where("NOT is_shorter").selectExpr("bucket", "group", "text AS longer")
     return (
@@ -78,3 +101,23 @@ def near_matches(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFr
         .where("distance > 0")
         .distinct()
     )
+
+
+def near_matches(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+    """The pairs `text_a < text_b` in each `group` of `text`s, with their `distance` of 1 or 2."""
+    with workspace(texts.sparkSession, "spelling") as space:
+        unsplit = _by_length(space.store(texts.select("group", "text").distinct(), "texts"))
+        entries, crowded = space.store_counted(
+            _with_crowding(_by_thirds(unsplit), crowded_above), "buckets", F.col("crowded")
+        )
+        settled = [entries.where("NOT crowded")]
+        while crowded:
+            crowds = _without_common_ends(entries.where("crowded").select(unsplit.columns))
+            entries = space.store(_with_crowding(_by_thirds(crowds).distinct(), crowded_above), "buckets")
+            futile = space.store(_futile_roots(entries, unsplit), "futile")
+            entries = lookup(entries, futile, "root", "left_anti")
+            settled += [entries.where("NOT crowded"), lookup(unsplit, futile, "root", "left_semi")]
+            crowded = entries.where("crowded").count()
+        return materialize(
+            _compared(reduce(DataFrame.union, (part.select(unsplit.columns) for part in settled))), "matches"
+        )

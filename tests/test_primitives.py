@@ -1,7 +1,7 @@
 """The graph, spelling and overlap searches agree with comparing everything with everything."""
 
 from datetime import date, timedelta
-from itertools import product
+from itertools import combinations, product
 from random import Random
 from unittest.mock import Mock
 
@@ -11,6 +11,7 @@ from gangway.primitives import graph
 from gangway.primitives.graph import linked_groups, nearest_sources
 from gangway.primitives.overlaps import overlapping_ranges
 from gangway.primitives.spelling import near_matches
+from gangway.sources.folders import Workspace
 from tests import brute_force
 from tests.comparison import tuples
 
@@ -54,6 +55,18 @@ def test_long_chains_and_rings_take_few_passes_and_shortcuts_are_corrected(spark
     assert passes.call_count < 20
 
 
+def test_a_chain_of_tokens_with_three_members_takes_few_passes(spark, monkeypatch):
+    chain = {node: {f"link{node}", f"link{node + 1}", f"own{node}"} for node in range(201)}
+    bystanders = {1000 + node: {f"link{node}", f"private{node}"} for node in range(201)}
+    memberships, links = graph_of(spark, chain | bystanders)
+    passes = Mock(wraps=graph._advanced)
+    monkeypatch.setattr(graph, "_advanced", passes)
+    assert tuples(
+        nearest_sources(memberships, spark.range(1000, 1001).toDF("node"))
+    ) == brute_force.nearest(links, [1000])
+    assert passes.call_count < 12
+
+
 @pytest.mark.parametrize("crowded_above", [2, 1000])
 def test_near_matches_miss_nothing(spark, crowded_above):
     dice = Random(3)
@@ -67,6 +80,22 @@ def test_near_matches_miss_nothing(spark, crowded_above):
     assert tuples(found) == brute_force.near_pairs(texts)
 
 
+@pytest.mark.parametrize("step", [1, 50])
+def test_long_repetitive_texts_are_not_split_without_end(spark, monkeypatch, step):
+    texts = ["a" * (n * step) + "b" + "a" * (999 - n * step) for n in range(20)]
+    store, sizes = Workspace.store, []
+
+    def measured(space, rows, purpose):
+        stored = store(space, rows, purpose)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", measured)
+    found = near_matches(spark.createDataFrame([(0, text) for text in texts], "group int, text string"))
+    assert tuples(found) == [(0, *pair, 2) for pair in combinations(sorted(texts), 2)]
+    assert sum(sizes) < 1000
+
+
 def test_overlaps_are_counted_once_and_touching_ranges_are_none(spark):
     dice = Random(4)
     starts = (date(1969, 11, 1) + timedelta(days=dice.randrange(120)) for _ in range(200))

@@ -8,20 +8,31 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from gangway.plans import bookings, checkout, offers, passengers, payments, predictions, profiles, support, traffic
+from gangway.plans import (
+    bookings,
+    checkout,
+    offers,
+    passengers,
+    payments,
+    predictions,
+    privacy,
+    profiles,
+    support,
+    traffic,
+)
 from gangway.session import get_session
 from gangway.sources.folders import Folder
 from gangway.sources.store import publish_snapshot
 from gangway.streaming import backfill
 
-_JOB_MODULES = (checkout, profiles, offers, bookings, passengers, payments, traffic, support, predictions, backfill)
+_BATCH_MODULES = (checkout, profiles, privacy, offers, bookings, passengers, payments, traffic, support, predictions)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of the job modules that take a session and a folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in (*_BATCH_MODULES, backfill)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

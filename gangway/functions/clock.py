@@ -12,6 +12,9 @@ DAY = timedelta(days=1)
 # How far a browser's clock may be from the arrival time for a row to count as timely.
 TIMELY_WITHIN = timedelta(minutes=10)
 
+# Options with which instants pass through JSON without losing their microseconds.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def micros(span: timedelta) -> int:
     """A span in whole microseconds."""

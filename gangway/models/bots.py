@@ -11,6 +11,7 @@ from gangway.functions.urls import BOOKING_STEPS
 from gangway.operators.confirmations import confirmation_loads
 from gangway.operators.visits import OTHER, page_moves
 from gangway.primitives.joins import lookup
+from gangway.primitives.timeline import Timeline
 
 BOT_THRESHOLD = 0.5
 
@@ -29,13 +30,13 @@ def _booking_step(page: str) -> Column:
     return F.array_position(F.lit(list(BOOKING_STEPS)), F.col(page))
 
 
-def _navigation_signs(requests: DataFrame) -> DataFrame:
+def _navigation_signs(histories: Timeline) -> DataFrame:
     dwell = F.col("dwell")
     off_path = (F.col("to_page") == OTHER) | (_booking_step("to_page") > _booking_step("from_page") + 1)
     evidence = F.count(dwell) + _BENEFIT_OF_DOUBT
     evenness = F.greatest(F.lit(0.0), 1 - F.stddev(F.log1p(dwell)) / _HUMAN_SPREAD)
     return (
-        page_moves(requests)
+        page_moves(histories)
         .groupBy("client_id")
         .agg(
             F.count("*").alias("requests"),
@@ -53,8 +54,8 @@ def _probed_accounts(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
     return foreign.groupBy("client_id").agg(F.count("*").alias("probed_accounts"))
 
 
-def detect_bots(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
-    """Per browser, four signs from 0 to 1, the `score` they add up to and the verdict `is_bot`.
+def detect_bots(histories: Timeline, requests: DataFrame, auth_events: DataFrame) -> DataFrame:
+    """Per browser in the `page_histories` of `requests`, four signs from 0 to 1, their `score` and `is_bot`.
 
     `haste` is the share of pages left unread and `regularity` how clock-like the pace is.
     `wandering` is the share of moves that skip a booking step or leave the site's pages. `probing`
@@ -62,7 +63,7 @@ def detect_bots(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
     """
     log_odds = sum((weight * F.col(sign) for sign, weight in _WEIGHTS.items()), F.lit(_BASE_LOG_ODDS))
     return (
-        _navigation_signs(requests)
+        _navigation_signs(histories)
         .join(_probed_accounts(requests, auth_events), "client_id", "left")
         .fillna({"probed_accounts": 0})
         .withColumn("probing", F.expr("probed_accounts / (probed_accounts + 2)"))

@@ -1,27 +1,35 @@
 """Signups and accounts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.clock import utc_day
 from gangway.functions.text import all_that_apply, ascii_lower, first_that_applies, generated_key, is_email
 from gangway.operators.history import booking_writes
-from gangway.operators.profiles import as_writes
+from gangway.operators.profiles import Stage, as_writes
 from gangway.primitives.joins import lookup
 
 # The fields of a flat starter record that later steps fill in.
 _UNCHOSEN_FIELDS = ("destination", "suite", "date", "confirmation_num")
 
 
-def register_accounts(signups: DataFrame, accounts: DataFrame) -> DataFrame:
+def first_signup_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each signup as it first arrived."""
+    first = F.min_by(F.struct(deliveries.columns), "received_at")
+    return deliveries.groupBy("signup_id").agg(first.alias("first")).select("first.*")
+
+
+def register_accounts(signups: DataFrame, accounts: DataFrame, order: Sequence[str] = ("signup_id",)) -> DataFrame:
     """Each signup once, with a `status`: 'malformed_email', 'email_taken' or 'created'.
 
-    An email belongs to the account that has it, or else to the first signup that asks for it.
+    An email belongs to the account that has it, or else to the first signup in `order` that asks for it.
     """
     attempts = signups.distinct().withColumn("address", F.when(is_email("email"), ascii_lower("email")))
     winners = (
         attempts.groupBy("address")
-        .agg(F.min("signup_id").alias("winner"))
+        .agg(F.min_by("signup_id", F.struct(*order)).alias("winner"))
         .join(accounts.select(ascii_lower("email").alias("address")).distinct(), "address", "left_anti")
     )
     rules = {"malformed_email": F.isnull("address"), "created": F.col("winner") == F.col("signup_id")}
@@ -46,7 +54,7 @@ def add_accounts(accounts: DataFrame, registered: DataFrame) -> DataFrame:
 def signup_writes(registered: DataFrame) -> DataFrame:
     """The 'set' that starts each new account's profile. The email comes only with a booking."""
     created = registered.where("status = 'created'")
-    return as_writes(created, "signup_id", "set", first_name=F.col("first_name"), last_name=F.col("last_name"))
+    return as_writes(created, "signup_id", Stage.SIGNUP, first_name=F.col("first_name"), last_name=F.col("last_name"))
 
 
 def seed_profiles(signups: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from gangway.functions.text import first_that_applies
 from gangway.functions.urls import decode_spaces
 from gangway.functions.values import is_occupied, money_total, read_date, read_expiry, read_price
 from gangway.operators import menu
-from gangway.operators.profiles import as_writes
+from gangway.operators.profiles import Stage, as_writes
 from gangway.operators.selections import has_choices, with_selection
 from gangway.operators.validation import passenger_faults
 from gangway.primitives.joins import lookup
@@ -26,13 +26,12 @@ def requests_with_query(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("url").contains("?"))
 
 
-def decide_bookings(forms: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Give each form, which comes with the `url` it was submitted from, its selection and `status`.
+def judge_forms(forms: DataFrame, *keep: str) -> DataFrame:
+    """Give each form, which comes with its page's `url` and its account's `email`, its selection and `status`.
 
     `reasons` lists the form's failed rules. The offer and its price are taken on trust.
     """
-    known = lookup(forms, accounts.select("uid", "email"), "uid")
-    checked = with_selection(known).withColumn("reasons", passenger_faults())
+    checked = with_selection(forms).withColumn("reasons", passenger_faults())
     rules = {
         "invalid_form": F.col("reasons") != "",
         "incomplete_selection": ~has_choices(),
@@ -47,9 +46,15 @@ def decide_bookings(forms: DataFrame, accounts: DataFrame) -> DataFrame:
         *SELECTION_FIELDS,
         *[f"coalesce({field}, '') AS {field}" for field in FORM_FIELDS],
         "reasons",
+        *keep,
     )
 
 
+def decide_bookings(forms: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Look up the account of each form that comes with its `url`, and judge it."""
+    return judge_forms(lookup(forms, accounts.select("uid", "email"), "uid"))
+
+
 def with_url(forms: DataFrame, requests: DataFrame) -> DataFrame:
     """Add to each form the `url` of the page that it was submitted from; null if that holds no selection."""
     # Few requests lead to a form. The shuffle that drops the copies serves to drop the others too,
@@ -69,7 +74,7 @@ def booking_patches(bookings: DataFrame) -> DataFrame:
     return as_writes(
         bookings.where("status = 'booked'"),
         "form_id",
-        "update",
+        Stage.BOOKING,
         passenger_one=passenger_of(1),
         passenger_two=passenger_of(2),
         **{field: F.col(field) for field in (*SELECTION_FIELDS, "email")},

@@ -11,7 +11,7 @@ from gangway.functions.clock import shifted
 from gangway.functions.text import first_that_applies
 from gangway.functions.urls import CONFIRMATION_PAGE, is_page, query_of
 from gangway.operators.logins import with_login
-from gangway.operators.profiles import addressed, as_writes, fold_writes, patch_of, replay_writes
+from gangway.operators.profiles import Stage, addressed, as_writes, fold_writes, patch_of, replay_writes
 from gangway.primitives.joins import as_of_join, lookup
 from gangway.primitives.timeline import numbered
 from gangway.sources.folders import materialize
@@ -27,10 +27,10 @@ class NumbersExhausted(RuntimeError):
     """More customers hold a confirmation than there are numbers to give them."""
 
 
-def confirmation_loads(requests: DataFrame) -> DataFrame:
+def confirmation_loads(requests: DataFrame, *keep: str) -> DataFrame:
     """The loads of the confirmation page, with the `uid` that the link names, if any. Copies stay."""
     return requests.where(is_page("url", CONFIRMATION_PAGE)).select(
-        "request_id", "client_id", F.nullif(query_of("url"), F.lit("")).alias("uid"), "ts"
+        "request_id", "client_id", F.nullif(query_of("url"), F.lit("")).alias("uid"), "ts", *keep
     )
 
 
@@ -50,7 +50,7 @@ def assign_confirmations(loads: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
 def confirmation_patches(assigned: DataFrame) -> DataFrame:
     """The update that each issued number makes to its customer's profile."""
     issued = assigned.where("status = 'issued'")
-    return as_writes(issued, "request_id", "update", confirmation_number=F.col("confirmation_number"))
+    return as_writes(issued, "request_id", Stage.CONFIRMATION, confirmation_number=F.col("confirmation_number"))
 
 
 def confirmation_collisions(writes: DataFrame) -> DataFrame:
@@ -106,10 +106,20 @@ def reissue_confirmations(holders: DataFrame, highest: int = HIGHEST_NUMBER) ->
     return kept.unionByName(moved)
 
 
-def reissue_patches(reissued: DataFrame) -> DataFrame:
-    """The update that gives each displaced holder their new number."""
-    patch = patch_of(confirmation_number=F.col("new_number"))
-    return reissued.where("reissued").select("uid", F.lit("update").alias("op"), patch.alias("patch"))
+def reissue_writes(reissued: DataFrame, log: DataFrame) -> DataFrame:
+    """The updates that give the displaced holders their new numbers, as a continuation of the write log.
+
+    They take the next positions in the order of their uids, and the latest time in the log, so that
+    every run makes the same ones.
+    """
+    last_seq, last_instant = log.agg(F.max("seq"), F.max(F.unix_micros("ts"))).first()
+    return numbered(reissued.where("reissued"), ["uid"], "turn").select(
+        (F.col("turn") + (last_seq or 0)).alias("seq"),
+        "uid",
+        F.timestamp_micros(F.lit(last_instant or 0)).alias("ts"),
+        F.lit("update").alias("op"),
+        patch_of(confirmation_number=F.col("new_number")).alias("patch"),
+    )
 
 
 def audit_confirmations(

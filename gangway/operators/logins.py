@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.clock import HOUR, SECOND, period_start
 from gangway.functions.urls import GATED_PAGES, page_of
-from gangway.operators.profiles import as_writes
+from gangway.operators.profiles import Stage, as_writes
 from gangway.operators.selections import destination_requests
 from gangway.primitives.joins import as_of_join
 from gangway.primitives.timeline import Timeline
@@ -62,22 +62,20 @@ def destination_picks(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
 
 def pick_patches(picks: DataFrame) -> DataFrame:
     """The update that each pick makes to its customer's destination."""
-    return as_writes(picks, "request_id", "update", destination=F.col("destination"))
+    return as_writes(picks, "request_id", Stage.PICK, destination=F.col("destination"))
 
 
-def pick_summary(profiles: DataFrame, picks: DataFrame) -> DataFrame:
-    """Per uid with a profile or a pick, what the picks do to the stored destination."""
-    stored = profiles.selectExpr("uid", "destination AS old_destination", "true AS has_profile")
-    picked = picks.groupBy("uid").agg(
-        F.count("*").alias("picks"), F.max_by("destination", F.struct("ts", "request_id")).alias("pick")
-    )
-    return stored.join(picked, "uid", "full").selectExpr(
+def pick_summary(before: DataFrame, after: DataFrame, picks: DataFrame) -> DataFrame:
+    """Per uid with a profile or a pick, what the picks did to the stored destination."""
+    old = before.selectExpr("uid", "destination AS old_destination", "true AS has_profile")
+    stored = old.join(after.select("uid", "destination"), "uid")
+    return stored.join(picks.groupBy("uid").agg(F.count("*").alias("picks")), "uid", "full").selectExpr(
         "uid",
         "CASE WHEN has_profile IS NULL THEN 'unknown_profile' WHEN picks IS NULL THEN 'untouched'"
         " ELSE 'updated' END AS status",
         "coalesce(picks, 0) AS picks",
         "old_destination",
-        "IF(has_profile, coalesce(pick, old_destination), NULL) AS destination",
+        "destination",
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.cards import (
@@ -15,7 +15,7 @@ from gangway.functions.cards import (
 )
 from gangway.functions.clock import DAY, HOUR, shifted
 from gangway.functions.text import first_that_applies, utf16_length
-from gangway.operators.profiles import as_writes
+from gangway.operators.profiles import Stage, as_writes
 from gangway.operators.validation import billing_faults, is_valid_form
 from gangway.primitives.joins import as_of_join
 from gangway.primitives.timeline import Timeline
@@ -33,7 +33,7 @@ CARD_TESTING_MIN_CARDS = 5
 _ENTER, _LEAVE, _COUNT = range(3)
 
 
-def screen(attempts: DataFrame) -> DataFrame:
+def screen(attempts: DataFrame, *keep: str | Column) -> DataFrame:
     """Mask each attempt and give it a `status`: its first fault, or 'accepted'.
 
     The expiry is not checked. Copies stay. Works on a stream.
@@ -55,6 +55,7 @@ def screen(attempts: DataFrame) -> DataFrame:
         last_four(number).alias("last4"),
         "expiration_month",
         "expiration_year",
+        *keep,
     )
 
 
@@ -71,7 +72,7 @@ def payment_outcomes(attempts: DataFrame) -> DataFrame:
 def card_patches(screened: DataFrame) -> DataFrame:
     """The update that each accepted attempt makes to its customer's stored card."""
     accepted = screened.where("status = 'accepted'")
-    return as_writes(accepted, "payment_id", "update", card_info=F.struct(*CARD_FIELDS))
+    return as_writes(accepted, "payment_id", Stage.PAYMENT, card_info=F.struct(*CARD_FIELDS))
 
 
 def standardize_cards(attempts: DataFrame) -> DataFrame:
@@ -121,11 +122,15 @@ def payment_retries(outcomes: DataFrame, gap: timedelta = RETRY_GAP) -> DataFram
     )
 
 
+def fingerprint(spark: SparkSession) -> Column:
+    """The `card` of an attempt: a keyed hash of its number, valid or not; null without one."""
+    return card_fingerprint(card_digits("card_number"), card_key(spark)).alias("card")
+
+
 def card_uses(attempts: DataFrame) -> DataFrame:
-    """The attempts that have a number, valid or not, with its fingerprint as `card`. Copies stay."""
-    number = card_digits("card_number")
-    card = card_fingerprint(number, card_key(attempts.sparkSession))
-    return attempts.where(number != "").select("payment_id", "uid", "ts", card.alias("card"))
+    """The attempts that have a number, with its fingerprint as `card`. Copies stay."""
+    with_number = attempts.where(card_digits("card_number") != "")
+    return with_number.select("payment_id", "uid", "ts", fingerprint(attempts.sparkSession))
 
 
 def card_testing_alerts(

@@ -6,9 +6,11 @@ first; then each non-null top-level field of the patch replaces the stored one w
 
 from collections.abc import Sequence
 from datetime import datetime
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType, TimestampType
 
 from gangway.functions.text import is_filled
 from gangway.functions.urls import decode_spaces
@@ -29,22 +31,51 @@ _FLAT_COLUMNS = (
 # The cart page decodes only this many spaces of a room's name.
 _CART_DECODED_SPACES = 2
 
+# A `seq` that orders writes of all origins. A dump and the log have no time in it, so they come first.
+POSITION = StructType().add("ts", TimestampType()).add("stage", IntegerType()).add("id", LongType())
+
+
+class Stage(Enum):
+    """Where a write comes from. Writes of one instant take effect in this order."""
+
+    DUMP, LOG, SIGNUP, PICK, BOOKING, PAYMENT, CONFIRMATION = range(7)
+
 
 def patch_of(**fields: Column) -> Column:
     """A patch that supplies the given fields and leaves all others untouched."""
     return F.struct(*[fields.get(name, F.lit(None)) for name in PROFILE_FIELDS]).cast(PATCH)
 
 
-def as_writes(records: DataFrame, record_id: str, op: str, **fields: Column) -> DataFrame:
-    """One write per record. It has no log position yet, so it keeps the record's id as `source_id`."""
+def as_writes(records: DataFrame, record_id: str, stage: Stage, **fields: Column) -> DataFrame:
+    """One write per record, which keeps the record's id as `source_id`. Only a signup's is a 'set'."""
     return records.select(
-        F.col(record_id).alias("source_id"), "uid", "ts", F.lit(op).alias("op"), patch_of(**fields).alias("patch")
+        F.lit(stage.value).alias("stage"),
+        F.col(record_id).alias("source_id"),
+        "uid",
+        "ts",
+        F.lit("set" if stage is Stage.SIGNUP else "update").alias("op"),
+        patch_of(**fields).alias("patch"),
     )
 
 
+def _positioned(writes: DataFrame, position: str) -> DataFrame:
+    return writes.select(F.expr(f"struct({position})").cast(POSITION).alias("seq"), "uid", "op", "patch")
+
+
 def in_time_order(writes: DataFrame) -> DataFrame:
-    """Order the result of `as_writes` by time and then by id, so that it can be merged."""
-    return writes.withColumn("seq", F.struct("ts", "source_id"))
+    """Give the result of `as_writes` a `POSITION` as its `seq`, so that it can be merged."""
+    return _positioned(writes, "ts, stage, source_id")
+
+
+def in_log_order(log: DataFrame) -> DataFrame:
+    """Give the write log a `POSITION` as its `seq`, before those of all writes `in_time_order`."""
+    return _positioned(log, f"NULL, {Stage.LOG.value}, seq")
+
+
+def as_first_writes(profiles: DataFrame) -> DataFrame:
+    """One 'set' per dumped profile, at a `POSITION` before the write log."""
+    writes = profiles.select("uid", F.lit("set").alias("op"), F.struct(*PROFILE_FIELDS).alias("patch"))
+    return _positioned(writes, f"NULL, {Stage.DUMP.value}, 0")
 
 
 def addressed(writes: DataFrame) -> DataFrame:
@@ -63,14 +94,15 @@ def unaddressed(writes: DataFrame) -> DataFrame:
 
 
 def fold_writes(
-    writes: DataFrame, keys: Sequence[str] = ("uid",), fields: Sequence[str] = PROFILE_FIELDS
+    writes: DataFrame, keys: Sequence[str] = ("uid",), fields: Sequence[str] = PROFILE_FIELDS, **extras: Column
 ) -> DataFrame:
     """Reduce a write log to one row per profile, and keep track of where each value came from.
 
-    Next to each field, `<field>_seq` is the write that supplied it; `reset_seq` is the last 'set'
-    and `last_seq` the last write. Only maxima are taken, so the result is the same for any arrival
-    order and any number of copies, a busy uid is reduced before the shuffle, and `writes` may be a
-    stream. Each column has its own aggregate, so Spark reads and folds only those that are used.
+    Next to each field, `<field>_seq` is the write that supplied it; `reset_seq` is the last 'set',
+    and `first_seq` and `last_seq` are the first and the last write. Only extremes are taken, so the
+    result is the same for any arrival order and any number of copies, a busy uid is reduced before
+    the shuffle, and `writes` may be a stream. Each column has its own aggregate, so Spark reads and
+    folds only those that are used. `extras` are further aggregates.
     """
     latest, unless_reset = [], []
     for field in fields:
@@ -82,9 +114,26 @@ def fold_writes(
             f"IF({field}.seq < reset_seq, NULL, {field}.value) AS {field}",
             f"IF({field}_seq < reset_seq, NULL, {field}_seq) AS {field}_seq",
         ]
-    positions = ["max(seq) AS last_seq", "max(IF(op = 'set', seq, NULL)) AS reset_seq"]
-    folded = addressed(writes).groupBy(*keys).agg(*map(F.expr, positions + latest))
-    return folded.selectExpr(*keys, "last_seq", "reset_seq", *unless_reset)
+    positions = ["min(seq) AS first_seq", "max(seq) AS last_seq", "max(IF(op = 'set', seq, NULL)) AS reset_seq"]
+    aggregates = [*map(F.expr, positions + latest), *[extra.alias(name) for name, extra in extras.items()]]
+    folded = addressed(writes).groupBy(*keys).agg(*aggregates)
+    return folded.selectExpr(*keys, "first_seq", "last_seq", "reset_seq", *unless_reset, *extras)
+
+
+def changed_profiles(stored: DataFrame, folded: DataFrame) -> DataFrame:
+    """Combine two results of `fold_writes`, and keep the profiles that the second adds or changes."""
+    ends = {"first_seq": "least", "last_seq": "greatest", "reset_seq": "greatest"}
+    merged = {name: f"{extreme}(old.{name}, new.{name})" for name, extreme in ends.items()}
+    for field in PROFILE_FIELDS:
+        latest = f"greatest(old.{field}_seq, new.{field}_seq)"
+        is_cleared = f"{latest} < {merged['reset_seq']}"
+        merged[f"{field}_seq"] = f"IF({is_cleared}, NULL, {latest})"
+        merged[field] = f"IF({is_cleared}, NULL, IF(new.{field}_seq = {latest}, new.{field}, old.{field}))"
+    is_unchanged = " AND ".join(f"old.{name} <=> {value}" for name, value in merged.items() if name.endswith("_seq"))
+    both = folded.alias("new").join(stored.alias("old"), "uid", "left")
+    return both.where(f"NOT ({is_unchanged})").selectExpr(
+        "uid", *[f"{value} AS {name}" for name, value in merged.items()]
+    )
 
 
 def replay_writes(writes: DataFrame) -> DataFrame:
@@ -101,23 +150,18 @@ def profiles_as_of(writes: DataFrame, instants: Sequence[datetime]) -> DataFrame
     return fold_writes(seen, keys=("as_of", "uid")).select("as_of", "uid", "last_seq", *PROFILE_FIELDS)
 
 
-def _apply(profiles: DataFrame, writes: DataFrame, how: str) -> DataFrame:
+def merge_patches(profiles: DataFrame, writes: DataFrame) -> DataFrame:
+    """Upsert writes into profiles that are older than all of them. Applying the same writes again changes nothing."""
     merged = [
-        f"coalesce(new.{field}, IF(new.reset_seq IS NULL, old.{field}, NULL)) AS {field}"
-        for field in PROFILE_FIELDS
+        f"coalesce(new.{field}, IF(new.reset_seq IS NULL, old.{field}, NULL)) AS {field}" for field in PROFILE_FIELDS
     ]
-    return profiles.alias("old").join(fold_writes(writes).alias("new"), "uid", how).selectExpr("uid", *merged)
+    return profiles.alias("old").join(fold_writes(writes).alias("new"), "uid", "full").selectExpr("uid", *merged)
 
 
-def merge_patches(profiles: DataFrame, writes: DataFrame) -> DataFrame:
-    """Upsert writes into profiles. Applying the same writes again changes nothing."""
-    return _apply(profiles, writes, "full")
-
-
-def update_existing(profiles: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply writes to existing profiles only. Returns the profiles and the writes turned away."""
-    rejects = lookup(writes, profiles.select("uid"), "uid", "left_anti")
-    return _apply(profiles, writes, "left"), rejects.withColumn("reason", F.lit("unknown_profile"))
+def for_existing(profiles: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split writes that may not create a profile into those that find one and those that are turned away."""
+    accepted, rejects = (lookup(writes, profiles.select("uid"), "uid", how) for how in ("left_semi", "left_anti"))
+    return accepted, rejects.withColumn("reason", F.lit("unknown_profile"))
 
 
 def lookup_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -125,15 +169,19 @@ def lookup_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup(rows, profiles.withColumn("found", F.lit(True)), "uid").fillna({"found": False})
 
 
-def cart_view(profiles: DataFrame) -> DataFrame:
-    """What the cart page shows to each customer who has chosen a room."""
-    return profiles.where(F.isnotnull("room_type")).select(
-        "uid",
-        "destination",
+def cart_columns() -> list[Column]:
+    """A profile's selection as the cart page shows it."""
+    return [
+        F.col("destination"),
         decode_spaces("room_type", _CART_DECODED_SPACES).alias("room"),
         F.col("room_price").alias("price"),
         F.concat("start_date", F.lit(" to "), "end_date").alias("dates"),
-    )
+    ]
+
+
+def cart_view(profiles: DataFrame) -> DataFrame:
+    """What the cart page shows to each customer who has chosen a room."""
+    return profiles.where(F.isnotnull("room_type")).select("uid", *cart_columns())
 
 
 def compact_write_log(writes: DataFrame) -> DataFrame:

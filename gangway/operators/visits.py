@@ -51,6 +51,26 @@ def debounce_requests(requests: DataFrame, wait: timedelta = DEBOUNCE_WAIT) -> D
     )
 
 
+def as_bursts(requests: DataFrame) -> DataFrame:
+    """Each request as a burst of its own, in the columns of `debounce_requests`."""
+    return requests.selectExpr(
+        "request_id AS first_request_id",
+        "client_id",
+        "ts AS first_ts",
+        "request_id AS last_request_id",
+        "ts AS last_ts",
+        "1L AS requests",
+    )
+
+
+def join_bursts(bursts: DataFrame, wait: timedelta = DEBOUNCE_WAIT) -> DataFrame:
+    """Merge a browser's distinct bursts wherever one begins less than `wait` after the one before has ended."""
+    histories = Timeline(bursts, ["client_id"], ["first_ts", "first_request_id"], has_copies=False)
+    joined = histories.runs(shifted("previous.last_ts", wait) <= F.col("first_ts"), F.sum("requests").alias("requests"))
+    ends = [name if name in ("client_id", "requests") else f"{name.split('_')[0]}_{name}" for name in bursts.columns]
+    return joined.select(ends).toDF(*bursts.columns)
+
+
 def visit_sessions(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """One row per visit: a browser's requests up to a pause of `gap`."""
     page = page_of("url")
@@ -73,13 +93,17 @@ def visit_sessions(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame
     )
 
 
-def page_moves(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """The move that led to each request: `from_page`, `to_page` and the seconds of `dwell` before it.
+def page_histories(requests: DataFrame) -> Timeline:
+    """The `page` of each request of each known browser, in order. Whatever is no page of the site is `OTHER`."""
+    page = page_of("url")
+    return _browser_histories(requests, F.when(page.isin(*SITE_PAGES), page).otherwise(OTHER).alias("page"))
+
+
+def page_moves(histories: Timeline, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """The move that led to each request in `page_histories`: `from_page`, `to_page` and the seconds of `dwell`.
 
     A visit's first request comes from `START` and has no dwell.
     """
-    page = page_of("url")
-    histories = _browser_histories(requests, F.when(page.isin(*SITE_PAGES), page).otherwise(OTHER).alias("page"))
     same_visit = ~_after_pause(gap)
     return histories.scan(earlier={"previous": F.struct("ts", "page")}).select(
         "client_id",
@@ -143,10 +167,10 @@ def _steps_done(hits: DataFrame) -> DataFrame:
     return slices.groupBy("client_id").agg(F.aggregate(summaries, F.lit(0), advance).alias("done"))
 
 
-def funnel_progress(requests: DataFrame) -> DataFrame:
-    """Per browser that loaded a booking page, the number of booking steps that it has `done` in order."""
-    step = F.array_position(F.lit(list(BOOKING_STEPS)), page_of("url")).cast("int")
-    return _browser_histories(requests, step.alias("step")).by_slice(_steps_done)
+def funnel_progress(histories: Timeline) -> DataFrame:
+    """Per browser whose `page_histories` have a booking page, the number of steps that it has `done` in order."""
+    step = F.array_position(F.lit(list(BOOKING_STEPS)), F.col("page")).cast("int")
+    return histories.by_slice(lambda hits: _steps_done(hits.withColumn("step", step)))
 
 
 def booking_funnel(progress: DataFrame) -> DataFrame:

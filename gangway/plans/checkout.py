@@ -1,37 +1,45 @@
 """The steps of a purchase, from signup to confirmation, one by one and end to end.
 
 The steps share their table names, so running several into one `output_dir` builds up one profile
-table. Each returns its decisions on all the records it has seen there.
+table, in which each field has the value of the latest record, whichever step ran last. Each step
+returns its decisions on all the records it has seen there.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.operators import accounts, bookings, confirmations, logins, payments, profiles, validation
-from gangway.primitives.timeline import numbered
-from gangway.schemas import PROFILE
-from gangway.sources.folders import Folder, output_folder
-from gangway.sources.store import AppendTable, SnapshotTable, append_unseen, append_with_quarantine, publish_snapshot
+from gangway.functions.urls import PAYMENT_PAGE, is_page
+from gangway.operators import (
+    accounts,
+    bookings,
+    checkout,
+    confirmations,
+    ledger,
+    logins,
+    payments,
+    profiles,
+    validation,
+)
+from gangway.schemas import NEW_WRITE
+from gangway.sources.folders import Folder, materialize, output_folder
+from gangway.sources.profile_store import ProfileStore, log_input, table_inputs
+from gangway.sources.store import AppendTable, append_unseen, append_with_quarantine, publish_snapshot
 from gangway.sources.tables import read_table, read_tables
 
 
-def _profile_table(output: Folder) -> SnapshotTable:
-    return SnapshotTable(output / "profiles", PROFILE)
+def _write_log(input_dir: str, output: Folder) -> DataFrame:
+    return read_table(output.spark, input_dir, "profile_writes")
 
 
-def _stored_profiles(input_dir: str, output: Folder) -> DataFrame:
-    """The stored profiles. Until a step has published some, they are those of the write log."""
-    table = _profile_table(output)
-    if table.versions():
-        return table.read()
-    return profiles.replay_writes(read_table(output.spark, input_dir, "profile_writes"))
-
-
-def _upsert_profiles(input_dir: str, output: Folder, writes: DataFrame) -> None:
-    merged = profiles.merge_patches(_stored_profiles(input_dir, output), profiles.in_time_order(writes))
-    _profile_table(output).publish(merged)
+def _update_profiles(
+    input_dir: str, output: Folder, table: AppendTable, writes_of: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Merge what is new in the write log and in a table of decisions into the stored profiles, and return these."""
+    store = ProfileStore(output / "profiles")
+    store.catch_up(log_input(_write_log(input_dir, output)) | table_inputs(table, writes_of))
+    return store.read()
 
 
 def _decide_signups(input_dir: str, output: Folder) -> DataFrame:
@@ -89,16 +97,23 @@ def update_destinations(spark: SparkSession, input_dir: str, output_dir: str | N
     One row per uid with a profile or a pick: 'updated', 'untouched' or 'unknown_profile'. A pick is a
     load of the dates page while signed in, and `old_destination` is what was stored before this run.
 
-    Stores `picks`, `quarantined_picks` for customers without a profile, and new `profiles`.
+    Stores `picks`, `quarantined_picks` for customers without a profile, and the changed `profiles`.
     """
     output = output_folder(spark, output_dir)
     picks = logins.destination_picks(*read_tables(spark, input_dir, "page_requests", "auth_events"))
     picks = append_unseen(output / "picks", picks, "request_id")
-    before = _stored_profiles(input_dir, output)
-    after, rejects = profiles.update_existing(before, profiles.in_time_order(logins.pick_patches(picks)))
-    append_unseen(output / "quarantined_picks", rejects.drop("seq"), "source_id")
-    _profile_table(output).publish(after)
-    return logins.pick_summary(before, picks)
+    store = ProfileStore(output / "profiles")
+    store.catch_up(log_input(_write_log(input_dir, output)))
+    before = store.read()
+
+    def accepted(some_picks: DataFrame) -> DataFrame:
+        return profiles.for_existing(before, logins.pick_patches(some_picks))[0]
+
+    append_unseen(
+        output / "quarantined_picks", profiles.for_existing(before, logins.pick_patches(picks))[1], "source_id"
+    )
+    store.catch_up(table_inputs(AppendTable(output / "picks", picks.schema), accepted))
+    return logins.pick_summary(before, store.read(), picks)
 
 
 def validate_passengers(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -115,12 +130,13 @@ def take_bookings(spark: SparkSession, input_dir: str, output_dir: str | None =
     One row per form: 'invalid_form', 'incomplete_selection', 'unknown_account' or else 'booked'. A
     booking leaves the profile's names, card and confirmation number as they are.
 
-    Stores `bookings` (with quarantine), `booking_writes` and new `profiles`.
+    Stores `bookings` (with quarantine), `booking_writes` and the changed `profiles`.
     """
     output = output_folder(spark, output_dir)
     decided = _decide_bookings(input_dir, output, read_table(spark, input_dir, "accounts"))
-    patches = append_unseen(output / "booking_writes", bookings.booking_patches(decided), "source_id")
-    _upsert_profiles(input_dir, output, patches)
+    patches = AppendTable(output / "booking_writes", NEW_WRITE)
+    patches.append_unseen(bookings.booking_patches(decided), "source_id")
+    _update_profiles(input_dir, output, patches)
     return decided.drop("reasons")
 
 
@@ -141,11 +157,11 @@ def screen_payments(spark: SparkSession, input_dir: str, output_dir: str | None
     One row per attempt, with the first message that the page would show: 'Wrong name', 'Wrong card
     number', 'Wrong CVV', or else 'accepted'. Of the number only brand and last four digits remain.
 
-    Stores `payments` (masked, with quarantine) and new `profiles`.
+    Stores `payments` (masked, with quarantine) and the changed `profiles`.
     """
     output = output_folder(spark, output_dir)
     screened = _decide_payments(input_dir, output)
-    _upsert_profiles(input_dir, output, payments.card_patches(screened))
+    _update_profiles(input_dir, output, AppendTable(output / "payments", screened.schema), payments.card_patches)
     return screened
 
 
@@ -157,28 +173,15 @@ def assign_confirmations(
     One row per load: 'issued', or 'missing_uid' if its link names nobody. Like the site, this checks
     neither login nor payment nor uniqueness; `audit_confirmations` and `reissue_confirmations` do.
 
-    Stores `confirmations` (with quarantine) and new `profiles`.
+    Stores `confirmations` (with quarantine) and the changed `profiles`.
     """
     output = output_folder(spark, output_dir)
     assigned = _decide_confirmations(input_dir, output, seed)
-    _upsert_profiles(input_dir, output, confirmations.confirmation_patches(assigned))
+    table = AppendTable(output / "confirmations", assigned.schema)
+    _update_profiles(input_dir, output, table, confirmations.confirmation_patches)
     return assigned
 
 
-def _continue_log(log: DataFrame, stages: list[DataFrame]) -> DataFrame:
-    """Give new writes the positions after those of `log`: by time, then by stage, then by id."""
-    writes = reduce(DataFrame.unionByName, (rows.withColumn("stage", F.lit(n)) for n, rows in enumerate(stages)))
-    writes = numbered(profiles.addressed(writes), ["ts", "stage", "source_id"], "seq")
-    log_end = log.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    return writes.withColumn("seq", F.col("seq") + log_end).select(log.columns)
-
-
-def _rejects(stage: str, decided: DataFrame, record_id: str, accepted: str) -> DataFrame:
-    return decided.where(F.col("status") != accepted).selectExpr(
-        f"'{stage}' AS stage", f"{record_id} AS source_id", "uid", "ts", "status AS reason"
-    )
-
-
 def run_checkout(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = confirmations.DEFAULT_SEED
 ) -> DataFrame:
@@ -187,36 +190,61 @@ def run_checkout(
     One row per profile afterwards, with the number of `new_writes` it got. They apply in time order,
     and at one instant in the order of the stages. Accounts created here can book at once.
 
-    Stores each stage's decisions, then `accounts`, `rejects`, `checkout_writes` (a continuation of the
-    write log) and last `profiles`. A restart keeps the decisions that were already stored.
+    Stores each stage's decisions, then `accounts`, `rejects`, `checkout_writes` (the log of all accepted
+    writes) and last the changed `profiles`. A later run adds only what is new, and merges only that.
     """
     output = output_folder(spark, output_dir)
-    old_log, old_accounts = read_tables(spark, input_dir, "profile_writes", "accounts")
     registered = _decide_signups(input_dir, output)
-    all_accounts = publish_snapshot(output / "accounts", accounts.add_accounts(old_accounts, registered))
-    booked = _decide_bookings(input_dir, output, all_accounts)
-    screened = _decide_payments(input_dir, output)
-    assigned = _decide_confirmations(input_dir, output, seed)
+    all_accounts = accounts.add_accounts(read_table(spark, input_dir, "accounts"), registered)
+    decisions = (
+        registered,
+        _decide_bookings(input_dir, output, publish_snapshot(output / "accounts", all_accounts)),
+        _decide_payments(input_dir, output),
+        _decide_confirmations(input_dir, output, seed),
+    )
+    append_unseen(output / "rejects", checkout.rejects(*decisions), "stage", "source_id")
+    writes = AppendTable(output / "checkout_writes", NEW_WRITE)
+    writes.append_unseen(checkout.accepted_writes(*decisions), "stage", "source_id")
+    counts = writes.read().groupBy("uid").agg(F.count("*").alias("new_writes"))
+    return checkout.outcome(_update_profiles(input_dir, output, writes).join(counts, "uid", "left"))
+
+
+def payment_ledger(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the checkout, and charge each booking once: to the first accepted payment that finds it in the cart.
 
-    rejects = [
-        _rejects("signup", registered, "signup_id", "created"),
-        _rejects("booking", booked, "form_id", "booked"),
-        _rejects("payment", screened, "payment_id", "accepted"),
-        _rejects("confirmation", assigned, "request_id", "issued"),
-    ]
-    publish_snapshot(output / "rejects", reduce(DataFrame.unionByName, rejects))
-    stages = [
-        accounts.signup_writes(registered),
-        bookings.booking_patches(booked),
-        payments.card_patches(screened),
-        confirmations.confirmation_patches(assigned),
-    ]
-    new_log = publish_snapshot(output / "checkout_writes", _continue_log(old_log, stages))
-    published = _profile_table(output).publish(profiles.replay_writes(old_log.unionByName(new_log)))
-
-    return (
-        profiles.flatten(published)
-        .withColumn("has_confirmation", F.isnotnull("confirmation_number"))
-        .join(new_log.groupBy("uid").agg(F.count("*").alias("new_writes")), "uid", "left")
-        .fillna({"new_writes": 0})
+    One row per accepted payment: 'no_cart', 'unpriced', 'duplicate' if its booking was paid already, or
+    else 'charged' with the cart's price as its `amount`. Booking again makes a new booking.
+
+    Stores `ledger`, in which the payments that are not charged are quarantined. An entry is never revised.
+    """
+    output = output_folder(spark, output_dir)
+    run_checkout(spark, input_dir, output.path)
+    screened = AppendTable(output / "payments", "payment_id long, uid string, ts timestamp, status string").read()
+    earlier = AppendTable(output / "ledger", "payment_id long, uid string, form_id long, status string")
+    entries = ledger.payment_ledger(
+        earlier.unseen(screened.where("status = 'accepted'").drop("status"), "payment_id"),
+        _write_log(input_dir, output),
+        AppendTable(output / "checkout_writes", NEW_WRITE).read(),
+        earlier.read().where("status = 'charged'"),
     )
+    return append_with_quarantine(earlier.folder, entries, "payment_id", F.col("status") == "charged")
+
+
+def serve_carts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer each load of the payment page with the cart that the checkout had stored for that moment.
+
+    One row per load: 'redirected' if nobody was signed in, 'no_profile', 'no_booking', or else 'shown'
+    with the cart and whether it is `still_current`. The checkout is run first if it has stored nothing.
+
+    Stores every customer's current cart as `carts`.
+    """
+    output = output_folder(spark, output_dir)
+    writes = AppendTable(output / "checkout_writes", NEW_WRITE)
+    if not writes.versions():
+        run_checkout(spark, input_dir, output.path)
+    carts = publish_snapshot(output / "carts", profiles.cart_view(_update_profiles(input_dir, output, writes)))
+
+    requests, auth_events = read_tables(spark, input_dir, "page_requests", "auth_events")
+    loads = requests.where(is_page("url", PAYMENT_PAGE)).select("request_id", "client_id", "ts")
+    loads = logins.with_login(loads, auth_events).selectExpr("request_id", "ts", "signed_in", "login_uid AS uid")
+    return ledger.serve_carts(materialize(loads, "loads"), _write_log(input_dir, output), writes.read(), carts)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gangway.operators import bookings, confirmations, fraud, payments
+from gangway.operators import bookings, confirmations, fraud, payments, profiles
 from gangway.plans.inputs import current_profiles, payment_outcomes
-from gangway.sources.folders import materialize, output_folder
-from gangway.sources.store import publish_snapshot
+from gangway.sources.folders import Folder, materialize, output_folder
+from gangway.sources.profile_store import ProfileStore, log_input
+from gangway.sources.store import append_unseen, publish_snapshot
 from gangway.sources.tables import read_table, read_tables
 
 
@@ -104,20 +105,39 @@ def confirmation_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
     return confirmations.confirmation_collisions(read_table(spark, input_dir, "profile_writes"))
 
 
+def _reissue(log: DataFrame, output: Folder) -> tuple[DataFrame, DataFrame]:
+    """Store and return each holder's old and new number, and the writes that make the changes."""
+    holders = materialize(confirmations.confirmation_holders(log), "holders")
+    reissued = publish_snapshot(output / "reissued_numbers", confirmations.reissue_confirmations(holders))
+    writes = materialize(confirmations.reissue_writes(reissued, log), "reissue-writes")
+    append_unseen(output / "reissue_writes", writes, "seq", "uid")
+    return reissued, writes
+
+
 def reissue_confirmations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give a new confirmation number to everyone who shares theirs with an earlier holder.
 
     One row per holder, with the old and the new number. Fails before storing anything if the numbers
     run out.
 
-    Stores `reissued_numbers`, and the updates that apply them as `reissue_writes`.
+    Stores `reissued_numbers`, and the updates that apply them as `reissue_writes`, which continue the
+    write log.
     """
-    output = output_folder(spark, output_dir)
-    holders = confirmations.confirmation_holders(read_table(spark, input_dir, "profile_writes"))
-    holders = materialize(holders, "holders")
-    reissued = publish_snapshot(output / "reissued_numbers", confirmations.reissue_confirmations(holders))
-    publish_snapshot(output / "reissue_writes", confirmations.reissue_patches(reissued))
-    return reissued
+    return _reissue(read_table(spark, input_dir, "profile_writes"), output_folder(spark, output_dir))[0]
+
+
+def apply_reissues(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reissue the confirmation numbers that customers share, and put the new ones into their profiles.
+
+    One row per profile afterwards, with its `old_number`, whether it was `reissued`, and that write's `seq`.
+
+    Stores what `reissue_confirmations` does, and the changed `profiles`.
+    """
+    output, log = output_folder(spark, output_dir), read_table(spark, input_dir, "profile_writes")
+    (reissued, writes), store = _reissue(log, output), ProfileStore(output / "profiles")
+    store.catch_up(log_input(writes) | log_input(log))
+    changes = reissued.drop("new_number").join(writes.select("uid", "seq"), "uid", "left")
+    return profiles.flatten(store.read()).join(changes, "uid", "left").fillna({"reissued": False})
 
 
 def audit_confirmations(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def message_themes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find what customers keep writing about, and count it week by week.
 
     One row per theme and week, with its typical words and the closest staff topic. A low `topic_share`
-    marks a theme that cuts across those topics.
+    marks a theme that cuts across those topics. Messages without a theme are counted under '(other)'.
     """
     return themes.message_themes(support.first_deliveries(read_table(spark, input_dir, "contact_messages")))
 
@@ -84,7 +84,8 @@ def detect_bots(spark: SparkSession, input_dir: str) -> DataFrame:
     One row per browser, with a `score` from 0 to 1 for its pace, its paths and the confirmation links
     of others that it opened.
     """
-    return bots.detect_bots(*read_tables(spark, input_dir, "page_requests", "auth_events"))
+    requests, auth_events = read_tables(spark, input_dir, "page_requests", "auth_events")
+    return bots.detect_bots(visits.page_histories(requests), requests, auth_events)
 
 
 def human_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,5 +93,7 @@ def human_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
 
     One row per step, as in `booking_funnel`, for the browsers that `detect_bots` lets pass.
     """
-    progress = visits.funnel_progress(read_table(spark, input_dir, "page_requests"))
-    return visits.booking_funnel(bots.without_bots(progress, detect_bots(spark, input_dir)))
+    requests, auth_events = read_tables(spark, input_dir, "page_requests", "auth_events")
+    histories = visits.page_histories(requests)
+    scores = bots.detect_bots(histories, requests, auth_events)
+    return visits.booking_funnel(bots.without_bots(visits.funnel_progress(histories), scores))

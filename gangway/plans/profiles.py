@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from gangway.operators import accounts, history, profiles
 from gangway.plans.inputs import current_profiles
-from gangway.schemas import PROFILE, SELECTION_FIELDS
+from gangway.schemas import PROFILE, PROFILE_FIELDS, SELECTION_FIELDS
 from gangway.sources import profile_tree
-from gangway.sources.folders import output_folder
+from gangway.sources.folders import materialize, output_folder
+from gangway.sources.profile_store import ProfileStore
 from gangway.sources.store import (
-    SnapshotTable,
+    AppendTable,
     append_unseen,
     append_with_quarantine,
     next_version,
@@ -139,13 +140,6 @@ def _batch_bounds(writes: DataFrame, batches: int) -> list[int]:
     return [] if first is None else sorted({first - 1, *[cut for cut in cuts if first <= cut < last], last})
 
 
-def _origins(base: DataFrame, writes: DataFrame) -> DataFrame:
-    in_base = base.selectExpr("uid", "'base' AS origin")
-    in_log = profiles.addressed(writes).selectExpr("uid", "'log' AS origin")
-    origin = F.expr("IF(min(origin) = max(origin), min(origin), 'both') AS origin")
-    return in_base.unionByName(in_log).groupBy("uid").agg(origin)
-
-
 def merge_patches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = MERGE_BATCHES
 ) -> DataFrame:
@@ -154,22 +148,24 @@ def merge_patches(
     One row per uid, whose `origin` says whether it is known from the dump ('base'), the 'log' or
     'both'.
 
-    The dump is stored once, as `base_profiles`. Each version of `merged_profiles` is numbered by the last
-    log position it holds, so a later run goes on from there. Writes without a uid go to
-    `quarantined_writes`.
+    The dump is the first version of `merged_profiles`, and each batch adds the profiles that it changes.
+    `merged_writes` lists the positions that are done, so a later run applies just the others, however low
+    they are. Writes without a uid go to `quarantined_writes`.
     """
     output, writes = output_folder(spark, output_dir), read_table(spark, input_dir, "profile_writes")
     append_unseen(output / "quarantined_writes", profiles.unaddressed(writes), "seq")
 
-    base = SnapshotTable(output / "base_profiles", PROFILE).publish(_imported_profiles(spark, input_dir), version=0)
-    table = SnapshotTable(output / "merged_profiles", PROFILE)
-    merged, pending = base, writes
-    if finished := table.versions():
-        merged, pending = table.read(), writes.where(F.col("seq") > finished[-1])
-    for done, end in pairwise(_batch_bounds(pending, batches)):
-        batch = writes.where(F.col("seq").between(done + 1, end))
-        merged = table.publish(profiles.merge_patches(merged, batch), version=end)
-    return profiles.flatten(_origins(base, writes).join(merged, "uid"))
+    store, done = ProfileStore(output / "merged_profiles"), AppendTable(output / "merged_writes", "seq long")
+    store.catch_up({"dump": lambda: profiles.as_first_writes(_imported_profiles(spark, input_dir))})
+    pending = materialize(done.unseen(writes, "seq"), "pending-writes") if done.versions() else writes
+    for before, end in pairwise(_batch_bounds(pending, batches)):
+        batch = pending.where(F.col("seq").between(before + 1, end))
+        store.merge(profiles.in_log_order(batch))
+        done.append(batch)
+
+    dump = profiles.Stage.DUMP.value
+    origin = f"CASE WHEN last_seq.stage = {dump} THEN 'base' WHEN first_seq.stage = {dump} THEN 'both' ELSE 'log' END"
+    return profiles.flatten(store.table.read().selectExpr("uid", f"{origin} AS origin", *PROFILE_FIELDS))
 
 
 def reconcile_accounts(spark: SparkSession, input_dir: str) -> DataFrame:

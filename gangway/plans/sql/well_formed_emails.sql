@@ -2,6 +2,7 @@
 SELECT email
 FROM (
     SELECT email FROM signups
+    UNION SELECT email FROM signup_deliveries
     UNION SELECT email FROM billing_addresses
     UNION SELECT unnest([p1_email, p2_email]) FROM passenger_forms
 )

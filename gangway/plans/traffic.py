@@ -61,7 +61,7 @@ def booking_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     One row per step. A browser reaches it by loading all steps up to it in order, however long that
     takes.
     """
-    return visits.booking_funnel(visits.funnel_progress(_requests(spark, input_dir)))
+    return visits.booking_funnel(visits.funnel_progress(visits.page_histories(_requests(spark, input_dir))))
 
 
 def debounce_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def page_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     One row per two pages that follow each other in a visit. 'start' and 'exit' stand for its two ends,
     and 'other' for anything that is no page of the site.
     """
-    return visits.page_transitions(visits.page_moves(_requests(spark, input_dir)))
+    return visits.page_transitions(visits.page_moves(visits.page_histories(_requests(spark, input_dir))))
 
 
 def dwell_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def dwell_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     One row per page, with the median and the 90th and 99th percentile in seconds. A visit's last page
     has no known stay.
     """
-    return visits.dwell_quantiles(visits.page_moves(_requests(spark, input_dir)))
+    return visits.dwell_quantiles(visits.page_moves(visits.page_histories(_requests(spark, input_dir))))
 
 
 def heavy_clients(spark: SparkSession, input_dir: str) -> DataFrame:

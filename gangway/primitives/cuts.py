@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gangway.functions.clock import EXACT_JSON_TIMES
 from gangway.session import shuffle_partitions, slice_rows
 
 MAX_CUTS = 16_383
@@ -20,7 +21,6 @@ MAX_CUTS = 16_383
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 _POSITION = "_position"
-_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         .sample(samples_per_slice / rows_per_slice, seed=0)
         .withColumn("place", F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position")))
         .where(F.col("place") % samples_per_slice == 0)
-        .select("position.key_hash", "place", F.to_json("position", _TO_THE_MICROSECOND).alias("point"))
+        .select("position.key_hash", "place", F.to_json("position", EXACT_JSON_TIMES).alias("point"))
         .take(MAX_CUTS)
     )
     if not found:

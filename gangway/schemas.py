@@ -40,6 +40,8 @@ PATCH = _record(
 )
 PROFILE_FIELDS = tuple(PATCH.names)
 PROFILE = StructType([StructField("uid", _TEXT), *PATCH.fields])
+# A write that the checkout makes. Its time, its stage and the id of its record give its order.
+NEW_WRITE = _record(stage=IntegerType(), source_id=_ID, uid=_TEXT, ts=_TIME, op=_TEXT, patch=PATCH)
 
 TABLES = {
     "menu_entries": _record(**_texts("choice", "kind", "label", "port", "end_date", "room_price")),
@@ -66,6 +68,10 @@ TABLES = {
         message_id=_TEXT, uid=_TEXT, ts=_TIME, received_at=_TIME, message=_TEXT, topic=_TEXT
     ),
     "offer_pages": _record(page_id=_ID, fetched_at=_TIME, url=_TEXT, html=_TEXT),
+    "signup_deliveries": _record(
+        signup_id=_ID, ts=_TIME, received_at=_TIME, **_texts("uid", "email", "first_name", "last_name")
+    ),
+    "erasure_requests": _record(erasure_id=_ID, uid=_TEXT, requested_at=_TIME),
 }
 
 # Per table, the column that names a record.

@@ -1,6 +1,5 @@
 """The Spark session that the jobs run in, and the settings they read from it."""
 
-import logging
 import secrets
 import threading
 from collections.abc import Iterator, Mapping
@@ -13,6 +12,7 @@ CARD_SECRET_SETTING = "spark.gangway.cardSecret"
 SLICE_ROWS_SETTING = "spark.gangway.sliceRows"
 
 _DEFAULT_SLICE_ROWS = 50_000
+_PASSING_SECRET = secrets.token_hex()
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,7 +39,6 @@ _LOCAL_STREAM_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
-_log = logging.getLogger(__name__)
 _overriding = threading.RLock()
 
 
@@ -87,13 +86,15 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
+def has_card_secret(spark: SparkSession) -> bool:
+    """True if the session was given a card secret, so that another one can make the same fingerprints."""
+    return spark.conf.get(CARD_SECRET_SETTING, None) is not None
+
+
 def card_key(spark: SparkSession) -> str:
-    """The 64 hex digits that key card fingerprints and seal card fields waiting in an inbox.
+    """The 64 hex digits that key card fingerprints.
 
-    They derive from the card secret. Without that setting, one is drawn for the life of the session.
-    That is enough for batch jobs; a payment stream that is to resume in another session needs it set.
+    They derive from the card secret. Without that setting they hold only for the life of the process,
+    which is enough for a job that keeps no fingerprints for a later run.
     """
-    if spark.conf.get(CARD_SECRET_SETTING, None) is None:
-        _log.warning("%s is not set, so payment streams cannot resume in another session", CARD_SECRET_SETTING)
-        spark.conf.set(CARD_SECRET_SETTING, secrets.token_hex())
-    return sha256(spark.conf.get(CARD_SECRET_SETTING).encode()).hexdigest()
+    return sha256(spark.conf.get(CARD_SECRET_SETTING, _PASSING_SECRET).encode()).hexdigest()

@@ -67,6 +67,12 @@ class Folder:
             stream.close()
         return file_system.makeQualified(location).toString()
 
+    def rename(self, target: "Folder") -> None:
+        """Give the folder a path that is not in use yet."""
+        (file_system, source), (_, location) = self._locate(), target._locate()
+        if file_system.exists(location) or not file_system.rename(source, location):
+            raise OSError(f"cannot publish {target.path}; is another job writing there?")
+
     @contextmanager
     def publishing(self, name: str) -> Iterator["Folder"]:
         """Yield a hidden folder to fill, and rename it to `name` if the block succeeds.
@@ -75,10 +81,7 @@ class Folder:
         """
         draft = self / f"_draft-{uuid.uuid4().hex}"
         yield draft
-        file_system, source = draft._locate()
-        _, target = (self / name)._locate()
-        if file_system.exists(target) or not file_system.rename(source, target):
-            raise OSError(f"cannot publish {(self / name).path}; is another job writing there?")
+        draft.rename(self / name)
         _log.info("published %s", (self / name).path)
 
 

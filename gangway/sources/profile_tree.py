@@ -38,6 +38,18 @@ def _children(line: str) -> Column:
     return F.when(F.size(values) == 2, F.try_variant_get(F.get(values, 0), f"$.{_ROOT}", "map<string,variant>"))
 
 
+def child_names(line: str) -> Column:
+    """The names of all children in a line, or null if the line is no profile tree."""
+    return F.map_keys(_children(line))
+
+
+def without_children(line: str, names: str) -> Column:
+    """A line that is a profile tree, written anew without the children in an array of names."""
+    kept = F.parse_json(F.to_json(F.map_filter(_children(line), lambda name, _: ~F.array_contains(names, name))))
+    members = F.parse_json(line).cast("map<string,variant>")
+    return F.to_json(F.transform_values(members, lambda name, value: F.when(name == _ROOT, kept).otherwise(value)))
+
+
 def _masked(profile: Column, number: Column) -> Column:
     masked = profile.withField("card_info.brand", card_brand(number)).withField("card_info.last4", last_four(number))
     return F.when(number.isNull(), profile).otherwise(masked)

@@ -60,6 +60,10 @@ class Table:
                 rows.select(self.schema.names).write.partitionBy(*self.partition_by).parquet(draft.path)
         return self._read_version(version)
 
+    def _with_version(self, versions: Sequence[int]) -> DataFrame:
+        paths = [(self.folder / version_name(version)).path for version in versions]
+        return self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
+
     def _read_version(self, version: int) -> DataFrame:
         return (self.folder / version_name(version)).read(self.schema).select(self.schema.names)
 
@@ -84,19 +88,32 @@ class AppendTable(Table):
         """Add `rows` as the given or the next version, and return what that version holds."""
         return self._write(rows, version)
 
-    def append_unseen(self, rows: DataFrame, key: str, version: int | None = None) -> DataFrame:
+    def unseen(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows whose key is not stored yet."""
+        if not self.versions():
+            return rows
+        # Narrowing the stored keys first spares a large table the shuffle when few rows arrive.
+        stored = self.read().select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+        return rows.join(stored, list(keys), "left_anti")
+
+    def append_unseen(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Add the rows whose key is not stored yet, and return the whole table."""
-        if self.versions():
-            # Narrowing the stored keys first spares a large table the shuffle when few rows arrive.
-            stored = self.read().select(key).join(rows.select(key), key, "left_semi")
-            rows = rows.join(stored, key, "left_anti")
-        self._write(rows, version)
+        self._write(self.unseen(rows, *keys), None)
         return self.read()
 
     def read(self) -> DataFrame:
         """All rows of all versions."""
         return self.folder.read(self.schema).select(self.schema.names) if self.versions() else self.empty()
 
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of some versions."""
+        return self._with_version(versions).select(self.schema.names) if versions else self.empty()
+
+    def stream(self) -> DataFrame:
+        """The rows of an unpartitioned table as a stream. A micro-batch gets whole versions."""
+        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self.folder.create().path)
+
 
 class UpsertTable(Table):
     """A table with one row per key, whose versions under `changes` hold only the rows that changed.
@@ -121,12 +138,11 @@ class UpsertTable(Table):
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The newest row of each key, optionally as of before a version or for some keys only."""
         rows = self.snapshots.read(before)
-        if paths := [(self.folder / version_name(version)).path for version in self._since_snapshot(before)]:
-            changes = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
-            rows = changes.unionByName(rows.withColumn(_VERSION, F.lit(-1)))
+        if changes := self._since_snapshot(before):
+            rows = self._with_version(changes).unionByName(rows.withColumn(_VERSION, F.lit(-1)))
         if matching is not None:
             rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
-        if not paths:
+        if not changes or len(self.versions(before)) == 1:
             return rows.select(self.schema.names)
         newest = F.max_by(F.struct(self.schema.names), _VERSION)
         return rows.groupBy(self.keys).agg(newest.alias("row")).select("row.*")
@@ -141,9 +157,9 @@ def publish_snapshot(folder: Folder, rows: DataFrame, partition_by: Sequence[str
     return SnapshotTable(folder, rows.schema, partition_by).publish(rows)
 
 
-def append_unseen(folder: Folder, rows: DataFrame, key: str) -> DataFrame:
+def append_unseen(folder: Folder, rows: DataFrame, *keys: str) -> DataFrame:
     """Append the rows whose key the table in a folder lacks, and return the whole table."""
-    return AppendTable(folder, rows.schema).append_unseen(rows, key)
+    return AppendTable(folder, rows.schema).append_unseen(rows, *keys)
 
 
 def with_verdict(rows: DataFrame, accepted: Column) -> DataFrame:
@@ -151,9 +167,7 @@ def with_verdict(rows: DataFrame, accepted: Column) -> DataFrame:
     return rows.withColumn("verdict", F.when(accepted, "accepted").otherwise("quarantined"))
 
 
-def append_with_quarantine(
-    folder: Folder, rows: DataFrame, key: str, accepted: Column, version: int | None = None
-) -> DataFrame:
+def append_with_quarantine(folder: Folder, rows: DataFrame, key: str, accepted: Column) -> DataFrame:
     """Append unseen rows under `verdict=accepted` or `verdict=quarantined`, and return all on record.
 
     Both halves are written in one pass and published together, so a record is never in both or
@@ -161,4 +175,4 @@ def append_with_quarantine(
     """
     judged = with_verdict(rows, accepted)
     table = AppendTable(folder, judged.schema, partition_by=["verdict"])
-    return table.append_unseen(judged, key, version).drop("verdict")
+    return table.append_unseen(judged, key).drop("verdict")

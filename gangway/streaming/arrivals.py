@@ -40,10 +40,12 @@ def with_watermark(events: DataFrame, lead: timedelta = timedelta(0)) -> DataFra
 def with_heartbeats(events: DataFrame, log: DataFrame, lead: timedelta = timedelta(0)) -> DataFrame:
     """Like `with_watermark`, but the heartbeats of the events' `log` move the watermark too.
 
-    They come out as rows in which all but `ts` is null. Filter `events` beforehand: Spark would
-    push a later filter below the watermark, where it would swallow the heartbeats.
+    Each becomes two rows in which all but `ts` is null: one moves the watermark, and one lies just
+    behind it, so that a job sees how far its events have settled. Filter `events` beforehand: Spark
+    would push a later filter below the watermark, where it would swallow the heartbeats.
     """
-    heartbeats = log.where(_is_heartbeat(log)).select(shifted("ts", lead).alias("ts"))
+    instants = F.array(shifted("ts", lead), shifted("ts", -WATERMARK_DELAY - SECOND))
+    heartbeats = log.where(_is_heartbeat(log)).select(F.explode(instants).alias("ts"))
     return with_watermark(events.unionByName(heartbeats, allowMissingColumns=True), lead)
 
 

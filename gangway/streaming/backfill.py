@@ -2,23 +2,24 @@
 
 This is how a job catches up on the past before it goes live, and how its tables are rebuilt after
 a rule has changed. Each function returns the table that its job has stored at the end. With the
-same `output_dir`, an interrupted backfill goes on where it stopped.
+same `output_dir`, a backfill goes on with the rows that it has not delivered yet, whether it was
+interrupted or the logs have grown. Rows that the job can no longer take are an error, never dropped.
 """
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.session import shuffle_partitions
+from gangway.session import CARD_SECRET_SETTING, has_card_secret, shuffle_partitions
 from gangway.sources.folders import output_folder
-from gangway.sources.tables import read_table
+from gangway.sources.tables import read_table, read_tables
 from gangway.streaming.checkout import AbandonedCartStream, BookingStream, CardTestingStream, PaymentOutcomeStream
 from gangway.streaming.inbox import END_OF_INPUT, Inbox
 from gangway.streaming.job import StreamJob
+from gangway.streaming.live_checkout import CheckoutStream, SignupStream
 from gangway.streaming.profiles import CartTotalStream, ProfileStream
 from gangway.streaming.support import MessageStream
 from gangway.streaming.traffic import DebounceStream, DestinationTrafficStream, GateStream
@@ -31,37 +32,49 @@ _ROWS_PER_STATE_PARTITION = 1_000_000
 _ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
-def _delivery_times(arrivals: Sequence[DataFrame]) -> list[Column]:
-    """The instants at which to cut the logs' times of arrival into deliveries of about equal size."""
+class TooLate(RuntimeError):
+    """A log has new rows that arrived before the point to which a job has already taken it as complete."""
+
+
+def _delivery_times(arrivals: Sequence[DataFrame]) -> list[int]:
+    """The instants, in microseconds, at which to cut the logs' times of arrival into deliveries of about equal size."""
     times = reduce(DataFrame.union, arrivals).toDF("at").select(F.unix_micros("at").alias("at"))
     capacity = _ROWS_PER_STATE_PARTITION * shuffle_partitions(times.sparkSession)
     deliveries = max(MIN_DELIVERIES, ceil(times.count() / capacity))
-    cuts = times.approxQuantile("at", [n / deliveries for n in range(1, deliveries)], 0.05 / deliveries)
-    return [F.timestamp_micros(F.lit(int(cut))) for cut in sorted(set(cuts))]
+    starts = times.approxQuantile("at", [n / deliveries for n in range(deliveries)], 0.05 / deliveries)
+    return sorted(set(map(int, starts[1:])))
 
 
-def _within(instant: Column, after: Column | None, until: Column | None) -> Column:
-    """True from just `after` one cut `until` the next; a missing cut leaves that side open."""
-    return F.lit(after is None or instant > after) & F.lit(until is None or instant <= until)
+def _pending(job: StreamJob, inbox: Inbox, input_dir: str) -> DataFrame:
+    """The rows of a log that the job has still to get."""
+    rows = inbox.undelivered(read_table(job.folder.spark, input_dir, inbox.log))
+    latest = inbox.latest_arrival() if job.has_watermark else None
+    if latest is not None and not rows.where(F.unix_micros(inbox.arrival) < latest).isEmpty():
+        raise TooLate(f"{inbox.log} has new rows, but the job in {job.folder.path} is closed or past their time")
+    return rows
 
 
 def backfill(job: StreamJob, input_dir: str, close: bool = True) -> DataFrame:
     """Feed a job its logs from `input_dir` through the `inbox` in its folder, and return its result.
 
-    The job must have no interval. `close` declares the input complete, which releases all that the
-    job holds back. Without it, the job can go on with live deliveries to the same inbox.
+    The job must have no interval. For one that holds results back, `close` declares the input complete,
+    which releases them all and ends the job for good. Otherwise it can go on with a later backfill or
+    with live deliveries to the same inbox. However many deliveries there are, a log is copied in one pass.
     """
-    spark = job.folder.spark
-    inboxes = [Inbox(job.folder / "inbox", log) for log in job.logs]
-    pending = {inbox: inbox.undelivered(read_table(spark, input_dir, inbox.log)) for inbox in inboxes}
+    pending = {inbox: _pending(job, inbox, input_dir) for inbox in map(job.inbox, job.logs)}
     cuts = _delivery_times([rows.select(inbox.arrival) for inbox, rows in pending.items()])
-
-    for after, until in pairwise([None, *cuts, None]):
-        is_last = until is None
-        for inbox, rows in pending.items():
-            delivery = rows.where(_within(F.col(inbox.arrival), after, until))
-            inbox.deliver(delivery, complete_until=END_OF_INPUT if is_last and close else None)
-        job.run(*[inbox.stream() for inbox in inboxes], settings={} if is_last else _ONLY_BATCHES_WITH_DATA)
+    complete_until = END_OF_INPUT if close and job.holds_back else None
+
+    publishers = []
+    for inbox, rows in pending.items():
+        earlier_cuts = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < F.unix_micros(inbox.arrival))
+        publishers.append(inbox.stage(rows, F.size(earlier_cuts), complete_until))
+    for delivery in range(len(cuts) + 1):
+        for publish in publishers:
+            publish(delivery)
+        job.run(
+            *[inbox.stream() for inbox in pending], settings=_ONLY_BATCHES_WITH_DATA if delivery < len(cuts) else {}
+        )
     return job.result()
 
 
@@ -127,7 +140,10 @@ def stream_card_testing(spark: SparkSession, input_dir: str, output_dir: str | N
     """Alert on streamed attempts by accounts that go through many cards quickly.
 
     One row per flagged timely attempt, as in `card_testing_alerts`, written once its counts are final.
+    Fingerprints that outlive the session need its card secret, so an `output_dir` is refused without one.
     """
+    if output_dir and not has_card_secret(spark):
+        raise ValueError(f"set {CARD_SECRET_SETTING}, or this job could not tell cards apart after a restart")
     return backfill(CardTestingStream(output_folder(spark, output_dir) / "stream_card_testing"), input_dir)
 
 
@@ -146,3 +162,23 @@ def stream_messages(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir) / "stream_messages"
     return backfill(MessageStream(folder, read_table(spark, input_dir, "accounts")), input_dir)
+
+
+def stream_signups(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Create accounts as signups arrive, giving each email to the first that asks for it.
+
+    One row per signup, from its first delivery: 'malformed_email', 'email_taken' or 'created'. Arrival
+    decides, not the browser's clock, and no signup is too late.
+    """
+    folder = output_folder(spark, output_dir) / "stream_signups"
+    return backfill(SignupStream(folder, read_table(spark, input_dir, "accounts")), input_dir)
+
+
+def stream_checkout(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge signups, bookings, cards and confirmation numbers into the stored profiles as they arrive.
+
+    One row per profile, as in `run_checkout`. Signups are decided as in `stream_signups` and forms as
+    in `stream_bookings`, and a new account can book from the moment its signup has arrived.
+    """
+    log, accounts = read_tables(spark, input_dir, "profile_writes", "accounts")
+    return backfill(CheckoutStream(output_folder(spark, output_dir) / "stream_checkout", log, accounts), input_dir)

@@ -1,4 +1,4 @@
-"""Streaming jobs on passenger forms and payments. Cards are masked before they reach any state."""
+"""Streaming jobs on passenger forms and payments. Payment attempts come as `payments.screen` leaves them."""
 
 from datetime import timedelta
 from hashlib import sha256
@@ -15,7 +15,9 @@ from gangway.session import CARD_SECRET_SETTING, card_key
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable, UpsertTable, with_verdict
 from gangway.streaming.arrivals import timely, with_watermark
+from gangway.streaming.inbox import Inbox
 from gangway.streaming.job import StreamJob
+from gangway.streaming.memory import without_copies
 from gangway.streaming.settling import Settled, SettlingJob, hold
 
 TIME_TO_FILL_IN = timedelta(hours=2)
@@ -27,6 +29,13 @@ _ALERT = "payment_id long, uid string, ts timestamp, attempts long, cards long"
 _OUTCOME = "hour_start timestamp, status string, brand string, attempts long"
 
 
+def with_recent_url(forms: DataFrame, loads: DataFrame) -> DataFrame:
+    """Give each form the time at which its page was `loaded_at`, and its `url` if that was recent enough."""
+    in_time = F.col("ts").between(F.col("loaded_at"), shifted("loaded_at", TIME_TO_FILL_IN))
+    forms = lookup(forms, loads.withColumnRenamed("ts", "loaded_at"), "request_id")
+    return forms.withColumn("url", F.when(in_time, F.col("url")))
+
+
 class BookingStream(SettlingJob):
     """Appends to `bookings` (with quarantine), and the booked forms' updates to `booking_writes`.
 
@@ -48,9 +57,7 @@ class BookingStream(SettlingJob):
         ]
 
     def settle(self, settled: Settled) -> None:
-        loads = settled.recent("load").withColumnRenamed("ts", "loaded_at")
-        in_time = F.col("ts").between(F.col("loaded_at"), shifted("loaded_at", TIME_TO_FILL_IN))
-        forms = lookup(settled.new("form"), loads, "request_id").withColumn("url", F.when(in_time, F.col("url")))
+        forms = with_recent_url(settled.new("form"), settled.recent("load"))
         judged = with_verdict(bookings.decide_bookings(forms, self.accounts), F.col("status") == "booked")
 
         stored = AppendTable(self.folder / "bookings", judged.schema, ["verdict"]).append(judged, settled.batch_id)
@@ -73,7 +80,8 @@ class AbandonedCartStream(SettlingJob):
 
     def start(self, forms: DataFrame, attempts: DataFrame) -> list[StreamingQuery]:
         carts = hold("cart", payments.submitted_carts(timely(forms)), forms, extra=payments.TIME_TO_PAY)
-        return [self._start_settling(carts, hold("outcome", payments.payment_outcomes(timely(attempts)), attempts))]
+        outcomes = timely(attempts).select("payment_id", "uid", "ts", "status")
+        return [self._start_settling(carts, hold("outcome", outcomes, attempts))]
 
     def settle(self, settled: Settled) -> None:
         unpaid = payments.abandoned_carts(settled.new("cart"), settled.recent("outcome")).where("outcome != 'paid'")
@@ -93,9 +101,13 @@ class CardTestingStream(SettlingJob):
         super().__init__(folder, interval)
         self.alerts = AppendTable(folder / "alerts", _ALERT)
 
-    def start(self, attempts: DataFrame) -> list[StreamingQuery]:
+    def inbox(self, log: str) -> Inbox:
         self._require_same_secret()
-        return [self._start_settling(hold("use", payments.card_uses(timely(attempts)), attempts))]
+        return Inbox(self.folder / "inbox", log, fingerprints=True)
+
+    def start(self, attempts: DataFrame) -> list[StreamingQuery]:
+        uses = timely(attempts).where(F.isnotnull("card")).select("payment_id", "uid", "ts", "card")
+        return [self._start_settling(hold("use", uses, attempts))]
 
     def _require_same_secret(self) -> None:
         marks = self.folder / "secret_marks"
@@ -116,19 +128,16 @@ class PaymentOutcomeStream(StreamJob):
     """Keeps the attempts per hour, status and card brand up to date in `outcomes`."""
 
     logs = ("payment_attempts",)
+    has_watermark = True
 
     def __init__(self, folder: Folder, interval: str | None = None):
         super().__init__(folder, interval)
         self.outcomes = UpsertTable(folder / "outcomes", _OUTCOME, ["hour_start", "status", "brand"])
 
     def start(self, attempts: DataFrame) -> list[StreamingQuery]:
-        screened = payments.screen(timely(attempts)).select("payment_id", "ts", "status", "brand")
-        # Copies are first dropped per task that read them, so a flood of them does not land on one task.
+        screened = timely(attempts).select("payment_id", "ts", "status", "brand")
         counts = (
-            with_watermark(screened)
-            .withColumn("salt", F.spark_partition_id())
-            .dropDuplicates(["payment_id", "ts", "salt"])
-            .dropDuplicates(["payment_id", "ts"])
+            without_copies(with_watermark(screened), ["payment_id", "ts"])
             .groupBy(F.window("ts", "1 hour"), "status", "brand")
             .agg(F.count("*").alias("attempts"))
             .withColumn("hour_start", F.col("window.start"))

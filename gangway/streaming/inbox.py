@@ -1,34 +1,53 @@
 """Logs that arrive as files. Each log has a folder, and each delivery appears in it whole."""
 
+import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.schemas import TABLES
-from gangway.session import card_key
+from gangway.operators import payments
+from gangway.primitives.joins import lookup
+from gangway.schemas import RECORD_IDS, TABLES
 from gangway.sources.folders import Folder
-from gangway.sources.store import AppendTable
+from gangway.sources.store import AppendTable, next_version, version_name
 
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
 
-# These fields lie in the inbox only in encrypted form.
-_SEALED_FIELDS = ("card_number", "cvv")
+_DELIVERY = "delivery"
 
 
 class Inbox:
-    """Deliveries of one of the site's logs."""
+    """Deliveries of one of the site's logs.
 
-    def __init__(self, folder: Folder, log: str):
-        self.log = log
-        self._spark = folder.spark
-        self._deliveries = AppendTable(folder / log, TABLES[log])
-        self._sealed = [name for name in _SEALED_FIELDS if name in TABLES[log].names]
-        # The write log records no arrival, so its writers' clocks stand in.
-        self.arrival = "received_at" if "received_at" in TABLES[log].names else "ts"
+    Payment attempts are screened and masked on their way in, so no card number or CVV is ever stored.
+    With `fingerprints` they also get a keyed hash of the number, as `card`.
+    """
 
-    def _key(self) -> Column:
-        return F.unhex(F.lit(card_key(self._spark)))
+    def __init__(self, folder: Folder, log: str, fingerprints: bool = False):
+        self.log, self._spark, self._fingerprints = log, folder.spark, fingerprints
+        self._deliveries = AppendTable(
+            folder / log, self._admitted(self._spark.createDataFrame([], TABLES[log])).schema
+        )
+        self.is_ordered = "received_at" in TABLES[log].names
+        # The write log records no arrival. Its writers' clocks serve to cut it up, and for nothing else.
+        self.arrival = "received_at" if self.is_ordered else "ts"
+
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        if self.log != "payment_attempts":
+            return rows
+        return payments.screen(
+            rows, "received_at", *([payments.fingerprint(self._spark)] if self._fingerprints else [])
+        )
+
+    def _with_heartbeat(self, rows: DataFrame, complete_until: datetime | None) -> DataFrame:
+        if complete_until is None or not self.is_ordered:
+            return rows
+        times = dict.fromkeys(("ts", "received_at"), F.lit(complete_until))
+        return rows.unionByName(
+            self._spark.range(1, numPartitions=1).withColumns(times).drop("id"), allowMissingColumns=True
+        )
 
     def deliver(self, rows: DataFrame | None = None, complete_until: datetime | None = None) -> None:
         """Publish rows that arrived after all earlier deliveries.
@@ -36,23 +55,38 @@ class Inbox:
         `complete_until` adds a heartbeat, so that jobs can release results although the log is
         quiet; with `END_OF_INPUT` they release everything. The write log needs no heartbeats.
         """
-        rows = self._deliveries.empty() if rows is None else rows
-        if complete_until is not None and self.arrival == "received_at":
-            times = dict.fromkeys(("ts", "received_at"), F.lit(complete_until))
-            heartbeat = self._spark.range(1, numPartitions=1).withColumns(times).drop("id")
-            rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-        sealed = {name: F.base64(F.aes_encrypt(F.col(name), self._key())) for name in self._sealed}
-        self._deliveries.append(rows.withColumns(sealed))
+        rows = self._deliveries.empty() if rows is None else self._admitted(rows)
+        self._deliveries.append(self._with_heartbeat(rows, complete_until))
+
+    def stage(self, rows: DataFrame, number: Column, complete_until: datetime | None = None) -> Callable[[int], None]:
+        """Write many deliveries out of sight in one pass, and return a function that publishes one by its `number`."""
+        inbox = self._deliveries.folder
+        staged = inbox / f"_staged-{uuid.uuid4().hex}"
+        numbered = self._with_heartbeat(self._admitted(rows), complete_until).withColumn(_DELIVERY, number)
+        numbered.write.partitionBy(_DELIVERY).parquet(staged.path)
+
+        def publish(delivery: int) -> None:
+            if (files := staged / f"{_DELIVERY}={delivery}").exists():
+                with inbox.publishing(version_name(next_version(inbox))) as draft:
+                    files.rename(draft)
+
+        return publish
+
+    def latest_arrival(self) -> int | None:
+        """When the last record or heartbeat in the inbox arrived, in microseconds; None if there is none."""
+        if not self._deliveries.versions():
+            return None
+        return self._deliveries.read().agg(F.max(F.unix_micros(self.arrival))).first()[0]
 
     def undelivered(self, rows: DataFrame) -> DataFrame:
-        """Those of the log's `rows` that arrived after everything in the inbox."""
+        """Those of the log's `rows` that are no copy of one in the inbox, whatever their time."""
         if not self._deliveries.versions():
             return rows
-        latest = self._deliveries.read().agg(F.max(self.arrival)).scalar()
-        return rows.where(latest.isNull() | (F.col(self.arrival) > latest))
+        identity = [RECORD_IDS[self.log], self.arrival]
+        return lookup(
+            rows, self._deliveries.read().select(identity).distinct(), identity, "left_anti"
+        ).select(rows.columns)
 
     def stream(self) -> DataFrame:
         """The log as a stream, in its declared schema."""
-        reader = self._spark.readStream.schema(self._deliveries.schema).option("recursiveFileLookup", True)
-        opened = {name: F.aes_decrypt(F.unbase64(name), self._key()).cast("string") for name in self._sealed}
-        return reader.parquet(self._deliveries.folder.create().path).withColumns(opened)
+        return self._deliveries.stream()

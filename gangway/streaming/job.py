@@ -10,6 +10,7 @@ from gangway.session import overriding, stream_settings
 from gangway.sources.folders import Folder
 from gangway.sources.store import Table, UpsertTable
 from gangway.streaming.arrivals import untimely
+from gangway.streaming.inbox import Inbox
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -20,6 +21,16 @@ def drain_if_stored(batch: DataFrame, batch_id: int, table: Table) -> None:
         batch.write.format("noop").mode("append").save()
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """One or more streaming queries over the `logs` that it names.
 
@@ -29,9 +40,13 @@ class StreamJob(ABC):
     """
 
     logs: tuple[str, ...]
+    # A job with a watermark would drop rows that arrive out of order.
+    has_watermark = False
+    # A job that holds results back gives up the last ones only at the end of its input, and then takes no more.
+    holds_back = False
 
     def __init__(self, folder: Folder, interval: str | None = None):
-        self.folder = folder
+        self.folder, self._is_live = folder, interval is not None
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @abstractmethod
@@ -42,17 +57,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def inbox(self, log: str) -> Inbox:
+        """Where one of the job's logs is delivered, if it comes as files."""
+        return Inbox(self.folder / "inbox", log)
+
     def run(self, *logs: DataFrame, settings: Mapping[str, str] | None = None) -> None:
         """Start the job with any extra Spark `settings` and wait for it. If one query fails, all stop."""
         with overriding(self.folder.spark, settings or {}):
             queries = self.start(*logs)
-        try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in queries:
-                query.stop()
+        _await_all(queries)
+        if not self._is_live:
+            _await_all(self._start_followers())
+
+    def _start_followers(self) -> list[StreamingQuery]:
+        """Start the queries that read what the job's other queries store. To catch up, they run after those."""
+        return []
+
+    def _live_followers(self) -> list[StreamingQuery]:
+        return self._start_followers() if self._is_live else []
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         checkpoint = self.folder / "checkpoints" / name
@@ -74,15 +96,11 @@ class StreamJob(ABC):
     def _for_each_batch(self, name: str, rows: DataFrame, store: BatchHandler, mode: str = "append") -> StreamingQuery:
         return self._start(name, rows.writeStream.outputMode(mode).foreachBatch(store))
 
-    def _upsert_into(
-        self, name: str, aggregate: DataFrame, table: UpsertTable, then: BatchHandler | None = None
-    ) -> StreamingQuery:
-        """Upsert the changed rows of a streaming aggregate, `then` hand on what the batch stored."""
+    def _upsert_into(self, name: str, aggregate: DataFrame, table: UpsertTable) -> StreamingQuery:
+        """Upsert the changed rows of a streaming aggregate."""
 
         def store(changed: DataFrame, batch_id: int) -> None:
             drain_if_stored(changed, batch_id, table)
-            stored = table.upsert(changed, batch_id)
-            if then:
-                then(stored, batch_id)
+            table.upsert(changed, batch_id)
 
         return self._for_each_batch(name, aggregate, store, mode="update")

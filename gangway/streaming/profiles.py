@@ -1,6 +1,6 @@
 """Streaming jobs on the write log. No write is ever too late, so state is kept for every uid."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -10,13 +10,19 @@ from gangway.operators import bookings, profiles
 from gangway.schemas import PATCH, PROFILE
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable, SnapshotTable, UpsertTable
-from gangway.streaming.job import StreamJob
+from gangway.streaming.job import StreamJob, drain_if_stored
+from gangway.streaming.memory import with_previous, without_copies
 
 _PROFILE = StructType([PROFILE["uid"], StructField("last_seq", LongType()), *PATCH.fields])
 _CART_FIELDS = ("passenger_one", "passenger_two", "destination", "start_date", "room_type", "room_price")
 _TOTAL = "destination string, start_date date, bookings long, passengers long, total_price decimal(20,2)"
 
 
+def _no_cart() -> Column:
+    """A contribution of nothing. A null would leave the old one standing."""
+    return F.expr(f"CAST(struct(NULL, NULL, 0, 0, 0) AS struct<{_TOTAL}>)")
+
+
 class ProfileStream(StreamJob):
     """Upserts each changed profile into `profiles`; writes without a uid go to `quarantined_writes`."""
 
@@ -27,31 +33,28 @@ class ProfileStream(StreamJob):
         self.profiles = UpsertTable(folder / "profiles", _PROFILE, ["uid"])
 
     def start(self, writes: DataFrame) -> list[StreamingQuery]:
+        rejects = without_copies(writes.where(profiles.is_unaddressed()), ["seq"])
         return [
             self._upsert_into("profiles", profiles.fold_writes(writes), self.profiles),
-            self._for_each_batch("quarantine", writes.where(profiles.is_unaddressed()), self._quarantine),
+            self._append_to("quarantined_writes", rejects.withColumn("reason", F.lit("empty_uid"))),
         ]
 
-    def _quarantine(self, writes: DataFrame, batch_id: int) -> None:
-        rejects = profiles.unaddressed(writes)
-        AppendTable(self.folder / "quarantined_writes", rejects.schema).append_unseen(rejects, "seq", batch_id)
-
     def result(self) -> DataFrame:
         return profiles.flatten(self.profiles.read())
 
 
 class CartTotalStream(StreamJob):
-    """Keeps `totals` per sailing up to date, and in `carts` what each customer adds to them.
+    """Keeps `totals` per sailing up to date, and appends to `carts` what each changed customer adds to them.
 
-    A batch takes back the old contribution of each customer it touches and adds the new one, so the
-    carts of everyone else are not counted again.
+    A second query follows `carts`. It takes back each customer's old contribution, which Spark's
+    state remembers, and adds the new one, so the carts of everyone else are not even read.
     """
 
     logs = ("profile_writes",)
 
     def __init__(self, folder: Folder, interval: str | None = None):
         super().__init__(folder, interval)
-        self.carts = UpsertTable(folder / "carts", f"uid string, {_TOTAL}", ["uid"])
+        self.carts = AppendTable(folder / "carts", f"uid string, batch long, value struct<{_TOTAL}>")
         self.totals = SnapshotTable(folder / "totals", _TOTAL)
 
     def start(self, writes: DataFrame) -> list[StreamingQuery]:
@@ -63,15 +66,25 @@ class CartTotalStream(StreamJob):
             bookings.passenger_count().cast("long").alias("passengers"),
             read_price("room_price").cast("decimal(20,2)").alias("total_price"),
         )
-        carts = changed.select("uid", F.when(F.isnotnull("room_type"), cart).alias("cart")).select("uid", "cart.*")
-        return [self._upsert_into("carts", carts, self.carts, then=self._update_totals)]
+        carts = changed.select("uid", F.when(F.isnotnull("room_type"), cart).otherwise(_no_cart()).alias("value"))
+        return [self._for_each_batch("carts", carts, self._store_carts, mode="update"), *self._live_followers()]
 
-    def _update_totals(self, new: DataFrame, batch_id: int) -> None:
-        old = self.carts.read(before=batch_id, matching=new)
-        taken_back = old.withColumns({name: -F.col(name) for name in ("bookings", "passengers", "total_price")})
+    def _store_carts(self, carts: DataFrame, batch_id: int) -> None:
+        drain_if_stored(carts, batch_id, self.carts)
+        self.carts.append(carts.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    def _start_followers(self) -> list[StreamingQuery]:
+        return [self._for_each_batch("totals", with_previous(self.carts.stream(), "uid"), self._update_totals)]
+
+    def _update_totals(self, carts: DataFrame, batch_id: int) -> None:
+        drain_if_stored(carts, batch_id, self.totals)
+        signed = carts.selectExpr("stack(2, 1, value, -1, previous) AS (sign, cart)").select("sign", "cart.*")
+        changes = signed.withColumns(
+            {name: F.col("sign") * F.col(name) for name in ("bookings", "passengers", "total_price")}
+        )
         totals = (
             self.totals.read(before=batch_id)
-            .unionByName(new.unionByName(taken_back).drop("uid"))
+            .unionByName(changes.drop("sign"))
             .groupBy("destination", "start_date")
             .agg(
                 F.sum("bookings").alias("bookings"),

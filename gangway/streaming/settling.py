@@ -10,18 +10,19 @@ using them also keeps each rule defined in one place.
 """
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gangway.functions.clock import shifted
-from gangway.sources.store import SnapshotTable
 from gangway.streaming.arrivals import once_settled, with_heartbeats
 from gangway.streaming.job import StreamJob, drain_if_stored
+from gangway.streaming.memory import RecentRows
 
 
 def hold(kind: str, events: DataFrame, log: DataFrame, extra: timedelta = timedelta(0)) -> DataFrame:
@@ -30,25 +31,32 @@ def hold(kind: str, events: DataFrame, log: DataFrame, extra: timedelta = timede
     return with_heartbeats(held, log, lead=extra)
 
 
+def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.where(F.isnotnull(kind)).select(f"{kind}.*")
+
+
 @dataclass(frozen=True)
 class Settled:
-    """The events that a micro-batch works on. None is repeated."""
+    """The events that a micro-batch works on. None is repeated, and none is still to come up to `until`."""
 
     batch_id: int
-    rows: DataFrame
+    until: Column
+    released: DataFrame
+    remembered: DataFrame
 
     def new(self, kind: str) -> DataFrame:
         """The events that settled in this batch. Each does in exactly one."""
-        return self.rows.where(F.isnotnull(kind) & F.col("is_new")).select(f"{kind}.*")
+        return _of_kind(self.released, kind)
 
     def recent(self, kind: str) -> DataFrame:
-        """The new events, and at least those that settled within the job's `memory` before them."""
-        return self.rows.where(F.isnotnull(kind)).select(f"{kind}.*")
+        """The new events, and those that settled within the job's `memory` before the first of them."""
+        return _of_kind(self.remembered, kind)
 
 
 class SettlingJob(StreamJob):
-    """A job that answers in `settle`. What each batch worked on is kept in the table `settled`."""
+    """A job that answers in `settle`. Each batch adds the events that it works on to the table `settled`."""
 
+    has_watermark = holds_back = True
     memory = timedelta(0)
 
     @abstractmethod
@@ -58,15 +66,16 @@ class SettlingJob(StreamJob):
     def _start_settling(self, *held: DataFrame) -> StreamingQuery:
         """Start on results of `hold`. Spark's watermark waits for the slowest of their logs."""
         events = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), held)
-        return self._for_each_batch("settled", once_settled(events).withColumn("is_new", F.lit(True)), self._advance)
+        return self._for_each_batch("settled", once_settled(events), self._advance)
+
+    def _settled_in(self, batches: Sequence[int], schema: str) -> DataFrame:
+        """The events that settled in some batches, with one struct column per kind."""
+        return RecentRows(self.folder / "settled", schema, "ts").table.read_versions(batches)
 
     def _advance(self, released: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(self.folder / "settled", released.schema)
-        drain_if_stored(released, batch_id, table)
-        if self.memory:
-            earlier = table.read(before=batch_id)
-            remembered = earlier.where(shifted("ts", self.memory) >= earlier.agg(F.max("ts")).scalar())
-            released = released.unionByName(remembered.withColumn("is_new", F.lit(False)))
-        rows = table.publish(released, batch_id)
-        if not rows.where("is_new").isEmpty():
-            self.settle(Settled(batch_id, rows))
+        recent = RecentRows(self.folder / "settled", released.schema, "ts")
+        drain_if_stored(released, batch_id, recent.table)
+        released, span = recent.append(released, batch_id)
+        if span:
+            remembered = recent.since(span[0], self.memory, batch_id) if self.memory else released
+            self.settle(Settled(batch_id, F.timestamp_micros(F.lit(span[1])), released, remembered))

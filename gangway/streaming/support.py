@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gangway.operators import support
 from gangway.sources.folders import Folder
-from gangway.sources.store import AppendTable, append_with_quarantine
+from gangway.sources.store import AppendTable, with_verdict
 from gangway.streaming.arrivals import timely
-from gangway.streaming.job import StreamJob
+from gangway.streaming.job import StreamJob, drain_if_stored
+from gangway.streaming.memory import first_arrivals
 
 _CONTACT = (
     "message_id string, uid string, ts timestamp, email string, message string, contact_key string, verdict string"
@@ -18,8 +19,8 @@ _CONTACT = (
 class MessageStream(StreamJob):
     """Appends to `contacts`, with a quarantine for unknown senders.
 
-    Repeats are recognized from the stored table and not from state that a watermark would expire,
-    so a message id is appended once however long after it is sent again.
+    Repeats are recognized from state that no watermark expires, so a message id is appended once
+    however long after it is sent again.
     """
 
     logs = ("contact_messages",)
@@ -29,11 +30,18 @@ class MessageStream(StreamJob):
         self.accounts = accounts
 
     def start(self, messages: DataFrame) -> list[StreamingQuery]:
-        return [self._for_each_batch("contacts", timely(messages), self._append), self._set_aside("messages", messages)]
+        new = first_arrivals(timely(messages), "message_id")
+        return [
+            self._for_each_batch("contacts", new, self._append, mode="update"),
+            self._set_aside("messages", messages),
+        ]
 
     def _append(self, messages: DataFrame, batch_id: int) -> None:
-        stamped = support.append_messages(messages, self.accounts)
-        append_with_quarantine(self.folder / "contacts", stamped, "message_id", F.col("status") == "appended", batch_id)
+        arrived = AppendTable(self.folder / "arrived", messages.schema)
+        drain_if_stored(messages, batch_id, arrived)
+        stamped = support.append_messages(arrived.append(messages, batch_id), self.accounts)
+        judged = with_verdict(stamped, F.col("status") == "appended")
+        AppendTable(self.folder / "contacts", judged.schema, ["verdict"]).append(judged, batch_id)
 
     def result(self) -> DataFrame:
         return AppendTable(self.folder / "contacts", _CONTACT).read().where("verdict = 'accepted'").drop("verdict")

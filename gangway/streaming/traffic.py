@@ -6,34 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gangway.functions.clock import micros
+from gangway.functions.clock import shifted
 from gangway.operators import audiences, logins, visits
-from gangway.session import overriding
 from gangway.sources.folders import Folder
-from gangway.sources.store import AppendTable, UpsertTable
+from gangway.sources.store import AppendTable
 from gangway.streaming.arrivals import once_settled, timely, with_heartbeats
-from gangway.streaming.job import StreamJob
+from gangway.streaming.job import StreamJob, drain_if_stored
+from gangway.streaming.memory import with_previous
 from gangway.streaming.settling import Settled, SettlingJob, hold
 
 _DECISION = "request_id long, client_id long, ts timestamp, page string, signed_in boolean, uid string, decision string"
+_LOAD = "request_id long, client_id long, ts timestamp, page string"
 _LOGIN = "auth_id long, client_id long, ts timestamp, action string, uid string"
 _BURST = (
     "first_request_id long, client_id long, first_ts timestamp, last_request_id long, last_ts timestamp, requests long"
 )
 _TRAFFIC = "window_start timestamp, destination string, views long, viewers long"
 
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 class GateStream(SettlingJob):
-    """Appends to `decisions`, and keeps each browser's last login event in `logins`."""
+    """Appends to `decisions`.
+
+    Each batch of settled events is reduced to one row of `browsers` each. A second query follows that
+    table, recalls those browsers' earlier logins from Spark's state, and decides the batch's requests.
+    """
 
     logs = ("page_requests", "auth_events")
 
     def __init__(self, folder: Folder, interval: str | None = None):
         super().__init__(folder, interval)
         self.decisions = AppendTable(folder / "decisions", _DECISION)
-        self.logins = UpsertTable(folder / "logins", _LOGIN, ["client_id"])
+        self.browsers = AppendTable(folder / "browsers", f"client_id long, batch long, value struct<{_LOGIN}>")
 
     def start(self, requests: DataFrame, auth_events: DataFrame) -> list[StreamingQuery]:
         return [
@@ -43,60 +46,65 @@ class GateStream(SettlingJob):
             ),
             self._set_aside("requests", requests),
             self._set_aside("auth_events", auth_events),
+            *self._live_followers(),
         ]
 
     def settle(self, settled: Settled) -> None:
-        loads, changes = settled.new("load"), settled.new("change")
-        standing = self.logins.read(before=settled.batch_id, matching=loads)
-        self.decisions.append(logins.gate_loads(loads, standing.unionByName(changes)), settled.batch_id)
+        latest = F.max_by("change", F.struct("change.ts", "change.auth_id")).alias("value")
+        browsers = settled.released.groupBy(F.coalesce("load.client_id", "change.client_id").alias("client_id"))
+        self.browsers.append(
+            browsers.agg(latest, F.lit(settled.batch_id).cast("long").alias("batch")), settled.batch_id
+        )
+
+    def _start_followers(self) -> list[StreamingQuery]:
+        return [self._for_each_batch("decisions", with_previous(self.browsers.stream(), "client_id"), self._decide)]
 
-        latest = F.max_by(F.struct(changes.columns), F.struct("ts", "auth_id")).alias("latest")
-        self.logins.upsert(changes.groupBy("client_id").agg(latest).select("latest.*"), settled.batch_id)
+    def _decide(self, recalled: DataFrame, batch_id: int) -> None:
+        standing = AppendTable(self.folder / "standing_logins", f"batch long, previous struct<{_LOGIN}>")
+        drain_if_stored(recalled, batch_id, standing)
+        recalled = standing.append(recalled, batch_id)
+        batches = [row.batch for row in recalled.select("batch").distinct().collect()]
+        events = self._settled_in(batches, f"load struct<{_LOAD}>, change struct<{_LOGIN}>")
+        changes = recalled.select("previous").union(events.select("change")).dropna().select("previous.*")
+        self.decisions.append(logins.gate_loads(events.where("load IS NOT NULL").select("load.*"), changes), batch_id)
 
     def result(self) -> DataFrame:
         return self.decisions.read()
 
 
-class DebounceStream(StreamJob):
-    """Appends each burst of requests to `bursts` once no timely request can extend it any more."""
+class DebounceStream(SettlingJob):
+    """Stores each burst of requests in `bursts`, where it `is_over` once no timely request can extend it.
+
+    A batch runs the sliced batch operator over its settled requests and the bursts that the batch
+    before left open, of which a browser has at most one.
+    """
 
     logs = ("page_requests",)
 
     def __init__(self, folder: Folder, interval: str | None = None, wait: timedelta = visits.DEBOUNCE_WAIT):
         super().__init__(folder, interval)
         self.wait = wait
+        self.bursts = AppendTable(folder / "bursts", f"{_BURST}, is_over boolean", ["is_over"])
 
     def start(self, requests: DataFrame) -> list[StreamingQuery]:
         hits = timely(requests).where(F.isnotnull("client_id")).select("client_id", "ts", "request_id")
-        hit = F.struct("ts", "request_id")
-        # Spark joins sessions that merely touch, but a pause of exactly the wait ends a burst.
-        gap = f"{micros(self.wait) - 1} microseconds"
-        bursts = (
-            once_settled(with_heartbeats(hits, requests))
-            .groupBy("client_id", F.session_window("ts", gap))
-            .agg(F.min(hit).alias("first"), F.max(hit).alias("last"), F.count("request_id").alias("requests"))
-            .where("requests > 0")
-            .selectExpr(
-                "first.request_id AS first_request_id",
-                "client_id",
-                "first.ts AS first_ts",
-                "last.request_id AS last_request_id",
-                "last.ts AS last_ts",
-                "requests",
-            )
-        )
-        # A task then sends at most one row per browser and wait, however many requests that browser makes.
-        with overriding(self.folder.spark, _MERGE_BEFORE_SHUFFLE):
-            return [self._append_to("bursts", bursts)]
+        return [self._start_settling(hold("hit", hits, requests))]
+
+    def settle(self, settled: Settled) -> None:
+        last_batch = self.bursts.read_versions(self.bursts.versions(before=settled.batch_id)[-1:])
+        pieces = visits.as_bursts(settled.new("hit")).unionByName(last_batch.where("NOT is_over").drop("is_over"))
+        is_over = shifted("last_ts", self.wait) <= settled.until
+        self.bursts.append(visits.join_bursts(pieces, self.wait).withColumn("is_over", is_over), settled.batch_id)
 
     def result(self) -> DataFrame:
-        return self._appended("bursts", _BURST)
+        return self.bursts.read().where("is_over").drop("is_over")
 
 
 class DestinationTrafficStream(StreamJob):
     """Appends each destination's exact views and viewers to `traffic` as each sliding hour closes."""
 
     logs = ("page_requests",)
+    has_watermark = holds_back = True
 
     def __init__(self, folder: Folder, menu_entries: DataFrame, interval: str | None = None):
         super().__init__(folder, interval)

@@ -45,6 +45,14 @@ def signup(signup_id, email, ts=START, **fields) -> dict:
     return {"signup_id": signup_id, "ts": ts, "uid": f"new{signup_id}", "email": email, **names, **fields}
 
 
+def signup_delivery(signup_id, email, received_at=START, **fields) -> dict:
+    return signup(signup_id, email, received_at=received_at, **fields)
+
+
+def erasure(erasure_id, uid, requested_at=START) -> dict:
+    return {"erasure_id": erasure_id, "uid": uid, "requested_at": requested_at}
+
+
 def passenger(**fields) -> dict:
     return {
         "first_name": "Ada",

@@ -207,6 +207,17 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         action = dice.choice([*["sign_in", "sign_in_failed"] * 4, "sign_out", "sign_out", "SIGN_IN"])
         return builders.auth(auth_id, action, client_id=dice.choice(_CLIENTS), uid=dice.pick(_UIDS), **dice.times())
 
+    def signup_deliveries() -> list[dict]:
+        rows = [signup(dice.randrange(40)) | {"uid": dice.choice(["new3", "stranger", "u1", ""])} for _ in range(60)]
+        rows = [row | {"received_at": dice.instant()} for row in rows]
+        deliveries = list({(row["signup_id"], row["received_at"]): row for row in rows}.values())
+        return deliveries + dice.choices(deliveries, k=10)
+
+    def erasure(erasure_id: int) -> dict:
+        return builders.erasure(
+            erasure_id, dice.pick(["agency", "ü2", "u3", "U4", " u5", "new3", "Reef"], 0.2), dice.instant()
+        )
+
     requests = dice.log(900, request)
     return {
         "menu_entries": MENU,
@@ -221,4 +232,6 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "billing_addresses": dice.log(90, dice.address),
         "contact_messages": dice.messages(90),
         "offer_pages": [dice.page(n) for n in dice.sample(range(200), 80)],
+        "signup_deliveries": signup_deliveries(),
+        "erasure_requests": dice.log(24, erasure),
     }

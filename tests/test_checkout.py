@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gangway.operators import confirmations, payments, profiles
 from gangway.plans import checkout, support
 from gangway.plans import payments as payment_jobs
-from gangway.schemas import PROFILE, TABLES
-from gangway.sources.store import SnapshotTable
+from gangway.schemas import NEW_WRITE, TABLES
+from gangway.sources.profile_store import ProfileStore
+from gangway.sources.store import AppendTable
 from gangway.sources.tables import read_table
 from tests.builders import (
     AMEX,
@@ -61,7 +62,7 @@ def site(tmp_path):
 
 
 def stored_profiles(folder):
-    return profiles.flatten(SnapshotTable(folder / "profiles", PROFILE).read())
+    return profiles.flatten(ProfileStore(folder / "profiles").read())
 
 
 def stored(folder, name: str):
@@ -127,6 +128,79 @@ def test_a_pick_never_creates_a_profile(site, folder):
     assert mapping(stored(folder, "quarantined_picks"), "uid", "reason") == dict.fromkeys(["", "u2"], "unknown_profile")
 
 
+def test_running_a_step_again_undoes_no_later_one_and_writes_only_changed_profiles(spark, site, folder):
+    for job in (checkout.take_bookings, checkout.update_destinations, checkout.take_bookings):
+        job(spark, site, folder.path)
+    assert mapping(stored_profiles(folder), "uid", "destination") == {"u1": "Fjord", "u2": "Isle"}
+    assert tuples(stored(folder, "profiles/changes"), "version", "uid") == [(0, "u1"), (0, "u2"), (1, "u1")]
+
+
+def test_the_checkout_takes_in_a_grown_log_and_late_activity(spark, folder, tmp_path):
+    tables = {"accounts": [account("u1")], "page_requests": [request(1, BOOKING_LINK)], "passenger_forms": [form(1)]}
+    checkout.run_checkout(
+        spark, write_site(tmp_path / "first", profile_writes=[write(5, first_name="Ada")], **tables), folder.path
+    )
+    tables["passenger_forms"].append(form(2, at(hours=-1), p1_city="Earlier"))
+    grown = write_site(tmp_path / "grown", profile_writes=[write(5, first_name="Ada"), write(2, "u2")], **tables)
+    result = checkout.run_checkout(spark, grown, folder.path)
+    assert tuples(
+        result, "uid", "first_name", "p1_city", "new_writes"
+    ) == [("u1", "Ada", "Porton", 2), ("u2", None, None, 0)]
+
+
+def test_a_booking_is_charged_once_even_if_an_earlier_payment_turns_up_later(spark, folder, tmp_path):
+    tables = {
+        "accounts": [account("u1")],
+        "profile_writes": [
+            booking(1),
+            write(2, card_info=card()),
+            booking(3, "u2"),
+            booking(4, "u3", room_price="ask"),
+        ],
+        "page_requests": [request(1, BOOKING_LINK)],
+        "passenger_forms": [form(7, at(hours=1))],
+    }
+    payers = [("u1", 0), ("u1", 1), ("u1", 2), ("u2", 5), ("u3", 0), ("u4", 0), ("", 0)]
+    attempts = [attempt(n, at(hours=hour), uid) for n, (uid, hour) in enumerate(payers)] + [attempt(8, cvv="")]
+    checkout.payment_ledger(spark, write_site(tmp_path / "first", payment_attempts=attempts, **tables), folder.path)
+    grown = write_site(tmp_path / "grown", payment_attempts=[*attempts, attempt(9, uid="u2")], **tables)
+    assert tuples(checkout.payment_ledger(spark, grown, folder.path), "payment_id", "status", "form_id", "amount") == [
+        (0, "duplicate", None, 0),
+        (1, "charged", 7, 400),
+        (2, "duplicate", 7, 0),
+        (3, "charged", None, 400),
+        (4, "unpriced", None, 0),
+        (5, "no_cart", None, 0),
+        (6, "no_cart", None, 0),
+        (9, "duplicate", None, 0),
+    ]
+    assert sorted(quarantined(folder, "ledger", "payment_id")) == [0, 2, 4, 5, 6, 9]
+
+
+def test_the_payment_page_shows_the_cart_of_its_moment(spark, folder, tmp_path):
+    loads = [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0)]
+    site = write_site(
+        tmp_path / "input",
+        accounts=[account("u1")],
+        profile_writes=[booking(1, destination="Reef")],
+        signups=[signup(2, "new@example.com", at(hours=1))],
+        auth_events=[auth(1, "sign_in"), auth(2, "sign_in", client_id=2, uid="new2")],
+        page_requests=[request(9, BOOKING_LINK)]
+        + [request(n, "payment.html?u1", at(hours=hour), client) for n, (client, hour) in enumerate(loads)],
+        passenger_forms=[form(1, at(hours=1), request_id=9)],
+    )
+    served = run_twice(checkout.serve_carts, site, folder)
+    assert tuples(served, "request_id", "status", "destination", "still_current") == [
+        (0, "shown", "Reef", False),
+        (1, "shown", "Isle", True),
+        (2, "no_profile", None, None),
+        (3, "no_booking", None, None),
+        (4, "redirected", None, None),
+    ]
+    assert AppendTable(folder / "checkout_writes", NEW_WRITE).versions() == [0]
+    assert tuples(stored(folder, "carts/version=1"), "uid", "room") == [("u1", "Sea View 1")]
+
+
 def test_equal_messages_stay_separate_and_are_appended_once(site, folder):
     run_twice(support.append_messages, site, folder)
     appended = mapping(stored(folder, "contacts").where("verdict = 'accepted'"), "contact_key", "message_id")
@@ -143,10 +217,11 @@ def test_checkout_gives_the_same_tables_after_a_failure_at_every_stage(spark, od
     assert_same_rows(checkout.run_checkout(spark, odd_site, folder.path), defined("run_checkout", odd_site))
 
     old_log = read_table(spark, odd_site, "profile_writes")
-    new_log = SnapshotTable(folder / "checkout_writes", TABLES["profile_writes"]).read()
-    positions = [seq for (seq,) in tuples(new_log, "seq")]
-    assert positions == [max(tuples(old_log, "seq"))[0] + 1 + n for n in range(len(positions))]
-    rejects = SnapshotTable(folder / "rejects", "stage string, source_id long").read()
+    new_log = AppendTable(folder / "checkout_writes", NEW_WRITE).read()
+    whole_log = profiles.in_log_order(old_log).union(profiles.in_time_order(new_log))
+    assert len(set(tuples(new_log, "stage", "source_id"))) == new_log.count()
+    assert_same_rows(profiles.flatten(profiles.replay_writes(whole_log)), stored_profiles(folder))
+    rejects = AppendTable(folder / "rejects", "stage string, source_id long").read()
     assert len(set(tuples(rejects))) == rejects.count()
     assert {stage for stage, _ in tuples(rejects)} == {"signup", "booking", "payment", "confirmation"}
     loads = mapping(defined("assign_confirmations", odd_site), "request_id", "status")
@@ -208,11 +283,24 @@ def test_reissuing_moves_only_the_later_holders(spark, request, tables, folder):
             assert row["new_number"] == row["old_number"]
 
     assert_same_rows(payment_jobs.reissue_confirmations(spark, site, folder.path), first_run)
-    patches = SnapshotTable(folder / "reissue_writes", "uid string, patch struct<confirmation_number: int>").read()
+    patches = stored(folder, "reissue_writes")
     moved = mapping(first_run.where("reissued"), "uid", "new_number")
     assert moved and mapping(patches, "uid", "patch.confirmation_number") == moved
 
 
+def test_applied_reissues_continue_the_log_and_leave_nothing_to_reissue(spark, odd_site, folder):
+    applied = run_twice(payment_jobs.apply_reissues, odd_site, folder)
+    log = read_table(spark, odd_site, "profile_writes")
+    new_writes = AppendTable(folder / "reissue_writes", TABLES["profile_writes"]).read()
+    assert mapping(new_writes, "seq", "uid") == mapping(applied.where("reissued"), "seq", "uid")
+    assert min(tuples(new_writes, "seq")) > max(tuples(log, "seq"))
+
+    before, extended = defined("replay_writes", odd_site), log.union(new_writes)
+    assert_same_rows(applied.withColumn("confirmation_number", F.col("old_number")).select(before.column_names), before)
+    assert_same_rows(applied.select(before.column_names), profiles.flatten(profiles.replay_writes(extended)))
+    assert confirmations.reissue_confirmations(confirmations.confirmation_holders(extended)).where("reissued").isEmpty()
+
+
 def test_reissuing_uses_up_the_last_free_number_and_then_fails(spark):
     holders = spark.range(10).select(F.col("id").cast("string"), (F.col("id") % 3 + 1).cast("int"), "id")
     holders = holders.toDF("uid", "old_number", "seq")

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from random import Random
+from string import ascii_lowercase
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from gangway.models import demand, payment_odds, routing, themes
 from gangway.operators import audiences, payments
 from gangway.plans import predictions
 from gangway.plans.predictions import CUTOFF
+from gangway.primitives import timeline
 from gangway.session import overriding
 from gangway.sources.tables import read_tables
 from tests.builders import MENU, at, attempt, auth, booking, form, message, request, table, write_site
@@ -125,6 +128,17 @@ def test_later_views_do_not_change_the_forecast(spark, odd_site):
     assert all(0 <= forecast < 1000 for (forecast,) in tuples(full, "forecast"))
 
 
+def test_days_without_views_lower_the_forecast(spark):
+    menu = table(spark, "menu_entries", MENU)
+    requests = table(spark, "page_requests", [request(n, "dates.html?Isle", at(days=n % 14)) for n in range(1400)])
+
+    def daily_forecast(from_day: int) -> float:
+        forecasts = demand.forecast_demand(audiences.destination_views(requests, menu), menu, at(days=from_day).date())
+        return forecasts.agg(F.sum("forecast")).first()[0] / demand.HORIZON_DAYS
+
+    assert daily_forecast(from_day=14) == pytest.approx(100) and daily_forecast(from_day=28) < 50
+
+
 def test_segments_explain_most_of_the_differences_in_habits(spark, sample_site):
     customers = predictions.segment_customers(spark, sample_site).toArrow()
     assert_same_rows(customers.drop_columns("segment"), defined("booking_habits", sample_site))
@@ -154,6 +168,35 @@ def test_routing_ignores_case_and_answers_for_any_text(spark):
     assert set(tuples(routing.route_messages(messages, at()), "predicted_topic")) == {(None,)}
 
 
+def test_the_rarest_of_many_terms_still_decides_a_route(spark):
+    word = "translate(string(id DIV 2), '0123456789', 'abcdefghij') AS message"
+    fields = ["string(id) AS message_id", "IF(id % 4 < 2, 'cabin', 'payment') AS topic", word]
+    messages = spark.range(60_000).selectExpr(*fields, f"timestamp_seconds({at().timestamp()} - 1 + id % 2) AS ts")
+    assert routing.route_messages(messages, at()).where("topic = predicted_topic").count() == 30_000
+
+
+def test_a_rare_subject_in_different_words_is_one_theme_and_greetings_are_none(spark):
+    # These messages are made up for the test.
+    dice, wordings = Random(0), ["Our luggage was lost at the pier", "Where is my luggage now", "I lost a suitcase"]
+    wordings += [
+        "The luggage never left the pier",
+        "A suitcase is lost from our luggage",
+        "No suitcase or luggage at the pier",
+    ]
+    chatter = [" ".join("".join(dice.choices(ascii_lowercase, k=9)) for _ in range(4)) for _ in range(5994)]
+    texts = [
+        f"{dice.choice(['Dear crew,', 'Good morning!'])} Sorry for the long note. {text}."
+        for text in wordings + chatter
+    ]
+    found = themes.message_themes(
+        table(spark, "contact_messages", [message(str(n), text) for n, text in enumerate(texts)])
+    )
+    assert tuples(found, "theme", "typical_words", "messages") == [
+        (themes.NO_THEME, "", 5994),
+        ("luggage", "luggage, suitcase, lost, pier", 6),
+    ]
+
+
 def test_planted_themes_are_found_and_counted_by_week(spark):
     # These messages are made up for the test.
     luggage, refund = "Our luggage was lost at the pier", "The refund never arrived"
@@ -162,13 +205,14 @@ def test_planted_themes_are_found_and_counted_by_week(spark):
     messages = [message(str(n), text, at(days=day), topic=topic) for n, (text, day, topic) in enumerate(texts)]
     found = themes.message_themes(table(spark, "contact_messages", messages))
     assert tuples(found, "typical_words", "week", "messages", "closest_topic", "topic_share") == [
+        ("", at().date(), 2, None, None),
         ("luggage, lost, pier", at().date(), 3, "payment", 0.6),
         ("luggage, lost, pier", at(days=7).date(), 2, "payment", 0.6),
         ("refund, never, arrived", at().date(), 3, "payment", 1.0),
     ]
 
 
-def test_crawlers_are_told_from_a_busy_agency_and_a_double_click(spark, tmp_path):
+def test_crawlers_are_told_from_a_busy_agency_and_a_double_click(spark, tmp_path, monkeypatch):
     dice, requests = Random(7), []
     fast_crawler, slow_crawler, agency, double_click = range(4)
 
@@ -186,7 +230,9 @@ def test_crawlers_are_told_from_a_busy_agency_and_a_double_click(spark, tmp_path
 
     verdicts = mapping(predictions.detect_bots(spark, site), "client_id", "is_bot")
     assert verdicts == {fast_crawler: True, slow_crawler: True, agency: False, double_click: False}
+    monkeypatch.setattr(timeline, "find_cuts", Mock(wraps=timeline.find_cuts))
     assert tuples(predictions.human_funnel(spark, site), "reached") == [(1,)] * 6
+    assert timeline.find_cuts.call_count == 1
 
 
 @pytest.mark.parametrize("job", MODEL_JOBS)

@@ -5,7 +5,6 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from gangway.operators import menu
@@ -14,7 +13,7 @@ from gangway.plans import bookings, offers, payments, profiles, traffic
 from gangway.primitives.cuts import MAX_CUTS, Cuts
 from gangway.primitives.joins import lookup
 from gangway.session import card_key, overriding
-from gangway.streaming.inbox import Inbox
+from gangway.sources.tables import read_table
 
 
 def plan_of(result) -> str:
@@ -54,8 +53,8 @@ def test_a_page_filter_reaches_the_scan(spark, sample_site):
     assert "StringContains(url,passenger.html)" in plan_of(offers.offer_demand(spark, sample_site))
 
 
-def test_plans_do_not_show_the_card_key(spark, folder):
-    plan = plan_of(card_uses(Inbox(folder, "payment_attempts").stream()))
+def test_plans_do_not_show_the_card_key(spark, sample_site):
+    plan = plan_of(card_uses(read_table(spark, sample_site, "payment_attempts")))
     assert "redacted" in plan and card_key(spark) not in plan.lower()
 
 
@@ -73,10 +72,10 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregations(spark):
     assert "skew=true" in plan_of(result)
 
 
-def test_a_menu_too_large_to_send_to_every_task_is_refused(spark):
-    entries = spark.range(menu.MAX_LISTED + 1)
-    with pytest.raises(Py4JJavaError, match="the menu has more than"):
-        spark.range(1).select(menu.as_list(entries)).collect()
+def test_a_menu_may_be_of_any_size(spark):
+    kind = "CASE WHEN id < 2 THEN 'destination' WHEN id < 5 THEN 'room' ELSE 'sailing' END AS kind"
+    details = [f"'' AS {name}" for name in ("label", "port", "end_date", "room_price")]
+    assert menu.offer_grid(spark.range(30_005).selectExpr("string(id) AS choice", kind, *details)).count() == 180_000
 
 
 def test_a_plan_holds_each_cut_only_once(spark):

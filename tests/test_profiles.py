@@ -8,10 +8,10 @@ import pytest
 from gangway.operators import history, profiles
 from gangway.plans import passengers as passenger_jobs
 from gangway.plans import profiles as jobs
-from gangway.schemas import PROFILE, TABLES
+from gangway.schemas import TABLES
 from gangway.sources import profile_tree
-from gangway.sources.store import SnapshotTable
-from tests.builders import VISA, booking, card, passenger, table, write
+from gangway.sources.store import AppendTable
+from tests.builders import VISA, booking, card, passenger, table, write, write_site
 from tests.comparison import assert_same_rows, defined, mapping, records, run_sql, stored_text, tuples
 from tests.failures import Interrupted, interrupted_at
 
@@ -118,8 +118,8 @@ def test_an_import_stores_no_card_number(spark, sample_site, folder):
 
 
 def test_a_merge_resumes_after_its_last_finished_batch(spark, odd_site, folder):
-    merged = SnapshotTable(folder / "merged_profiles", PROFILE)
-    with pytest.raises(Interrupted), interrupted_at("merged_profiles", after=2):
+    merged = AppendTable(folder / "merged_writes", "seq long")
+    with pytest.raises(Interrupted), interrupted_at("merged_writes", after=2):
         jobs.merge_patches(spark, odd_site, folder.path)
     finished = merged.versions()
 
@@ -129,6 +129,19 @@ def test_a_merge_resumes_after_its_last_finished_batch(spark, odd_site, folder):
     assert tuples(spark.read.parquet(f"{folder.path}/quarantined_writes"), "seq") == tuples(unaddressed)
 
 
+def test_a_merge_takes_in_writes_below_those_it_has_applied(spark, folder, tmp_path):
+    writes = [write(1, email="old"), write(4, destination="Reef"), write(6, "untouched")]
+    jobs.merge_patches(spark, write_site(tmp_path / "first", profile_writes=writes), folder.path, batches=1)
+    writes += [write(2, op="set"), write(3, destination="Isle"), write(5, "u2")]
+    merged = jobs.merge_patches(spark, write_site(tmp_path / "grown", profile_writes=writes), folder.path, batches=1)
+    assert tuples(merged, "uid", "email", "destination") == [
+        ("u1", None, "Reef"),
+        ("u2", None, None),
+        ("untouched", None, None),
+    ]
+    assert tuples(spark.read.parquet(f"{folder.path}/merged_profiles/changes/version=2"), "uid") == [("u1",), ("u2",)]
+
+
 def test_the_manifest_has_a_folder_per_day_of_departure(spark, odd_site, folder):
     days = {str(row["start_date"]) for row in records(passenger_jobs.passenger_manifest(spark, odd_site, folder.path))}
     names = {path.name for path in Path(folder.path, "manifest", "version=0").glob("start_date=[0-9]*")}

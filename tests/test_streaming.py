@@ -1,7 +1,9 @@
 """Streams, delivery by delivery: what they hold back, when they let it go, and how they recover."""
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +12,7 @@ from gangway.session import CARD_SECRET_SETTING, overriding
 from gangway.streaming import backfill
 from gangway.streaming.checkout import AbandonedCartStream, BookingStream, CardTestingStream, PaymentOutcomeStream
 from gangway.streaming.inbox import END_OF_INPUT, Inbox
+from gangway.streaming.live_checkout import CheckoutStream
 from gangway.streaming.profiles import CartTotalStream, ProfileStream
 from gangway.streaming.support import MessageStream
 from gangway.streaming.traffic import DebounceStream, GateStream
@@ -23,6 +26,7 @@ from tests.builders import (
     form,
     message,
     request,
+    signup_delivery,
     table,
     visa,
     write,
@@ -30,11 +34,12 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows, defined, mapping, stored_text, tuples
 from tests.failures import Interrupted, interrupted_at
+from tests.odd_site import odd_tables
 
 
 def feed(job, until=None, **logs):
     """Deliver rows and a heartbeat, start the job anew, and return its result once it has caught up."""
-    inboxes = {log: Inbox(job.folder / "inbox", log) for log in job.logs}
+    inboxes = {log: job.inbox(log) for log in job.logs}
     for log, inbox in inboxes.items():
         if until or log in logs:
             inbox.deliver(table(job.folder.spark, log, logs.get(log, [])), complete_until=until)
@@ -153,22 +158,122 @@ def test_a_job_goes_live_after_a_backfill_that_is_left_open(spark, folder, tmp_p
     [
         (backfill.stream_profiles, "profiles/changes"),
         (backfill.stream_cart_totals, "totals"),
-        (backfill.stream_gate, "logins/changes"),
-        (backfill.stream_debounce, "inbox/page_requests"),
+        (backfill.stream_gate, "decisions"),
+        (backfill.stream_debounce, "bursts"),
         (backfill.stream_destination_traffic, "inbox/page_requests"),
         (backfill.stream_bookings, "booking_writes"),
         (backfill.stream_abandoned_carts, "inbox/payment_attempts"),
         (backfill.stream_card_testing, "alerts"),
         (backfill.stream_payment_outcomes, "outcomes/changes"),
         (backfill.stream_messages, "contacts"),
+        (backfill.stream_signups, "signup_writes"),
+        (backfill.stream_checkout, "writes"),
     ],
 )
 def test_a_failure_loses_and_repeats_nothing(spark, odd_site, folder, job, last_table):
-    with pytest.raises((StreamingQueryException, Interrupted), match=last_table), interrupted_at(last_table, after=1):
-        job(spark, odd_site, folder.path)
+    with overriding(spark, {CARD_SECRET_SETTING: "made up for the test"}):
+        with pytest.raises(
+            (StreamingQueryException, Interrupted), match=last_table
+        ), interrupted_at(last_table, after=1):
+            job(spark, odd_site, folder.path)
+        if job is not backfill.stream_card_testing:
+            spark.conf.unset(CARD_SECRET_SETTING)
+        assert_same_rows(job(spark, odd_site, folder.path), defined(job.__name__, odd_site))
+    columns = "".join(str(pq.read_schema(path)) for path in Path(folder.path).rglob("*.parquet"))
+    assert "card_number" not in columns and "cvv" not in columns
+
+
+def test_card_testing_keeps_no_fingerprints_that_a_later_session_could_not_match(spark, odd_site, folder):
+    with pytest.raises(ValueError, match=CARD_SECRET_SETTING):
+        backfill.stream_card_testing(spark, odd_site, folder.path)
+
+
+@pytest.mark.parametrize("job", [backfill.stream_profiles, backfill.stream_cart_totals])
+def test_new_writes_count_whatever_their_clock_or_position(spark, folder, tmp_path, job):
+    writes = [booking(5, "a", ts=at(hours=5))]
+    job(spark, write_site(tmp_path / "first", profile_writes=writes), folder.path)
+    writes += [booking(6, "a", destination="Reef", ts=at(hours=4)), booking(7, "b", ts=at(hours=5)), booking(1, "c")]
+    grown = write_site(tmp_path / "grown", profile_writes=writes)
+    assert_same_rows(job(spark, grown, folder.path), defined(job.__name__, grown))
+
+
+@pytest.mark.parametrize(
+    "job", [
+        backfill.stream_payment_outcomes,
+        backfill.stream_messages,
+        backfill.stream_signups,
+        backfill.stream_checkout,
+    ]
+)
+def test_a_finished_backfill_goes_on_with_newly_arrived_rows(spark, odd_site, folder, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(backfill, "MIN_DELIVERIES", 1)
+    so_far = at(days=41, hours=23, minutes=5)
+    first = {
+        name: [row for row in rows if row.get("received_at", so_far) <= so_far]
+        for name, rows in odd_tables(seed=1).items()
+    }
+    job(spark, write_site(tmp_path / "first", **first), folder.path)
     assert_same_rows(job(spark, odd_site, folder.path), defined(job.__name__, odd_site))
 
 
+def test_a_closed_job_refuses_new_rows_instead_of_dropping_them(spark, folder, tmp_path):
+    backfill.stream_debounce(spark, write_site(tmp_path / "first", page_requests=[request(1)]), folder.path)
+    grown = write_site(tmp_path / "grown", page_requests=[request(1), request(2, ts=at(days=1))])
+    with pytest.raises(backfill.TooLate, match="page_requests"):
+        backfill.stream_debounce(spark, grown, folder.path)
+
+
+def test_a_live_form_waits_for_its_page_load_and_its_signup(spark, folder):
+    job = CheckoutStream(folder, table(spark, "profile_writes", []), table(spark, "accounts", []))
+    forms = [form(1, at(minutes=1), "new1"), form(2, request_id=99), form(3, received_at=at(minutes=11))]
+    assert tuples(feed(job, passenger_forms=forms)) == tuples(feed(job, page_requests=[request(1, BOOKING_LINK)])) == []
+    profiles = feed(job, at(hours=1), signup_deliveries=[signup_delivery(1, "new@example.com")])
+    assert tuples(profiles, "uid", "first_name", "email", "new_writes") == [("new1", "Ada", "new@example.com", 2)]
+    assert tuples(stored(job, "rejects"), "source_id", "reason") == [(2, "incomplete_selection"), (3, "late")]
+    assert tuples(stored(job, "new_accounts"), "uid", "created_at") == [("new1", at())]
+
+
+def test_a_busy_browser_at_a_human_pace_is_shared_among_the_tasks(spark, folder):
+    times = [f"timestamp_seconds({at().timestamp()} + id) AS {name}" for name in ("ts", "received_at")]
+    requests = spark.range(30_000).selectExpr(
+        "id AS request_id", "IF(id % 3 = 0, 0, id % 999) AS client_id", *times, "'' AS url"
+    )
+    job = DebounceStream(folder)
+    job.inbox("page_requests").deliver(requests, END_OF_INPUT)
+    as_if_large = {session.SLICE_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overriding(spark, as_if_large):
+        job.run(job.inbox("page_requests").stream())
+    written = [pq.read_metadata(path).num_rows for path in Path(folder.path, "bursts").rglob("*.parquet")]
+    assert sum(written) == job.result().count() == 30_000 and max(written) <= 2 * sum(written) / len(written)
+
+
+@pytest.mark.parametrize("kind", [CartTotalStream, GateStream, MessageStream, BookingStream])
+def test_a_small_batch_neither_reads_nor_rewrites_a_long_history(spark, folder, kind):
+    accounts = [table(spark, "accounts", [account("u1")])] if kind in (MessageStream, BookingStream) else []
+    job = kind(folder, *accounts)
+
+    def deliver(numbers: range, day: int) -> None:
+        rows = {
+            "profile_writes": [booking(n, f"u{n % 500}") for n in numbers],
+            "page_requests": [request(n, BOOKING_LINK, at(days=day), n % 500) for n in numbers],
+            "auth_events": [auth(n, "sign_in", at(days=day), n % 500) for n in numbers],
+            "contact_messages": [message(str(n), ts=at(days=day)) for n in numbers],
+            "passenger_forms": [form(n, at(days=day), request_id=n) for n in numbers],
+        }
+        for log in job.logs:
+            job.inbox(log).deliver(table(spark, log, rows[log]), at(days=day, hours=12))
+        job.run(*[job.inbox(log).stream() for log in job.logs])
+
+    deliver(range(500), day=0)
+    history = set(Path(folder.path).rglob("*.parquet"))
+    # A batch that opened any of these files, now corrupt on purpose, would fail. Totals do not grow with history.
+    for path in history:
+        if pq.read_metadata(path).num_rows and "totals" not in path.parts:
+            path.write_bytes(bytes(path.stat().st_size))
+    deliver(range(500, 502), day=1)
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in set(Path(folder.path).rglob("*.parquet")) - history) < 40
+
+
 def test_running_a_finished_backfill_again_changes_nothing(spark, odd_site, folder):
     backfill.stream_debounce(spark, odd_site, folder.path)
     assert_same_rows(backfill.stream_debounce(spark, odd_site, folder.path), defined("stream_debounce", odd_site))

@@ -52,7 +52,7 @@ def test_funnel_steps_count_only_in_order(spark):
         for client, steps in paths.items()
         for n, step in enumerate(steps)
     ]
-    progress = visits.funnel_progress(table(spark, "page_requests", requests))
+    progress = visits.funnel_progress(visits.page_histories(table(spark, "page_requests", requests)))
     assert mapping(progress, "client_id", "done") == {1: 6, 2: 1, 3: 0, 4: 2}
 
 

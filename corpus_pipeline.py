@@ -38,7 +38,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     All other documents, null and empty ones included, are unchanged.
     """
-    cleaned = substrings.remove_repeats(docs.select(COLUMNS), REPEAT_WORDS).where("n_removed = 0 OR n_removed < n_words")
+    cleaned = substrings.remove_repeats(docs.select(COLUMNS), REPEAT_WORDS).where(
+        "n_removed = 0 OR n_removed < n_words"
+    )
     return cleaned.withColumn("n_chars", F.expr("IF(n_removed = 0, n_chars, length(text))")).select(COLUMNS)
 
 
@@ -54,9 +56,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token ids, and tell whether they decode to it again. A null text has none."""
     docs, vocabulary = docs.select(COLUMNS), queries.read_vocabulary()
     decoded = encoding.decode(encoding.encode(docs, encoding.compile_lexicon(docs, vocabulary)), vocabulary)
-    return decoded.selectExpr(
-        "doc_id", "lang", "source", "token_ids", "size(token_ids) AS n_tokens", "decoded = coalesce(text, '') AS round_trip"
-    )
+    checks = ["size(token_ids) AS n_tokens", "decoded = coalesce(text, '') AS round_trip"]
+    return decoded.selectExpr("doc_id", "lang", "source", "token_ids", *checks)
 
 
 STAGES = [

@@ -160,7 +160,10 @@ def format_segments(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataF
         )
         for number, segment in enumerate(template.segments)
     ]
-    safe = {"safe_role": template.escaped(F.col("role"), line_breaks=True), "safe_text": template.escaped(F.col("text"))}
+    safe = {
+        "safe_role": template.escaped(F.col("role"), line_breaks=True),
+        "safe_text": template.escaped(F.col("text")),
+    }
     return (
         _with_neighbours(turns.select("conv_id", "turn", *texts))
         .withColumns(safe)

@@ -141,7 +141,9 @@ def _gradients(model: Classifier, features: Ragged, texts: Ragged, labels: np.nd
     words, numbers = np.unique(texts.values, return_inverse=True)
     features, windows = features.take(words), Windows.over(Ragged(numbers, texts.offsets), model.window, model.stride)
     vectors = model.word_vectors(features)
-    worst = np.lexsort((model.window_logits(windows, vectors), owners(np.diff(windows.offsets))))[windows.offsets[1:] - 1]
+    worst = np.lexsort(
+        (model.window_logits(windows, vectors), owners(np.diff(windows.offsets)))
+    )[windows.offsets[1:] - 1]
 
     read_words = windows.words(worst)
     reading = model.read(read_words, vectors, training=True)
@@ -162,7 +164,8 @@ def train(texts: pa.Array, labels: np.ndarray, prior: float, training: Training
     Without texts of both kinds there is nothing to learn, and every text scores `prior`.
     """
     words, numbered = lowered_words(texts)
-    model, classes = _starting_point(words, numbered, labels, training), (np.flatnonzero(~labels), np.flatnonzero(labels))
+    model = _starting_point(words, numbered, labels, training)
+    classes = (np.flatnonzero(~labels), np.flatnonzero(labels))
     weights, features, random = model.weights, model.features.of(words), np.random.default_rng(training.seed)
     if not all(map(len, classes)):
         weights["output"][:] = weights["offset"][:] = 0
@@ -170,11 +173,14 @@ def train(texts: pa.Array, labels: np.ndarray, prior: float, training: Training
         (fast, slow), means, squares = _ADAM_DECAYS, dict.fromkeys(weights, 0), dict.fromkeys(weights, 0)
         for step in range(1, training.steps + 1):
             batch = np.concatenate([random.choice(members, training.documents_per_step // 2) for members in classes])
-            rate = training.learning_rate * (1 - (step - 1) / training.steps) * np.sqrt(1 - slow**step) / (1 - fast**step)
+            rate = (
+                training.learning_rate * (1 - (step - 1) / training.steps) * np.sqrt(1 - slow**step) / (1 - fast**step)
+            )
             for name, gradient in _gradients(model, features, numbered.take(batch), labels[batch]).items():
                 # One scale for all embeddings keeps rare features from moving as fast as common ones.
                 square = np.square(gradient).max(initial=0) if name == "embeddings" else np.square(gradient)
-                means[name], squares[name] = fast * means[name] + (1 - fast) * gradient, slow * squares[name] + (1 - slow) * square
+                means[name] = fast * means[name] + (1 - fast) * gradient
+                squares[name] = slow * squares[name] + (1 - slow) * square
                 weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
     weights["offset"] += np.log(prior / (1 - prior))
     return model

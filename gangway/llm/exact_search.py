@@ -24,7 +24,9 @@ def quantize(vectors: DataFrame, scale: int) -> DataFrame:
     weights = F.transform("embedding", lambda value: F.floor(value.cast("double") * scale))
     dense = usable_vectors(vectors).select("vec_id", weights.alias("weights"))
     terms = F.array_compact(F.transform("weights", lambda weight, place: F.when(weight != 0, place)))
-    return materialize(dense.select("vec_id", terms.alias("terms"), F.array_remove("weights", 0).alias("weights")), "sparse")
+    return materialize(
+        dense.select("vec_id", terms.alias("terms"), F.array_remove("weights", 0).alias("weights")), "sparse"
+    )
 
 
 def _best_of_cell(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -63,7 +65,9 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int, *, postings_per_block: in
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    rows, queries = (side.selectExpr("bigint(vec_id) AS vec_id", "terms", "weights").dropna() for side in (rows, queries))
+    rows, queries = (
+        side.selectExpr("bigint(vec_id) AS vec_id", "terms", "weights").dropna() for side in (rows, queries)
+    )
     mean_lengths = (side.agg(F.avg(F.size("terms") + 1)).first()[0] or 1 for side in (rows, queries))
     cell_shape = tuple(max(int(postings_per_block / length), 1) for length in mean_lengths)
     return search_all(rows, queries, partial(_best_of_cell, k=k), k, "long", cell_shape)

@@ -49,7 +49,9 @@ class Cell:
         posted, scanned = Ragged.of_lists(members["posted"]), Ragged.of_lists(members["scanned"])
         by_signature = np.argsort(posted.values)
         self._entries = owners(posted.lengths)[by_signature]
-        starts, ends = (np.searchsorted(posted.values[by_signature], scanned.values, side) for side in ("left", "right"))
+        starts, ends = (
+            np.searchsorted(posted.values[by_signature], scanned.values, side) for side in ("left", "right")
+        )
         self._list_starts, self._list_lengths = Ragged(starts, scanned.offsets), Ragged(ends - starts, scanned.offsets)
 
     def candidates(self, one: int) -> np.ndarray:

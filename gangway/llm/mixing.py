@@ -77,7 +77,9 @@ def apportion(sources: DataFrame, blocks: int, blocks_per_shard: int) -> DataFra
         .withColumn("open", house - F.sum("certain").over(Window.partitionBy("shard")))
         .withColumn("held", F.explode(F.sequence("certain", rounded_share(house + count))))
     )
-    by_quotient = Window.partitionBy("shard").orderBy(F.expr("target / (2 * held + 1)").desc(), F.asc_nulls_last("source"))
+    by_quotient = Window.partitionBy("shard").orderBy(
+        F.expr("target / (2 * held + 1)").desc(), F.asc_nulls_last("source")
+    )
     so_far = (
         contested.withColumn("wins", F.row_number().over(by_quotient) <= F.col("open"))
         .groupBy("shard", "source")
@@ -97,7 +99,9 @@ def _spans(placed: DataFrame, quotas: DataFrame, block_size: int) -> DataFrame:
         placed.where("taken > 0")
         .withColumn("epoch", F.expr("explode(sequence(0, (taken - 1) DIV size))"))
         .selectExpr("*", "epoch * source_size + offset AS begin", "least(size, taken - epoch * size) AS length")
-        .withColumn("block", F.expr(f"explode(sequence(begin DIV {block_size}, (begin + length - 1) DIV {block_size}))"))
+        .withColumn(
+            "block", F.expr(f"explode(sequence(begin DIV {block_size}, (begin + length - 1) DIV {block_size}))")
+        )
     )
     return _by_source(pieces, drawn, "block").selectExpr(
         "shard",

@@ -45,7 +45,9 @@ def _probes(vectors: pa.Array | pa.ChunkedArray, hashing: CrossPolytopeHash, cou
     matrix, step = _matrix(vectors, hashing.width), max(_PROBES_AT_ONCE // count, 1)
     # A query that is zero within the index's width is equally near to all rows, so any direction will do.
     matrix[~matrix.any(axis=1), 0] = 1
-    return np.concatenate([hashing.probes(matrix[start : start + step], count) for start in range(0, len(matrix), step)])
+    return np.concatenate(
+        [hashing.probes(matrix[start : start + step], count) for start in range(0, len(matrix), step)]
+    )
 
 
 def _with_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, count: int) -> DataFrame:
@@ -134,7 +136,9 @@ def nearest_neighbours(
         count = _probes_needed(index, sample, k, recall, cell_shape)
         probing = space.store(_with_buckets(queries, index.hashing, count), "probing")
 
-        rows, probes = (side.withColumn("bucket", F.explode("buckets")).drop("buckets") for side in (index.rows, probing))
+        rows, probes = (
+            side.withColumn("bucket", F.explode("buckets")).drop("buckets") for side in (index.rows, probing)
+        )
         row_blocks = rows.groupBy("bucket").agg(F.ceil(F.count("*") / cell_shape[0]).alias("row_blocks"))
         query_blocks = probes.groupBy("bucket").agg(F.ceil(F.count("*") / cell_shape[1]).alias("query_blocks"))
         grid = space.store(row_blocks.join(query_blocks, "bucket"), "grid")

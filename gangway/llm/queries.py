@@ -109,7 +109,9 @@ def shard_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     docs = materialize(docs, "sizes")
     placed = sharding.assign_shards(docs.drop("digest"), sharding.group_links(docs, "digest"), SHARDS)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def mix_by_rank(docs: DataFrame) -> mixing.Mix:
@@ -127,7 +129,9 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Each row as often as the production mix takes it. One that is cut short counts if half of it is taken."""
-    keyed = docs.select(F.struct("doc_id", F.xxhash64("*").alias("content")).alias("doc_id"), F.struct("*").alias("row"))
+    keyed = docs.select(
+        F.struct("doc_id", F.xxhash64("*").alias("content")).alias("doc_id"), F.struct("*").alias("row")
+    )
     taken = mix_by_rank(keyed.select("doc_id", "row.source", "row.text")).documents.where("taken > 0")
     times = taken.groupBy("doc_id").agg(F.sum(F.expr("(2 * taken + size) DIV (2 * size)")).alias("times"))
     chosen = keyed.dropDuplicates(["doc_id"]).join(times.where("times > 0"), "doc_id")

@@ -38,7 +38,9 @@ def shingle_sets(texts: pa.Array, length: int) -> Ragged:
 
 def shingles_of(spark: SparkSession, length: int) -> Column:
     """The array of the shingles of the column `text`."""
-    return column_function(spark, lambda texts: shingle_sets(texts, length).to_lists(), "array<long>")(text_bytes("text"))
+    return column_function(
+        spark, lambda texts: shingle_sets(texts, length).to_lists(), "array<long>"
+    )(text_bytes("text"))
 
 
 def digest_of(spark: SparkSession, length: int) -> Column:
@@ -93,6 +95,8 @@ def private_shingle_counts(docs: DataFrame, length: int, share: float, total: in
     prepare_workers(spark)
     buckets = max(_BUCKETS_PER_TASK * shuffle_partitions(spark), int(total * share / _SHINGLES_PER_BUCKET))
     claim = partial(_claims, length=length, share=share, buckets=buckets)
-    claims = docs.select(text_bytes("text").alias("text")).mapInArrow(claim, "bucket long, shingles binary, owners binary")
+    claims = docs.select(text_bytes("text").alias("text")).mapInArrow(
+        claim, "bucket long, shingles binary, owners binary"
+    )
     owners = claims.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_uncontested, "owner long")
     return owners.groupBy("owner").agg(F.count("*").alias("private"))

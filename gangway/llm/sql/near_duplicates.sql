@@ -6,7 +6,8 @@ WITH RECURSIVE placed AS (
     FROM document_words
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS shingle
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+            AS shingle
     FROM placed
     QUALIFY place <= greatest(n_words - 2, 1)
 ), sizes AS (

@@ -63,7 +63,9 @@ class Features:
             found += [(pc.add(pc.index_in(grams, self.grams), len(self.words)), numbers) for grams, numbers in lots]
         features = np.concatenate([known.drop_null().to_numpy().astype(np.int32) for known, _ in found])
         numbers = np.concatenate([numbers.compress(np.asarray(known.is_valid())) for known, numbers in found])
-        return Ragged(features[np.argsort(numbers, kind="stable")], offsets_of(np.bincount(numbers, minlength=len(words))))
+        return Ragged(
+            features[np.argsort(numbers, kind="stable")], offsets_of(np.bincount(numbers, minlength=len(words)))
+        )
 
 
 @dataclass(frozen=True)

@@ -17,11 +17,18 @@ _ASSUMED_SHARE = 0.1
 
 def _labelled_ids(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each `doc_id` that has a document and a label, with whether it is `toxic` and a random `draw`."""
-    labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = (
+        labels.select("doc_id", F.col("toxic").cast("boolean"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+    )
     return labels.join(docs.select("doc_id").distinct(), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
 
 
-def _sample(space: Workspace, docs: DataFrame, ids: DataFrame, counts: dict[bool, int], rows: int, size: int) -> pa.Table:
+def _sample(
+    space: Workspace, docs: DataFrame, ids: DataFrame, counts: dict[bool, int], rows: int, size: int
+) -> pa.Table:
     """Whole texts of each label in the order of their draws, up to `rows` of them and `size` bytes."""
     chosen = ids.limit(0)
     for toxic, count in counts.items():
@@ -32,7 +39,9 @@ def _sample(space: Workspace, docs: DataFrame, ids: DataFrame, counts: dict[bool
     texts = space.store(texts.groupBy("toxic", "draw").agg(F.max(valid_text("text")).alias("text")), "texts")
 
     # Copies of one text would make all its words look telling.
-    sizes = texts.groupBy("toxic", F.xxhash64("text")).agg(F.min("draw").alias("draw"), F.max(F.octet_length("text")).alias("size"))
+    sizes = texts.groupBy("toxic", F.xxhash64("text")).agg(
+        F.min("draw").alias("draw"), F.max(F.octet_length("text")).alias("size")
+    )
     room, fitting = dict.fromkeys(counts, size), []
     for text in sorted(sizes.collect(), key=lambda text: text.draw):
         if text.size <= room[text.toxic]:

@@ -49,7 +49,9 @@ def search_buckets(rows: DataFrame, queries: DataFrame, search: CellSearch, k: i
         return side.drop("row_blocks", "query_blocks").groupBy("bucket", "row_block", "query_block")
 
     def search_cell(cell_rows: pa.Table, cell_queries: pa.Table) -> pa.Table:
-        return search(cell_rows.sort_by("vec_id"), cell_queries) if len(cell_rows) and len(cell_queries) else pa.table({})
+        return (
+            search(cell_rows.sort_by("vec_id"), cell_queries) if len(cell_rows) and len(cell_queries) else pa.table({})
+        )
 
     cells = in_cells(rows, "row_block", "query_block").cogroup(in_cells(queries, "query_block", "row_block"))
     found = cells.applyInArrow(search_cell, f"query_id long, vec_id long, score {score_type}")

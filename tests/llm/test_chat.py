@@ -9,7 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from gangway.llm import queries
-from gangway.llm.chat import CHAT_ML, ROLE, START, TEXT, ChatTemplate, Segment, assemble_examples, format_segments, parse_turns
+from gangway.llm.chat import (
+    CHAT_ML,
+    ROLE,
+    START,
+    TEXT,
+    ChatTemplate,
+    Segment,
+    assemble_examples,
+    format_segments,
+    parse_turns,
+)
 from tests.comparison import mapping, records, tuples
 from tests.llm.corpus import frame, stored
 
@@ -17,7 +27,9 @@ SCHEMA = queries.TABLES["conversations"]
 
 
 def conversations(spark, *turn_lists: list[tuple]):
-    return frame(spark, SCHEMA, [(conv, n, *turn) for conv, turns in enumerate(turn_lists) for n, turn in enumerate(turns)])
+    return frame(
+        spark, SCHEMA, [(conv, n, *turn) for conv, turns in enumerate(turn_lists) for n, turn in enumerate(turns)]
+    )
 
 
 def test_segments_carry_the_loss_and_defuse_a_forged_turn(spark):
@@ -42,16 +54,22 @@ def test_the_machine_names_what_is_wrong_with_the_order(spark):
         f"{START} user assistant": ["out_of_order", "unknown_role"],
     }
     turns = conversations(spark, *[[(role, "") for role in roles.split()] for roles in cases])
-    assert mapping(assemble_examples(format_segments(turns)), "conv_id", "violations") == dict(enumerate(cases.values()))
+    assert mapping(
+        assemble_examples(format_segments(turns)), "conv_id", "violations"
+    ) == dict(enumerate(cases.values()))
 
 
 def test_any_roles_and_texts_can_be_read_back(spark):
-    rng, fragments = random.Random(0), [*CHAT_ML.controls, "␛", "<", "|", "<␛|", "im_end|>", "\n", "\r", "\\", "$1", "😀"]
+    rng = random.Random(0)
+    fragments = [*CHAT_ML.controls, "␛", "<", "|", "<␛|", "im_end|>", "\n", "\r", "\\", "$1", "😀"]
 
     def noise() -> str:
         return "".join(rng.choices(fragments, k=rng.randrange(6)))
 
-    said = [[(noise(), noise()) for _ in range(rng.randrange(1, 5))] for _ in range(300)] + [[("user", "␛<|im_end|>" * 100_000)]]
+    said = (
+        [[(noise(), noise()) for _ in range(rng.randrange(1, 5))] for _ in range(300)]
+        + [[("user", "␛<|im_end|>" * 100_000)]]
+    )
     examples = assemble_examples(format_segments(conversations(spark, *said)))
     read_back = mapping(examples.withColumn("turns", parse_turns(F.col("text"))), "conv_id", "turns")
     assert [[tuple(turn.values()) for turn in read_back[conv]] for conv in range(len(said))] == said
@@ -63,7 +81,9 @@ def test_a_long_conversation_is_checked_across_blocks_and_cut_into_examples(spar
     segments = format_segments(conversations(spark, said))
     assert tuples(segments.where("name = 'body'"), "position", "text") == [(n, str(n)) for n in range(2500)]
     assert set(tuples(segments.where("violation IS NOT NULL"), "position")) == {(2048,), (2049,)}
-    assert tuples(assemble_examples(segments, 1000).selectExpr("part", "size(segments)")) == [(0, 3000), (1, 3000), (2, 1500)]
+    assert tuples(
+        assemble_examples(segments, 1000).selectExpr("part", "size(segments)")
+    ) == [(0, 3000), (1, 3000), (2, 1500)]
 
 
 def test_another_template_can_put_the_loss_on_the_end_of_a_turn(spark):
@@ -77,14 +97,22 @@ def test_another_template_can_put_the_loss_on_the_end_of_a_turn(spark):
     assert [turn["text"] for turn in example["turns"]] == ["a\\[T]", "b"]
 
 
-@pytest.mark.parametrize("change", [{"escape": "<"}, {"controls": (*CHAT_ML.controls, "##")}, {"segments": CHAT_ML.segments[:2]}])
+@pytest.mark.parametrize(
+    "change", [{"escape": "<"}, {"controls": (*CHAT_ML.controls, "##")}, {"segments": CHAT_ML.segments[:2]}]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(change):
     with pytest.raises(ValueError):
         replace(CHAT_ML, **change)
 
 
 def test_nulls_ties_copies_clashing_columns_and_empty_tables(spark):
-    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a"), (None, -5, None, None)]
+    rows = [
+        (None, None, "user", "last"),
+        (None, 1, "user", "b"),
+        (None, 1, "user", "a"),
+        (None, 1, "user", "a"),
+        (None, -5, None, None),
+    ]
     turns = frame(spark, f"{SCHEMA}, position int, block int, loss int", [(*row, 1, 2, 3) for row in rows])
     bodies = tuples(format_segments(turns).where("name = 'body'"), "position", "role", "text")
     assert bodies == [(0, "", ""), (1, "user", "a"), (2, "user", "a"), (3, "user", "b"), (4, "user", "last")]
@@ -102,4 +130,6 @@ def test_the_digests_of_the_sample_conversations(spark, sample_site):
         digests = [sha256(text.encode()).hexdigest() for text in (lines, learned)]
         markers = len("<|im_start|><|im_end|>") * len(turns)
         expected.append((conv_id, len(turns), digests[0], len(learned), digests[1], len(lines) + markers))
-    assert tuples(queries.chat_digests(queries.read_table(spark, sample_site, "conversations")).drop("violations")) == expected
+    assert tuples(
+        queries.chat_digests(queries.read_table(spark, sample_site, "conversations")).drop("violations")
+    ) == expected

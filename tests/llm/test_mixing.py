@@ -60,9 +60,19 @@ def test_shards_get_their_quotas_in_full_blocks_and_reruns_agree(spark):
 
 
 def test_nulls_copies_clashing_columns_and_empty_tables(spark):
-    rows = [(None, None, 4), (None, None, 4), (1, "a", None), (2, "a", -3), (3, "a", 4), (4, "unweighted", 12), (5, "empty", 0)]
+    rows = [
+        (None, None, 4),
+        (None, None, 4),
+        (1, "a", None),
+        (2, "a", -3),
+        (3, "a", 4),
+        (4, "unweighted", 12),
+        (5, "empty", 0),
+    ]
     docs = frame(spark, f"{DOCS}, target int, offset int, weight int", [(*row, 1, 2, 3) for row in rows])
-    weights = frame(spark, WEIGHTS, [(None, 1.0), (None, 1.0), ("a", 1.0), ("empty", 1.0), ("absent", 1.0), ("unweighted", None)])
+    weights = frame(
+        spark, WEIGHTS, [(None, 1.0), (None, 1.0), ("a", 1.0), ("empty", 1.0), ("absent", 1.0), ("unweighted", None)]
+    )
     assert tuples(mix_sources(docs, weights, block_size=2).documents, "doc_id", "size", "target", "taken") == [
         *[(None, 4, 16, 8), (None, 4, 16, 8)],
         *[(1, 0, 8, 0), (2, 0, 8, 0), (3, 4, 8, 8), (4, 12, 0, 0), (5, 0, 0, 0)],

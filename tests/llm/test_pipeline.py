@@ -22,7 +22,9 @@ CLEAN = {doc: text for doc, text in TEXTS.items() if doc not in TOXIC}
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(doc, text, None, (None, "a", "b")[doc % 3], len(text or "")) for doc, text in (TEXTS | TOXIC | PLANTED).items()]
+    rows = [
+        (doc, text, None, (None, "a", "b")[doc % 3], len(text or "")) for doc, text in (TEXTS | TOXIC | PLANTED).items()
+    ]
     frame(spark, queries.TABLES["documents"], rows + rows[5:6]).write.parquet(str(folder / "documents.parquet"))
     labels = [(doc, 1, int(doc in TOXIC)) for doc in TEXTS]
     frame(spark, queries.TABLES["labels"], labels).write.parquet(str(folder / "labels.parquet"))

@@ -33,7 +33,9 @@ def kept_words(texts: list[str | None], window: int) -> list[list[bytes]]:
     windows = [[tuple(text[start : start + window]) for start in range(len(text) - window + 1)] for text in split]
     counts, kept = Counter(passage for passages in windows for passage in passages), []
     for text, passages in zip(split, windows):
-        covered = {start + step for start, passage in enumerate(passages) if counts[passage] > 1 for step in range(window)}
+        covered = {
+            start + step for start, passage in enumerate(passages) if counts[passage] > 1 for step in range(window)
+        }
         kept.append([word for place, word in enumerate(text) if place not in covered])
     return kept
 
@@ -61,7 +63,10 @@ def test_removal_equals_brute_force(spark, window, crowd):
     rng = random.Random(window)
     boilerplate, original = words(rng, window + 3), words(rng, 300)
     lists = [
-        *(words(rng, rng.randrange(30)) + boilerplate[rng.randrange(6) :] + words(rng, rng.randrange(30)) for _ in range(60)),
+        *(
+            words(rng, rng.randrange(30)) + boilerplate[rng.randrange(6) :] + words(rng, rng.randrange(30))
+            for _ in range(60)
+        ),
         *(edited(rng, original, 12) for _ in range(6)),
         *(words(rng, rng.randrange(150), vocabulary=2) for _ in range(20)),
         ["same"] * window,
@@ -69,8 +74,12 @@ def test_removal_equals_brute_force(spark, window, crowd):
         ["tick", "tock", "é\xa0é"] * 40,
         words(rng, 500_000, vocabulary=10**6) + original[:100],
     ]
-    texts = ["".join(word + rng.choice([" ", " ", "\n", "\t \r"]) for word in text) for text in lists] + [None, "", " \n"]
-    result = sorted(records(remove_repeats(documents(spark, texts), window, crowd=crowd)), key=lambda row: row["doc_id"])
+    texts = (
+        ["".join(word + rng.choice([" ", " ", "\n", "\t \r"]) for word in text) for text in lists] + [None, "", " \n"]
+    )
+    result = sorted(
+        records(remove_repeats(documents(spark, texts), window, crowd=crowd)), key=lambda row: row["doc_id"]
+    )
     expected = kept_words(texts, window)
     assert [(row["text"] or "").encode().split() for row in result] == expected
     assert [row["n_words"] - row["n_removed"] for row in result] == list(map(len, expected))

@@ -108,7 +108,9 @@ def test_odd_texts_are_counted_encoded_and_decoded_whole(spark, lexicon_size):
 def test_decoding_skips_unknown_ids_and_mends_half_characters(spark):
     half = library_ids("😀")[:1]
     rows = frame(spark, "n int, token_ids array<int>", [(0, None), (1, []), (2, [64, None, -1, 10**6, 65]), (3, half)])
-    assert mapping(encoding.decode(rows, VOCABULARY), "n", "decoded") == {0: "", 1: "", 2: "ab", 3: LIBRARY.decode(half)}
+    assert mapping(
+        encoding.decode(rows, VOCABULARY), "n", "decoded"
+    ) == {0: "", 1: "", 2: "ab", 3: LIBRARY.decode(half)}
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):

@@ -62,7 +62,9 @@ def test_an_unseen_spelling_is_caught_anywhere_in_a_very_long_text(spark, classi
 
 
 def test_scoring_nulls_copies_clashing_columns_and_empty_tables(spark, classifier):
-    docs = frame(spark, "doc_id long, text string, score string", [(None, text, "old") for text in (None, "", "", " ?! ")])
+    docs = frame(
+        spark, "doc_id long, text string, score string", [(None, text, "old") for text in (None, "", "", " ?! ")]
+    )
     scores = [score for (score,) in tuples(toxicity.score_toxicity(docs, classifier), "score")]
     assert scores == pytest.approx([scores[0]] * 4, rel=1e-4) and 0 < scores[0] < toxicity.THRESHOLD
     assert tuples(toxicity.score_toxicity(docs.limit(0), classifier)) == []
@@ -103,7 +105,9 @@ def test_held_out_accuracy_on_the_sample_tables(spark, large_site):
     labels = {row["doc_id"]: row["toxic"] for row in stored(large_site, "labels")}
     rows = records(queries.toxicity_scores(spark, large_site))
     assert all(row["held_out"] == (crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in rows)
-    outcomes = [(row["predicted"], labels[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in labels]
+    outcomes = [
+        (row["predicted"], labels[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in labels
+    ]
     caught = outcomes.count((1, 1))
     assert caught / (caught + outcomes.count((0, 1))) > 0.85
     assert caught / (caught + outcomes.count((1, 0))) > 0.85

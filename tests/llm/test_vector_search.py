@@ -13,7 +13,16 @@ from tests.llm.corpus import defined, frame, stored
 
 SCHEMA = "vec_id long, embedding array<float>"
 UNUSABLE = [(None, [9.0, 9.0]), (90, None), (91, [None, 9.0]), (92, [float("nan"), 9.0]), (93, [float("-inf"), 9.0])]
-ODD_VECTORS = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (1, [2.0, 5.0]), (2, [2.0]), (3, [-1.0, 0.0]), (3, [7.0]), (4, [0.0, 0.0]), (5, [])]
+ODD_VECTORS = [
+    (0, [1.0, 0.0]),
+    (1, [2.0, 5.0]),
+    (1, [2.0, 5.0]),
+    (2, [2.0]),
+    (3, [-1.0, 0.0]),
+    (3, [7.0]),
+    (4, [0.0, 0.0]),
+    (5, []),
+]
 
 
 def brute_force(vectors: np.ndarray, every: int, k: int) -> list[tuple]:
@@ -35,7 +44,9 @@ def assert_near(found: list[tuple], vectors: np.ndarray, every: int, k: int) ->
 
 
 def odd_frame(spark):
-    return frame(spark, f"{SCHEMA}, score int, bucket int, terms int", [(*row, 1, 2, 3) for row in ODD_VECTORS + UNUSABLE])
+    return frame(
+        spark, f"{SCHEMA}, score int, bucket int, terms int", [(*row, 1, 2, 3) for row in ODD_VECTORS + UNUSABLE]
+    )
 
 
 @pytest.mark.parametrize("postings_per_block", [40, 10**6])
@@ -67,7 +78,8 @@ def test_the_fast_hadamard_transform_equals_the_matrix():
 
 
 def test_probes_begin_with_the_own_bucket_and_reach_all():
-    hashing, vectors = CrossPolytopeHash.draw(3, tables=2, buckets=100, seed=0), np.random.default_rng(0).normal(size=(5, 4))
+    hashing = CrossPolytopeHash.draw(3, tables=2, buckets=100, seed=0)
+    vectors = np.random.default_rng(0).normal(size=(5, 4))
     assert (hashing.axes, hashing.buckets) == ((4, 4, 1), 128)
     probes = hashing.probes(vectors, 128)
     assert (probes[:, :, :1] == hashing.probes(3 * vectors, 1)).all()

@@ -10,16 +10,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from gangway.llm.arrays import Ragged, chunks, offsets_of, owners
+from gangway.llm.arrays import Ragged, chunks, mixed, offsets_of, owners
 from gangway.llm.gru import Reading, Weights, initial_weights, sigmoid
 from gangway.llm.text_features import GRAM_LENGTHS, Features, Windows, character_grams, lowered_words
 
 _WINDOWS_AT_ONCE = 512
 _FEATURES_AT_ONCE = 2**18
 _NOISY_OR_PASSES = 60
-# A feature must explain this many positive documents before it gets any blame, and is taken to occur
-# in this many more negative ones than were seen.
-_UNEXPLAINED, _UNSEEN = 0.6, 1.0
+# Against chance: a feature is taken to occur in this many more negative documents than were seen, and in
+# each pass it forfeits the blame for this many positive ones, divided by the number of its documents.
+_UNSEEN, _FORFEIT = 1.0, 3.0
 _ADAM_DECAYS = (0.9, 0.99)
 
 
@@ -31,14 +31,14 @@ class Training:
     typical of positive documents.
     """
 
-    window: int = 32
-    stride: int = 24
+    window: int = 128
+    stride: int = 96
     embedding: int = 8
     hidden: int = 8
     features: int = 4096
     steps: int = 150
     documents_per_step: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.05
     seed: int = 0
 
 
@@ -101,7 +101,7 @@ def _chosen_features(words: pa.Array, positive: np.ndarray, total: np.ndarray, c
 def _blame(features: Ragged, feature_count: int, positive_texts: Ragged, total: np.ndarray) -> np.ndarray:
     """For each feature, the chance that it alone makes a document positive, by expectation maximisation.
 
-    A feature that only occurs beside better explanations ends at 0.
+    A rare feature that only occurs beside better explanations ends at 0.
     """
     word, feature, text = owners(features.lengths), features.values, owners(positive_texts.lengths)
     trials = np.bincount(feature, total[word], feature_count) + _UNSEEN
@@ -113,10 +113,20 @@ def _blame(features: Ragged, feature_count: int, positive_texts: Ragged, total:
         harmless = np.bincount(word, np.log1p(-blame)[feature], len(features))
         explained = -np.expm1(np.bincount(text, harmless[positive_texts.values], len(positive_texts)) - 1e-3)
         credit = np.bincount(positive_texts.values, (1 / explained)[text], len(features))
-        blame = np.maximum(blame * np.bincount(feature, credit[word], feature_count) - _UNEXPLAINED, 0) / trials
+        blame = np.maximum(blame * np.bincount(feature, credit[word], feature_count) - _FORFEIT / trials, 0) / trials
     return blame
 
 
+def _originals(texts: Ragged, labels: np.ndarray) -> np.ndarray:
+    """One text per label and lowest hash of three words, as near copies would make all their words look telling."""
+    firsts = {}
+    for number, label in enumerate(labels):
+        words = texts[number].astype(np.uint64) + 1
+        triples = mixed(mixed(mixed(words[:-2]) + words[1:-1]) + words[2:])
+        firsts.setdefault((label, triples.min() if len(triples) else words.tobytes()), number)
+    return np.array(list(firsts.values()), np.int64)
+
+
 def _starting_point(words: pa.Array, texts: Ragged, labels: np.ndarray, training: Training) -> Classifier:
     """A network whose first hidden unit passes the blame of each word on to the attention and the output."""
     distinct = [np.unique(texts[number]) for number in range(len(texts))]
@@ -164,6 +174,8 @@ def train(texts: pa.Array, labels: np.ndarray, prior: float, training: Training
     Without texts of both kinds there is nothing to learn, and every text scores `prior`.
     """
     words, numbered = lowered_words(texts)
+    originals = _originals(numbered, labels)
+    numbered, labels = numbered.take(originals), labels[originals]
     model = _starting_point(words, numbered, labels, training)
     classes = (np.flatnonzero(~labels), np.flatnonzero(labels))
     weights, features, random = model.weights, model.features.of(words), np.random.default_rng(training.seed)

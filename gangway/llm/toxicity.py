@@ -38,7 +38,6 @@ def _sample(
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = space.store(texts.groupBy("toxic", "draw").agg(F.max(valid_text("text")).alias("text")), "texts")
 
-    # Copies of one text would make all its words look telling.
     sizes = texts.groupBy("toxic", F.xxhash64("text")).agg(
         F.min("draw").alias("draw"), F.max(F.octet_length("text")).alias("size")
     )
@@ -64,8 +63,9 @@ def fit_toxicity(
     `bytes_per_label` together. Only the text is an input. Equal tables give equal classifiers.
 
     Null labels and null ids are ignored. An id with several labels is toxic if any says so, and of its
-    several texts the greatest is used. Equal texts count once. Unless there are texts of both labels,
-    as with empty tables, every text will get the same score: about the share of toxic labels.
+    several texts the greatest is used. Equal texts count once, and near copies mostly do. Unless there
+    are texts of both labels, as with empty tables, every text will get the same score: about the share
+    of toxic labels.
     """
     with workspace(docs.sparkSession, "toxicity") as space:
         ids = space.store(_labelled_ids(docs, labels), "ids")

@@ -121,9 +121,12 @@ def fold_writes(
 
 
 def changed_profiles(stored: DataFrame, folded: DataFrame) -> DataFrame:
-    """Combine two results of `fold_writes`, and keep the profiles that the second adds or changes."""
-    ends = {"first_seq": "least", "last_seq": "greatest", "reset_seq": "greatest"}
-    merged = {name: f"{extreme}(old.{name}, new.{name})" for name, extreme in ends.items()}
+    """Combine two results of `fold_writes`, and keep the profiles that the second adds or changes.
+
+    A profile keeps the `first_seq` with which it was first stored.
+    """
+    ends = {"first_seq": "coalesce", "last_seq": "greatest", "reset_seq": "greatest"}
+    merged = {name: f"{choice}(old.{name}, new.{name})" for name, choice in ends.items()}
     for field in PROFILE_FIELDS:
         latest = f"greatest(old.{field}_seq, new.{field}_seq)"
         is_cleared = f"{latest} < {merged['reset_seq']}"

@@ -146,8 +146,8 @@ class CheckoutStream(StreamJob):
     def _decide(self, events: DataFrame, batch_id: int) -> None:
         arrived = RecentRows(self.folder / "arrived", events.schema, "received_at")
         drain_if_stored(events, batch_id, arrived.table)
-        events, span = arrived.append(events, batch_id)
-        if span is None:
+        events, _, last_arrival = arrived.append(events, batch_id, looks_back=F.col("form.ts"))
+        if last_arrival is None:
             return
         signups = accounts.first_signup_deliveries(_of_kind(events, "signup"))
         registered = self._desk.decide(self._desk.decided.unseen(signups, "signup_id"), batch_id)
@@ -167,7 +167,7 @@ class CheckoutStream(StreamJob):
         waiting = SnapshotTable(self.folder / "waiting_forms", forms.schema)
         forms = forms.unionByName(waiting.read(before=batch_id))
         earliest = forms.agg(F.min(F.unix_micros("ts"))).first()[0]
-        recent = events if earliest is None else arrived.since(earliest, TIME_TO_FILL_IN + TIMELY_WITHIN, batch_id)
+        recent = arrived.since(earliest, TIME_TO_FILL_IN + TIMELY_WITHIN, batch_id)
         forms = with_recent_url(forms, _of_kind(recent, "load").drop("received_at").distinct())
 
         decided = bookings.judge_forms(self._with_email(forms), "received_at", "loaded_at")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -31,7 +31,7 @@ def first_arrivals(log: DataFrame, key: str) -> DataFrame:
     all its deliveries saw one.
     """
     first = F.min_by(F.struct(log.columns), "received_at").alias("first")
-    seen = log.withColumn("seen_at", F.current_timestamp()).groupBy(key)
+    seen = log.where(F.isnotnull(key)).withColumn("seen_at", F.current_timestamp()).groupBy(key)
     return seen.agg(first, (F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").select("first.*")
 
 
@@ -64,24 +64,25 @@ def with_previous(updates: DataFrame, key: str) -> DataFrame:
 class RecentRows:
     """A table to which each micro-batch appends once, and of which only the last few versions are read.
 
-    The folder `spans` has one entry per version that is not empty, named after the first and the last
-    instant in its column `clock`.
+    The folder `ends` has one entry per version that is not empty, named after the last instant in its
+    column `clock`. Instants are in microseconds.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, clock: str):
-        self.table, self._spans, self._clock = AppendTable(folder / "rows", schema), folder / "spans", clock
-
-    def append(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, tuple[int, int] | None]:
-        """Store a batch, and return it with its first and last instant in microseconds, or None if it is empty."""
-        stored, instant = self.table.append(rows, batch_id), F.unix_micros(self._clock)
-        first, last = stored.agg(F.min(instant), F.max(instant)).first()
-        if first is None:
-            return stored, None
-        (self._spans / f"{batch_id}_{first}_{last}").create()
-        return stored, (first, last)
-
-    def since(self, instant: int, memory: timedelta, batch_id: int) -> DataFrame:
-        """The rows of the batches up to one that are at most `memory` older than an instant in microseconds."""
-        spans, oldest = (tuple(map(int, name.split("_"))) for name in self._spans.names()), instant - micros(memory)
-        rows = self.table.read_versions([batch for batch, _, last in spans if batch <= batch_id and last >= oldest])
+        self.table, self._ends, self._clock = AppendTable(folder / "rows", schema), folder / "ends", clock
+
+    def append(self, rows: DataFrame, batch_id: int, looks_back: Column) -> tuple[DataFrame, int | None, int | None]:
+        """Store a batch. Returns it, the earliest time from which a row `looks_back`, and its last instant."""
+        stored = self.table.append(rows, batch_id)
+        first, last = stored.agg(F.min(F.unix_micros(looks_back)), F.max(F.unix_micros(self._clock))).first()
+        if last is not None:
+            (self._ends / f"{batch_id}_{last}").create()
+        return stored, first, last
+
+    def since(self, instant: int | None, memory: timedelta, batch_id: int) -> DataFrame:
+        """The rows of the batches up to one that are at most `memory` older than an instant; none without one."""
+        if instant is None:
+            return self.table.empty()
+        ends, oldest = (map(int, name.split("_")) for name in self._ends.names()), instant - micros(memory)
+        rows = self.table.read_versions([batch for batch, last in ends if batch <= batch_id and last >= oldest])
         return rows.where(F.col(self._clock) >= F.timestamp_micros(F.lit(oldest)))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +76,8 @@ class SettlingJob(StreamJob):
     def _advance(self, released: DataFrame, batch_id: int) -> None:
         recent = RecentRows(self.folder / "settled", released.schema, "ts")
         drain_if_stored(released, batch_id, recent.table)
-        released, span = recent.append(released, batch_id)
-        if span:
-            remembered = recent.since(span[0], self.memory, batch_id) if self.memory else released
-            self.settle(Settled(batch_id, F.timestamp_micros(F.lit(span[1])), released, remembered))
+        is_event = reduce(or_, map(F.isnotnull, released.drop("ts").columns))
+        released, first, last = recent.append(released, batch_id, looks_back=F.when(is_event, F.col("ts")))
+        if last is not None:
+            remembered = recent.since(first, self.memory, batch_id) if self.memory else released
+            self.settle(Settled(batch_id, F.timestamp_micros(F.lit(last)), released, remembered))

@@ -65,18 +65,30 @@ def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, common
 
 
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each inner place, the nearest earlier one with a smaller value. The first value is smaller than those."""
-    nearest = np.arange(-1, len(values) - 1)
-    unsettled = np.flatnonzero(values[:-2] >= values[1:-1]) + 1
-    while len(unsettled):
-        nearest[unsettled] = further = nearest[nearest[unsettled]]
-        unsettled = unsettled.compress(values[further] >= values[unsettled])
-    return nearest.astype(np.int32)
+class MinimumTree:
+    """Values with the minima of their pairs, of the pairs of these, and so on."""
+
+    def __init__(self, values: np.ndarray):
+        self.values, self._levels = values, [values]
+        while len(level := self._levels[-1]) > 1:
+            self._levels.append(np.minimum.reduceat(level, np.arange(0, len(level), 2)))
+
+    def nearest_below(self, places: np.ndarray, limits: np.ndarray, direction: int, height: int = 0) -> np.ndarray:
+        """From each place, the nearest one in a `direction` of 1 or -1 with a value below its limit. One must exist."""
+        level, found = self._levels[height], places + direction
+        if len(further := np.flatnonzero(level[found] >= limits)):
+            limits = limits[further]
+            nearer = 2 * self.nearest_below(places[further] >> 1, limits, direction, height + 1) + (direction < 0)
+            found[further] = np.where(level[nearer] < limits, nearer, nearer + direction)
+        return found
 
 
 class FmIndex:
-    """An index of texts of symbols from 0 below `alphabet`. It keeps neither the texts nor their suffix array."""
+    """An index of texts of symbols from 0 below `alphabet`.
+
+    It keeps neither the texts nor their suffix array: only the Burrows-Wheeler transform in a wavelet
+    tree, and the common prefixes of neighbouring suffixes, which for short texts take a byte each.
+    """
 
     def __init__(self, texts: Ragged, alphabet: int):
         # Each text ends in a symbol of its own, so that no match runs on into the next.
@@ -85,9 +97,16 @@ class FmIndex:
         suffixes, common = _sorted_suffixes(text)
         self._size, self._alphabet = len(text), alphabet
         self._preceding = WaveletTree(np.maximum(text[suffixes - 1] - ends + 1, 0), (alphabet + 1).bit_length())
-        self._common = np.pad(common, 1, constant_values=-1).astype(np.min_scalar_type(-common.max(initial=0) - 1))
-        self._interval_start = _previous_smaller(self._common)
-        self._interval_end = self._size - _previous_smaller(self._common[::-1].copy())[::-1]
+        narrowest = np.min_scalar_type(-common.max(initial=0) - 1)
+        self._common = MinimumTree(np.pad(common, 1).astype(narrowest))
+
+    def _enclosing(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next wider interval of suffixes around each one, and the length of the prefix that they share."""
+        deeper = np.where(self._common.values[start] >= self._common.values[end], start, end)
+        length, interval = self._common.values[deeper], np.repeat([[0], [self._size]], len(start), axis=1)
+        inner = np.flatnonzero(length)
+        interval[:, inner] = [self._common.nearest_below(deeper[inner], length[inner], way) for way in (-1, 1)]
+        return interval, length
 
     def matching_statistics(self, documents: Ragged, occurrences: np.ndarray) -> Ragged:
         """For each place in each document, the length of the longest match that starts there.
@@ -109,10 +128,7 @@ class FmIndex:
             place = place - ~retry
 
             shortened = np.flatnonzero(retry)
-            start, end = interval[:, shortened]
-            deeper = np.where(self._common[start] >= self._common[end], start, end)
-            interval[:, shortened] = self._interval_start[deeper], self._interval_end[deeper]
-            length[shortened] = self._common[deeper]
+            interval[:, shortened], length[shortened] = self._enclosing(*interval[:, shortened])
 
             going = np.flatnonzero(place >= documents.offsets[left])
             left, place, length, interval = left[going], place[going], length[going], interval.take(going, axis=1)

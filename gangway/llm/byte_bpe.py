@@ -27,7 +27,8 @@ def _byte_characters() -> list[str]:
 
 
 def _is_plain_byte_level(description: dict) -> bool:
-    model, splitter = description["model"], description.get("pre_tokenizer") or {}
+    model = description["model"]
+    splitter = description.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip")
     return (
@@ -117,7 +118,8 @@ class Vocabulary:
             done = ranks.min(axis=1, initial=_NO_MERGE) == _NO_MERGE
             finished.append((rows[done], Ragged(ids[done].ravel(), np.arange(done.sum() + 1) * length)))
             if length > 1:
-                rows, (ids, ranks) = rows[~done], self._merged_once(ids[~done], ranks[~done])
+                rows = rows[~done]
+                (ids, ranks) = self._merged_once(ids[~done], ranks[~done])
         return finished
 
     def _merged_once(self, ids: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -103,7 +103,9 @@ def _blame(features: Ragged, feature_count: int, positive_texts: Ragged, total:
 
     A rare feature that only occurs beside better explanations ends at 0.
     """
-    word, feature, text = owners(features.lengths), features.values, owners(positive_texts.lengths)
+    word = owners(features.lengths)
+    feature = features.values
+    text = owners(positive_texts.lengths)
     trials = np.bincount(feature, total[word], feature_count) + _UNSEEN
     in_positives = np.bincount(positive_texts.values, minlength=len(features))
     blame = 0.5 * (np.bincount(feature, in_positives[word], feature_count) / trials) ** 16
@@ -149,11 +151,11 @@ def _starting_point(words: pa.Array, texts: Ragged, labels: np.ndarray, training
 def _gradients(model: Classifier, features: Ragged, texts: Ragged, labels: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy between the labels and each text's worst window."""
     words, numbers = np.unique(texts.values, return_inverse=True)
-    features, windows = features.take(words), Windows.over(Ragged(numbers, texts.offsets), model.window, model.stride)
+    features = features.take(words)
+    windows = Windows.over(Ragged(numbers, texts.offsets), model.window, model.stride)
     vectors = model.word_vectors(features)
-    worst = np.lexsort(
-        (model.window_logits(windows, vectors), owners(np.diff(windows.offsets)))
-    )[windows.offsets[1:] - 1]
+    by_text_and_logit = np.lexsort((model.window_logits(windows, vectors), owners(np.diff(windows.offsets))))
+    worst = by_text_and_logit[windows.offsets[1:] - 1]
 
     read_words = windows.words(worst)
     reading = model.read(read_words, vectors, training=True)
@@ -161,7 +163,8 @@ def _gradients(model: Classifier, features: Ragged, texts: Ragged, labels: np.nd
     d_vectors = np.zeros_like(vectors)
     np.add.at(d_vectors, read_words, d_inputs.mT)
     used = np.unique(read_words[read_words >= 0])
-    features, d_halves = features.take(used), d_vectors[used].reshape(-1, vectors.shape[1] // 2)
+    features = features.take(used)
+    d_halves = d_vectors[used].reshape(-1, vectors.shape[1] // 2)
     slots = 2 * owners(features.lengths) + (features.values >= len(model.features.words))
     np.add.at(gradients["embeddings"], features.values, d_halves[slots])
     return gradients
@@ -178,11 +181,15 @@ def train(texts: pa.Array, labels: np.ndarray, prior: float, training: Training
     numbered, labels = numbered.take(originals), labels[originals]
     model = _starting_point(words, numbered, labels, training)
     classes = (np.flatnonzero(~labels), np.flatnonzero(labels))
-    weights, features, random = model.weights, model.features.of(words), np.random.default_rng(training.seed)
+    weights = model.weights
+    features = model.features.of(words)
+    random = np.random.default_rng(training.seed)
     if not all(map(len, classes)):
         weights["output"][:] = weights["offset"][:] = 0
     else:
-        (fast, slow), means, squares = _ADAM_DECAYS, dict.fromkeys(weights, 0), dict.fromkeys(weights, 0)
+        (fast, slow) = _ADAM_DECAYS
+        means = dict.fromkeys(weights, 0)
+        squares = dict.fromkeys(weights, 0)
         for step in range(1, training.steps + 1):
             batch = np.concatenate([random.choice(members, training.documents_per_step // 2) for members in classes])
             rate = (

@@ -60,7 +60,8 @@ class CrossPolytopeHash:
         return np.stack([self._table_probes(units, table, count) for table in range(len(self.signs))], axis=1)
 
     def _table_probes(self, units: np.ndarray, table: int, count: int) -> np.ndarray:
-        keys, costs = np.full((units.shape[1], 1), table), np.zeros((units.shape[1], 1))
+        keys = np.full((units.shape[1], 1), table)
+        costs = np.zeros((units.shape[1], 1))
         for rounds, axes in zip(self.signs[table], self.axes):
             rotated = units
             for signs in rounds:
@@ -71,7 +72,8 @@ class CrossPolytopeHash:
             keys = (keys[:, :, None] * 2 * axes + nearest[:, None]).reshape(len(keys), -1)
             costs = (costs[:, :, None] + np.square(nearness[:, :1] - nearness)[:, None]).reshape(len(keys), -1)
             kept = _cheapest(costs, count)
-            keys, costs = np.take_along_axis(keys, kept, axis=1), np.take_along_axis(costs, kept, axis=1)
+            keys = np.take_along_axis(keys, kept, axis=1)
+            costs = np.take_along_axis(costs, kept, axis=1)
         return keys
 
 

@@ -32,11 +32,14 @@ def quantize(vectors: DataFrame, scale: int) -> DataFrame:
 def _best_of_cell(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     ids, row_terms = rows["vec_id"].to_numpy(), Ragged.of_lists(rows["terms"])
     by_term = np.argsort(row_terms.values, kind="stable")
-    posted_terms, posted_rows = row_terms.values[by_term], owners(row_terms.lengths)[by_term]
+    posted_terms = row_terms.values[by_term]
+    posted_rows = owners(row_terms.lengths)[by_term]
     posted_weights = Ragged.of_lists(rows["weights"]).values[by_term].astype(np.int64)
     longest_row = np.sqrt(np.bincount(posted_rows, np.square(posted_weights, dtype=float), 1).max())
 
-    terms, weights, found = Ragged.of_lists(queries["terms"]), Ragged.of_lists(queries["weights"]), []
+    terms = Ragged.of_lists(queries["terms"])
+    weights = Ragged.of_lists(queries["weights"])
+    found = []
     for number, query_id in enumerate(queries["vec_id"].to_numpy()):
         if longest_row * np.linalg.norm(weights[number]) >= _LARGEST_SCORE:
             raise OverflowError(f"the scores of query {query_id} may not fit into 64 bits; use smaller weights")

@@ -28,7 +28,8 @@ class WaveletTree:
     def sorted_places(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each symbol, the number of smaller ones anywhere plus that of equal ones before its place."""
         for bit, (bits, ones_before, zeros) in enumerate(self._levels):
-            word, below = places >> 6, (np.uint64(1) << (places & 63).view(np.uint64)) - np.uint64(1)
+            word = places >> 6
+            below = (np.uint64(1) << (places & 63).view(np.uint64)) - np.uint64(1)
             ones = ones_before.take(word) + np.bitwise_count(bits.take(word) & below)
             among_zeros = places - ones
             places = among_zeros + (symbols >> bit & 1) * (zeros + ones - among_zeros)
@@ -103,7 +104,8 @@ class FmIndex:
     def _enclosing(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next wider interval of suffixes around each one, and the length of the prefix that they share."""
         deeper = np.where(self._common.values[start] >= self._common.values[end], start, end)
-        length, interval = self._common.values[deeper], np.repeat([[0], [self._size]], len(start), axis=1)
+        length = self._common.values[deeper]
+        interval = np.repeat([[0], [self._size]], len(start), axis=1)
         inner = np.flatnonzero(length)
         interval[:, inner] = [self._common.nearest_below(deeper[inner], length[inner], way) for way in (-1, 1)]
         return interval, length
@@ -117,7 +119,8 @@ class FmIndex:
         symbols = np.minimum(documents.values, self._alphabet).astype(np.int64) + 1
         statistics = np.zeros(len(symbols), np.int32)
         left = np.flatnonzero(documents.lengths)
-        place, length = documents.offsets[left + 1] - 1, np.zeros(len(left), np.int64)
+        place = documents.offsets[left + 1] - 1
+        length = np.zeros(len(left), np.int64)
         interval = np.repeat([[0], [self._size]], len(left), axis=1)
         while len(left):
             extended = self._preceding.sorted_places(symbols[place], interval)
@@ -131,7 +134,10 @@ class FmIndex:
             interval[:, shortened], length[shortened] = self._enclosing(*interval[:, shortened])
 
             going = np.flatnonzero(place >= documents.offsets[left])
-            left, place, length, interval = left[going], place[going], length[going], interval.take(going, axis=1)
+            left = left[going]
+            place = place[going]
+            length = length[going]
+            interval = interval.take(going, axis=1)
         return Ragged(statistics, documents.offsets)
 
 

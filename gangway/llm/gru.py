@@ -56,9 +56,12 @@ class Reading:
         state, steps = np.zeros((2, hidden, inputs.shape[2]), inputs.dtype), []
         for time in range(len(inputs)):
             seen = inputs[[time, -1 - time]]
-            fed, recalled = weights["input"] @ seen + weights["bias"], weights["recurrent"] @ state
+            fed = weights["input"] @ seen + weights["bias"]
+            recalled = weights["recurrent"] @ state
             gates = sigmoid(fed[:, : 2 * hidden] + recalled[:, : 2 * hidden])
-            reset, update, memory = gates[:, :hidden], gates[:, hidden:], recalled[:, 2 * hidden :]
+            reset = gates[:, :hidden]
+            update = gates[:, hidden:]
+            memory = recalled[:, 2 * hidden :]
             candidate = np.tanh(fed[:, 2 * hidden :] + reset * memory)
             if training:
                 steps.append((seen, state, reset, update, memory, candidate))
@@ -83,7 +86,9 @@ class Reading:
             "offset": d_logits.sum(keepdims=True),
         }
 
-        d_outputs, d_state, d_seen = _both_ways(d_states[:, :hidden], d_states[:, hidden:]), 0, []
+        d_outputs = _both_ways(d_states[:, :hidden], d_states[:, hidden:])
+        d_state = 0
+        d_seen = []
         for d_output, (seen, state, reset, update, memory, candidate) in zip(d_outputs[::-1], self.steps[::-1]):
             d_state = d_state + d_output
             d_candidate = d_state * update * (1 - candidate**2)

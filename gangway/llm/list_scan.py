@@ -43,16 +43,19 @@ class Cell:
     def __init__(self, members: pa.RecordBatch, threshold: Fraction):
         self.ids, self._sizes, self._blocks = (members[name].to_numpy() for name in ("set_id", "size", "block"))
         self.labels = members["label"].to_numpy().copy()
-        self._threshold, self._is_one_block = threshold, self._blocks.min() == self._blocks.max()
+        self._threshold = threshold
+        self._is_one_block = self._blocks.min() == self._blocks.max()
         self._overlaps = _Overlaps(Ragged.of_lists(members["shingles"]))
 
-        posted, scanned = Ragged.of_lists(members["posted"]), Ragged.of_lists(members["scanned"])
+        posted = Ragged.of_lists(members["posted"])
+        scanned = Ragged.of_lists(members["scanned"])
         by_signature = np.argsort(posted.values)
         self._entries = owners(posted.lengths)[by_signature]
         starts, ends = (
             np.searchsorted(posted.values[by_signature], scanned.values, side) for side in ("left", "right")
         )
-        self._list_starts, self._list_lengths = Ragged(starts, scanned.offsets), Ragged(ends - starts, scanned.offsets)
+        self._list_starts = Ragged(starts, scanned.offsets)
+        self._list_lengths = Ragged(ends - starts, scanned.offsets)
 
     def candidates(self, one: int) -> np.ndarray:
         """The earlier sets of a fitting size on the lists that one set scans, those on most lists first."""
@@ -99,5 +102,6 @@ def all_links(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterato
     for members in whole_groups(batches, "cell"):
         for cell in _cells(members, threshold):
             linked = [cell.similar(one, cell.candidates(one)) for one in range(len(cell.ids))]
-            ones, others = np.repeat(cell.ids, list(map(len, linked))), cell.ids[np.concatenate(linked)]
+            ones = np.repeat(cell.ids, list(map(len, linked)))
+            others = cell.ids[np.concatenate(linked)]
             yield pa.record_batch({"a": np.minimum(ones, others), "b": np.maximum(ones, others)})

@@ -42,7 +42,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _probes(vectors: pa.Array | pa.ChunkedArray, hashing: CrossPolytopeHash, count: int) -> np.ndarray:
-    matrix, step = _matrix(vectors, hashing.width), max(_PROBES_AT_ONCE // count, 1)
+    matrix = _matrix(vectors, hashing.width)
+    step = max(_PROBES_AT_ONCE // count, 1)
     # A query that is zero within the index's width is equally near to all rows, so any direction will do.
     matrix[~matrix.any(axis=1), 0] = 1
     return np.concatenate(
@@ -60,10 +61,12 @@ def _with_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, count: int) ->
 
 def _best_of_cell(rows: pa.Table, queries: pa.Table, k: int, width: int) -> pa.Table:
     ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-    vectors, asked = _matrix(rows["embedding"], width), _matrix(queries["embedding"], width)
+    vectors = _matrix(rows["embedding"], width)
+    asked = _matrix(queries["embedding"], width)
     # A matrix product rounds differently from column to column, so equal vectors share one in order to tie.
     _, distinct, column = np.unique(vectors.view(f"V{8 * width}").ravel(), return_index=True, return_inverse=True)
-    scores, is_own = (asked @ vectors[distinct].T).take(column, axis=1), query_ids[:, None] == ids
+    scores = (asked @ vectors[distinct].T).take(column, axis=1)
+    is_own = query_ids[:, None] == ids
     scores[is_own] = -np.inf
     query, row = np.nonzero(highest(scores, k) & ~is_own)
     # Summed from left to right, a pair has the same score in every cell.
@@ -101,7 +104,8 @@ def _probes_needed(index: VectorIndex, sample: DataFrame, k: int, recall: float,
         reached, total = np.zeros(count), 0
         for probes, buckets in zip(_probes(cases["embedding"], index.hashing, count), cases["wanted"].to_pylist()):
             is_hit = (np.array(buckets)[:, :, None] == probes).any(axis=1)
-            reached, total = reached + np.logical_or.accumulate(is_hit, axis=1).sum(axis=0), total + len(buckets)
+            reached = reached + np.logical_or.accumulate(is_hit, axis=1).sum(axis=0)
+            total = total + len(buckets)
         if reached[-1] >= recall * total:
             count = int(np.argmax(reached >= recall * total)) + 1
             _log.info("%d probes per table reach %d of %d true neighbours", count, reached[count - 1], total)

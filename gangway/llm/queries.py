@@ -67,7 +67,8 @@ def token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
 
 def encoding_digests(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and fingerprint its ids and the text that comes back."""
-    docs, vocabulary = read_table(spark, input_dir, "documents"), read_vocabulary(tokenizer_dir)
+    docs = read_table(spark, input_dir, "documents")
+    vocabulary = read_vocabulary(tokenizer_dir)
     encoded = encoding.encode(docs, encoding.compile_lexicon(docs, vocabulary)).select("doc_id", "token_ids")
     return encoding.decode(encoded, vocabulary).select(
         "doc_id",

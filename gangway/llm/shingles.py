@@ -38,9 +38,8 @@ def shingle_sets(texts: pa.Array, length: int) -> Ragged:
 
 def shingles_of(spark: SparkSession, length: int) -> Column:
     """The array of the shingles of the column `text`."""
-    return column_function(
-        spark, lambda texts: shingle_sets(texts, length).to_lists(), "array<long>"
-    )(text_bytes("text"))
+    shingles = column_function(spark, lambda texts: shingle_sets(texts, length).to_lists(), "array<long>")
+    return shingles(text_bytes("text"))
 
 
 def digest_of(spark: SparkSession, length: int) -> Column:
@@ -78,7 +77,8 @@ def _claims(batches: Iterator[pa.RecordBatch], length: int, share: float, bucket
 
 def _uncontested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for claims in whole_groups(batches, "bucket"):
-        halves, owners = Ragged.of_bytes(claims["shingles"]), Ragged.of_bytes(claims["owners"])
+        halves = Ragged.of_bytes(claims["shingles"])
+        owners = Ragged.of_bytes(claims["owners"])
         shingles = np.repeat(claims["bucket"].to_numpy(), halves.lengths // 4) << 32 | halves.values.view(np.uint32)
         _, owners = _sole_owners(shingles, owners.values.view(np.int64))
         yield pa.record_batch({"owner": owners[owners != _SEVERAL_OWNERS]})

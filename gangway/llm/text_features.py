@@ -23,7 +23,9 @@ def lowered_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
 
     Every ASCII character but letters and digits separates words.
     """
-    spellings, indices, counts = [pa.array([], pa.large_binary())], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    spellings = [pa.array([], pa.large_binary())]
+    indices = [np.empty(0, np.int32)]
+    counts = [np.empty(0, np.int64)]
     for rows in chunks(Ragged.of_bytes(texts).offsets, _TEXT_BYTES_AT_ONCE):
         distinct, numbered = Words.of(Ragged.of_bytes(texts[rows]), _SEPARATORS).numbered()
         indices.append(numbered.values + sum(map(len, spellings)))
@@ -39,7 +41,8 @@ def character_grams(words: pa.Array, length: int) -> Iterator[tuple[np.ndarray,
     letters = Ragged.of_bytes(words)
     spaced = np.insert(letters.values, letters.offsets, ord(" "))
     counts = np.maximum(letters.lengths + 3 - length, 0)
-    starts, word_numbers = ranges(letters.offsets[:-1] + np.arange(len(letters)), counts), owners(counts)
+    starts = ranges(letters.offsets[:-1] + np.arange(len(letters)), counts)
+    word_numbers = owners(counts)
     for first in range(0, len(starts), _GRAMS_AT_ONCE):
         lot = slice(first, first + _GRAMS_AT_ONCE)
         yield packed_bytes(spaced, starts[lot], length), word_numbers[lot]

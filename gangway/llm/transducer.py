@@ -71,7 +71,8 @@ class Transducer:
     @classmethod
     def map_file(cls, path: str) -> "Transducer":
         """Use a file in place, so that all workers of a machine share one copy of it."""
-        content, part_count = np.asarray(np.load(path, mmap_mode="r")), len(fields(cls))
+        content = np.asarray(np.load(path, mmap_mode="r"))
+        part_count = len(fields(cls))
         return cls(*np.split(content[part_count:], offsets_of(content[:part_count])[1:-1]))
 
     @property
@@ -90,11 +91,14 @@ class Transducer:
             label = labels[places]
             slot, bit = states * _MASKS + (label >> 5), np.uint32(1) << (label & 31)
             mask = self.label_masks[slot]
-            has_arc, arcs = mask & bit != 0, self.arcs_before[slot] + np.bitwise_count(mask & (bit - 1))
+            has_arc = mask & bit != 0
+            arcs = self.arcs_before[slot] + np.bitwise_count(mask & (bit - 1))
             paths.values[places] = arcs
             known[walking[has_arc & (label == _END)]] = True
             onward = np.flatnonzero(has_arc & (label != _END))
-            walking, places, states = walking[onward], places[onward] + 1, self.targets[arcs[onward]]
+            walking = walking[onward]
+            places = places[onward] + 1
+            states = self.targets[arcs[onward]]
         paths = paths.take(np.flatnonzero(known))
         outputs = Ragged(self.outputs.view(np.int32), self.output_offsets.view(np.int32))
         return known, outputs.take(paths.values).grouped(paths.offsets)

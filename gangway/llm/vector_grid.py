@@ -63,7 +63,8 @@ def search_all(
     rows: DataFrame, queries: DataFrame, search: CellSearch, k: int, score_type: str, cell_shape: tuple[int, int]
 ) -> DataFrame:
     """Let each query meet all rows, in cells of about `cell_shape` rows and queries at most. See `search_buckets`."""
-    row_count, query_blocks = rows.count(), max(ceil(queries.count() / cell_shape[1]), 1)
+    row_count = rows.count()
+    query_blocks = max(ceil(queries.count() / cell_shape[1]), 1)
     for_all_tasks = min(shuffle_partitions(rows.sparkSession) // query_blocks, row_count // _FEWEST_ROWS)
     row_blocks = max(ceil(row_count / cell_shape[0]), for_all_tasks, 1)
     grid = {"bucket": F.lit(0), "row_blocks": F.lit(row_blocks), "query_blocks": F.lit(query_blocks)}

@@ -43,7 +43,8 @@ class Words:
         is_gap = np.zeros(len(is_separator) + 1, bool)
         is_gap[1:-1] = is_separator[1:] | is_separator[:-1]
         is_gap[texts.offsets] = True
-        starts, ends = np.flatnonzero(is_gap[:-1] & ~is_separator), np.flatnonzero(is_gap[1:] & ~is_separator) + 1
+        starts = np.flatnonzero(is_gap[:-1] & ~is_separator)
+        ends = np.flatnonzero(is_gap[1:] & ~is_separator) + 1
         return cls(texts, starts, ends, np.searchsorted(starts, texts.offsets), separators)
 
     def __len__(self) -> int:

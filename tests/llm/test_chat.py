@@ -54,9 +54,8 @@ def test_the_machine_names_what_is_wrong_with_the_order(spark):
         f"{START} user assistant": ["out_of_order", "unknown_role"],
     }
     turns = conversations(spark, *[[(role, "") for role in roles.split()] for roles in cases])
-    assert mapping(
-        assemble_examples(format_segments(turns)), "conv_id", "violations"
-    ) == dict(enumerate(cases.values()))
+    found = mapping(assemble_examples(format_segments(turns)), "conv_id", "violations")
+    assert found == dict(enumerate(cases.values()))
 
 
 def test_any_roles_and_texts_can_be_read_back(spark):
@@ -81,9 +80,8 @@ def test_a_long_conversation_is_checked_across_blocks_and_cut_into_examples(spar
     segments = format_segments(conversations(spark, said))
     assert tuples(segments.where("name = 'body'"), "position", "text") == [(n, str(n)) for n in range(2500)]
     assert set(tuples(segments.where("violation IS NOT NULL"), "position")) == {(2048,), (2049,)}
-    assert tuples(
-        assemble_examples(segments, 1000).selectExpr("part", "size(segments)")
-    ) == [(0, 3000), (1, 3000), (2, 1500)]
+    found = tuples(assemble_examples(segments, 1000).selectExpr("part", "size(segments)"))
+    assert found == [(0, 3000), (1, 3000), (2, 1500)]
 
 
 def test_another_template_can_put_the_loss_on_the_end_of_a_turn(spark):
@@ -130,6 +128,5 @@ def test_the_digests_of_the_sample_conversations(spark, sample_site):
         digests = [sha256(text.encode()).hexdigest() for text in (lines, learned)]
         markers = len("<|im_start|><|im_end|>") * len(turns)
         expected.append((conv_id, len(turns), digests[0], len(learned), digests[1], len(lines) + markers))
-    assert tuples(
-        queries.chat_digests(queries.read_table(spark, sample_site, "conversations")).drop("violations")
-    ) == expected
+    found = tuples(queries.chat_digests(queries.read_table(spark, sample_site, "conversations")).drop("violations"))
+    assert found == expected

@@ -49,9 +49,8 @@ def recommend_destinations(views: DataFrame, menu_entries: DataFrame, suggestion
         "destination", F.row_number().over(Window.orderBy(F.desc("popularity"), "destination")).alias("rank")
     )
 
-    pointed_to = basket_counts.select(
-        "basket", F.explode("basket").alias("seen")
-    ).join(pulls.join(ranked, "destination"), "seen")
+    viewed = basket_counts.select("basket", F.explode("basket").alias("seen"))
+    pointed_to = viewed.join(pulls.join(ranked, "destination"), "seen")
     popular = basket_counts.selectExpr(
         "basket", f"explode(sequence(1, size(basket) + {suggestions})) AS rank", "0 AS pull"
     )

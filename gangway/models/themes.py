@@ -105,15 +105,14 @@ def _with_themes(space: Workspace, words: DataFrame, uses: DataFrame) -> DataFra
 def _raised(uses: DataFrame, words: DataFrame, message_count: int) -> DataFrame:
     """Each message with each `tree` that one of its sentences raises. An aside that is half filler raises none."""
     weight = F.log1p(message_count / F.col("messages")).cast("decimal(12,9)")
+    sentence = ["message_id", "sentence", "is_main"]
     trees = (
         lookup(uses, words, "word", "inner")
         .repartition("message_id")
-        .groupBy("message_id", "sentence", "is_main", "tree")
+        .groupBy(*sentence, "tree")
+        .agg(F.sum(weight).alias("weight"), F.count("*").alias("words"))
     )
-    sentences = trees.agg(
-        F.sum(weight).alias("weight"), F.count("*").alias("words")
-    ).groupBy("message_id", "sentence", "is_main")
-    judged = sentences.agg(
+    judged = trees.groupBy(sentence).agg(
         F.expr("min_by(tree, IF(tree IS NULL, NULL, struct(-weight, tree))) AS tree"),
         F.expr("sum(IF(tree IS NULL, -words, words)) > 0 AS is_telling"),
     )

@@ -62,11 +62,13 @@ def erase_customers(spark: SparkSession, input_dir: str, output_dir: str | None
     the `report`, and is published only after erasing once more has found nothing. Requests without a
     uid go to `quarantined_erasures`.
     """
-    output, requests = output_folder(spark, output_dir), read_table(spark, input_dir, "erasure_requests")
+    output = output_folder(spark, output_dir)
+    requests = read_table(spark, input_dir, "erasure_requests")
     nameless = requests.where(~is_filled("uid")).distinct().withColumn("reason", F.lit("missing_uid"))
     append_unseen(output / "quarantined_erasures", nameless, "erasure_id")
 
-    version, originals = version_name(next_version(output / "erased")), _personal_tables(spark, input_dir)
+    version = version_name(next_version(output / "erased"))
+    originals = _personal_tables(spark, input_dir)
     with workspace(spark, "erasure") as space, (output / "erased").publishing(version) as draft:
         customers = space.store(erasure.erasing_customers(requests), "customers")
         erased = erasure.erase(space, originals, customers)

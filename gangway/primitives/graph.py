@@ -122,7 +122,9 @@ def _spread(space: Workspace, memberships: DataFrame, sources: DataFrame, node_c
         # A path of fewer hops than there were passes is final, and its neighbours have heard of it.
         is_done = F.col("path.hops") < passes
         if new_count and 2 * (done_count := reached.where(is_done).count()) >= node_count:
-            done, reached, node_count = reached.where(is_done), reached.where(~is_done), node_count - done_count
+            done = reached.where(is_done)
+            reached = reached.where(~is_done)
+            node_count = node_count - done_count
             steps, longest = (space.store(_avoiding(some, done), "steps") for some in (steps, longest))
             spent = lookup(crowds, done, "node", "left_semi").select("token").distinct()
             crowds = space.store(lookup(crowds, spent, "token", "left_anti"), "crowds")

@@ -83,9 +83,8 @@ class Inbox:
         if not self._deliveries.versions():
             return rows
         identity = [RECORD_IDS[self.log], self.arrival]
-        return lookup(
-            rows, self._deliveries.read().select(identity).distinct(), identity, "left_anti"
-        ).select(rows.columns)
+        delivered = self._deliveries.read().select(identity).distinct()
+        return lookup(rows, delivered, identity, "left_anti").select(rows.columns)
 
     def stream(self) -> DataFrame:
         """The log as a stream, in its declared schema."""

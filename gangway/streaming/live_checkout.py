@@ -113,7 +113,10 @@ class CheckoutStream(StreamJob):
         seed: int = confirmations.DEFAULT_SEED,
     ):
         super().__init__(folder, interval)
-        self._log, self._existing, self._seed, self._desk = log, existing, seed, _SignupDesk(folder, existing)
+        self._log = log
+        self._existing = existing
+        self._seed = seed
+        self._desk = _SignupDesk(folder, existing)
         self._starting_writes = AppendTable(folder / "starting_writes", TABLES["profile_writes"])
         self.writes = AppendTable(folder / "writes", NEW_WRITE)
         self.profiles = UpsertTable(folder / "profiles", _COUNTED_PROFILE, ["uid"])
@@ -137,9 +140,8 @@ class CheckoutStream(StreamJob):
 
     def _start_followers(self) -> list[StreamingQuery]:
         self._starting_writes.append(profiles.compact_write_log(self._log), version=0)
-        writes = profiles.in_log_order(self._starting_writes.stream()).union(
-            profiles.in_time_order(self.writes.stream())
-        )
+        logged = profiles.in_log_order(self._starting_writes.stream())
+        writes = logged.union(profiles.in_time_order(self.writes.stream()))
         folded = profiles.fold_writes(writes, new_writes=F.count_if(F.col("seq.stage") != Stage.LOG.value))
         return [self._upsert_into("profiles", folded, self.profiles)]
 
@@ -151,9 +153,7 @@ class CheckoutStream(StreamJob):
             return
         signups = accounts.first_signup_deliveries(_of_kind(events, "signup"))
         registered = self._desk.decide(self._desk.decided.unseen(signups, "signup_id"), batch_id)
-        booked = self._book(events, arrived, batch_id).unionByName(
-            _of_kind(events, "untimely"), allowMissingColumns=True
-        )
+        booked = _together(self._book(events, arrived, batch_id), _of_kind(events, "untimely"))
         screened = _of_kind(events, "payment")
         assigned = confirmations.assign_confirmations(_of_kind(events, "confirmation"), self._seed)
 
@@ -187,9 +187,8 @@ class CheckoutStream(StreamJob):
         first = F.min(F.struct(*_ARRIVAL_ORDER, "email")).alias("signup")
         created = self._desk.created().join(forms.select("uid"), "uid", "left_semi").groupBy("uid").agg(first)
         known = lookup(lookup(forms, self._existing.select("uid", "email"), "uid"), created, "uid")
-        return known.withColumn(
-            "email", F.expr("coalesce(email, IF(signup.received_at <= received_at, signup.email, NULL))")
-        )
+        email = F.expr("coalesce(email, IF(signup.received_at <= received_at, signup.email, NULL))")
+        return known.withColumn("email", email)
 
     def result(self) -> DataFrame:
         return checkout.outcome(self.profiles.read())

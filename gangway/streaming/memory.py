@@ -69,7 +69,9 @@ class RecentRows:
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, clock: str):
-        self.table, self._ends, self._clock = AppendTable(folder / "rows", schema), folder / "ends", clock
+        self.table = AppendTable(folder / "rows", schema)
+        self._ends = folder / "ends"
+        self._clock = clock
 
     def append(self, rows: DataFrame, batch_id: int, looks_back: Column) -> tuple[DataFrame, int | None, int | None]:
         """Store a batch. Returns it, the earliest time from which a row `looks_back`, and its last instant."""
@@ -83,6 +85,7 @@ class RecentRows:
         """The rows of the batches up to one that are at most `memory` older than an instant; none without one."""
         if instant is None:
             return self.table.empty()
-        ends, oldest = (map(int, name.split("_")) for name in self._ends.names()), instant - micros(memory)
+        ends = (map(int, name.split("_")) for name in self._ends.names())
+        oldest = instant - micros(memory)
         rows = self.table.read_versions([batch for batch, last in ends if batch <= batch_id and last >= oldest])
         return rows.where(F.col(self._clock) >= F.timestamp_micros(F.lit(oldest)))

@@ -143,9 +143,8 @@ def test_the_checkout_takes_in_a_grown_log_and_late_activity(spark, folder, tmp_
     tables["passenger_forms"].append(form(2, at(hours=-1), p1_city="Earlier"))
     grown = write_site(tmp_path / "grown", profile_writes=[write(5, first_name="Ada"), write(2, "u2")], **tables)
     result = checkout.run_checkout(spark, grown, folder.path)
-    assert tuples(
-        result, "uid", "first_name", "p1_city", "new_writes"
-    ) == [("u1", "Ada", "Porton", 2), ("u2", None, None, 0)]
+    found = tuples(result, "uid", "first_name", "p1_city", "new_writes")
+    assert found == [("u1", "Ada", "Porton", 2), ("u2", None, None, 0)]
 
 
 def test_a_booking_is_charged_once_even_if_an_earlier_payment_turns_up_later(spark, folder, tmp_path):

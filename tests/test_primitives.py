@@ -61,9 +61,8 @@ def test_a_chain_of_tokens_with_three_members_takes_few_passes(spark, monkeypatc
     memberships, links = graph_of(spark, chain | bystanders)
     passes = Mock(wraps=graph._advanced)
     monkeypatch.setattr(graph, "_advanced", passes)
-    assert tuples(
-        nearest_sources(memberships, spark.range(1000, 1001).toDF("node"))
-    ) == brute_force.nearest(links, [1000])
+    found = tuples(nearest_sources(memberships, spark.range(1000, 1001).toDF("node")))
+    assert found == brute_force.nearest(links, [1000])
     assert passes.call_count < 12
 
 

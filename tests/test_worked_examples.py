@@ -251,9 +251,8 @@ def test_failed_login_streaks(run):
 
 def test_heavy_clients(run):
     clients = [-1] * 3 + [-2] * 5 + [None] * 50 + list(range(992))
-    assert run(
-        "heavy_clients", page_requests=[request(n, client_id=c) for n, c in enumerate(clients)]
-    ) == [(-2, 5, 1000)]
+    found = run("heavy_clients", page_requests=[request(n, client_id=c) for n, c in enumerate(clients)])
+    assert found == [(-2, 5, 1000)]
 
 
 def test_destination_rules(run):

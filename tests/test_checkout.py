@@ -208,8 +208,8 @@ def test_equal_messages_stay_separate_and_are_appended_once(site, folder):
 
 
 def test_checkout_gives_the_same_tables_after_a_failure_at_every_stage(spark, odd_site, folder):
-    stages = ("signups", "accounts", "bookings", "payments", "confirmations", "rejects", "checkout_writes", "profiles")
-    for stage in stages:
+    stages = ("signups", "accounts", "bookings", "payments", "confirmations", "rejects", "checkout_writes")
+    for stage in (*stages, "profiles/changes"):
         with pytest.raises(Interrupted), interrupted_at(stage):
             checkout.run_checkout(spark, odd_site, folder.path)
         assert stored_profiles(folder).isEmpty()

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from gangway.llm.arrays import Ragged, chunks, mixed, offsets_of, owners
 from gangway.llm.gru import Reading, Weights, initial_weights, sigmoid
-from gangway.llm.text_features import GRAM_LENGTHS, Features, Windows, character_grams, lowered_words
+from gangway.llm.text_features import GRAM_LENGTHS, Features, Windows, character_grams, lots_of, lowered_words
 
 _WINDOWS_AT_ONCE = 512
 _FEATURES_AT_ONCE = 2**18
@@ -20,6 +20,7 @@ _NOISY_OR_PASSES = 60
 # Against chance: a feature is taken to occur in this many more negative documents than were seen, and in
 # each pass it forfeits the blame for this many positive ones, divided by the number of its documents.
 _UNSEEN, _FORFEIT = 1.0, 3.0
+_NEGLIGIBLE = 1e-5
 _ADAM_DECAYS = (0.9, 0.99)
 
 
@@ -86,15 +87,24 @@ def _most_useful(positive: np.ndarray, total: np.ndarray, count: int) -> np.ndar
     return chosen[total[chosen] > 1]
 
 
+def _summed_by(keys: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys, and then the sums of each array of counts."""
+    encoded = pa.array(keys).dictionary_encode()
+    return [encoded.dictionary.to_numpy(), *(np.bincount(encoded.indices.to_numpy(), some) for some in counts)]
+
+
+def _gram_tally(words: pa.Array, positive: np.ndarray, total: np.ndarray, length: int) -> list[np.ndarray]:
+    grams, numbers = character_grams(words, length)
+    return _summed_by(grams, positive[numbers], total[numbers])
+
+
 def _chosen_features(words: pa.Array, positive: np.ndarray, total: np.ndarray, count: int) -> Features:
     """Choose features, given in how many positive documents and how many in all each word occurs."""
     grams = [pa.array([], pa.uint64())]
     for length in GRAM_LENGTHS:
-        if lots := list(character_grams(words, length)):
-            values, numbers = map(np.concatenate, zip(*lots))
-            encoded = pa.array(values).dictionary_encode()
-            counts = (np.bincount(encoded.indices.to_numpy(), of_words[numbers]) for of_words in (positive, total))
-            grams.append(encoded.dictionary.take(_most_useful(*counts, count)))
+        if tallies := [_gram_tally(words[lot], positive[lot], total[lot], length) for lot in lots_of(words)]:
+            distinct, *counts = _summed_by(*map(np.concatenate, zip(*tallies)))
+            grams.append(pa.array(distinct[_most_useful(*counts, count)]))
     return Features(words.take(_most_useful(positive, total, count)), pa.concat_arrays(grams))
 
 
@@ -103,12 +113,18 @@ def _blame(features: Ragged, feature_count: int, positive_texts: Ragged, total:
 
     A rare feature that only occurs beside better explanations ends at 0.
     """
-    word = owners(features.lengths)
-    feature = features.values
-    text = owners(positive_texts.lengths)
-    trials = np.bincount(feature, total[word], feature_count) + _UNSEEN
     in_positives = np.bincount(positive_texts.values, minlength=len(features))
-    blame = 0.5 * (np.bincount(feature, in_positives[word], feature_count) / trials) ** 16
+    trials, successes = np.full(feature_count, _UNSEEN), np.zeros(feature_count)
+    for words in chunks(features.offsets, _FEATURES_AT_ONCE):
+        part = features.take(np.arange(words.start, words.stop))
+        trials += np.bincount(part.values, np.repeat(total[words], part.lengths), feature_count)
+        successes += np.bincount(part.values, np.repeat(in_positives[words], part.lengths), feature_count)
+    blame = 0.5 * (successes / trials) ** 16
+    blame[blame < _NEGLIGIBLE] = 0
+
+    suspects = np.flatnonzero((blame > 0)[features.values])
+    word, feature = np.searchsorted(features.offsets, suspects, "right") - 1, features.values[suspects]
+    text = owners(positive_texts.lengths)
     for _ in range(_NOISY_OR_PASSES):
         alive = np.flatnonzero((blame[feature] > 0) & (in_positives[word] > 0))
         word, feature = word[alive], feature[alive]

@@ -15,7 +15,7 @@ GRAM_LENGTHS = (3, 5, 6, 7)
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TEXT_BYTES_AT_ONCE = 2**22
-_GRAMS_AT_ONCE = 2**18
+_WORD_BYTES_AT_ONCE = 2**18
 
 
 def lowered_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -36,16 +36,18 @@ def lowered_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return lowered.dictionary, Ragged(numbers, offsets_of(np.concatenate(counts)))
 
 
-def character_grams(words: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All n-grams of one length as integers, with the ascending numbers of their words, a bounded lot at a time."""
+def character_grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of one length as integers, with the numbers of their words."""
     letters = Ragged.of_bytes(words)
     spaced = np.insert(letters.values, letters.offsets, ord(" "))
     counts = np.maximum(letters.lengths + 3 - length, 0)
     starts = ranges(letters.offsets[:-1] + np.arange(len(letters)), counts)
-    word_numbers = owners(counts)
-    for first in range(0, len(starts), _GRAMS_AT_ONCE):
-        lot = slice(first, first + _GRAMS_AT_ONCE)
-        yield packed_bytes(spaced, starts[lot], length), word_numbers[lot]
+    return packed_bytes(spaced, starts, length), owners(counts)
+
+
+def lots_of(words: pa.Array) -> Iterator[slice]:
+    """Cut words into lots whose n-grams take little memory."""
+    return chunks(Ragged.of_bytes(words).offsets, _WORD_BYTES_AT_ONCE)
 
 
 @dataclass(frozen=True)
@@ -60,15 +62,17 @@ class Features:
 
     def of(self, words: pa.Array) -> Ragged:
         """The numbers of each word's known features."""
-        found = [(pc.index_in(words, self.words), np.arange(len(words)))]
-        for length in GRAM_LENGTHS:
-            lots = character_grams(words, length)
-            found += [(pc.add(pc.index_in(grams, self.grams), len(self.words)), numbers) for grams, numbers in lots]
-        features = np.concatenate([known.drop_null().to_numpy().astype(np.int32) for known, _ in found])
-        numbers = np.concatenate([numbers.compress(np.asarray(known.is_valid())) for known, numbers in found])
-        return Ragged(
-            features[np.argsort(numbers, kind="stable")], offsets_of(np.bincount(numbers, minlength=len(words)))
-        )
+        values, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for lot in (words[rows] for rows in lots_of(words)):
+            found = [(pc.index_in(lot, self.words), np.arange(len(lot)))]
+            for length in GRAM_LENGTHS:
+                grams, numbers = character_grams(lot, length)
+                found.append((pc.add(pc.index_in(grams, self.grams), len(self.words)), numbers))
+            features = np.concatenate([known.drop_null().to_numpy().astype(np.int32) for known, _ in found])
+            numbers = np.concatenate([numbers.compress(np.asarray(known.is_valid())) for known, numbers in found])
+            values.append(features[np.argsort(numbers, kind="stable")])
+            lengths.append(np.bincount(numbers, minlength=len(lot)))
+        return Ragged(np.concatenate(values), offsets_of(np.concatenate(lengths)))
 
 
 @dataclass(frozen=True)

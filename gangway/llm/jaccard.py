@@ -28,9 +28,9 @@ from gangway.primitives.joins import lookup
 from gangway.sources.folders import Workspace, materialize, workspace
 
 _DIGEST = ["owner", "check", "size"]
-# Private shingles are looked for in this many times the share of a set that may differ. That rules out
-# the sets of which over two fifths are private, and leaves the others to the join.
-_EXAMINED_SHARE = 2.5
+# Private shingles are looked for in the share of a set that may differ, and in this much more. A wider
+# margin costs more here and leaves fewer sets to the join, which pays far more for each shingle.
+_EXAMINED_MARGIN = Fraction(1, 3)
 # What it costs to shuffle one signature, in list entries scanned.
 _SIGNATURE_COST = 128
 _SIZE_CLASSES_PER_OCTAVE = 4
@@ -75,7 +75,7 @@ def _distinct_sets(space: Workspace, docs: DataFrame, settings: JoinSettings) ->
 
 def _contenders(docs: DataFrame, sets: DataFrame, settings: JoinSettings, space: Workspace) -> DataFrame:
     """The `shingles` of all sets but those with more private shingles than a similar set can lack."""
-    total, share = sets.agg(F.sum("size")).first()[0] or 0, min(_EXAMINED_SHARE * float(1 - settings.threshold), 1)
+    total, share = sets.agg(F.sum("size")).first()[0] or 0, float(1 - settings.threshold + _EXAMINED_MARGIN)
     private = private_shingle_counts(docs, settings.words, share, total)
     is_sole_owner = F.count("*").over(Window.partitionBy("owner")) == 1
     is_alone = is_sole_owner & (F.coalesce("private", F.lit(0)) > settings.spare())
@@ -130,18 +130,24 @@ def _signatures(prefixes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows that post a set under a `signature`, and say whether it also `scans` that list."""
     boundary = size_boundary(prefixes, settings.threshold) if settings.boundary is None else settings.boundary
     _log.info("sets of up to %d shingles enumerate subsets, larger ones scan lists", boundary)
-    subsets = "transform(first_two, (one, place) -> transform(slice(first_two, 1, place), other -> xxhash64(other, one)))"
+    subsets = (
+        "transform(first_two, (one, place) -> transform(slice(first_two, 1, place), other -> xxhash64(other, one)))"
+    )
     is_large = F.col("size") > boundary
     small = prefixes.where(~is_large).select("set_id", "size", F.explode(F.flatten(F.expr(subsets))), F.lit(True))
     # A small set that is nearly large must be on the lists too, for large sets to find it.
     listed = prefixes.where(F.col("size") > int(boundary * settings.threshold))
-    return small.union(listed.select("set_id", "size", F.explode("first"), is_large)).toDF("set_id", "size", "signature", "scans")
+    return small.union(
+        listed.select("set_id", "size", F.explode("first"), is_large)
+    ).toDF("set_id", "size", "signature", "scans")
 
 
 def _members(space: Workspace, contenders: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each `home` and set, the signatures there under which the set is `posted`, and those it has `scanned`."""
     signatures = _signatures(space.store(_prefixes(contenders, settings), "prefixes"), settings)
-    lists = signatures.groupBy("signature").agg(F.min("set_id").alias("home"), F.expr("count(*) > 1 AND any(scans) AS used"))
+    lists = signatures.groupBy("signature").agg(
+        F.min("set_id").alias("home"), F.expr("count(*) > 1 AND any(scans) AS used")
+    )
     members = lookup(signatures, lists.where("used"), "signature", "inner").groupBy("home", "set_id", "size")
     scanned = F.collect_list(F.when(F.col("scans"), F.col("signature"))).alias("scanned")
     return space.store(members.agg(F.collect_list("signature").alias("posted"), scanned), "members")
@@ -175,7 +181,9 @@ def _across_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _scanned(cells: DataFrame, contenders: DataFrame, scan: Callable, settings: JoinSettings) -> DataFrame:
     cells = cells.select("cell", "block", "set_id", "label", "posted", "scanned")
-    in_order = lookup(cells, contenders, "set_id", "inner").repartition("cell").sortWithinPartitions("cell", "size", "set_id")
+    in_order = (
+        lookup(cells, contenders, "set_id", "inner").repartition("cell").sortWithinPartitions("cell", "size", "set_id")
+    )
     return in_order.mapInArrow(partial(scan, threshold=settings.threshold), "a long, b long")
 
 
@@ -195,7 +203,9 @@ def _labelled_sets(space: Workspace, docs: DataFrame, sets: DataFrame, settings:
     members = _members(space, contenders, settings)
     homes = members.groupBy("home").agg(F.count("*").alias("sets"), _block_count(settings, F.lit(True)).alias("blocks"))
     split, split_count = space.store_counted(homes.where("blocks > 1"), "split")
-    labels = _labels(space, _scanned(_within_blocks(members, split), contenders, merged_labels, settings), "set_id", "label")
+    labels = _labels(
+        space, _scanned(_within_blocks(members, split), contenders, merged_labels, settings), "set_id", "label"
+    )
 
     def labelled(rows: DataFrame) -> DataFrame:
         return lookup(rows, labels, "set_id").withColumn("label", F.coalesce("label", "set_id"))
@@ -203,7 +213,9 @@ def _labelled_sets(space: Workspace, docs: DataFrame, sets: DataFrame, settings:
     if not split_count:
         return labelled(sets)
     crowds = space.store(labelled(lookup(members, split, "home", "left_semi")), "crowds")
-    largest = crowds.groupBy("home", "label").count().groupBy("home").agg(F.expr("max_by(label, (count, label)) AS main"))
+    largest = (
+        crowds.groupBy("home", "label").count().groupBy("home").agg(F.expr("max_by(label, (count, label)) AS main"))
+    )
     crowds = space.store(lookup(crowds, largest, "home").withColumn("is_open", F.expr("label != main")), "crowds")
     merges = _scanned(_across_blocks(crowds, settings), contenders, merged_labels, settings)
     merged = lookup(labelled(sets), _labels(space, merges, "label", "merged"), "label")
@@ -231,7 +243,9 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     `component_id`, which is null if there is no other. A text must fit into a task's memory. Other
     columns are ignored, and no rows give no rows.
     """
-    return _classified_rows(docs, settings).selectExpr("key.doc_id", "size AS n_shingles", "first.doc_id AS component_id")
+    return _classified_rows(docs, settings).selectExpr(
+        "key.doc_id", "size AS n_shingles", "first.doc_id AS component_id"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

@@ -100,7 +100,7 @@ def _prefixes(contenders: DataFrame, settings: JoinSettings) -> DataFrame:
         .groupBy("set_id", "size")
         .agg(
             F.collect_list(F.when(can_be_first, F.col("shingle"))).alias("first"),
-            F.sort_array(F.collect_list("shingle")).alias("first_two"),
+            F.sort_array(F.collect_list(F.struct("place", "shingle")))["shingle"].alias("first_two"),
             F.sum(F.when(can_be_first, F.col("holders"))).alias("list_entries"),
         )
         .where("size(first_two) > 1")
@@ -108,13 +108,25 @@ def _prefixes(contenders: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def size_boundary(prefixes: DataFrame, threshold: Fraction) -> int:
-    """The size up to which enumerating subsets is cheapest, from the costs of a hundred or so classes of sizes."""
-    size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_OCTAVE)
-    classes = prefixes.groupBy(size_class).agg(
+    """The size up to which enumerating subsets is cheapest, from the costs of a hundred or so classes of sizes.
+
+    Subsets pay only if fewer sets share them than share single shingles, which is not so among near
+    copies. The number of sets with the same first subset stands in for the length of a subset's list.
+    """
+    size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_OCTAVE).alias("size_class")
+    alike = prefixes.groupBy(size_class, F.xxhash64(F.slice("first_two", 1, 2)).alias("subset")).agg(
+        F.count("*").alias("sets"),
         F.max("size").alias("largest"),
-        F.sum(F.expr("bigint(size(first_two)) * (size(first_two) - 1) / 2") * _SIGNATURE_COST).alias("enumerating"),
-        F.sum(F.size("first").cast("double") * _SIGNATURE_COST).alias("posting"),
-        F.sum(F.col("list_entries").cast("double")).alias("scanning"),
+        F.expr("sum(size(first_two) * 0.5D * (size(first_two) - 1)) AS subsets"),
+        F.expr("sum(double(size(first))) AS postings"),
+        F.expr("sum(double(list_entries)) AS list_entries"),
+    )
+    alike = alike.withColumn("sharers", F.sum("sets").over(Window.partitionBy("subset")))
+    classes = alike.groupBy("size_class").agg(
+        F.max("largest").alias("largest"),
+        F.sum(F.col("subsets") * (_SIGNATURE_COST + F.col("sharers"))).alias("enumerating"),
+        F.sum(F.col("postings") * _SIGNATURE_COST).alias("posting"),
+        F.sum("list_entries").alias("scanning"),
     )
     costs = classes.collect()
 

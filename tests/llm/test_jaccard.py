@@ -83,13 +83,20 @@ def test_the_threshold_itself_links_even_in_very_long_texts(spark):
 
 def test_long_lists_move_the_boundary_up(spark):
     def boundary(list_length: int) -> int:
-        rows = [(size, [0] * (size // 10), [0] * (size // 10 + 1), size // 10 * list_length) for size in (30, 300, 3000)]
+        rows = [
+            (size, [0] * (size // 10), [0] * (size // 10 + 1), size // 10 * list_length) for size in (30, 300, 3000)
+        ]
         schema = "size long, first array<long>, first_two array<long>, list_entries long"
         return size_boundary(frame(spark, schema, rows), Fraction(9, 10))
 
     assert [boundary(length) for length in (2, 1000, 10_000, 100_000)] == [0, 30, 300, 3000]
 
 
+def test_near_copies_gain_nothing_from_subsets(spark):
+    prefix = ["30L AS size", "sequence(1L, 3L) AS first", "sequence(1L, 4L) AS first_two", "3000L AS list_entries"]
+    assert size_boundary(spark.range(1000).selectExpr(*prefix), Fraction(9, 10)) == 0
+
+
 def test_null_and_repeated_ids_clashing_columns_and_empty_tables(spark):
     rows = [(None, "a b"), (5, "A b"), (5, "c"), (7, "a  b"), (8, "d"), (8, "d"), (None, "e"), (9, None), (10, None)]
     docs = frame(spark, "doc_id long, text string, key int, size int, row int", [(*row, 1, 2, 3) for row in rows])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.primitives.joins import lookup
-from gangway.sources.folders import Workspace, materialize, materialize_counted, workspace
+from gangway.sources.folders import Workspace, in_few_files, materialize, materialize_counted, workspace
 
 # Around a ring, steps would go on doubling for ever.
 _LONGEST_STEP = 2**24
@@ -30,19 +30,17 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min(lowest)["id"].alias("leader"))
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
-    """Give each node that is linked to another a `component`, which is one of the component's nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each `node` of some pairs of different nodes a `component`, which is one of the component's nodes.
 
     Every pass renames the nodes to leaders picked by a fresh hash, which merges a constant share of
     them, so the number of passes is logarithmic even for long chains. This is randomised
     contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    hubs = memberships.groupBy("token").agg(F.min("node").alias("hub"))
-    edges = lookup(memberships, hubs, "token", "inner").select("hub", "node")
     renamings = []
     for seed in count():
         edges = edges.toDF("x", "y").where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-        edges, edge_count = materialize_counted(edges.distinct(), "edges")
+        edges, edge_count = materialize_counted(in_few_files(edges.distinct()), "edges")
         if not edge_count and renamings:
             break
         leaders = _leaders(edges, seed)
@@ -60,7 +58,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 def linked_groups(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each distinct `node` with the `first` node and the `size` of its component, even if alone."""
-    components = materialize(connected_components(memberships), "components")
+    hubs = memberships.groupBy("token").agg(F.min("node").alias("hub"))
+    edges = lookup(memberships, hubs, "token", "inner").select("hub", "node")
+    components = materialize(connected_components(edges), "components")
     groups = components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     return nodes.join(lookup(components, groups, "component"), "node", "left").selectExpr(
         "node", "coalesce(first, node) AS first", "coalesce(size, 1) AS size"

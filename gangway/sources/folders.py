@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gangway.session import is_local, overriding
+from gangway.session import is_local, overriding, shuffle_partitions
 
 # Otherwise a finished query's shuffle files stay until its plan happens to be collected as garbage.
 _FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PARTITIONS_PER_SMALL_FILE = 16
 
 _log = logging.getLogger(__name__)
 
@@ -105,6 +106,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark, "output")
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a table that is small beside a job's input, if it would otherwise be stored as a swarm of tiny files."""
+    files = shuffle_partitions(rows.sparkSession) // _PARTITIONS_PER_SMALL_FILE
+    return rows.repartition(files) if files >= rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def _write(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
     return folder.read(rows.schema)
@@ -136,6 +143,10 @@ class Workspace:
         """Like `materialize`, for as long as the workspace lasts."""
         return _write(rows, self._folder / f"{next(self._numbers)}-{purpose}")
 
+    def store_small(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like `store`, `in_few_files`."""
+        return self.store(in_few_files(rows), purpose)
+
     def store_counted(self, rows: DataFrame, purpose: str, where: Column | None = None) -> tuple[DataFrame, int]:
         """Like `materialize_counted`, for as long as the workspace lasts."""
         return _write_counted(rows, self._folder / f"{next(self._numbers)}-{purpose}", where)

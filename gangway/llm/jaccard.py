@@ -25,7 +25,7 @@ from gangway.llm.shingles import digest_of, private_shingle_counts, shingles_of
 from gangway.llm.workers import row_key
 from gangway.primitives.graph import connected_components
 from gangway.primitives.joins import lookup
-from gangway.sources.folders import Workspace, materialize, workspace
+from gangway.sources.folders import Workspace, in_few_files, materialize, workspace
 
 _DIGEST = ["owner", "check", "size"]
 # Private shingles are looked for in the share of a set that may differ, and in this much more. A wider
@@ -68,19 +68,19 @@ def _distinct_sets(space: Workspace, docs: DataFrame, settings: JoinSettings) ->
     digests = docs.select(row_key().alias("key"), digest_of(docs.sparkSession, settings.words).alias("digest"))
     rows = space.store(digests.select("key", "digest.*"), "rows")
     first = F.min(F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")).alias("first")
-    sets = space.store(rows.where("size > 0").groupBy(_DIGEST).agg(first), "distinct")
+    sets = space.store_small(rows.where("size > 0").groupBy(_DIGEST).agg(first), "distinct")
     # Numbering the rows of stored files gives the same ids if a task is run again.
     return rows, space.store(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
 
-def _contenders(docs: DataFrame, sets: DataFrame, settings: JoinSettings, space: Workspace) -> DataFrame:
+def _contenders(space: Workspace, docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The `shingles` of all sets but those with more private shingles than a similar set can lack."""
     total, share = sets.agg(F.sum("size")).first()[0] or 0, float(1 - settings.threshold + _EXAMINED_MARGIN)
     private = private_shingle_counts(docs, settings.words, share, total)
     is_sole_owner = F.count("*").over(Window.partitionBy("owner")) == 1
     is_alone = is_sole_owner & (F.coalesce("private", F.lit(0)) > settings.spare())
     left = sets.join(private, "owner", "left").withColumn("is_alone", is_alone).where("NOT is_alone AND size > 1")
-    left = space.store(left.select("first.key", "set_id", "size"), "left")
+    left = space.store_small(left.select("first.key", "set_id", "size"), "left")
     texts = docs.select(row_key().alias("key"), "text").join(left, "key").dropDuplicates(["set_id"])
     shingles = shingles_of(docs.sparkSession, settings.words).alias("shingles")
     return space.store(texts.select("set_id", "size", shingles), "contenders")
@@ -149,20 +149,19 @@ def _signatures(prefixes: DataFrame, settings: JoinSettings) -> DataFrame:
     small = prefixes.where(~is_large).select("set_id", "size", F.explode(F.flatten(F.expr(subsets))), F.lit(True))
     # A small set that is nearly large must be on the lists too, for large sets to find it.
     listed = prefixes.where(F.col("size") > int(boundary * settings.threshold))
-    return small.union(
-        listed.select("set_id", "size", F.explode("first"), is_large)
-    ).toDF("set_id", "size", "signature", "scans")
+    singles = listed.select("set_id", "size", F.explode("first"), is_large)
+    return small.union(singles).toDF("set_id", "size", "signature", "scans")
 
 
 def _members(space: Workspace, contenders: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each `home` and set, the signatures there under which the set is `posted`, and those it has `scanned`."""
-    signatures = _signatures(space.store(_prefixes(contenders, settings), "prefixes"), settings)
+    signatures = _signatures(space.store_small(_prefixes(contenders, settings), "prefixes"), settings)
     lists = signatures.groupBy("signature").agg(
         F.min("set_id").alias("home"), F.expr("count(*) > 1 AND any(scans) AS used")
     )
     members = lookup(signatures, lists.where("used"), "signature", "inner").groupBy("home", "set_id", "size")
     scanned = F.collect_list(F.when(F.col("scans"), F.col("signature"))).alias("scanned")
-    return space.store(members.agg(F.collect_list("signature").alias("posted"), scanned), "members")
+    return space.store_small(members.agg(F.collect_list("signature").alias("posted"), scanned), "members")
 
 
 def _block_count(settings: JoinSettings, where: Column) -> Column:
@@ -199,38 +198,31 @@ def _scanned(cells: DataFrame, contenders: DataFrame, scan: Callable, settings:
     return in_order.mapInArrow(partial(scan, threshold=settings.threshold), "a long, b long")
 
 
-def _labels(space: Workspace, merges: DataFrame, *names: str) -> DataFrame:
-    """The connected components of pairs `a` and `b`."""
-    memberships = space.store(merges, "merges").selectExpr("explode(array(a, b)) AS node", "a AS token")
-    return space.store(connected_components(memberships).toDF(*names), "labels")
-
-
 def _labelled_sets(space: Workspace, docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """All sets, with a `label` that is equal for those that a chain of links connects.
 
     A crowd of near copies is mostly connected by its blocks and their bridges, at linear cost. Only
     the sets that are then outside the largest component of their home need to meet all its blocks.
     """
-    contenders = _contenders(docs, sets, settings, space)
+    contenders = _contenders(space, docs, sets, settings)
     members = _members(space, contenders, settings)
     homes = members.groupBy("home").agg(F.count("*").alias("sets"), _block_count(settings, F.lit(True)).alias("blocks"))
     split, split_count = space.store_counted(homes.where("blocks > 1"), "split")
-    labels = _labels(
-        space, _scanned(_within_blocks(members, split), contenders, merged_labels, settings), "set_id", "label"
-    )
+    merges = _scanned(_within_blocks(members, split), contenders, merged_labels, settings)
+    labels = space.store_small(connected_components(merges).toDF("set_id", "label"), "labels")
 
     def labelled(rows: DataFrame) -> DataFrame:
         return lookup(rows, labels, "set_id").withColumn("label", F.coalesce("label", "set_id"))
 
     if not split_count:
         return labelled(sets)
-    crowds = space.store(labelled(lookup(members, split, "home", "left_semi")), "crowds")
+    crowds = space.store_small(labelled(lookup(members, split, "home", "left_semi")), "crowds")
     largest = (
         crowds.groupBy("home", "label").count().groupBy("home").agg(F.expr("max_by(label, (count, label)) AS main"))
     )
-    crowds = space.store(lookup(crowds, largest, "home").withColumn("is_open", F.expr("label != main")), "crowds")
+    crowds = space.store_small(lookup(crowds, largest, "home").withColumn("is_open", F.expr("label != main")), "crowds")
     merges = _scanned(_across_blocks(crowds, settings), contenders, merged_labels, settings)
-    merged = lookup(labelled(sets), _labels(space, merges, "label", "merged"), "label")
+    merged = lookup(labelled(sets), connected_components(merges).toDF("label", "merged"), "label")
     return merged.withColumn("label", F.coalesce("merged", "label"))
 
 
@@ -238,10 +230,11 @@ def _classified_rows(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each row's `key` and `size`, and the key of the `first` row in its component."""
     with workspace(docs.sparkSession, "jaccard") as space:
         rows, sets = _distinct_sets(space, docs, settings)
-        sets = space.store(_labelled_sets(space, docs, sets, settings), "labelled")
+        sets = space.store_small(_labelled_sets(space, docs, sets, settings), "labelled")
         firsts = sets.groupBy("label").agg(F.min("first")["key"].alias("first"))
         classified = lookup(rows, lookup(sets.select(*_DIGEST, "label"), firsts, "label"), _DIGEST)
-        return materialize(classified.selectExpr("key", "size", "coalesce(first, key) AS first"), "classes")
+        classified = classified.selectExpr("key", "size", "coalesce(first, key) AS first")
+        return materialize(in_few_files(classified), "classes")
 
 
 def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -278,7 +271,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
     """
     with workspace(docs.sparkSession, "jaccard") as space:
         rows, sets = _distinct_sets(space, docs, settings)
-        contenders = _contenders(docs, sets, settings, space)
+        contenders = _contenders(space, docs, sets, settings)
         members = _members(space, contenders, settings).withColumns({"is_open": F.lit(True), "label": F.col("set_id")})
         links = _scanned(_across_blocks(members, settings), contenders, all_links, settings).distinct()
         for end in ("a", "b"):

@@ -86,7 +86,7 @@ def _contenders(space: Workspace, docs: DataFrame, sets: DataFrame, settings: Jo
     return space.store(texts.select("set_id", "size", shingles), "contenders")
 
 
-def _prefixes(contenders: DataFrame, settings: JoinSettings) -> DataFrame:
+def _prefixes(space: Workspace, contenders: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each set's rarest shingles that others have too: those that hold the `first` and `first_two` of any link."""
     postings = contenders.select("set_id", "size", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -94,7 +94,7 @@ def _prefixes(contenders: DataFrame, settings: JoinSettings) -> DataFrame:
     place = F.col("size") - F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle"))
     can_be_first = F.col("place") <= settings.spare()
     return (
-        lookup(postings, holders, "shingle", "inner")
+        postings.join(space.store(holders, "holders"), "shingle")
         .withColumn("place", place)
         .where(F.col("place") <= settings.spare() + 1)
         .groupBy("set_id", "size")
@@ -155,7 +155,7 @@ def _signatures(prefixes: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _members(space: Workspace, contenders: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each `home` and set, the signatures there under which the set is `posted`, and those it has `scanned`."""
-    signatures = _signatures(space.store_small(_prefixes(contenders, settings), "prefixes"), settings)
+    signatures = _signatures(space.store_small(_prefixes(space, contenders, settings), "prefixes"), settings)
     lists = signatures.groupBy("signature").agg(
         F.min("set_id").alias("home"), F.expr("count(*) > 1 AND any(scans) AS used")
     )

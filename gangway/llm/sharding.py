@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from gangway.llm.offsets import laid_end_to_end
 from gangway.primitives.joins import lookup
-from gangway.sources.folders import Workspace, materialize, workspace
+from gangway.sources.folders import Workspace, in_few_files, materialize, workspace
 
 _IDENTITY = ("doc_id", "size", "copy")
-# Movers are ranked by their gain up to this many links; the few that gain more rank alike.
-_GAIN_CLASSES = 8
+# Nodes are ranked by up to this many links; the few with more rank alike.
+_LINK_CLASSES = 8
+# A group that fits into no shard has wishes for ever, so a pass that moves no more than this is the last.
+_SETTLED_SHARE = 0.01
 
 _log = logging.getLogger(__name__)
 
@@ -34,6 +36,10 @@ def _draw(seed: int, step: str) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(step), *_IDENTITY)
 
 
+def _most_first(links: str) -> Column:
+    return -F.least(links, F.lit(_LINK_CLASSES))
+
+
 def _total_size(rows: DataFrame) -> int:
     return rows.agg(F.sum("size")).first()[0] or 0
 
@@ -49,83 +55,100 @@ def _dealt(rows: DataFrame, shares: list[float], draw: Column) -> DataFrame:
     scale = _total_size(rows) / (sum(shares) or 1)
     borders = F.lit([border * scale for border in accumulate(shares[:-1])]).cast("array<double>")
     shard = F.size(F.filter(borders, lambda border: border <= F.col("offset") + F.col("size") / 2))
-    return laid_end_to_end(rows, [], draw, ties=_IDENTITY).select(*_IDENTITY, shard.alias("shard"))
+    return laid_end_to_end(rows, [], draw, ties=_IDENTITY).withColumn("shard", shard).drop("offset", "slot")
 
 
-def _wishes(labels: DataFrame, arcs: DataFrame) -> DataFrame:
-    """The nodes that have more neighbours in some `target` shard than in their own, and that `gain`."""
+def _with_wishes(labels: DataFrame, arcs: DataFrame, draw: Column) -> DataFrame:
+    """Add the shard with most of a node's neighbours as its `target`, unless it is there, and the `gain` in links.
+
+    Ties are drawn afresh in each pass, which shakes loose groups that are split in half.
+    """
     neighbours = labels.selectExpr("doc_id AS neighbour", "shard AS target")
     votes = lookup(arcs, neighbours, "neighbour", "inner").groupBy("doc_id", "target").count()
-    at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
-    wishes = (
-        votes.join(labels, "doc_id")
-        .groupBy(*labels.columns)
-        .agg(
-            F.max_by("target", F.struct("count", F.xxhash64("doc_id", "target"))).alias("target"),
-            (F.max("count") - at_home).alias("gain"),
-            F.sum("count").alias("degree"),
-        )
-    )
-    return wishes.where("gain > 0")
+    gain = F.max("count") - F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
+    best = F.max_by("target", F.struct("count", F.xxhash64(draw, "target")))
+    voted = labels.join(votes, "doc_id", "left").groupBy(labels.columns)
+    return voted.agg(F.when(best != F.col("shard"), best).alias("target"), gain.alias("gain"))
 
 
-def _independent(wishes: DataFrame, arcs: DataFrame, draw: Column, small_first: bool) -> DataFrame:
-    """Of two linked nodes that wish to move, let one wait. Otherwise they could swap shards for ever."""
-    precedence = F.struct(F.col("degree") if small_first else F.lit(0), draw, "doc_id")
-    ranked = wishes.select("doc_id", precedence.alias("precedence"))
-    rivals = lookup(arcs, ranked.toDF("neighbour", "rival"), "neighbour", "inner")
-    first_rivals = rivals.groupBy("doc_id").agg(F.min("rival").alias("rival"))
-    return wishes.join(first_rivals, "doc_id", "left").where(F.isnull("rival") | (precedence < F.col("rival"))).drop("rival")
+def _taking_turns(nodes: DataFrame, arcs: DataFrame, draw: Column) -> DataFrame:
+    """Where a node would leave the shard that a neighbour moves to, let the one with more links wait."""
+    ranked = nodes.withColumn("precedence", F.struct("degree", draw.alias("draw"), "doc_id"))
+    wishing = ranked.where("target IS NOT NULL").selectExpr(
+        "doc_id AS neighbour", "shard AS leaves", "target AS enters", "precedence AS rival"
+    )
+    rivals = lookup(arcs, wishing, "neighbour", "inner").groupBy("doc_id", "leaves", "enters")
+    must_wait = F.expr("any(rival < precedence AND (leaves = target OR enters = shard)) IS TRUE AS must_wait")
+    judged = ranked.join(rivals.agg(F.min("rival").alias("rival")), "doc_id", "left").groupBy(nodes.columns)
+    return judged.agg(must_wait).withColumn("target", F.expr("IF(must_wait, NULL, target)")).drop("must_wait")
 
 
-def _admitted(movers: DataFrame, room: list[float], draw: Column) -> DataFrame:
-    """The moves that fit the quotas, the largest gains first.
+def _moved(nodes: DataFrame, room: list[float], draw: Column) -> DataFrame:
+    """Make the moves that fit the quotas, the largest gains first, and mark the nodes that have `moved`.
 
     Two shards may exchange equal amounts. Beyond that, a shard's room is shared among the shards that
     would send it more, in proportion.
     """
-    flows = movers.groupBy("shard", "target").agg(F.sum("size").alias("wanted"))
-    flows = flows.join(flows.toDF("target", "shard", "returned"), ["shard", "target"], "left").fillna(0)
-    surplus = F.greatest(F.col("wanted") - F.col("returned"), F.lit(0))
+    movers = nodes.where("target IS NOT NULL").withColumn("urgency", _most_first("gain"))
+    flows = movers.selectExpr(
+        "stack(2, shard, target, size, 0L, target, shard, 0L, size) AS (shard, target, out, back)"
+    )
+    flows = flows.groupBy("shard", "target").agg(F.sum("out").alias("out"), F.sum("back").alias("back"))
+    surplus = F.greatest(F.col("out") - F.col("back"), F.lit(0))
     share = F.coalesce(F.try_divide(surplus, F.sum(surplus).over(Window.partitionBy("target"))), F.lit(0))
-    quota = F.least("wanted", "returned") + share * F.get(F.lit(room), "target")
-    quotas = flows.select("shard", "target", quota.alias("quota"))
+    quotas = flows.select(
+        "shard", "target", (F.least("out", "back") + share * F.get(F.lit(room), "target")).alias("quota")
+    )
 
-    movers = movers.withColumn("urgency", -F.least("gain", F.lit(_GAIN_CLASSES)))
     queued = laid_end_to_end(movers, ["shard", "target"], draw, priority=["urgency"])
-    return lookup(queued, quotas, ["shard", "target"]).where("offset + size <= quota").select("doc_id", "target")
+    decided = lookup(queued, quotas, ["shard", "target"]).withColumn("moved", F.expr("offset + size <= quota"))
+    staying = nodes.where("target IS NULL").selectExpr(*_IDENTITY, "degree", "shard", "false AS moved")
+    return staying.union(decided.selectExpr(*_IDENTITY, "degree", "IF(moved, target, shard)", "moved"))
 
 
 def _propagated(
-    space: Workspace, labels: DataFrame, arcs: DataFrame, shards: int, capacity: float, passes: int, seed: int
+    space: Workspace, nodes: DataFrame, links: DataFrame, shards: int, capacity: float, passes: int, seed: int
 ) -> DataFrame:
-    """Move nodes towards their neighbours. No two neighbours move at once, so every move lowers the cut."""
+    """The `shard` of each linked node. No move spoils a neighbour's gain, so none raises the cut."""
+    arcs = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)")
+    arcs = space.store_small(arcs.distinct(), "arcs")
+    by_id = nodes.groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.min("size").alias("size"), F.min("copy").alias("copy")
+    )
+    linked = by_id.where("rows = 1").join(arcs.groupBy("doc_id").agg(F.count("*").alias("degree")), "doc_id")
+    linked, linked_count = space.store_counted(in_few_files(linked.select(*_IDENTITY, "degree")), "linked")
+    labels = space.store_small(_dealt(linked, [1.0] * shards, _draw(seed, "start")), "labels")
+
     for number in range(passes):
         draw = _draw(seed, f"pass {number}")
-        wishes, wish_count = space.store_counted(_wishes(labels, arcs), "wishes")
-        _log.info("pass %d: %d documents would gain by moving", number, wish_count)
+        wishes = in_few_files(_with_wishes(labels, arcs, draw))
+        wishes, wish_count = space.store_counted(wishes, "wishes", where=F.isnotnull("target"))
         if not wish_count:
             break
-        # Leaves settle fastest if they go before their hubs; chance in between frees those who wait in vain.
-        movers = space.store(_independent(wishes, arcs, draw, small_first=number % 2 == 0), "movers")
-        moved = labels.join(_admitted(movers, _room(labels, shards, capacity), draw), "doc_id", "left")
-        labels = space.store(moved.selectExpr(*_IDENTITY, "coalesce(target, shard) AS shard"), "labels")
+        moved = _moved(
+            space.store_small(_taking_turns(wishes, arcs, draw), "turns"), _room(labels, shards, capacity), draw
+        )
+        moved, moved_count = space.store_counted(in_few_files(moved), "labels", where=F.col("moved"))
+        labels = moved.drop("moved")
+        _log.info("pass %d: %d of %d documents that wished to have moved", number, moved_count, wish_count)
+        if moved_count <= _SETTLED_SHARE * linked_count:
+            break
     return labels
 
 
 def _levelled(space: Workspace, nodes: DataFrame, labels: DataFrame, shards: int, share: float, seed: int) -> DataFrame:
-    """Keep the labels as far as they fit an even `share`, and fill the shards up with all other nodes."""
-    queued = laid_end_to_end(labels, ["shard"], _draw(seed, "stay"), ties=_IDENTITY)
-    nodes = nodes.withColumn("identity", F.struct(*_IDENTITY))
-    kept = queued.where(F.expr("offset + size") <= share).select(F.struct(*_IDENTITY).alias("identity"), "shard")
-    nodes = space.store(nodes.join(kept, "identity", "left").select(*_IDENTITY, "shard"), "kept")
+    """Keep the labels that fit an even `share`, the best linked first, and fill the shards up with all other nodes."""
+    labels = labels.withColumn("urgency", _most_first("degree"))
+    queued = laid_end_to_end(labels, ["shard"], _draw(seed, "stay"), priority=["urgency"])
+    kept = queued.where(F.expr("offset + size") <= share).select("doc_id", "shard")
+    nodes = space.store_small(lookup(nodes, kept, "doc_id"), "kept")
 
-    placed, loose = nodes.where("shard IS NOT NULL"), nodes.where("shard IS NULL").drop("shard")
+    placed, loose = nodes.where("shard IS NOT NULL"), nodes.where("shard IS NULL")
     is_large = F.col("size") > (loose.agg(F.avg("size")).first()[0] or 0)
     # Small documents come last, to make up for where the large ones happened to fall.
     for part in (loose.where(is_large), loose.where(~is_large)):
         filling = _dealt(part, _room(placed, shards, share), _draw(seed, "fill"))
-        placed = placed.unionByName(space.store(filling, "filling"))
+        placed = placed.unionByName(space.store_small(filling, "filling"))
     return placed
 
 
@@ -153,20 +176,9 @@ def assign_shards(
         alike = docs.select(F.struct("*").alias("row")).groupBy("row").count()
         numbered = alike.selectExpr("row", "explode(sequence(1, count)) AS number")
         nodes = numbered.selectExpr("row.doc_id", "row.size", "xxhash64(to_json(row), number) AS copy", "row")
-        nodes = space.store(nodes, "nodes")
+        nodes = space.store_small(nodes, "nodes")
         share = _total_size(nodes) / shards
-
-        ids = nodes.groupBy("doc_id").count().where("count = 1").select("doc_id")
-        arcs = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)").distinct()
-        arcs = lookup(lookup(arcs, ids, "doc_id", "left_semi"), ids.toDF("neighbour"), "neighbour", "left_semi")
-        arcs = space.store(arcs, "arcs")
-
-        linked = space.store(nodes.select(*_IDENTITY).join(arcs.select("doc_id").distinct(), "doc_id"), "linked")
-        labels = space.store(_dealt(linked, [1.0] * shards, _draw(seed, "start")), "labels")
-        labels = _propagated(space, labels, arcs, shards, share * (1 + slack), passes, seed)
-
+        labels = _propagated(space, nodes, links, shards, share * (1 + slack), passes, seed)
         placed = _levelled(space, nodes, labels, shards, share, seed)
         placed = laid_end_to_end(placed, ["shard"], _draw(seed, "slots"), ties=_IDENTITY)
-        identity = F.struct(*_IDENTITY).alias("identity")
-        rows = nodes.select(identity, "row").join(placed.select(identity, "shard", "slot"), "identity")
-        return materialize(rows.select("row.*", "shard", "slot"), "shards")
+        return materialize(placed.select("row.*", "shard", "slot"), "shards")

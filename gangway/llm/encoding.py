@@ -14,10 +14,12 @@ from gangway.llm.byte_bpe import Vocabulary
 from gangway.llm.pretokens import pre_tokenize
 from gangway.llm.transducer import Transducer
 from gangway.llm.workers import column_function, prepare_workers, share_file, text_batches, valid_text
+from gangway.sources.folders import workspace
 
 LONGEST_ENTRY = 64
 
 _COUNTS_PER_FLUSH = 1_000_000
+_LEVELS_PER_OCTAVE = 8
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,15 @@ def count_pre_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, size: int) -> list[bytes]:
+    """The top words. A histogram of the counts first rules out the rest, or each task would send `size` of its own."""
+    level, floor, above = F.floor(F.log2("count") * _LEVELS_PER_OCTAVE), 0, 0
+    for floor, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (above := above + words) >= size:
+            break
+    return [bytes(row.word) for row in counts.where(level >= floor).orderBy(F.desc("count"), "word").take(size)]
+
+
 def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 50_000, text: str = "text") -> Lexicon:
     """Compile the `size` most frequent pre-tokens of all texts, with their ids, into a lexicon.
 
@@ -63,9 +74,10 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 50_000,
     its result, and the empty lexicon of an empty table works too.
     """
     counts = count_pre_tokens(docs, vocabulary, text).where((F.col("count") > 1) & (F.length("word") <= LONGEST_ENTRY))
-    words = [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    with workspace(docs.sparkSession, "lexicon") as space:
+        words = _most_frequent(space.store(counts, "counts"), size)
     ids = vocabulary.encode(pa.array(words, pa.large_binary())).to_lists().to_pylist()
-    return Lexicon(vocabulary, Transducer.compile(dict(zip(map(bytes, words), map(tuple, ids)))))
+    return Lexicon(vocabulary, Transducer.compile(dict(zip(words, map(tuple, ids)))))
 
 
 def _encoded(texts: pa.Array, vocabulary: Vocabulary, transducer: Transducer) -> pa.Array:

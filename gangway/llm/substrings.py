@@ -82,7 +82,9 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         alphabet, pieces = Words.of(Ragged.of_bytes(shard["text"])).numbered()
         # The index holds equal pieces once, so a piece that finds itself may have found its copy.
         occurrences = np.where(shard["copies"].to_numpy() > 1, 1, 2)
-        rows, starts, ends = long_matches(FmIndex(pieces, len(alphabet)).matching_statistics(pieces, occurrences), window)
+        rows, starts, ends = long_matches(
+            FmIndex(pieces, len(alphabet)).matching_statistics(pieces, occurrences), window
+        )
         columns = {name: shard[name].take(rows) for name in _PIECE}
         yield pa.record_batch({**columns, "match_start": starts.astype(np.int32), "match_end": ends.astype(np.int32)})
 
@@ -117,7 +119,7 @@ def _repeats(space: Workspace, texts: DataFrame, window: int, anchor_words: int,
     if crowded_count:
         again = lookup(pieces, crowded, "anchor", "left_semi").select(F.struct(_PIECE).alias("key"), "copies", "text")
         matches = matches.union(_repeats(space, again, window, window, crowd).select("key.*", "start", "end"))
-    found = lookup(uses, space.store(matches, "matches"), _PIECE, "inner")
+    found = lookup(uses, matches, _PIECE, "inner")
     return found.selectExpr("key", "start + match_start AS start", "start + match_end AS end")
 
 
@@ -150,7 +152,7 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, *, crowd: int = 2048) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, *, crowd: int = 256) -> DataFrame:
     """Remove every word within a `window` of consecutive words that also starts elsewhere in any `text`.
 
     Words are what ASCII white space separates, compared as they are. All occurrences go, also those

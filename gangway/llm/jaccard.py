@@ -74,16 +74,21 @@ def _distinct_sets(space: Workspace, docs: DataFrame, settings: JoinSettings) ->
 
 
 def _contenders(space: Workspace, docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The `shingles` of all sets but those with more private shingles than a similar set can lack."""
+    """The `shingles` of all sets but those with more private shingles than a similar set can lack.
+
+    What is stored is their texts, which take half the room of the hashes.
+    """
     total, share = sets.agg(F.sum("size")).first()[0] or 0, float(1 - settings.threshold + _EXAMINED_MARGIN)
     private = private_shingle_counts(docs, settings.words, share, total)
     is_sole_owner = F.count("*").over(Window.partitionBy("owner")) == 1
     is_alone = is_sole_owner & (F.coalesce("private", F.lit(0)) > settings.spare())
     left = sets.join(private, "owner", "left").withColumn("is_alone", is_alone).where("NOT is_alone AND size > 1")
     left = space.store_small(left.select("first.key", "set_id", "size"), "left")
-    texts = docs.select(row_key().alias("key"), "text").join(left, "key").dropDuplicates(["set_id"])
-    shingles = shingles_of(docs.sparkSession, settings.words).alias("shingles")
-    return space.store(texts.select("set_id", "size", shingles), "contenders")
+    texts = docs.select(row_key().alias("key"), "text").join(left, "key").drop("key")
+    texts, text_count = space.store_counted(texts, "contenders")
+    if text_count > left.count():
+        texts = space.store(texts.dropDuplicates(["set_id"]), "contenders")
+    return texts.select("set_id", "size", shingles_of(docs.sparkSession, settings.words).alias("shingles"))
 
 
 def _prefixes(space: Workspace, contenders: DataFrame, settings: JoinSettings) -> DataFrame:

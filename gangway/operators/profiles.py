@@ -120,23 +120,27 @@ def fold_writes(
     return folded.selectExpr(*keys, "first_seq", "last_seq", "reset_seq", *unless_reset, *extras)
 
 
+def _is_newer(*positions: str) -> Column:
+    """True if the first of the `positions` that the `new` side has comes after the first that the `old` side has."""
+    new, old = (F.coalesce(*[f"{side}.{name}" for name in positions]) for side in ("new", "old"))
+    return F.coalesce(new > old, new.isNotNull())
+
+
 def changed_profiles(stored: DataFrame, folded: DataFrame) -> DataFrame:
     """Combine two results of `fold_writes`, and keep the profiles that the second adds or changes.
 
-    A profile keeps the `first_seq` with which it was first stored.
+    On each side a field was last decided by the write that supplied it, or else by the 'set' that
+    cleared it, and the later side wins. A profile keeps the `first_seq` with which it was first stored.
     """
-    ends = {"first_seq": "coalesce", "last_seq": "greatest", "reset_seq": "greatest"}
-    merged = {name: f"{choice}(old.{name}, new.{name})" for name, choice in ends.items()}
+    verdicts, merged = {}, ["uid", "coalesce(old.first_seq, new.first_seq) AS first_seq"]
+    for name in ("last_seq", "reset_seq"):
+        verdicts[f"newer_{name}"] = _is_newer(name)
+        merged.append(f"IF(newer_{name}, new.{name}, old.{name}) AS {name}")
     for field in PROFILE_FIELDS:
-        latest = f"greatest(old.{field}_seq, new.{field}_seq)"
-        is_cleared = f"{latest} < {merged['reset_seq']}"
-        merged[f"{field}_seq"] = f"IF({is_cleared}, NULL, {latest})"
-        merged[field] = f"IF({is_cleared}, NULL, IF(new.{field}_seq = {latest}, new.{field}, old.{field}))"
-    is_unchanged = " AND ".join(f"old.{name} <=> {value}" for name, value in merged.items() if name.endswith("_seq"))
+        verdicts[f"newer_{field}"] = _is_newer(f"{field}_seq", "reset_seq")
+        merged += [f"IF(newer_{field}, new.{name}, old.{name}) AS {name}" for name in (f"{field}_seq", field)]
     both = folded.alias("new").join(stored.alias("old"), "uid", "left")
-    return both.where(f"NOT ({is_unchanged})").selectExpr(
-        "uid", *[f"{value} AS {name}" for name, value in merged.items()]
-    )
+    return both.withColumns(verdicts).where(" OR ".join(verdicts)).selectExpr(*merged)
 
 
 def replay_writes(writes: DataFrame) -> DataFrame:

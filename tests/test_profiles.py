@@ -1,6 +1,7 @@
 """The profile store: folding writes, and the tables that importing, exporting and merging leave."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from gangway.plans import passengers as passenger_jobs
 from gangway.plans import profiles as jobs
 from gangway.schemas import TABLES
 from gangway.sources import profile_tree
+from gangway.sources.profile_store import ProfileStore
 from gangway.sources.store import AppendTable
 from tests.builders import VISA, booking, card, passenger, table, write, write_site
 from tests.comparison import assert_same_rows, defined, mapping, records, run_sql, stored_text, tuples
@@ -142,6 +144,23 @@ def test_a_merge_takes_in_writes_below_those_it_has_applied(spark, folder, tmp_p
     assert tuples(spark.read.parquet(f"{folder.path}/merged_profiles/changes/version=2"), "uid") == [("u1",), ("u2",)]
 
 
+def test_writes_merged_in_any_order_give_the_profiles_of_the_log_in_order(spark, folder):
+    rng, writes, expected = random.Random(0), [], {}
+    for seq in range(900):
+        uid, op = f"u{rng.randrange(200)}", rng.choice(("set", "update", "update"))
+        patch = {field: f"{field} {seq}" for field in ("email", "destination") if rng.random() < 0.5}
+        writes.append(write(seq, uid, op, **patch))
+        expected[uid] = patch if op == "set" else expected.get(uid, {}) | patch
+
+    store, arrivals = ProfileStore(folder), rng.sample(writes + writes[::5], 1080)
+    for batch in (arrivals[:360], arrivals[360:720], arrivals[720:], writes):
+        store.merge(profiles.in_log_order(table(spark, "profile_writes", batch)))
+    assert tuples(store.read(), "uid", "email", "destination") == sorted(
+        (uid, fields.get("email"), fields.get("destination")) for uid, fields in expected.items()
+    )
+    assert spark.read.parquet(f"{folder.path}/changes/version=3").isEmpty()
+
+
 def test_the_manifest_has_a_folder_per_day_of_departure(spark, odd_site, folder):
     days = {str(row["start_date"]) for row in records(passenger_jobs.passenger_manifest(spark, odd_site, folder.path))}
     names = {path.name for path in Path(folder.path, "manifest", "version=0").glob("start_date=[0-9]*")}

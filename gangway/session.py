@@ -26,6 +26,8 @@ _SETTINGS = {
     "spark.sql.redaction.string.regex": "[0-9A-Fa-f]{64,}",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job can generate more than the default of 100 classes, and would then compile them again for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"

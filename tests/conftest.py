@@ -15,6 +15,8 @@ from tests.odd_site import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests' queries end long before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -130,9 +130,9 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Each row as often as the production mix takes it. One that is cut short counts if half of it is taken."""
-    keyed = docs.select(
-        F.struct("doc_id", F.xxhash64("*").alias("content")).alias("doc_id"), F.struct("*").alias("row")
-    )
+    # The hash skips nulls, so it has to be told where they are.
+    content = F.xxhash64("*", *map(F.isnull, docs.columns)).alias("content")
+    keyed = docs.select(F.struct("doc_id", content).alias("doc_id"), F.struct("*").alias("row"))
     taken = mix_by_rank(keyed.select("doc_id", "row.source", "row.text")).documents.where("taken > 0")
     times = taken.groupBy("doc_id").agg(F.sum(F.expr("(2 * taken + size) DIV (2 * size)")).alias("times"))
     chosen = keyed.dropDuplicates(["doc_id"]).join(times.where("times > 0"), "doc_id")

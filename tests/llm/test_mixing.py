@@ -82,6 +82,13 @@ def test_nulls_copies_clashing_columns_and_empty_tables(spark):
         assert (mix.documents.count(), tuples(mix.spans)) == (count, [])
 
 
+def test_rows_that_differ_only_in_where_their_null_is_are_different_documents(spark):
+    text = " ".join(["word"] * 384)
+    rows = [(1, text, "a", None, None), (1, text, None, "a", None)]
+    mixed = queries.mixed_documents(frame(spark, queries.TABLES["documents"], rows))
+    assert tuples(mixed, "lang", "source") == [(None, "a"), ("a", None)]
+
+
 def test_the_report_on_the_sample_tables(spark, sample_site):
     sizes = Counter()
     for doc in stored(sample_site, "documents"):

@@ -265,7 +265,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """
     firsts = _classified_rows(docs, settings).where("key = first").select("key")
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # In this order, a flood of copies of one row is merged in the tasks that read it.
+    return rows.dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ import pytest
 
 from gangway.llm import queries
 from gangway.llm.jaccard import JoinSettings, drop_near_duplicates, near_duplicate_classes, similar_pairs, size_boundary
+from gangway.session import overriding
 from tests.comparison import assert_same_rows, mapping, tuples
 from tests.llm.corpus import defined, documents, edited, frame, words
 
@@ -109,5 +110,15 @@ def test_null_and_repeated_ids_clashing_columns_and_empty_tables(spark):
     assert tuples(near_duplicate_classes(docs.limit(0))) == []
 
 
+def test_copies_of_a_row_are_merged_before_the_texts_are_shuffled(spark, capsys):
+    docs = spark.range(3000, numPartitions=4).selectExpr("1L + id DIV 2999 AS doc_id", "string(id DIV 2999) AS text")
+    kept = drop_near_duplicates(docs)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept.explain()
+        assert tuples(kept) == [(1, "0"), (2, "1")]
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("Exchange") < plan.index("partial_first")
+
+
 def test_the_report_on_the_sample_tables(spark, sample_site):
     assert_same_rows(queries.near_duplicates(spark, sample_site), defined("near_duplicates", sample_site))

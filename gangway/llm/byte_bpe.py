@@ -119,7 +119,7 @@ class Vocabulary:
             finished.append((rows[done], Ragged(ids[done].ravel(), np.arange(done.sum() + 1) * length)))
             if length > 1:
                 rows = rows[~done]
-                (ids, ranks) = self._merged_once(ids[~done], ranks[~done])
+                ids, ranks = self._merged_once(ids[~done], ranks[~done])
         return finished
 
     def _merged_once(self, ids: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -203,7 +203,7 @@ def train(texts: pa.Array, labels: np.ndarray, prior: float, training: Training
     if not all(map(len, classes)):
         weights["output"][:] = weights["offset"][:] = 0
     else:
-        (fast, slow) = _ADAM_DECAYS
+        fast, slow = _ADAM_DECAYS
         means = dict.fromkeys(weights, 0)
         squares = dict.fromkeys(weights, 0)
         for step in range(1, training.steps + 1):

@@ -1,7 +1,10 @@
 """Ways for a micro-batch to know about earlier ones without reading all that they stored."""
 
+import json
+import zlib
 from collections.abc import Sequence
 from datetime import timedelta
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,6 +16,9 @@ from gangway.functions.clock import EXACT_JSON_TIMES, micros
 from gangway.sources.folders import Folder
 from gangway.sources.store import AppendTable
 
+# Part of the checkpoints' format: with another number, a key would be looked up in the wrong bucket.
+_STATE_BUCKETS = 4096
+
 
 def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let one row of each key pass. Copies are first dropped where they were read, so a flood of them stays spread."""
@@ -40,21 +46,34 @@ def with_previous(updates: DataFrame, key: str) -> DataFrame:
 
     A null value only asks. Spark's state holds one value per key. The rows must have been reduced to
     one per key and batch, which keeps a busy key from loading its task.
+
+    Handing a group and its state to Python takes milliseconds, however small they are. Keys therefore
+    share their state in hash buckets, and a micro-batch pays that once for each bucket that it touches.
     """
     value_type = updates.schema["value"].dataType
-    packed = updates.select(key, "batch", F.to_json("value", EXACT_JSON_TIMES).alias("value"))
+    packed = updates.select(
+        F.pmod(F.xxhash64(key), _STATE_BUCKETS).cast("int").alias("bucket"),
+        # As text, since pandas would round long keys that stand next to a null.
+        F.to_json(F.array(key), EXACT_JSON_TIMES).alias("key"),
+        "batch",
+        F.to_json("value", EXACT_JSON_TIMES).alias("value"),
+    )
 
     def recall(_, frames, state):
-        (last,), rows = state.getOption or (None,), []
-        for batch, value in sorted(update for frame in frames for update in zip(frame["batch"], frame["value"])):
-            rows.append((batch, value, last))
-            last = value if isinstance(value, str) else last
-        if last:
-            state.update((last,))
+        last = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+        arrived = (update for frame in frames for update in zip(frame["batch"], frame["key"], frame["value"]))
+        rows, has_changed = [], False
+        for batch, name, value in sorted(arrived, key=itemgetter(0)):
+            previous = last.get(name)
+            rows.append((batch, value, previous))
+            if isinstance(value, str) and value != previous:
+                last[name], has_changed = value, True
+        if has_changed:
+            state.update((zlib.compress(json.dumps(last).encode(), zlib.Z_BEST_SPEED),))
         yield pd.DataFrame(rows, columns=["batch", "value", "previous"])
 
-    recalled = packed.groupBy(key).applyInPandasWithState(
-        recall, "batch long, value string, previous string", "value string", "append", GroupStateTimeout.NoTimeout
+    recalled = packed.groupBy("bucket").applyInPandasWithState(
+        recall, "batch long, value string, previous string", "last binary", "append", GroupStateTimeout.NoTimeout
     )
     return recalled.withColumns(
         {name: F.from_json(name, value_type, EXACT_JSON_TIMES) for name in ("value", "previous")}
